@@ -1,0 +1,23 @@
+"""Submitting small, independent Spark jobs side by side, so that the cluster does not idle between them."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], object], at_once: int = 4) -> None:
+    """Call `action` on every item, `at_once` at a time, and raise the first failure. Job groups and pools carry over."""
+    if at_once == 1:
+        for item in items:
+            action(item)
+        return
+    with ThreadPoolExecutor(at_once) as pool:
+        # Wrapped once per item, so that each thread gets a copy of the local properties of its own.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    for result in running:
+        result.result()
