@@ -77,7 +77,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the stored reports as CSV result files."""
-    publish.write_result_files(_warehouse(spark, args), args.output, mode=args.mode)
+    publish.write_result_files(_warehouse(spark, args), args.output)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,7 +150,6 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command("csv", _csv, warehouse)
     argument("--output", required=True, help="folder that gets one subfolder per report")
-    argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode")
 
     argument = command("import", _import, warehouse, jdbc)
     argument("--table", required=True)

@@ -7,17 +7,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+AT_ONCE = 6
+
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], object], at_once: int = 4) -> None:
-    """Call `action` on every item, `at_once` at a time, and raise the first failure. Job groups and pools carry over."""
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = AT_ONCE
+) -> list[Result]:
+    """`action` of every item, `at_once` at a time. Raises the first failure. Job groups and pools carry over."""
     if at_once == 1:
-        for item in items:
-            action(item)
-        return
+        return [action(item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
         # Wrapped once per item, so that each thread gets a copy of the local properties of its own.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for result in running:
-        result.result()
+    return [job.result() for job in running]

@@ -11,8 +11,11 @@ _DIGITS = r"\A[0-9]++\z"
 
 def lenient_number(text: Column) -> Column:
     """The text as a double if it is a finite ASCII decimal number, else null. Outer white space is allowed."""
+    # Nearly all figures are a few digits. Taking those first spares them the pattern, which halves a scan's time.
+    is_few_digits = F.octet_length(text).between(1, 9) & (F.ltrim(text, F.lit("0123456789")) == "")
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    is_finite_decimal = text.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
+    return F.when(is_few_digits, text.try_cast("int")).when(is_finite_decimal, number)
 
 
 def is_year(text: Column) -> Column:

@@ -28,7 +28,7 @@ def descendant_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
     linked, seen = materialize_and_measure(
         ends.groupBy("node")
         .agg(is_fork.alias("is_fork"), F.when(~is_fork, F.min("parent")).alias("jump"))
-        .join(nodes.select("node", F.lit(1).cast("long").alias("size"), F.col("amount").alias("total")), "node"),
+        .join(nodes.selectExpr("node", "amount", "1L AS size", "amount AS total"), "node"),
         forks=F.count_if("is_fork"),
     )
     families, shortcuts = _sum_within_trees(linked)
@@ -60,7 +60,12 @@ def _sum_within_trees(linked: DataFrame) -> tuple[DataFrame, DataFrame]:
         if seen["targets"] in (0, targets_before) and not seen["unsettled"]:
             break
         targets_before = seen["targets"]
-    cycles = state.where(F.col("jump").isNotNull()).groupBy("tree").agg(*_sums("cycle_"))
+    # The family of a node on a cycle is its whole tree.
+    cycles = (
+        state.where(F.col("jump").isNotNull())
+        .groupBy("tree")
+        .agg(F.count("*").alias("cycle_size"), F.sum("amount").alias("cycle_total"))
+    )
     families = lookup_join(state.select("node", "tree", "is_target", *_TOTALS), cycles, "tree", "left").select(
         "node",
         "tree",
@@ -82,6 +87,7 @@ def _double(state: DataFrame) -> DataFrame:
         .join(below, "node", "left")
         .select(
             "node",
+            "amount",
             F.col("far_jump").alias("jump"),
             F.least("mark", "far_mark").alias("mark"),
             F.coalesce("far_mark", "mark")["node"].alias("tree"),

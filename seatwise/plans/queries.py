@@ -12,6 +12,7 @@ from seatwise.sources.delimited import read_lines
 from seatwise.sources.deliveries import delivered_facts, newest_versions
 from seatwise.sources.facts import FactTable
 from seatwise.sources.tables import read_table, read_tables
+from seatwise.sources.transfers import store_lists
 from seatwise.sources.warehouse import Warehouse
 
 
@@ -24,8 +25,8 @@ def _stored_facts(spark: SparkSession, data_dir: str) -> FactTable:
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the reports on the facts, then add the delivered lines and rebuild them all."""
     facts = _stored_facts(spark, data_dir)
-    build.store_lists(facts.warehouse, read_tables(spark, data_dir, *REPORT_LISTS))
-    build.store_reports(facts.warehouse, facts.read(), build.stored_lists(facts.warehouse))
+    lists = store_lists(facts.warehouse, read_tables(spark, data_dir, *REPORT_LISTS))
+    build.store_reports(facts.warehouse, facts.read(), lists)
     delivered = delivered_facts(read_table(spark, data_dir, "admission_lines"))
     return build.refresh_reports(facts.warehouse, delivered, "delivered-lines")
 
@@ -34,7 +35,7 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the eight result files, written to a new scratch folder and read back."""
     warehouse, lists = Warehouse.scratch(spark), read_tables(spark, data_dir, "province_name", "name_985")
     build.store_reports(warehouse, read_table(spark, data_dir, "admissions"), lists, publish.RESULT_FILES)
-    paths = publish.write_result_files(warehouse, scratch_path(spark, "results"), mode="overwrite")
+    paths = publish.write_result_files(warehouse, scratch_path(spark, "results"))
     files = (read_lines(spark, path).select(F.lit(name).alias("report"), "line") for name, path in paths.items())
     return reduce(DataFrame.union, files)
 

@@ -15,22 +15,22 @@ PLAN_HISTORY = "plan_history"
 def merge_university_totals(warehouse: Warehouse, facts: DataFrame, delivery: str) -> DataFrame:
     """Add one delivery's rows to the stored (uniname, n_rows, plan_sum), without reading earlier facts.
 
-    The names of the merged deliveries are committed together with the totals, so one that is offered again is
-    skipped, whenever the job before it stopped. Returns the table.
+    A delivery that is offered again is skipped, whenever the job before it stopped: the totals take effect together
+    with their delivery's name, and that name is recorded for good before the next delivery replaces it.
     """
-    merged = warehouse.notes(UNIVERSITY_TOTALS).get("deliveries", [])
-    if delivery in merged:
+    latest = warehouse.run_of(UNIVERSITY_TOTALS)
+    if delivery == latest or warehouse.is_done(UNIVERSITY_TOTALS, f"merge.{delivery}"):
         return warehouse.table(UNIVERSITY_TOTALS)
     parts = (
         with_seats(facts)
         .where(F.col("uniname").isNotNull())
         .select("uniname", F.lit(1).alias("n_rows"), F.col("seats").alias("plan_sum"))
     )
-    if merged:
+    if latest:
+        warehouse.mark_done(UNIVERSITY_TOTALS, f"merge.{latest}")
         parts = parts.unionByName(warehouse.table(UNIVERSITY_TOTALS))
     totals = parts.groupBy("uniname").agg(F.sum("n_rows").alias("n_rows"), F.sum("plan_sum").alias("plan_sum"))
-    notes = {"deliveries": [*merged, delivery]}
-    return warehouse.replace(UNIVERSITY_TOTALS, totals, "Records and seats per university", notes)
+    return warehouse.replace(UNIVERSITY_TOTALS, totals, "Records and seats per university", run=delivery)
 
 
 def store_plan_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def seats_by_origin(plans: DataFrame) -> DataFrame:
 
 def seats_by_province(plans: DataFrame, provinces: DataFrame) -> DataFrame:
     """(p_name, sum_plan) for every row of the region list. A region without plans has null, not zero."""
-    return lookup_join(provinces, seats_by_origin(plans).withColumnRenamed("city", "p_name"), "p_name", "left")
+    return provinces.join(seats_by_origin(plans).withColumnRenamed("city", "p_name"), "p_name", "left")
 
 
 def canonical_major_names(plans: DataFrame) -> DataFrame:
@@ -79,9 +79,21 @@ def cohort_share(plans: DataFrame, cohort: DataFrame) -> DataFrame:
 
     A member that is listed twice counts once.
     """
-    # The null name stays for now: its seats belong to the national total, which is taken in the same pass.
-    per_university, seen = materialize_and_measure(
-        plans.groupBy("uniname").agg(F.sum("seats").alias("cohort_cnt")), total=F.sum("cohort_cnt")
+    return with_national_share(seats_by_member(plans, cohort))
+
+
+def seats_by_member(plans: DataFrame, cohort: DataFrame) -> DataFrame:
+    """(uniname, cohort_cnt) per member. All others are summed under a null name, so hardly anything is shuffled."""
+    members = cohort.selectExpr("uni_name AS uniname", "uni_name AS member").distinct()
+    return (
+        lookup_join(plans.select("uniname", "seats"), members, "uniname", "left")
+        .groupBy(F.col("member").alias("uniname"))
+        .agg(F.sum("seats").alias("cohort_cnt"))
     )
-    members = per_university.join(cohort.select(F.col("uni_name").alias("uniname")), "uniname", "left_semi")
-    return members.withColumn("whole_ratio", F.try_divide("cohort_cnt", F.lit(seen["total"]).cast("double")))
+
+
+def with_national_share(member_seats: DataFrame) -> DataFrame:
+    """The members' rows of `seats_by_member`, each with its `whole_ratio`. Reads its input once."""
+    sums, seen = materialize_and_measure(member_seats, total=F.sum("cohort_cnt"))
+    whole_ratio = F.try_divide("cohort_cnt", F.lit(seen["total"]).cast("double"))
+    return sums.where(F.col("uniname").isNotNull()).withColumn("whole_ratio", whole_ratio)

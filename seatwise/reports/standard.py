@@ -10,10 +10,9 @@ from seatwise.operators.ranking import largest_first, smallest_first
 from seatwise.reports import seats
 from seatwise.schemas import LIBERAL_ARTS, SCIENCE
 
-_ORIGIN = ("city",)
+_ORIGIN = _TRACK = ("city", "subject")
 _MAJOR = ("major_code", "profess")
 _UNIVERSITY = ("uniname",)
-_TRACK = ("subject",)
 
 
 @dataclass(frozen=True)

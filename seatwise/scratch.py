@@ -6,12 +6,11 @@ size.
 
 import re
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-_RUN_FOLDER = f"seatwise-{uuid.uuid4().hex}"
+from seatwise.sources import storage
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, inside this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet."""
+    return storage.new_folder(shared_folder(spark), f"seatwise-{label}")
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove what this process has put into the shared folder. Call it once all results are stored elsewhere."""
+    storage.discard_own(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Defaults for a session that the library starts itself. Stream state can outgrow the heap, hence RocksDB.
+# Settings that are fixed once a session runs. Recording the Python call site of every expression costs several
+# milliseconds each, which is most of the time that a small job takes.
+_AT_START = {
+    "spark.app.name": "seatwise",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the user has chosen otherwise. Stream state can outgrow the heap, hence RocksDB.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,10 +22,14 @@ _DEFAULTS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and whatever `spark-submit` was given win over the library's defaults."""
-    conf = SparkConf().setAppName("seatwise").set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None, lasting_catalog: bool = False) -> SparkSession:
+    """Start a session. `settings` win over the library's own.
+
+    With `lasting_catalog`, tables are kept in the cluster's Hive metastore or, without one, in an embedded metastore
+    in the working folder. A job needs that to carry on from an earlier process.
+    """
+    builder = SparkSession.builder.enableHiveSupport() if lasting_catalog else SparkSession.builder
+    spark = builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
         if not given.contains(key):

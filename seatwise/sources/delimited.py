@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from seatwise.functions.text import without
 from seatwise.schemas import ADMISSIONS, NULL_TOKEN
+from seatwise.sources import storage
 
 TAB = "\t"
 CONTROL_A = "\x01"
@@ -18,7 +20,7 @@ CONTROL_A = "\x01"
 
 def _checked(separator: str) -> str:
     if len(separator) != 1 or separator.isalnum() or separator in " \r\n":
-        raise ValueError(f"The separator must be one character other than a letter, digit, space, CR or LF: {separator!r}")
+        raise ValueError(f"A separator is one character other than a letter, digit, space, CR or LF: {separator!r}")
     return separator
 
 
@@ -27,6 +29,17 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", "line")
 
 
+def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
+    """Write one text column as UTF-8 files in the folder `path`.
+
+    An existing folder is an error, unless `replace` is set: then the new files take its place, and it is kept beside
+    them as a backup.
+    """
+    if replace:
+        storage.keep_as_backup(lines.sparkSession, path)
+    lines.write.text(path)
+
+
 def parse_lines(
     lines: DataFrame,
     schema: StructType = ADMISSIONS,
@@ -40,11 +53,14 @@ def parse_lines(
     text columns, `number_null` for all others.
     """
     fields = F.split("line", "\\" + _checked(separator), -1)
+    text_token, number_token = F.lit(text_null), F.lit(number_null)
     columns = {"n_fields": F.size("_fields")}
     for position, column in enumerate(schema):
         field = F.get("_fields", position)
-        token = text_null if isinstance(column.dataType, StringType) else number_null
-        columns[column.name] = F.when(field != token, field).cast(column.dataType)
+        if isinstance(column.dataType, StringType):
+            columns[column.name] = F.nullif(field, text_token)
+        else:
+            columns[column.name] = F.nullif(field, number_token).cast(column.dataType)
     # Filters are not pushed through a generator, so a line is split once however many fields they test.
     return lines.withColumn("_fields", F.explode(F.array(fields))).withColumns(columns).drop("_fields")
 
@@ -61,20 +77,14 @@ def read_delimited(
     return parse_lines(read_lines(spark, paths), schema, separator, text_null, number_null).select(*schema.names)
 
 
-def without(text: Column, characters: str) -> Column:
-    """The text with a space in place of each of `characters`."""
-    for character in characters:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return text
-
-
 def write_delimited(
-    rows: DataFrame, path: str, separator: str = TAB, null_token: str = NULL_TOKEN, mode: str = "errorifexists"
+    rows: DataFrame, path: str, separator: str = TAB, null_token: str = NULL_TOKEN, replace: bool = False
 ) -> None:
     """Write one line per row. A separator, CR or LF inside a value becomes a space, so every line has all its fields.
 
-    `mode` is Spark's save mode. An existing folder is an error unless the caller asks for `overwrite` or `append`.
+    `replace` is as in `write_lines`.
     """
-    reserved = _checked(separator) + "\r\n"
-    fields = [F.coalesce(without(rows[name].cast("string"), reserved), F.lit(null_token)) for name in rows.columns]
-    rows.select(F.concat_ws(separator, *fields)).write.mode(mode).text(path)
+    between, space, token = F.lit(_checked(separator)), F.lit(" "), F.lit(null_token)
+    values = [rows[name] if kind == "string" else rows[name].cast("string") for name, kind in rows.dtypes]
+    fields = [F.coalesce(F.replace(value, between, space), token) for value in values]
+    write_lines(rows.select(without(F.concat_ws(separator, *fields), "\r\n")), path, replace)

@@ -1,7 +1,7 @@
 """The stored fact table: 18 text columns, partitioned by admission year and by the delivery that brought the rows.
 
-That layout makes each change local. Loading a delivery writes only its own partitions, so a retry overwrites its
-earlier attempt. Reloading a year touches only that year. A merge rewrites only partitions that hold a changed id.
+That layout makes each change local. Loading a delivery writes only its own partitions, so a retry takes the place of
+its earlier attempt. Reloading a year touches only that year. A merge rewrites only partitions with a changed id.
 """
 
 import re
@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from seatwise.functions.numbers import is_year
 from seatwise.operators.joins import lookup_join
 from seatwise.schemas import ADMISSION_COLUMNS, ADMISSIONS
-from seatwise.scratch import materialize
-from seatwise.sources.warehouse import Warehouse
+from seatwise.scratch import materialize, materialize_and_measure
+from seatwise.sources.warehouse import Partition, Warehouse, checked_label
 
 _PARTITION_BY = ["plan_year", "delivery"]
 _LAYOUT = StructType(
@@ -28,12 +28,8 @@ _LAYOUT = StructType(
 
 
 def delivery_name(name: str | None = None) -> str:
-    """A name that is safe in a path: the given one, checked, or a new one."""
-    if name is None:
-        return uuid.uuid4().hex
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
-        raise ValueError(f"A delivery's name may hold only letters, digits, dots, dashes and underscores: {name!r}")
-    return name
+    """The given name of a delivery, checked, or a new one."""
+    return uuid.uuid4().hex if name is None else checked_label(name)
 
 
 def _filed(rows: DataFrame, delivery: Column) -> DataFrame:
@@ -47,28 +43,25 @@ class FactTable:
     def __init__(self, warehouse: Warehouse, name: str = "admissions"):
         self.warehouse = warehouse
         self.name = name
-        self._staged_merge = f"{name}_staged_merge"
         warehouse.declare(name, _LAYOUT, "Planned intake per university, major, province and track", _PARTITION_BY)
 
     def read(self) -> DataFrame:
         """The 18 columns of all rows."""
-        return self.warehouse.table(self.name).select(*ADMISSION_COLUMNS)
+        return self.warehouse.table(self.name).drop(*_PARTITION_BY)
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> bool:
         """Add rows, and tell whether they were added. A named delivery is added once, however often it is offered."""
         delivery = delivery_name(delivery)
-        step = f"load/{self.name}/{delivery}"
-        if self.warehouse.is_done(step):
+        if self.warehouse.is_done(self.name, f"load.{delivery}"):
             return False
-        self._finish_merge()
         self.write_delivery(rows, delivery)
-        self.warehouse.mark_done(step)
+        self.warehouse.mark_done(self.name, f"load.{delivery}")
         return True
 
     def write_delivery(self, rows: DataFrame, delivery: str) -> None:
         """Make `rows` the content of a delivery, in place of anything that an earlier attempt wrote."""
-        self._drop(self._partitions("delivery", delivery_name(delivery)))
-        self.warehouse.overwrite_partitions(self.name, _filed(rows, F.lit(delivery)))
+        earlier = self._partitions("delivery", checked_label(delivery))
+        self.warehouse.put_partitions(self.name, _filed(rows, F.lit(delivery)), replacing=earlier)
 
     def replace_year(self, rows: DataFrame, year: str) -> None:
         """Replace a year's rows by those of `rows` that are of that year, even if there are none.
@@ -77,51 +70,35 @@ class FactTable:
         """
         if not re.fullmatch(r"[0-9]{4}", year):
             raise ValueError(f"A year is four digits: {year!r}")
-        self._finish_merge()
-        replaced = self._partitions("plan_year", year)
-        self.write_delivery(rows.where(F.col("year") == year), f"reload-{delivery_name()}")
-        self._drop(replaced)
+        of_year = _filed(rows.where(F.col("year") == year), F.lit(f"reload-{delivery_name()}"))
+        self.warehouse.put_partitions(self.name, of_year, replacing=self._partitions("plan_year", year))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Let each row of `changes`, which has one per id, replace all stored rows with its id, or add it.
 
-        The new content of the affected partitions is committed to a staging table before any of them is touched, so
-        a stop loses nothing and the next change to the table completes the merge. Returns the merged table with a
-        `merge_action` for each row: inserted, updated or kept.
+        The changes are added before any partition gives up its old versions, so a stop loses nothing and a rerun
+        completes the merge. Returns the merged table with a `merge_action` for each row: inserted, updated or kept.
         """
-        self._finish_merge()
         merge = f"merge-{delivery_name()}"
         stored, changes = self.warehouse.table(self.name), materialize(changes)
         changed_ids = changes.select("id")
-        hits = materialize(lookup_join(stored.select("id", *_PARTITION_BY), changed_ids, "id", "left_semi").distinct())
-        affected = ["/".join(row) for row in hits.select(*_PARTITION_BY).distinct().collect()]
+        # The first pass reads only the ids. It finds the partitions to rewrite and the changes that are updates.
+        hits, seen = materialize_and_measure(
+            lookup_join(stored.select("id", *_PARTITION_BY), changed_ids, "id", "left_semi").distinct(),
+            partitions=F.collect_set(F.concat_ws("/", *_PARTITION_BY)),
+        )
+        affected = stored.where(F.concat_ws("/", *_PARTITION_BY).isin(seen["partitions"]))
+        kept = lookup_join(affected, hits.select("id"), "id", "left_anti")
 
-        kept = lookup_join(stored.where(F.concat_ws("/", *_PARTITION_BY).isin(affected)), changed_ids, "id", "left_anti")
         updated_ids = hits.select("id", F.lit("updated").alias("action")).distinct()
         action = F.concat(F.lit(f"{merge}-"), F.coalesce("action", F.lit("inserted")))
         merged = kept.unionByName(_filed(changes.join(updated_ids, "id", "left"), action))
-        notes = {"merge": merge, "affected": affected}
-        self.warehouse.replace(self._staged_merge, merged, f"The partitions of the last merge into {self.name}", notes)
-        self._finish_merge()
+        self.warehouse.put_partitions(self.name, merged, [tuple(name.split("/")) for name in seen["partitions"]])
 
         from_merge = F.col("delivery").startswith(merge)
         merge_action = F.when(from_merge, F.substring_index("delivery", "-", -1)).otherwise("kept")
-        return self.warehouse.table(self.name).select(*ADMISSION_COLUMNS, merge_action.alias("merge_action"))
-
-    def _finish_merge(self) -> None:
-        """Copy a staged merge into the table, unless that is done. Every step can be repeated."""
-        notes = self.warehouse.notes(self._staged_merge)
-        if not notes or self.warehouse.is_done(notes["merge"]):
-            return
-        staged = self.warehouse.table(self._staged_merge)
-        self.warehouse.overwrite_partitions(self.name, staged.hint("rebalance", *_PARTITION_BY))
-        emptied = set(notes["affected"]) - {"/".join(row) for row in staged.select(*_PARTITION_BY).distinct().collect()}
-        self._drop([dict(zip(_PARTITION_BY, partition.split("/"))) for partition in emptied])
-        self.warehouse.mark_done(notes["merge"])
-
-    def _partitions(self, column: str, value: str) -> list[dict[str, str]]:
-        return [partition for partition in self.warehouse.partitions(self.name) if partition[column] == value]
-
-    def _drop(self, partitions: list[dict[str, str]]) -> None:
-        for partition in partitions:
-            self.warehouse.drop_partition(self.name, partition)
+        return self.warehouse.table(self.name).withColumn("merge_action", merge_action).drop(*_PARTITION_BY)
+
+    def _partitions(self, column: str, value: str) -> list[Partition]:
+        position = _PARTITION_BY.index(column)
+        return [partition for partition in self.warehouse.partitions(self.name) if partition[position] == value]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
 from seatwise.functions.numbers import plain_decimal
-from seatwise.sources.delimited import without
+from seatwise.functions.text import without
+from seatwise.sources.delimited import write_lines
 
 
 def _field(value: Column, kind: DataType) -> Column:
@@ -16,10 +17,10 @@ def _field(value: Column, kind: DataType) -> Column:
     return F.when(text.rlike('[,"]'), quoted).otherwise(text)
 
 
-def write_result_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_result_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Write one line per row, in the order of `rows`. Text is quoted only if it holds a comma or a quote.
 
-    Spark's CSV writer is of no use here: it writes `86568.0` and `9.9E-5`. `mode` is Spark's save mode.
+    Spark's CSV writer is of no use here: it writes `86568.0` and `9.9E-5`. `replace` is as in `write_lines`.
     """
     fields = [F.coalesce(_field(rows[column.name], column.dataType), F.lit("NULL")) for column in rows.schema]
-    rows.select(F.concat_ws(",", *fields)).write.mode(mode).text(path)
+    write_lines(rows.select(F.concat_ws(",", *fields)), path, replace)

@@ -1,10 +1,20 @@
-"""Small control files, on whichever file system a path names (HDFS, an object store or a local disk)."""
+"""Folders on whichever file system a path names: HDFS, an object store or a local disk.
+
+This is the only module that removes anything, and it removes only folders that `new_folder` named in this process.
+"""
+
+import uuid
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+_own_folders: defaultdict[str, set[str]] = defaultdict(set)
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,23 +30,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A small UTF-8 file's content, or None if there is no such file."""
+def subfolders(spark: SparkSession, path: str, depth: int = 1) -> list[str]:
+    """The folders exactly `depth` levels below a folder."""
+    if depth == 0:
+        return [path]
     files, location = _resolve(spark, path)
-    if not files.exists(location):
-        return None
-    stream = files.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    children = sorted(entry.getPath().toString() for entry in files.listStatus(location) if entry.isDirectory())
+    return [folder for child in children for folder in subfolders(spark, child, depth - 1)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, and the folders above it."""
-    files, location = _resolve(spark, path)
-    stream = files.create(location)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+def new_folder(parent: str, label: str) -> str:
+    """The path `<parent>/<label>-<random>`, which nothing has used yet and which this process may discard again."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _own_folders[parent].add(path)
+    return path
+
+
+def label_of(folder: str) -> str:
+    """The label that a folder was given by `new_folder`."""
+    return folder.rpartition("/")[2].rpartition("-")[0]
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder, and those above it."""
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+
+
+def discard_own(spark: SparkSession, parent: str, keep: Collection[str] = ()) -> None:
+    """Remove the folders that this process made in `parent`, except those in `keep`."""
+    for folder in _own_folders[parent] - set(keep):
+        files, location = _resolve(spark, folder)
+        files.delete(location, True)
+        _own_folders[parent].discard(folder)
+
+
+def keep_as_backup(spark: SparkSession, path: str) -> None:
+    """Give whatever is at `path` a dated name beside it. The name starts with `_`, so Spark's readers skip it."""
+    files, location = _resolve(spark, qualified(spark, path))
+    if files.exists(location):
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        _, backup = _resolve(spark, f"{location.getParent().toString()}/_{location.getName()}.until-{stamp}")
+        if not files.rename(location, backup):
+            raise OSError(f"Could not keep {path} as {backup.toString()}")

@@ -1,17 +1,18 @@
-"""A database of Parquet tables in the session catalog that a stopped job cannot leave half written.
+"""A catalog database of external Parquet tables that a stopped job cannot leave half written.
 
-Tables are replaced blue/green. Each has two folders; new content goes to the one not in use, a small commit file
-marks it finished, and the catalog is then pointed at it. So the old content stays readable until the new one is
-whole, a table can be computed from itself, and a new process finds the finished tables even with Spark's in-memory
-catalog. One job at a time may write a given table.
+Every write goes to a new folder, and only when it is whole is the table or partition pointed at it. So readers see
+the old content or the new, a table can be computed from itself, and what a stopped job left behind is in no table.
+
+The catalog holds all state, so a later process carries on from an earlier one wherever the catalog is a lasting one,
+such as a Hive metastore. One job at a time may write a given table.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,18 +20,11 @@ from pyspark.sql.types import StructType
 from seatwise.scratch import scratch_path
 from seatwise.sources import storage
 
-_VERSION_PROPERTY = "seatwise.version"
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """What it takes to put a finished table into a catalog."""
+# The values of a partition's columns, in the order in which the table declares them.
+Partition = tuple[str, ...]
 
-    version: int
-    columns: str
-    partition_by: Sequence[str]
-    comment: str
-    notes: Mapping[str, Any]
+_MARK = "seatwise.done."
+_CHECKPOINT = "seatwise.checkpoint"
 
 
 def _identifier(name: str) -> str:
@@ -39,6 +33,13 @@ def _identifier(name: str) -> str:
     return name.lower()
 
 
+def checked_label(label: str) -> str:
+    """The name of a run, a delivery or a partition, provided that it is safe in a path."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", label):
+        raise ValueError(f"Labels may hold only letters, digits, dots, dashes and underscores: {label!r}")
+    return label
+
+
 class Warehouse:
     """The catalog database `database`, created if absent. Without `location` the catalog chooses its folder."""
 
@@ -48,7 +49,7 @@ class Warehouse:
         wanted = location and storage.qualified(spark, location)
         create = f"CREATE DATABASE IF NOT EXISTS `{self.database}`"
         spark.sql(f"{create} LOCATION :folder" if wanted else create, {"folder": wanted})
-        self.location = spark.catalog.getDatabase(self.database).locationUri
+        self.location = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if wanted and wanted != self.location:
             raise ValueError(f"Database {self.database} already exists at {self.location}")
 
@@ -62,114 +63,157 @@ class Warehouse:
         return f"`{self.database}`.`{_identifier(name)}`"
 
     def has(self, name: str) -> bool:
-        """Whether the table is there and finished."""
-        return self._last_commit(name) is not None or self.spark.catalog.tableExists(self.full_name(name))
+        """Whether the table is there. A table enters the catalog only when it is finished."""
+        return self.spark.catalog.tableExists(self.full_name(name))
 
     def table(self, name: str) -> DataFrame:
-        """Read a table by name, as last committed."""
-        commit = self._last_commit(name)
-        if commit and self._version_in_catalog(name) != commit.version:
-            self._register(name, commit)
-        else:
-            self.spark.catalog.refreshTable(self.full_name(name))
+        """Read a table by name, with whatever other sessions have stored in it since."""
+        self.spark.catalog.refreshTable(self.full_name(name))
         return self.spark.table(self.full_name(name))
 
-    def notes(self, name: str) -> Mapping[str, Any]:
-        """The notes that were committed together with the table's content; none if it is absent."""
-        commit = self._last_commit(name)
-        return commit.notes if commit else {}
-
     def declare(self, name: str, schema: StructType, comment: str = "", partition_by: Sequence[str] = ()) -> None:
         """Create an empty table, with the column comments of `schema`, unless it exists."""
-        if self.has(name):
-            self.table(name)
+        if not self.has(name):
+            folder = self._new_folder(name, "declared")
+            storage.create(self.spark, folder)
+            self._create(name, schema, comment, folder, partition_by)
+
+    def replace(self, name: str, rows: DataFrame, comment: str | None = None, run: str = "stored") -> DataFrame:
+        """Make `rows` the content of a table, created if absent, and return it read back.
+
+        Without `comment` the table keeps its old one. `run` labels the content and takes effect together with it.
+        """
+        table, before = self.full_name(name), self._describe(name)
+        folder = self._new_folder(name, run)
+        self._write(rows, folder)
+        comment = before.get("comment", "") if comment is None else comment
+        if before and self.spark.table(table).dtypes == rows.dtypes and "partition_columns" not in before:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
+            if comment != before.get("comment", ""):
+                self.spark.sql(f"COMMENT ON TABLE {table} IS :comment", {"comment": comment})
         else:
-            self._commit(name, _Commit(1, schema.toNullable().toDDL(), partition_by, comment, {}))
-
-    def replace(
-        self, name: str, rows: DataFrame, comment: str | None = None, notes: Mapping[str, Any] | None = None
-    ) -> DataFrame:
-        """Drop and rebuild a table, or create it, and return it read back. Without `comment` it keeps its old one."""
-        previous = self._last_commit(name)
-        if previous is None and self.spark.catalog.tableExists(self.full_name(name)):
-            raise ValueError(f"{self.full_name(name)} was not created by this library and is left alone")
-        if comment is None:
-            comment = previous.comment if previous else ""
-        commit = _Commit(previous.version + 1 if previous else 1, rows.schema.toNullable().toDDL(), (), comment, notes or {})
-        self._write(rows, self._folder(name, commit.version))
-        self._commit(name, commit)
-        return self.spark.table(self.full_name(name))
+            if before:
+                self.drop(name)
+            self._create(name, rows.schema, comment, folder)
+        # The content just replaced stays for queries that are still reading it.
+        storage.discard_own(self.spark, self._home(name), keep=[folder, before.get("location")])
+        return self.spark.table(table)
 
     def store_if_absent(self, name: str, rows: DataFrame, comment: str = "") -> DataFrame:
         """Store `rows` unless the table is there already, and return the table."""
         return self.table(name) if self.has(name) else self.replace(name, rows, comment)
 
-    def overwrite_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions of a declared table that occur in `rows`. Doing it twice changes nothing."""
-        rows.select(*self.table(name).columns).write.insertInto(self.full_name(name), overwrite=True)
-
-    def partitions(self, name: str) -> list[dict[str, str]]:
-        """The partitions of a declared table, each as its column values."""
+    def drop(self, name: str) -> None:
+        """Take a table out of the catalog if it is there. Its files stay; see `unused_folders`."""
+        if self._describe(name):
+            self.spark.sql(f"DROP TABLE {self.full_name(name)}")
+
+    def run_of(self, name: str) -> str | None:
+        """The `run` that stored the table's present content; None if the table is absent."""
+        description = self._describe(name)
+        return storage.label_of(description["location"]) if description else None
+
+    def put_partitions(self, name: str, rows: DataFrame, replacing: Collection[Partition] = ()) -> None:
+        """Store `rows` in a declared table, in place of the partitions they belong to and of those in `replacing`.
+
+        New partitions come first and emptied ones go last, so a stop loses no row. Doing it again completes it.
+        """
+        table, description = self.full_name(name), self._describe(name)
+        keys, columns = description["partition_columns"], [column["name"] for column in description["columns"]]
+        folder = self._new_folder(name, "partitions")
+        self._write(rows.select(*columns), folder, keys)
+        written = {_partition_at(path, keys): path for path in storage.subfolders(self.spark, folder, len(keys))}
+        present = set(self.partitions(name))
+
+        if added := sorted(written.keys() - present):
+            clauses = " ".join(f"{_spec(keys, partition)} LOCATION :at{n}" for n, partition in enumerate(added))
+            self.spark.sql(f"ALTER TABLE {table} ADD {clauses}", {f"at{n}": written[p] for n, p in enumerate(added)})
+        for partition in sorted(written.keys() & present):
+            self.spark.sql(f"ALTER TABLE {table} {_spec(keys, partition)} SET LOCATION :at", {"at": written[partition]})
+        if emptied := sorted(set(replacing) - written.keys()):
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_spec(keys, p) for p in emptied)}")
+
+    def partitions(self, name: str) -> list[Partition]:
+        """The partitions of a declared table."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect()
-        return [dict(part.split("=", 1) for part in row.partition.split("/")) for row in listed]
+        return [tuple(part.partition("=")[2] for part in row.partition.split("/")) for row in listed]
 
-    def drop_partition(self, name: str, partition: Mapping[str, str]) -> None:
-        """Empty one partition of a declared table and take it out of the catalog."""
-        table = self.full_name(name)
-        spec = ", ".join(f"{_identifier(column)} = :{column}" for column in partition)
-        no_rows = f"SELECT * EXCEPT ({', '.join(partition)}) FROM {table} LIMIT 0"
-        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) {no_rows}", dict(partition))
-        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})", dict(partition))
+    def is_done(self, name: str, step: str) -> bool:
+        """Whether this or an earlier run has finished the named step on a table."""
+        return _MARK + step in self._describe(name).get("table_properties", {})
 
-    def is_done(self, step: str) -> bool:
-        """Whether this or an earlier run has finished the named step."""
-        return storage.exists(self.spark, f"{self.location}/_done/{step}")
-
-    def mark_done(self, step: str) -> None:
-        """Record a finished step, so that a restart skips it."""
-        storage.write_text(self.spark, f"{self.location}/_done/{step}", "")
+    def mark_done(self, name: str, step: str) -> None:
+        """Record a finished step with the table, so that a restart skips it."""
+        self._set_property(name, _MARK + step, "true")
 
     def stream_checkpoint(self, name: str) -> str:
-        """Where the stream that feeds a table keeps its progress and state."""
-        return f"{self.location}/_streams/{_identifier(name)}"
-
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.location}/{_identifier(name)}/{'blue' if version % 2 else 'green'}"
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        """Fill the spare folder. It holds the content before last, or the unfinished output of a stopped job."""
-        rows.write.mode("overwrite").parquet(folder)
-
-    def _last_commit(self, name: str) -> _Commit | None:
-        commits = []
-        for version in (1, 2):
-            text = storage.read_text(self.spark, f"{self._folder(name, version)}/_commit.json")
-            # A commit file that lacks its line end was itself cut short.
-            if text and text.endswith("\n"):
-                commits.append(_Commit(**json.loads(text)))
-        return max(commits, key=lambda commit: commit.version, default=None)
-
-    def _commit(self, name: str, commit: _Commit) -> None:
-        path = f"{self._folder(name, commit.version)}/_commit.json"
-        storage.write_text(self.spark, path, json.dumps(asdict(commit)) + "\n")
-        self._register(name, commit)
-
-    def _version_in_catalog(self, name: str) -> int | None:
-        if not self.spark.catalog.tableExists(self.full_name(name)):
-            return None
-        return int(dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect())[_VERSION_PROPERTY])
-
-    def _register(self, name: str, commit: _Commit) -> None:
-        """Point the catalog at a commit. The tables are external, so dropping the old entry touches no file."""
-        table = self.full_name(name)
-        partitioning = ""
-        if commit.partition_by:
-            partitioning = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(commit.partition_by)})"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        """Where the stream that feeds a declared table keeps its progress. A new table starts a new stream."""
+        folder = self._describe(name).get("table_properties", {}).get(_CHECKPOINT)
+        if folder is None:
+            folder = f"checkpoint-{uuid.uuid4().hex}"
+            self._set_property(name, _CHECKPOINT, folder)
+        return f"{self._home(name)}/{folder}"
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses: replaced content and the leftovers of stopped jobs.
+
+        The library never removes what another process wrote. This is the list for a retention job, to be taken while
+        no job is writing.
+        """
+        used = set()
+        for table in self.spark.sql(f"SHOW TABLES IN `{self.database}`").where("NOT isTemporary").collect():
+            used |= self._folders_in_use(table.tableName)
+        written = storage.subfolders(self.spark, self.location, depth=2)
+        return [folder for folder in written if re.search(r"-[0-9a-f]{32}$", folder) and folder not in used]
+
+    def _folders_in_use(self, name: str) -> set[str]:
+        description = self._catalog_entry(name)
+        folders = {description.get("location")}
+        if checkpoint := description.get("table_properties", {}).get(_CHECKPOINT):
+            folders.add(f"{self._home(name)}/{checkpoint}")
+        if keys := description.get("partition_columns"):
+            locations = (self._catalog_entry(name, _spec(keys, part))["location"] for part in self.partitions(name))
+            folders.update(location.rsplit("/", len(keys))[0] for location in locations)
+        return folders
+
+    def _home(self, name: str) -> str:
+        return f"{self.location}/{_identifier(name)}"
+
+    def _new_folder(self, name: str, label: str) -> str:
+        return storage.new_folder(self._home(name), checked_label(label))
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+    def _create(self, name: str, schema: StructType, comment: str, folder: str, keys: Sequence[str] = ()) -> None:
+        partitioning = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
         self.spark.sql(
-            f"CREATE TABLE {table} ({commit.columns}) USING parquet {partitioning} COMMENT :comment LOCATION :folder"
-            f" TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{commit.version}')",
-            {"comment": commit.comment, "folder": self._folder(name, commit.version)},
+            f"CREATE TABLE {self.full_name(name)} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
+            " COMMENT :comment LOCATION :folder",
+            {"comment": comment, "folder": folder},
         )
-        if commit.partition_by:
-            self.spark.catalog.recoverPartitions(table)
+
+    def _set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET TBLPROPERTIES (:k = :v)", {"k": key, "v": value})
+
+    def _catalog_entry(self, name: str, spec: str = "") -> dict[str, Any]:
+        (row,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)} {spec} AS JSON").collect()
+        return json.loads(row[0])
+
+    def _describe(self, name: str) -> dict[str, Any]:
+        """What the catalog knows of one of this library's tables; nothing if it is absent."""
+        if not self.has(name):
+            return {}
+        entry = self._catalog_entry(name)
+        if entry["type"] != "EXTERNAL" or not entry["location"].startswith(f"{self._home(name)}/"):
+            raise ValueError(f"{self.full_name(name)} was not created by this library and is left alone")
+        return entry
+
+
+def _partition_at(folder: str, keys: Sequence[str]) -> Partition:
+    return tuple(part.partition("=")[2] for part in folder.split("/")[-len(keys) :])
+
+
+def _spec(keys: Sequence[str], partition: Partition) -> str:
+    values = ", ".join(f"`{key}` = '{checked_label(value)}'" for key, value in zip(keys, partition, strict=True))
+    return f"PARTITION ({values})"

@@ -41,17 +41,19 @@ def current_seats(lines: DataFrame, warehouse: Warehouse, every: str | None = No
         .groupBy("page")
         .applyInPandasWithState(_update_page, _CHANGES, _PAGE_STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    warehouse.declare(CURRENT_SEATS, _totals(_ledger_entries(changes)).schema, "Seats per university, as last corrected")
+    entries = _ledger_entries(changes)
+    warehouse.declare(CURRENT_SEATS, _totals(entries).schema, "Seats per university, as last corrected")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.notes(CURRENT_SEATS).get("batch", -1):
+        run = f"batch-{batch_id}"
+        if warehouse.run_of(CURRENT_SEATS) == run:
             # A replay of a batch that the totals hold already. It must still run, to bring the state up to date.
             batch.write.format("noop").mode("append").save()
-            return
-        entries = _ledger_entries(batch).unionByName(warehouse.table(CURRENT_SEATS).drop("plan_sum"))
-        warehouse.replace(CURRENT_SEATS, _totals(entries), notes={"batch": batch_id})
+        else:
+            stored = warehouse.table(CURRENT_SEATS).drop("plan_sum")
+            warehouse.replace(CURRENT_SEATS, _totals(batch.unionByName(stored)), run=run)
 
-    return writer(changes, warehouse, CURRENT_SEATS, every).foreachBatch(apply).start()
+    return writer(entries, warehouse, CURRENT_SEATS, every).foreachBatch(apply).start()
 
 
 def read_current_seats(warehouse: Warehouse) -> DataFrame:

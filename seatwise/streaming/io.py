@@ -38,19 +38,16 @@ def mirror_to_table(
     comment: str,
     every: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    columns: str | None = None,
 ) -> StreamingQuery:
     """After each batch, replace a table by `finish` of a streaming aggregation with few keys.
 
-    The table is written whole from the aggregation's state, so a batch that is replayed changes nothing.
+    The table is written whole from the aggregation's state, so a batch that is replayed changes nothing. `finish`
+    must read its input once; if it changes the columns, `columns` declares them.
     """
-    warehouse.declare(name, finish(totals).schema, comment)
+    warehouse.declare(name, StructType.fromDDL(columns) if columns else totals.schema, comment)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        # `finish` may read the rows more than once or only in part, but the state must be updated exactly once.
-        rows.persist().count()
-        try:
-            warehouse.replace(name, finish(rows), notes={"batch": batch_id})
-        finally:
-            rows.unpersist()
+        warehouse.replace(name, finish(rows), run=f"batch-{batch_id}")
 
     return writer(totals, warehouse, name, every).outputMode("complete").foreachBatch(store).start()

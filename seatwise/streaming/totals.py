@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.functions.records import has_major, issue_time, with_seats
-from seatwise.operators.joins import lookup_join
 from seatwise.operators.ranking import largest_first
+from seatwise.reports.seats import seats_by_member, with_national_share
 from seatwise.sources.delimited import parse_lines
 from seatwise.sources.warehouse import Warehouse
 from seatwise.streaming.io import mirror_to_table
@@ -43,28 +43,18 @@ def top_majors(facts: DataFrame, warehouse: Warehouse, every: str | None = None,
         order = largest_first("profess_cnt", "m_code")
         return majors.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
-    return mirror_to_table(totals, warehouse, TOP_MAJORS, "The majors with the most seats so far", every, rank)
+    columns = "place int, m_code string, m_name string, profess_cnt double"
+    return mirror_to_table(totals, warehouse, TOP_MAJORS, "The majors with the most seats so far", every, rank, columns)
 
 
 def cohort_share(
     lines: DataFrame, warehouse: Warehouse, cohort: DataFrame, every: str | None = None, name: str = COHORT_SHARE
 ) -> StreamingQuery:
-    """Keep (uniname, cohort_cnt, whole_ratio) current for the members of a fixed list.
-
-    All other lines are summed under a null name, because they matter only for the total.
-    """
-    members = cohort.select(F.col("uni_name").alias("uniname"), F.col("uni_name").alias("member")).distinct()
-    totals = (
-        lookup_join(with_seats(parse_lines(lines)).select("uniname", "seats"), members, "uniname", "left")
-        .groupBy(F.col("member").alias("uniname"))
-        .agg(F.sum("seats").alias("cohort_cnt"))
-    )
-
-    def share(sums: DataFrame) -> DataFrame:
-        whole_ratio = F.try_divide("cohort_cnt", sums.agg(F.sum("cohort_cnt")).scalar())
-        return sums.where(F.col("uniname").isNotNull()).withColumn("whole_ratio", whole_ratio)
-
-    return mirror_to_table(totals, warehouse, name, "Each member's share of all delivered seats", every, share)
+    """Keep (uniname, cohort_cnt, whole_ratio) current for the members of a fixed list."""
+    totals = seats_by_member(with_seats(parse_lines(lines)), cohort)
+    comment = "Each member's share of all delivered seats"
+    columns = "uniname string, cohort_cnt double, whole_ratio double"
+    return mirror_to_table(totals, warehouse, name, comment, every, with_national_share, columns)
 
 
 def daily_deliveries(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
