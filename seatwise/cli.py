@@ -1,4 +1,4 @@
-"""The command line: load files, build reports and move tables to and from a database."""
+"""Load admission plans into a warehouse, keep them current, build reports and hand them on."""
 
 import argparse
 import inspect
@@ -10,22 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.analytics import queries as analytics_queries
 from seatwise.models import queries as model_queries
-from seatwise.plans import build, publish
+from seatwise.plans import build, intake, publish
 from seatwise.plans import queries as plan_queries
 from seatwise.quality import queries as quality_queries
 from seatwise.reports import drilldowns
 from seatwise.reports import queries as report_queries
-from seatwise.schemas import LISTS, NULL_TOKEN
+from seatwise.schemas import ADMISSION_LINES, ADMISSIONS, LISTS, NULL_TOKEN
+from seatwise.scratch import clear_scratch
 from seatwise.session import build_session
-from seatwise.sources import storage, transfers
-from seatwise.sources.delimited import CONTROL_A, read_delimited
+from seatwise.sources import transfers
+from seatwise.sources.delimited import CONTROL_A, TAB, read_delimited, write_delimited
+from seatwise.sources.deliveries import newest_versions
 from seatwise.sources.facts import FactTable
 from seatwise.sources.jdbc import Database
 from seatwise.sources.warehouse import Warehouse
+from seatwise.streaming import corrections, ingest, totals
+from seatwise.streaming.io import await_all, read_inbox
 
 # A password is never an argument: arguments show in process lists and in Spark's event log.
 PASSWORD_VARIABLE = "SEATWISE_DB_PASSWORD"
 
+# Each stream, and the schema of the files that it reads.
+_STREAMS = {
+    "load": (ingest.load_admissions, ADMISSION_LINES),
+    "distinct-lines": (ingest.drop_repeated_lines, ADMISSION_LINES),
+    "seats-by-origin": (totals.seats_by_origin, ADMISSION_LINES),
+    "top-majors": (totals.top_majors, ADMISSIONS),
+    "cohort-share": (totals.cohort_share, ADMISSION_LINES),
+    "daily-deliveries": (totals.daily_deliveries, ADMISSION_LINES),
+    "current-seats": (corrections.current_seats, ADMISSION_LINES),
+}
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query that runs on a data folder, by name."""
@@ -47,6 +62,10 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.url, args.user, password, dict(args.jdbc_option))
 
 
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(ADMISSION_LINES).parquet(args.lines)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a delivery, rebuild the dashboard reports and publish them. Run it again after a stop."""
     database = _database(spark, args)
@@ -60,6 +79,26 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     transfers.load_admissions(_warehouse(spark, args), args.input, args.delivery)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the good lines of a delivery and quarantine the others."""
+    intake.validate_delivery(_warehouse(spark, args), _lines(spark, args), args.delivery)
+
+
+def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the delivered files whose content has not been loaded under any name."""
+    intake.load_new_files(_warehouse(spark, args), _lines(spark, args))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge corrections and new plans into the fact table by record id."""
+    FactTable(_warehouse(spark, args)).upsert(newest_versions(_lines(spark, args)))
+
+
+def _reload_year(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one admission year of the fact table by that year's rows in the plan files."""
+    FactTable(_warehouse(spark, args)).replace_year(read_delimited(spark, args.input), args.year)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the given plan files and lists, if any, and rebuild all reports."""
     warehouse = _warehouse(spark, args)
@@ -80,6 +119,11 @@ def _csv(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.write_result_files(_warehouse(spark, args), args.output)
 
 
+def _dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the fact table as delimited text."""
+    write_delimited(FactTable(_warehouse(spark, args)).read(), args.output, args.separator, replace=args.replace)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a database table into the warehouse."""
     database = _database(spark, args)
@@ -99,9 +143,22 @@ def _export_files(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table current from the Parquet files that arrive in a folder."""
+    warehouse, (job, schema) = _warehouse(spark, args), _STREAMS[args.name]
+    lists = {"cohort": warehouse.table(args.cohort)} if job is totals.cohort_share else {}
+    await_all(job(read_inbox(spark, args.inbox, schema), warehouse, every=args.every, **lists))
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the warehouse's folders that no table uses any more."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
-    result = available_queries()[args.name](spark, storage.qualified(spark, args.data))
+    result = available_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -124,13 +181,15 @@ def _parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--jdbc-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--delivery", help="name under which the input is loaded only once")
+    lines = argparse.ArgumentParser(add_help=False)
+    lines.add_argument("--lines", required=True, help="Parquet file or folder of delivered lines")
 
     parser = argparse.ArgumentParser(prog="seatwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, handler: Callable, *parents: argparse.ArgumentParser) -> Callable:
         added = commands.add_parser(name, parents=parents, help=handler.__doc__, description=handler.__doc__)
-        added.set_defaults(handler=handler)
+        added.set_defaults(handler=handler, uses_warehouse=warehouse in parents)
         return added.add_argument
 
     argument = command("run", _run, warehouse, jdbc, delivery)
@@ -140,6 +199,14 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("load", _load, warehouse, delivery)
     argument("--input", required=True, nargs="+", help="files or folders of tab-separated plans")
 
+    command("validate", _validate, warehouse, lines, delivery)
+    command("load-new", _load_new, warehouse, lines)
+    command("merge", _merge, warehouse, lines)
+
+    argument = command("reload-year", _reload_year, warehouse)
+    argument("--input", required=True, nargs="+", help="files or folders of tab-separated plans")
+    argument("--year", required=True)
+
     argument = command("build", _build, warehouse, delivery)
     argument("--input", help="file or folder of tab-separated plans")
     argument("--list", type=_pair, action="append", default=[], metavar="NAME=PATH", help=", ".join(LISTS))
@@ -151,6 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("csv", _csv, warehouse)
     argument("--output", required=True, help="folder that gets one subfolder per report")
 
+    argument = command("dump", _dump, warehouse)
+    argument("--output", required=True)
+    argument("--separator", default=TAB)
+    argument("--replace", action="store_true", help="take the place of an earlier output, which is kept as a backup")
+
     argument = command("import", _import, warehouse, jdbc)
     argument("--table", required=True)
     argument("--name", help="name in the warehouse, if it differs")
@@ -171,6 +243,14 @@ def _parser() -> argparse.ArgumentParser:
     argument("--text-null", default=NULL_TOKEN)
     argument("--number-null", default=NULL_TOKEN)
 
+    argument = command("stream", _stream, warehouse)
+    argument("name", choices=_STREAMS)
+    argument("--inbox", required=True, help="folder in which the files arrive")
+    argument("--every", help='interval such as "1 minute"; without it the stream works off what is there and ends')
+    argument("--cohort", default="name_985", help="the stored list that cohort-share reports on")
+
+    command("unused", _unused, warehouse)
+
     argument = command("query", _query)
     argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
     argument("--data", required=True, help="folder with one <table>.parquet per input table")
@@ -181,4 +261,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or in a session of its own."""
     args = _parser().parse_args(argv)
-    args.handler(spark or build_session(), args)
+    if spark:
+        args.handler(spark, args)
+        return
+    with build_session(lasting_catalog=args.uses_warehouse) as session:
+        try:
+            args.handler(session, args)
+        finally:
+            clear_scratch(session)

@@ -18,18 +18,21 @@ from seatwise.scratch import materialize, materialize_and_measure
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The overall `mean`, which is None without training rows, and the key and effects of each level."""
+    """The mean and range of the training targets, all None without training rows, and each level's key and effects."""
 
     mean: float | None
+    lowest: float | None
+    highest: float | None
     keys: dict[str, Column]
     effects: dict[str, DataFrame]
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns of every row, and its `prediction`."""
+        """The `keep` columns of every row, and its `prediction`, which stays within the range seen in training."""
         rows = _start_at(self.mean, rows.withColumns(self.keys).select(*keep, *self.keys))
         for key, effects in self.effects.items():
             rows = _add_effects(rows, key, effects)
-        return rows.select(*keep, "prediction")
+        within_range = F.greatest(F.least("prediction", F.lit(self.highest)), F.lit(self.lowest))
+        return rows.select(*keep, within_range.alias("prediction"))
 
 
 def fit_additive(
@@ -40,18 +43,24 @@ def fit_additive(
         f"_level_{number}": F.xxhash64(*(F.coalesce(feature, F.lit("")) for feature in level))
         for number, level in enumerate(levels)
     }
+    sums = [F.count("*").alias("n"), F.sum("y").alias("total"), F.min("y").alias("low"), F.max("y").alias("high")]
     cells, overall = materialize_and_measure(
-        rows.withColumns(keys).groupBy(*keys).agg(F.count("*").alias("n"), F.sum(target).alias("total")),
+        rows.withColumns({**keys, "y": target}).groupBy(*keys).agg(*sums),
         mean=F.sum("total") / F.sum("n"),
+        lowest=F.min("low"),
+        highest=F.max("high"),
     )
-    cells = _start_at(overall["mean"], cells)
+    cells = _start_at(overall["mean"], cells.drop("low", "high"))
     effect = F.sum(F.col("total") - F.col("n") * F.col("prediction")) / (F.sum("n") + prior_rows)
     effects: dict[str, DataFrame] = {}
     for earlier, key in zip([None, *keys], keys):
         if earlier:
             cells = _add_effects(cells, earlier, effects[earlier])
+            # A broadcast join is cheap to repeat for the later levels. A shuffled one is not.
+            if not fits_broadcast(effects[earlier]):
+                cells = materialize(cells)
         effects[key] = materialize(cells.groupBy(key).agg(effect.alias("effect")))
-    return AdditiveModel(overall["mean"], keys, effects)
+    return AdditiveModel(**overall, keys=keys, effects=effects)
 
 
 def _start_at(mean: float | None, rows: DataFrame) -> DataFrame:
@@ -59,7 +68,5 @@ def _start_at(mean: float | None, rows: DataFrame) -> DataFrame:
 
 
 def _add_effects(rows: DataFrame, key: str, effects: DataFrame) -> DataFrame:
-    prediction = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
-    joined = lookup_join(rows, effects, key, "left").withColumn("prediction", prediction).drop(key, "effect")
-    # A broadcast join is cheap to repeat for the later levels. A shuffled one is not.
-    return joined if fits_broadcast(effects) else materialize(joined)
+    prediction = F.expr("prediction + coalesce(effect, 0)")
+    return lookup_join(rows, effects, key, "left").withColumn("prediction", prediction).drop(key, "effect")

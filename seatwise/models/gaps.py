@@ -22,10 +22,6 @@ _WHOLE_NAME, _STEM, _DAMAGED_STEM = 1.0, 0.9, 0.01
 _PIECES = 16
 
 
-def _university() -> Column:
-    return F.coalesce(cleaned(F.col("uniname")), cleaned(F.col("school")))
-
-
 def _features(*names: str) -> list[Column]:
     return [cleaned(F.col(name)) for name in names]
 
@@ -36,14 +32,9 @@ def estimate_seats(plans: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> Data
     Seats are modelled on the log scale: a large university or province multiplies them.
     """
     is_known_offer, is_held_out = F.col("seats") > 0, F.col("year").eqNullSafe(held_out_year)
-    levels = [
-        _features("city"),
-        _features("type", "subject"),
-        _features("major_code"),
-        [_university()],
-        [_university(), *_features("major_code")],
-        [_university(), *_features("major_code", "city")],
-    ]
+    origin, major, name, school = _features("city", "major_code", "uniname", "school")
+    university = F.coalesce(name, school)
+    levels = [[origin], [major], [university], [university, major, origin]]
     model = fit_additive(plans.where(is_known_offer & ~is_held_out), F.ln("seats"), levels)
     columns = ["id", "uniname", "major_code", "city", "year", "seats"]
     wanted = plans.where(F.isnull("seats") | (is_known_offer & is_held_out))
@@ -51,21 +42,19 @@ def estimate_seats(plans: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> Data
 
 
 def predict_track(facts: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> DataFrame:
-    """`p_science` and the `predicted` track for the records without a track, and for the held-out ones."""
+    """`p_science` and the `predicted` track for the records without a track, and for the held-out ones.
+
+    The track follows mostly from the major, so the model stays as small as the list of majors.
+    """
     subject = F.col("subject")
     has_track, is_held_out = subject.isin(LIBERAL_ARTS, SCIENCE), F.col("year").eqNullSafe(held_out_year)
-    levels = [
-        _features("sub_type"),
-        _features("major_code"),
-        [stem(F.col("profess"))],
-        [_university(), *_features("major_code", "city")],
-    ]
+    levels = [_features("sub_type"), _features("major_code"), [stem(F.col("profess"))]]
     model = fit_additive(facts.where(has_track & ~is_held_out), (subject == SCIENCE).cast("double"), levels)
     columns = ["id", "uniname", "major_code", "year", "subject"]
     score = F.col("prediction")
     return model.predict(facts.where(~is_known(subject) | (has_track & is_held_out)), columns).select(
         *columns,
-        F.when(score < 0, 0.0).when(score > 1, 1.0).otherwise(score).alias("p_science"),
+        score.alias("p_science"),
         F.when(score >= 0.5, SCIENCE).when(score < 0.5, LIBERAL_ARTS).alias("predicted"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwise.analytics.provinces import seats_by_university_and_origin
 from seatwise.functions.numbers import year_number
 from seatwise.functions.records import has_major
-from seatwise.operators.joins import lookup_join
+from seatwise.operators.joins import fits_broadcast, lookup_join
 from seatwise.reports.provinces import candidates_by_province
 from seatwise.scratch import materialize, materialize_and_measure
 
@@ -33,9 +33,11 @@ def balance_seats(plans: DataFrame, exam_candidates: DataFrame, iterations: int
     """(uniname, city, sum_plan, balanced_seats), by iterative proportional fitting.
 
     Each iteration scales the provinces to their shares of the candidates, then the universities back to their own
-    totals. Only one factor per province is carried from one iteration to the next. The cells are cached by university,
-    so an iteration reads them once and shuffles nothing but sums per province.
+    totals. Only one factor per province is carried from one iteration to the next. The cells are cached by
+    university, so an iteration reads them once and shuffles nothing but sums per province.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be positive")
     weights = candidates_by_province(exam_candidates).where(F.col("candidates") > 0)
     offers = plans.where((F.col("seats") > 0) & F.col("uniname").isNotNull())
     cells = materialize(lookup_join(seats_by_university_and_origin(offers), weights, "city"))
@@ -46,23 +48,23 @@ def balance_seats(plans: DataFrame, exam_candidates: DataFrame, iterations: int
     target = F.col("candidates") * F.lit(overall["seats_per_candidate"]).cast("double")
     factors = provinces.select("city", target.alias("target"), (target / F.col("seats")).alias("factor"))
 
+    # A university has one cell per province, so its window is small.
+    university, weighted = Window.partitionBy("uniname"), F.col("sum_plan") * F.col("factor")
+    restored = weighted / F.sum(weighted).over(university) * F.sum("sum_plan").over(university)
+    next_factor = (F.max("factor") * F.col("target") / F.sum("balanced_seats")).alias("factor")
+    # Every iteration has the same provinces, so their size is checked only once.
+    few_provinces = fits_broadcast(provinces)
+
+    def scaled(rows: DataFrame, factors: DataFrame) -> DataFrame:
+        joined = rows.join(F.broadcast(factors), "city") if few_provinces else lookup_join(rows, factors, "city")
+        return joined.withColumn("balanced_seats", restored)
+
     cells = cells.drop("candidates")
     by_university = cells.repartition("uniname").sortWithinPartitions("uniname").cache()
     try:
         for _ in range(iterations - 1):
-            factors = materialize(
-                _scaled(by_university, factors)
-                .groupBy("city", "target")
-                .agg((F.max("factor") * F.col("target") / F.sum("balanced_seats")).alias("factor"))
-            )
+            factors = scaled(by_university, factors).groupBy("city", "target").agg(next_factor)
+        factors = materialize(factors)
     finally:
         by_university.unpersist()
-    return _scaled(cells, factors).select("uniname", "city", "sum_plan", "balanced_seats")
-
-
-def _scaled(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Apply the province factors and restore each university's total. A university has one cell per province."""
-    university = Window.partitionBy("uniname")
-    weighted = F.col("sum_plan") * F.col("factor")
-    restored = weighted * F.sum("sum_plan").over(university) / F.sum(weighted).over(university)
-    return lookup_join(cells, factors, "city").withColumn("balanced_seats", restored)
+    return scaled(cells, factors).select("uniname", "city", "sum_plan", "balanced_seats")

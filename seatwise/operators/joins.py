@@ -1,5 +1,6 @@
 """Joins of many rows to a lookup that has few rows per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # No key below this share of the rows counts as hot, which bounds the list of hot keys.
 _SMALLEST_HOT_SHARE = 0.001
 
+# Salted keys reach their tasks by hash. Several pieces per task even out the collisions.
+_PIECES_PER_TASK = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
@@ -38,19 +42,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread the rows of each hot key over all tasks, and copy that key's lookup rows to each of them."""
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = _is_hot(rows, keys, max(1 / salts, _SMALLEST_HOT_SHARE))
+    """Cut the rows of each hot key into pieces, and give each piece its own copy of that key's lookup rows."""
+    pieces = _pieces_per_key(rows, keys)
     # The partition number separates exact copies. Unlike a random number, it is the same when a task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_hot(rows: DataFrame, keys: list[str], share: float) -> Column:
-    """A test for the keys on at least `share` of the rows. A stream cannot be counted ahead, so all its keys pass."""
+def _pieces_per_key(rows: DataFrame, keys: list[str]) -> Column:
+    """1 for an ordinary key. Keys with more rows than a task's fair share divide a fixed number among them, by size."""
+    tasks = shuffle_partitions(rows.sparkSession)
     if rows.isStreaming:
-        return F.lit(True)
+        # A stream cannot be counted ahead, so any key may turn out hot.
+        return F.lit(tasks)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    return key.isin([row.key for row in frequent_values(rows.select(key.alias("key")), "key", share).collect()])
+    hot = dict(frequent_values(rows.select(key.alias("key")), "key", max(1 / tasks, _SMALLEST_HOT_SHARE)).collect())
+    if not hot:
+        return F.lit(1)
+    rows_per_piece = sum(hot.values()) / (_PIECES_PER_TASK * tasks)
+    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(count / rows_per_piece) for count in hot.values()]))
+    return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)

@@ -25,8 +25,8 @@ _LONGEST_SEQUENCE = 4096
 
 
 def _slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add the number of each row's slice. The cuts come from a sample, so they are stored to keep them fixed."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    """Add the number of each row's slice. The cuts come from a sample, so store the result before using it twice."""
+    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
 def running_totals(
@@ -36,7 +36,7 @@ def running_totals(
 
     `order` must tell all rows apart. An amount of `lit(1)` gives the row number.
     """
-    sliced = _slice_in_order(rows, order)
+    sliced = materialize(_slice_in_order(rows, order))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     slices = {row[_SLICE]: row for row in sliced.groupBy(_SLICE).agg(*sums).collect()}
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -116,9 +116,12 @@ def value_periods(rows: DataFrame, key: str, value: str, time: str, tie_break: s
 def _seams(starts: DataFrame, key: str, value: str, time: str) -> DataFrame:
     """What each slice of a key must know about the key's other slices.
 
-    A slice's first row is a false start if the slice before ended on the same value.
+    Only the first and the last key of a slice can lie across a cut. A slice's first row is a false start if the slice
+    before ended on the same value.
     """
-    parts = starts.groupBy(key, _SLICE).agg(
+    edges = starts.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias(key)).select(F.explode(key).alias(key))
+    at_edges = starts.join(F.broadcast(edges), key, "left_semi")
+    parts = at_edges.groupBy(key, _SLICE).agg(
         F.count("*").alias("_starts"),
         F.min_by(value, "_number").alias("_opening"),
         F.max_by(value, "_number").alias("_closing"),

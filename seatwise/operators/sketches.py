@@ -26,8 +26,9 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         .select(F.col(column).alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("total"))
+        # Grouped by a constant, because an ungrouped merge of these sketches fails in any task that gets none.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_returned})")))
         .where(F.col("count") >= (share - error) * F.col("total"))
         .select(F.col("item").alias(column), F.col("count").alias("n_rows"))

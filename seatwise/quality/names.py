@@ -9,6 +9,7 @@ from seatwise.functions.text import cleaned, is_known
 from seatwise.operators.components import connected_components
 from seatwise.operators.joins import lookup_join
 from seatwise.scratch import materialize, materialize_and_measure
+from seatwise.session import shuffle_partitions
 
 # Each finding: where the name occurs, and where it is missing.
 _FINDINGS = {
@@ -61,40 +62,42 @@ def match_misspelt(facts: DataFrame, universities: DataFrame) -> DataFrame:
     # A left join, because an anti join would be moved below the aggregation, onto the skewed facts.
     unknown = counts.join(register.withColumn("known", F.lit(True)), "uniname", "left").where(F.isnull("known"))
 
-    name = F.col("uniname")
     candidates = (
-        register.select(name, F.inline(_edit_keys(name, shortened=-1, whole=-2)))
+        _with_edit_keys(register, F.length("uniname"), shortened=-1, whole=-2)
         .groupBy("edit", "rest")
-        .agg(F.count("*").alias("n"), F.min(name).alias("candidate"))
+        .agg(F.count("*").alias("n"), F.min("uniname").alias("candidate"))
     )
-    within_reach = F.length(name) <= (registered["longest"] or 0) + 1
+    # A name that is two characters longer than any registered one has no candidate, and is not taken apart.
+    length = F.when(F.length("uniname") <= (registered["longest"] or 0) + 1, F.length("uniname")).otherwise(0)
     n_candidates = F.coalesce(F.sum("n"), F.lit(0))
     return (
-        unknown.select(name, "n_rows", F.inline_outer(F.when(within_reach, _edit_keys(name, shortened=-2, whole=-1))))
+        _with_edit_keys(unknown, length, shortened=-2, whole=-1)
         .join(candidates, ["edit", "rest"], "left")
         .groupBy("uniname", "n_rows")
         .agg(n_candidates.alias("n_candidates"), F.when(n_candidates == 1, F.min("candidate")).alias("matched_name"))
     )
 
 
-def _edit_keys(name: Column, shortened: int, whole: int) -> Column:
-    """The distinct (edit, rest) under which a name meets those one edit away.
+def _with_edit_keys(names: DataFrame, length: Column, shortened: int, whole: int) -> DataFrame:
+    """One row for each distinct (edit, rest) under which a `uniname` meets the names one edit away.
 
     For a replaced character, `edit` is its position and `rest` the name without it. For an inserted or deleted one,
     the whole name on one side meets a shortened name on the other, so the two sides swap those two negative labels.
     """
-
-    def key(edit: Column, rest: Column) -> Column:
-        return F.struct(edit.alias("edit"), rest.alias("rest"))
-
-    def without(position: Column) -> Column:
-        return F.overlay(name, F.lit(""), position, 1)
-
-    positions = F.slice(F.sequence(F.lit(0), F.length(name)), 2, F.length(name))
-    return F.concat(
-        F.transform(positions, lambda position: key(position, without(position))),
-        F.transform(F.array_distinct(F.transform(positions, without)), lambda rest: key(F.lit(shortened), rest)),
-        F.array(key(F.lit(whole), name)),
+    name, position = F.col("uniname"), F.col("position")
+    # Deleting any character of a run of equal ones leaves the same rest.
+    continues_run = (position > 1) & (F.substring(name, position, 1) == F.substring(name, position - 1, 1))
+    edits = (
+        F.when(position == 0, F.array(F.lit(whole)))
+        .when(continues_run, F.array(position))
+        .otherwise(F.array(position, F.lit(shortened)))
+    )
+    return (
+        # Each name becomes many rows, so the names are spread over all tasks however small they are together.
+        names.repartition(shuffle_partitions(names.sparkSession), name)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
+        .withColumn("rest", F.when(position == 0, name).otherwise(F.overlay(name, F.lit(""), position, 1)))
+        .withColumn("edit", F.explode(edits))
     )
 
 

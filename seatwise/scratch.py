@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates in `metrics` during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))

@@ -4,17 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that are fixed once a session runs. Recording the Python call site of every expression costs several
-# milliseconds each, which is most of the time that a small job takes.
+# Settings that are fixed once a session runs.
 _AT_START = {
     "spark.app.name": "seatwise",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes ten times as long as building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report build generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Settings that apply unless the user has chosen otherwise. Stream state can outgrow the heap, hence RocksDB.
+# Settings that apply unless the user has chosen otherwise.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A task that loads facts meets a handful of years, and can write them side by side instead of sorting by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # One sketch per major stays in a hash table. By default Spark sorts the rows as soon as there are 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Stream state can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

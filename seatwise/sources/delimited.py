@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from seatwise.functions.evaluation import once_per_row
 from seatwise.functions.text import without
 from seatwise.schemas import ADMISSIONS, NULL_TOKEN
 from seatwise.sources import storage
@@ -61,8 +62,7 @@ def parse_lines(
             columns[column.name] = F.nullif(field, text_token)
         else:
             columns[column.name] = F.nullif(field, number_token).cast(column.dataType)
-    # Filters are not pushed through a generator, so a line is split once however many fields they test.
-    return lines.withColumn("_fields", F.explode(F.array(fields))).withColumns(columns).drop("_fields")
+    return lines.withColumn("_fields", once_per_row(fields)).withColumns(columns).drop("_fields")
 
 
 def read_delimited(

@@ -4,7 +4,7 @@ The state remembers the version that counts for every record id. When a newer on
 and the new one added, and only those differences reach the stored totals. A batch therefore costs as much as it
 changes, however many records came before.
 
-State is kept per *page*: the ids that agree in all but their last three digits. A page is small by construction, and
+State is kept per *page*: the ids that agree in all but their last four digits. A page is small by construction, and
 since ids are running numbers one vectorised call serves many of them.
 """
 
@@ -23,6 +23,7 @@ from seatwise.streaming.io import writer
 
 CURRENT_SEATS = "live_current_seats"
 
+_PAGE_DIGITS = 4
 _VERSION = {"id": "string", "time": "long", "line_id": "long", "uniname": "string", "seats": "double"}
 _PAGE_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _VERSION.items())
 _CHANGES = "uniname string, seats double, sign int"
@@ -37,7 +38,7 @@ def current_seats(lines: DataFrame, warehouse: Warehouse, every: str | None = No
     versions = with_seats(record_versions(lines)).withColumn("time", F.unix_micros("time")).select(*_VERSION)
     changes = (
         versions.mapInPandas(_newest_per_chunk, versions.schema)
-        .withColumn("page", F.left("id", F.length("id") - 3))
+        .withColumn("page", F.left("id", F.length("id") - _PAGE_DIGITS))
         .groupBy("page")
         .applyInPandasWithState(_update_page, _CHANGES, _PAGE_STATE, "append", GroupStateTimeout.NoTimeout)
     )

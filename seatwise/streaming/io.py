@@ -17,6 +17,17 @@ def read_inbox(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    running = started if isinstance(started, list) else [started]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
     """A writer with the checkpoint of the table `name`, and the trigger that `every` stands for."""
     checkpointed = stream.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))

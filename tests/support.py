@@ -1,14 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seatwise.functions.records import with_seats
 from seatwise.schemas import ADMISSION_COLUMNS, ADMISSION_LINES, ADMISSIONS, NULL_TOKEN, TABLES
@@ -19,9 +27,11 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema) -> DataFrame:
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of plain tuples."""
-    return spark.createDataFrame(list(rows), schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def fact(**fields: str | None) -> tuple:
@@ -50,6 +60,49 @@ def lines(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, ((number, *row) for number, row in enumerate(rows, 1)), ADMISSION_LINES)
 
 
+def day(number: float) -> datetime:
+    """An instant that many days after the start of March 2026."""
+    return datetime(2026, 3, 1, tzinfo=timezone.utc) + timedelta(days=number)
+
+
+def text_of(folder: str | Path) -> bytes:
+    """The bytes of a folder's data files, in the order of their names."""
+    return b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*")))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task holds."""
+    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+class Stop(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator:
+    """Expect the enclosed job to crash before, or `after`, the first call of a method that `when` accepts."""
+    original = getattr(owner, method)
+
+    def crash(self, *arguments, **named):
+        if not when(*arguments):
+            return original(self, *arguments, **named)
+        if after:
+            original(self, *arguments, **named)
+        raise Stop
+
+    with mock.patch.object(owner, method, crash), pytest.raises((Stop, StreamingQueryException), match="^$|Stop"):
+        yield
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
