@@ -57,6 +57,33 @@ def offering_spans(facts: DataFrame) -> DataFrame:
     )
 
 
+def growth_sources(plans: DataFrame) -> DataFrame:
+    """(m_code, year, opened, closed, expanded, reduced): why a major's seats differ from those of the year before.
+
+    `opened` are the seats at universities that had none the year before, and `closed` those at universities that
+    have none now. The other two are the gains and losses where the major went on. All four are positive or zero, and
+    opened - closed + expanded - reduced is the major's change. The year after the last one closes everything.
+    """
+    year, seats, none = F.col("year").try_cast("int"), F.col("seats"), F.lit(0.0)
+    # Each figure counts as `now` in its own year and as `before` in the next, which needs neither a join nor a sort.
+    two_years = F.stack(F.lit(2), year, seats, none, year + 1, none, seats).alias("year", "now", "before")
+    now, before = F.col("now"), F.col("before")
+    sources = {
+        "opened": F.when(before == 0, now),
+        "closed": F.when(now == 0, before),
+        "expanded": F.when((before > 0) & (now > before), now - before),
+        "reduced": F.when((now > 0) & (now < before), before - now),
+    }
+    return (
+        plans.where(is_offer() & is_year(F.col("year")))
+        .select(F.col("major_code").alias("m_code"), "uniname", two_years)
+        .groupBy("m_code", "uniname", "year")
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .groupBy("m_code", "year")
+        .agg(*(F.sum(amount.otherwise(0.0)).alias(name) for name, amount in sources.items()))
+    )
+
+
 def qualifier_seats(plans: DataFrame) -> DataFrame:
     """(qualifier, n_rows, n_majors, sum_plan) for each bracketed note in major names, such as a campus."""
     # Names repeat a great deal, so they are summed first and searched once each.

@@ -44,6 +44,17 @@ def student_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.record_summary(read_table(spark, data_dir, "student"), read_plans(spark, data_dir))
 
 
+def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students reach each score, in each province, year and track."""
+    return students.score_ranks(read_table(spark, data_dir, "student"))
+
+
+def cutoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest score that still gets a seat, in each province, year and track."""
+    accounts, candidates = read_table(spark, data_dir, "student"), read_table(spark, data_dir, "exam_candidates")
+    return students.cutoff_scores(accounts, read_plans(spark, data_dir), candidates)
+
+
 def university_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each university's seats against the year before."""
     return universities.yearly_change(read_plans(spark, data_dir))
@@ -79,6 +90,11 @@ def major_offering_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return majors.offering_spans(read_table(spark, data_dir, "admissions"))
 
 
+def major_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each major's yearly change, split into openings, closures, expansions and cuts."""
+    return majors.growth_sources(read_plans(spark, data_dir))
+
+
 def major_qualifier_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats per campus, special class or other bracketed note in major names."""
     return majors.qualifier_seats(read_plans(spark, data_dir))

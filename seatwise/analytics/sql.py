@@ -46,6 +46,28 @@ SELECT s.id AS student_id, s.sid, count(p.sid) AS n_records, count(DISTINCT p.un
 FROM student s LEFT JOIN (SELECT * FROM {PLANS} WHERE sid NOT IN ('', 'None')) p ON s.sid = p.sid
 GROUP BY s.id, s.sid"""
 
+_SCORES = """(
+SELECT city, exam_year AS "year", subject, floor(score)::INT AS points FROM student
+WHERE city NOT IN ('', 'None') AND subject NOT IN ('', 'None') AND exam_year IS NOT NULL AND score BETWEEN 0 AND 750)"""
+
+SCORE_RANKS = f"""
+SELECT DISTINCT *, count(*) OVER (PARTITION BY city, "year", subject, points) AS n_students,
+       count(*) OVER w AS n_at_or_above, cume_dist() OVER w AS top_share
+FROM {_SCORES} WINDOW w AS (PARTITION BY city, "year", subject ORDER BY points DESC)"""
+
+CUTOFF_SCORES = f"""
+WITH ratios AS (
+    SELECT city, "year"::INT AS "year", subject, candidates, sum_plan, sum_plan / candidates AS ratio
+    FROM (SELECT city, "year", subject, sum(candidates)::BIGINT AS candidates
+          FROM exam_candidates WHERE candidates > 0 AND {IS_YEAR} GROUP BY ALL)
+    JOIN (SELECT city, "year", subject, sum(seats) AS sum_plan FROM {PLANS} WHERE seats > 0 GROUP BY ALL)
+    USING (city, "year", subject)),
+placed AS (
+    SELECT *, row_number() OVER (exam ORDER BY points DESC) / count(*) OVER exam AS reached
+    FROM {_SCORES} WINDOW exam AS (PARTITION BY city, "year", subject))
+SELECT ratios.*, count(points) AS n_scores, max(points) FILTER (reached >= least(ratio, 1)) AS cutoff
+FROM ratios LEFT JOIN placed USING (city, "year", subject) GROUP BY ALL"""
+
 UNIVERSITY_YEARLY_CHANGE = f"""
 WITH yearly AS (
     SELECT uniname, "year"::INT AS "year", sum(seats) AS plan_sum
@@ -78,7 +100,8 @@ QUALIFY place <= 10"""
 MAJOR_CONCENTRATION = f"""
 SELECT m_code, sum(own) AS profess_cnt, count(*) AS n_universities, max(part) AS top_share,
        sum(part * part) AS concentration
-FROM (SELECT major_code AS m_code, sum(seats) AS own, sum(seats) / sum(sum(seats)) OVER (PARTITION BY major_code) AS part
+FROM (SELECT major_code AS m_code, sum(seats) AS own,
+             sum(seats) / sum(sum(seats)) OVER (PARTITION BY major_code) AS part
       FROM {PLANS} WHERE {IS_OFFER} GROUP BY major_code, uniname)
 GROUP BY m_code"""
 
@@ -91,6 +114,18 @@ closings AS (SELECT * FROM offered EXCEPT SELECT uniname, m_code, y - 1 FROM off
 SELECT uniname, m_code, o.y AS first_year, min(c.y) AS last_year, min(c.y) - o.y + 1 AS n_years
 FROM openings o JOIN closings c USING (uniname, m_code) WHERE c.y >= o.y GROUP BY uniname, m_code, o.y"""
 
+MAJOR_GROWTH_SOURCES = f"""
+WITH offered AS (
+    SELECT major_code AS m_code, uniname, "year"::INT AS "year", sum(seats) AS these
+    FROM {PLANS} WHERE {IS_OFFER} AND {IS_YEAR} GROUP BY 1, 2, 3)
+SELECT m_code, "year",
+       coalesce(sum(these) FILTER (those IS NULL), 0) AS opened,
+       coalesce(sum(those) FILTER (these IS NULL), 0) AS closed,
+       coalesce(sum(these - those) FILTER (these > those), 0) AS expanded,
+       coalesce(sum(those - these) FILTER (these < those), 0) AS reduced
+FROM offered FULL JOIN (SELECT m_code, uniname, "year" + 1 AS "year", these AS those FROM offered)
+USING (m_code, uniname, "year") GROUP BY ALL"""
+
 MAJOR_QUALIFIER_SEATS = rf"""
 WITH found AS (
     SELECT record_no, major_code, seats,

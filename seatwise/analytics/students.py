@@ -1,11 +1,17 @@
-"""The plan records that belong to each student account."""
+"""Student accounts: their plan records, how their scores rank, and the score that it takes to get a seat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.functions.numbers import year_number
 from seatwise.functions.text import is_known
 from seatwise.operators.joins import lookup_join
 
+FULL_MARKS = 750
+
+# Candidates compete only with those of their own province, year and track.
+_EXAM = ["city", "year", "subject"]
+
 
 def record_summary(students: DataFrame, plans: DataFrame) -> DataFrame:
     """(student_id, sid, n_records, n_universities, n_home, sum_plan) for every account.
@@ -23,3 +29,49 @@ def record_summary(students: DataFrame, plans: DataFrame) -> DataFrame:
     summary = lookup_join(lookup_join(accounts, per_province, ["sid", "city"], "left"), per_user, "sid", "left")
     counts = ["n_records", "n_universities", "n_home"]
     return summary.select("student_id", "sid", *counts, "sum_plan").fillna(0, counts)
+
+
+def score_ranks(students: DataFrame) -> DataFrame:
+    """(city, year, subject, points, n_students, n_at_or_above, top_share) for each whole score in each exam.
+
+    Applicants compare years by rank, because scores shift with an exam's difficulty. Students are counted per point
+    first, so an exam has at most 751 rows however many sit it. Impossible scores are left out.
+    """
+    is_placed = is_known(F.col("city")) & is_known(F.col("subject")) & F.col("exam_year").isNotNull()
+    best_first = Window.partitionBy(*_EXAM).orderBy(F.desc("points"))
+    whole_exam = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_at_or_above = F.sum("n_students").over(best_first)
+    return (
+        students.where(is_placed & F.col("score").between(0, FULL_MARKS))
+        .groupBy("city", F.col("exam_year").alias("year"), "subject", F.floor("score").cast("int").alias("points"))
+        .agg(F.count("*").alias("n_students"))
+        .withColumn("n_at_or_above", n_at_or_above)
+        .withColumn("top_share", n_at_or_above / F.sum("n_students").over(whole_exam))
+    )
+
+
+def cutoff_scores(students: DataFrame, plans: DataFrame, exam_candidates: DataFrame) -> DataFrame:
+    """(city, year, subject, candidates, sum_plan, ratio, n_scores, cutoff) for each exam with candidates and seats.
+
+    If seats go to the best candidates, `cutoff` is the lowest score that still gets one. The student accounts serve
+    as a sample of the candidates: `n_scores` is its size, and without any the cut-off is null.
+    """
+
+    def per_exam(rows: DataFrame, amount: str, name: str) -> DataFrame:
+        positive = rows.where(F.col(amount) > 0).withColumn("year", year_number(F.col("year")))
+        return positive.groupBy(*_EXAM).agg(F.sum(amount).alias(name))
+
+    ratios = (
+        per_exam(exam_candidates, "candidates", "candidates")
+        .join(per_exam(plans, "seats", "sum_plan"), _EXAM)
+        .withColumn("ratio", F.col("sum_plan") / F.col("candidates"))
+    )
+    fills_all_seats = F.col("top_share") >= F.least("ratio", F.lit(1.0))
+    return (
+        ratios.join(score_ranks(students), _EXAM, "left")
+        .groupBy(*ratios.columns)
+        .agg(
+            F.coalesce(F.sum("n_students"), F.lit(0)).alias("n_scores"),
+            F.max(F.when(fills_all_seats, F.col("points"))).alias("cutoff"),
+        )
+    )

@@ -130,6 +130,12 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     transfers.import_table(database, args.table, _warehouse(spark, args), args.name, args.split_by, args.readers)
 
 
+def _import_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the copy of a database table up to date, reading only the rows that have changed."""
+    database, warehouse = _database(spark, args), _warehouse(spark, args)
+    transfers.import_changes(database, args.table, warehouse, args.key, args.changed_at, args.name, args.readers)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert a warehouse table into a database table."""
     name, database = args.name or args.table, _database(spark, args)
@@ -229,6 +235,13 @@ def _parser() -> argparse.ArgumentParser:
     argument("--readers", type=int, default=1)
     argument("--split-by", help="integer column that several readers share out")
 
+    argument = command("import-changes", _import_changes, warehouse, jdbc)
+    argument("--table", required=True)
+    argument("--name", help="name in the warehouse, if it differs")
+    argument("--key", required=True, help="the primary key")
+    argument("--changed-at", required=True, help="column with the time of each row's last change")
+    argument("--readers", type=int, default=1)
+
     argument = command("export", _export, warehouse, jdbc)
     argument("--table", required=True)
     argument("--name", help="name in the warehouse, if it differs")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 def once_per_row(costly: Column) -> Column:
     """The same value, as a column of its own that is worked out once per row.
 
-    The optimizer copies a column's expression into every filter that names it, but it never looks through a generator.
+    The optimizer pushes a filter down by copying into it the expression of each column that it names. It never looks
+    through a generator, so a filter on this column stays where it is written.
     """
     return F.explode(F.array(costly))

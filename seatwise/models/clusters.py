@@ -56,7 +56,8 @@ def _with_distance(members: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.sum("share").alias("total"))
         .join(labels.groupBy("cluster_no").count(), "cluster_no")
         .select("cluster_no", "sub_type", (F.col("total") / F.col("count")).alias("mean"))
-        .withColumns({"squared_length": F.sum(F.pow("mean", 2)).over(cluster), "categories": F.count("*").over(cluster)})
+        .withColumn("squared_length", F.sum(F.pow("mean", 2)).over(cluster))
+        .withColumn("categories", F.count("*").over(cluster))
     )
     present = F.sum(F.pow(F.col("share") - F.col("mean"), 2))
     lacking = F.when(F.count("*") < F.max("categories"), F.max("squared_length") - F.sum(F.pow("mean", 2)))

@@ -78,8 +78,9 @@ def suggest_major_codes(facts: DataFrame, held_out_year: str = HELD_OUT_YEAR) ->
         .groupBy("clue")
         .agg(_best("code", "n"), (F.max("n") / (F.sum("n") + 1)).alias("confidence"))
     )
+    wanted = uses.where(F.isnull("code")).select("profess", "n_uncoded")
     return (
-        lookup_join(_with_clues(uses.where(F.isnull("code")).select("profess", "n_uncoded")), favourites, "clue", "left")
+        lookup_join(_with_clues(wanted), favourites, "clue", "left")
         .groupBy("profess", "n_uncoded", "code")
         .agg(F.coalesce(F.sum(F.col("weight") * F.col("confidence")), F.lit(0.0)).alias("votes"))
         .groupBy("profess", "n_uncoded")

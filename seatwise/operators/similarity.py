@@ -61,7 +61,10 @@ def _unit_vectors(entries: DataFrame, key: str, feature: str, weight: str) -> Da
     entry = F.struct(F.col(weight).alias("weight"), F.xxhash64(feature).alias("feature"))
     return (
         entries.groupBy(F.col(key).alias("id"))
-        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entry"), F.sqrt(F.sum(F.pow(weight, 2))).alias("norm"))
+        .agg(
+            F.sort_array(F.collect_list(entry), asc=False).alias("entry"),
+            F.sqrt(F.sum(F.pow(weight, 2))).alias("norm"),
+        )
         .select(
             "id",
             F.col("entry.feature").alias("features"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.quality import names, records
+from seatwise.quality import names, records, repairs
 from seatwise.sources.deliveries import typed_fields
 from seatwise.sources.tables import read_plans, read_table, read_tables
 from seatwise.sources.warehouse import Warehouse
@@ -14,6 +14,17 @@ def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace("clean_admissions", rows, "The facts, trimmed and without repeats")
 
 
+def repair_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the facts with seats, years, major codes and provinces in standard form, as a table of its own."""
+    rows = repairs.repair(read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "province_name"))
+    return Warehouse.scratch(spark).replace("repaired_admissions", rows, "The facts, with values in standard form")
+
+
+def repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct value that the repair changes, what it becomes, and how often."""
+    return repairs.repair_log(read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "province_name"))
+
+
 def seat_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that each distinct seat text is read as."""
     return records.seat_readings(read_table(spark, data_dir, "admissions"))

@@ -3,8 +3,35 @@
 from seatwise.functions.sql import COLUMNS, HAS_MAJOR, IS_OFFER, IS_YEAR, PARSED_LINES, PLANS
 from seatwise.schemas import ADMISSION_COLUMNS
 
-_CLEANED = ", ".join(f"""nullif(nullif(trim("{name}", ' '), ''), 'None') AS "{name}" """ for name in ADMISSION_COLUMNS)
-CLEAN_ADMISSIONS = f"SELECT DISTINCT {_CLEANED} FROM admissions"
+_CLEANED = {name: f"""nullif(nullif(trim("{name}", ' '), ''), 'None')""" for name in ADMISSION_COLUMNS}
+_CLEANED_COLUMNS = ", ".join(f'{value} AS "{name}"' for name, value in _CLEANED.items())
+CLEAN_ADMISSIONS = f"SELECT DISTINCT {_CLEANED_COLUMNS} FROM admissions"
+
+_BARE_NUMBER = """
+CASE WHEN regexp_full_match({0}, '[0-9０-９]+{1}?')
+     THEN translate(rtrim({0}, '{1}'), '０１２３４５６７８９', '0123456789') ELSE {0} END"""
+_STANDARD_CODE = """
+CASE WHEN regexp_full_match({0}, '[0-9]{{5,6}}[A-Za-z]*')
+     THEN lpad(regexp_extract({0}, '[0-9]+'), 6, '0') || upper(ltrim({0}, '0123456789')) ELSE {0} END"""
+_LISTED_REGION = """
+coalesce((SELECT max(p_name) FROM province_name WHERE {0} IN (p_name, p_name || '省')), {0})"""
+_REPAIRED = {
+    "plan": _BARE_NUMBER.format(_CLEANED["plan"], "人"),
+    "year": _BARE_NUMBER.format(_CLEANED["year"], "年"),
+    "stu_time": _BARE_NUMBER.format(_CLEANED["stu_time"], "年"),
+    "major_code": _STANDARD_CODE.format(_CLEANED["major_code"]),
+    "city": _LISTED_REGION.format(_CLEANED["city"]),
+}
+_REPAIRED_COLUMNS = ", ".join(f'{value} AS "{name}"' for name, value in _REPAIRED.items())
+REPAIR_ADMISSIONS = f"SELECT * REPLACE ({_REPAIRED_COLUMNS}) FROM admissions"
+
+REPAIR_LOG = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, found, repaired, count(*) AS n_rows
+FROM (SELECT "{name}" AS found, {value} AS repaired FROM admissions)
+WHERE found IS DISTINCT FROM repaired GROUP BY found, repaired"""
+    for name, value in _REPAIRED.items()
+)
 
 SEAT_READINGS = f"""SELECT "plan", seats, count(*) AS n_rows FROM {PLANS} GROUP BY ALL"""
 

@@ -105,7 +105,7 @@ def admission_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_major_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's major code and name, stored in that order."""
     pairs = listings.sorted_major_names(read_table(spark, data_dir, "admissions"))
-    return Warehouse.scratch(spark).replace("sorted_major_names", pairs, "Major code and name of every record, in order")
+    return Warehouse.scratch(spark).replace("sorted_major_names", pairs, "Every record's major code and name, in order")
 
 
 def number_major_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ placeholder code, and the national total leaves out nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.evaluation import once_per_row
 from seatwise.functions.records import has_major
 from seatwise.operators.joins import lookup_join
 from seatwise.operators.ranking import largest_first, smallest_first
-from seatwise.scratch import materialize_and_measure
 
 
 def seats_by(plans: DataFrame, key: str, name: str = "sum_plan") -> DataFrame:
@@ -32,8 +32,9 @@ def seats_by_province(plans: DataFrame, provinces: DataFrame) -> DataFrame:
 def canonical_major_names(plans: DataFrame) -> DataFrame:
     """(m_code, m_name): one display name per code, the first in code point order."""
     # A minimum of text needs a sort. Dropping repeats by hashing first leaves it only the distinct names.
-    names = plans.select(F.col("major_code").alias("m_code"), "profess").where("m_code IS NOT NULL AND profess IS NOT NULL")
-    return names.distinct().groupBy("m_code").agg(F.min("profess").alias("m_name"))
+    names = plans.select(F.col("major_code").alias("m_code"), "profess")
+    complete = names.where("m_code IS NOT NULL AND profess IS NOT NULL")
+    return complete.distinct().groupBy("m_code").agg(F.min("profess").alias("m_name"))
 
 
 def major_totals(plans: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def seats_by_member(plans: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def with_national_share(member_seats: DataFrame) -> DataFrame:
-    """The members' rows of `seats_by_member`, each with its `whole_ratio`. Reads its input once."""
-    sums, seen = materialize_and_measure(member_seats, total=F.sum("cohort_cnt"))
-    whole_ratio = F.try_divide("cohort_cnt", F.lit(seen["total"]).cast("double"))
-    return sums.where(F.col("uniname").isNotNull()).withColumn("whole_ratio", whole_ratio)
+    """The members' rows of `seats_by_member`, each with its `whole_ratio`."""
+    whole_ratio = F.try_divide("cohort_cnt", member_seats.agg(F.sum("cohort_cnt")).scalar())
+    # If the filter were pushed below the sums, they could not be shared with the total, and the facts be read twice.
+    members = member_seats.withColumn("uniname", once_per_row(F.col("uniname"))).where(F.col("uniname").isNotNull())
+    return members.withColumn("whole_ratio", whole_ratio)

@@ -39,7 +39,8 @@ PROVINCE_FIRST_CLASS_COUNTS = _UNIVERSITIES_PER_PROVINCE.format("first_class")
 UNIVERSITIES_BY_PROVINCE = _UNIVERSITIES_PER_PROVINCE.format("universities")
 
 FIRST_CLASS_DISCIPLINES = """
-SELECT DISTINCT uni_name, discipline FROM first_class WHERE uni_name = '峤崧筠垣财贸大学' OR discipline = '星轨测绘科学'"""
+SELECT DISTINCT uni_name, discipline FROM first_class
+WHERE uni_name = '峤崧筠垣财贸大学' OR discipline = '星轨测绘科学'"""
 
 CANDIDATES_BY_PROVINCE = """
 SELECT city, sum(candidates)::BIGINT AS candidates FROM exam_candidates WHERE city IS NOT NULL GROUP BY city"""

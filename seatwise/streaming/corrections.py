@@ -1,8 +1,8 @@
 """Live seats per university, counting only the newest version of each record.
 
 The state remembers the version that counts for every record id. When a newer one arrives, the old one is taken back
-and the new one added, and only those differences reach the stored totals. A batch therefore costs as much as it
-changes, however many records came before.
+and the new one added, and only those differences reach the stored totals. A batch therefore reads the totals
+and the state that it touches, but never the earlier lines.
 
 State is kept per *page*: the ids that agree in all but their last four digits. A page is small by construction, and
 since ids are running numbers one vectorised call serves many of them.

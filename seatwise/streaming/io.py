@@ -53,12 +53,17 @@ def mirror_to_table(
 ) -> StreamingQuery:
     """After each batch, replace a table by `finish` of a streaming aggregation with few keys.
 
-    The table is written whole from the aggregation's state, so a batch that is replayed changes nothing. `finish`
-    must read its input once; if it changes the columns, `columns` declares them.
+    The table is written whole from the aggregation's state, so a batch that is replayed changes nothing. If `finish`
+    changes the columns, `columns` declares them.
     """
     warehouse.declare(name, StructType.fromDDL(columns) if columns else totals.schema, comment)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        warehouse.replace(name, finish(rows), run=f"batch-{batch_id}")
+        # Each reading of a batch updates the state anew, and `finish` may read it more than once.
+        rows.persist()
+        try:
+            warehouse.replace(name, finish(rows), run=f"batch-{batch_id}")
+        finally:
+            rows.unpersist()
 
     return writer(totals, warehouse, name, every).outputMode("complete").foreachBatch(store).start()

@@ -19,9 +19,12 @@ JUNK = [None, None, None, "", "None", " None ", " ", "\\N", "　", '"', "a,b", "
 FIGURES = ["3", "1", "2", "5", "8", "40", "300", "4.5", " 7 ", "004", "0", "-1", "1e2", "+6", ".5", "5.", "12345678901"]
 NON_FIGURES = ["5人", "10-12", "１２", "nan", "Infinity", "5d", "1_0", "0x10", "1e999", "-", "."]
 CITIES = ["甲", "乙", "丙", "丁", "甲省", "戊", "己"]
-UNIVERSITIES = ["东海大学", "东海学院", "东湖大学", "东大学", "东海海大学", "东海大学 ", "a", "A"] + [f"校{n}" for n in range(22)]
+UNIVERSITIES = ["东海大学", "东海学院", "东湖大学", "东大学", "东海海大学", "东海大学 ", "a", "A"]
+UNIVERSITIES += [f"校{n}" for n in range(22)]
 CODES = ["080901", "80901", "100405TK", "100405tk"] + [f"05{n:04}" for n in range(14)]
-MAJORS = ["会计", "会计(中外)", "会计（ 中外 ）(中外)", "英语(a(b))", "英语(", "法学()", "法学（x)(y）", 'a"b', "b\\", "长" * 2500]
+MAJORS = ["会计", "会计(中外)", "会计（ 中外 ）(中外)", "英语(a(b))", "英语(", "法学()", "法学（x)(y）"]
+MAJORS += ['a"b', "b\\", "长" * 2500]
+DISCIPLINES = ["星轨测绘科学", "星轨测绘科学(自定)", "化学"]
 YEARS = ["2025", "2018", "2019", "2020", "2022", "2023", "2024", "2026", "2021年", " 2020", "0999", "２０２０"]
 
 _CHOICES = {
@@ -102,7 +105,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "name_211": make.rows(25, UNIVERSITIES + ["无"]),
         "province_985": make.rows(20, CITIES, UNIVERSITIES),
         "province_211": make.rows(40, CITIES, UNIVERSITIES),
-        "first_class": make.rows(60, CITIES, ["峤崧筠垣财贸大学"] + UNIVERSITIES, ["星轨测绘科学", "星轨测绘科学(自定)", "化学"]),
+        "first_class": make.rows(60, CITIES, ["峤崧筠垣财贸大学"] + UNIVERSITIES, DISCIPLINES),
     }
 
 

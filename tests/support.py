@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
@@ -79,7 +80,7 @@ def plan_of(rows: DataFrame) -> str:
 
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task holds."""
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = Counter(tuples(rows.select(F.spark_partition_id()))).values()
     return max(sizes) / sum(sizes)
 
 

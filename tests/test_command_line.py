@@ -30,7 +30,7 @@ def command(spark, warehouse):
 
 
 def test_from_files_to_reports_and_out_again(command, files, database, database_url):
-    lists = [f"--list=province_name={files}/regions", f"--list=name_985={files}/cohort", f"--list=name_211={files}/cohort"]
+    lists = [f"--list=province_name={files}/regions", *(f"--list=name_{n}={files}/cohort" for n in (985, 211))]
     command("build", "--input", files / "plans", *lists)
     command("build", "--input", files / "plans", "--only-missing")
     command("csv", "--output", files / "results")

@@ -1,5 +1,6 @@
 """Queries without a fixed answer, against exact figures or on held-out records."""
 
+import itertools
 import math
 
 import numpy as np
@@ -16,6 +17,7 @@ from tests.support import assert_rows, data_folder, facts, plans, run_sql, tuple
 
 IS_TEST = "year = '2025'"
 IS_TRAINING = "year IS DISTINCT FROM '2025'"
+HAS_TRACK = "subject IN ('文史', '理工')"
 
 
 def known(column: str) -> str:
@@ -40,7 +42,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_data):
 
 
 def test_distinct_counts_of_many_values_ignore_repeats(spark):
-    rows = spark.range(200_000).selectExpr("'甲' AS city", "string(id) AS sid", "'' AS uniname", "string(NULL) AS profess")
+    columns = ["'甲' AS city", "string(id) AS sid", "'' AS uniname", "string(NULL) AS profess"]
+    rows = spark.range(200_000).selectExpr(*columns)
     (once,), (twice,) = tuples(distinct_counts(rows.coalesce(1))), tuples(distinct_counts(rows.union(rows)))
     assert once[2:] == twice[2:] == (pytest.approx(200_000, rel=0.05), 1, 0)
 
@@ -90,18 +93,20 @@ def test_seat_estimates_beat_the_median_on_the_held_out_year(spark, realistic_da
 
 def test_track_predictions_cover_exactly_the_open_and_held_out_records(spark, any_data):
     result = models.predict_track(spark, any_data)
-    wanted = f"NOT {known('subject')} OR (subject IN ('文史', '理工') AND {IS_TEST})"
-    columns = "id, uniname, major_code, year, subject"
-    assert_rows(result.drop("p_science", "predicted"), run_sql(f"SELECT {columns} FROM admissions WHERE {wanted}", any_data))
+    wanted = f"""
+        SELECT id, uniname, major_code, year, subject FROM admissions
+        WHERE NOT {known("subject")} OR ({HAS_TRACK} AND {IS_TEST})"""
+    assert_rows(result.drop("p_science", "predicted"), run_sql(wanted, any_data))
     for chance, track in tuples(result.select("p_science", "predicted")):
         assert 0 <= chance <= 1
         assert track == ("理工" if chance >= 0.5 else "文史")
 
 
 def test_track_predictions_beat_the_commoner_track_on_the_held_out_year(spark, realistic_data):
-    held_out = models.predict_track(spark, realistic_data).where("subject IN ('文史', '理工')").toArrow().to_pandas()
-    training = exact(f"SELECT subject FROM admissions WHERE subject IN ('文史', '理工') AND {IS_TRAINING}", realistic_data)
-    assert (held_out.predicted != held_out.subject).sum() <= 0.6 * (held_out.subject != training.subject.mode()[0]).sum()
+    held_out = models.predict_track(spark, realistic_data).where(HAS_TRACK).toArrow().to_pandas()
+    training = exact(f"SELECT subject FROM admissions WHERE {HAS_TRACK} AND {IS_TRAINING}", realistic_data)
+    commoner = training.subject.mode()[0]
+    assert (held_out.predicted != held_out.subject).sum() <= 0.6 * (held_out.subject != commoner).sum()
 
 
 def test_code_suggestions_cover_exactly_the_open_and_held_out_names(spark, any_data):
@@ -163,7 +168,8 @@ def test_clusters_of_messy_and_empty_tables(spark, messy_data, empty_data, as_if
 
 
 def test_equal_profiles_share_a_cluster_among_very_many_categories(spark):
-    rows = [(f"{n}x{scale}", f"c{n * 7 + step}", str(scale * step)) for n in range(20) for scale in (1, 2) for step in (1, 9)]
+    shapes = itertools.product(range(20), (1, 2), (1, 9))
+    rows = [(f"{n}x{scale}", f"c{n * 7 + step}", str(scale * step)) for n, scale, step in shapes]
     rows += [("broad", f"c{n}", "1") for n in range(3000)]
     offers = plans(spark, "uniname sub_type plan", rows)
     result = clusters.cluster_universities(offers)

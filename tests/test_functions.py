@@ -29,7 +29,8 @@ def test_only_finite_ascii_decimals_are_numbers(spark, setting, ansi):
 
 
 def test_a_year_is_exactly_four_ascii_digits(spark):
-    cases = {"2024": 2024, "0999": 999} | dict.fromkeys([None, "", "224", "20245", "2024年", " 2024", "2024\n", "２０２４"])
+    cases = {"2024": 2024, "0999": 999}
+    cases |= dict.fromkeys([None, "", "224", "20245", "2024年", " 2024", "2024\n", "２０２４"])
     assert evaluate(spark, year_number, cases) == cases
 
 
@@ -53,7 +54,8 @@ def test_cleaning_trims_only_plain_spaces(spark):
 
 
 def test_qualifiers_are_the_innermost_brackets(spark):
-    cases = {"a(x)(y)": ["x", "y"], "a(x(y))": ["y"], "a（ x )(x）": ["x"], "a(x": [], "a( )": [], "a)x(": [], None: None}
+    cases = {"a(x)(y)": ["x", "y"], "a(x(y))": ["y"], "a（ x )(x）": ["x"]}
+    cases |= {"a(x": [], "a( )": [], "a)x(": [], None: None}
     assert evaluate(spark, qualifiers, cases) == cases
 
 

@@ -117,7 +117,8 @@ def test_nothing_is_written_unless_input_and_database_are_there(spark, warehouse
 
 def test_result_files_keep_rank_order_and_replace_earlier_ones(spark, warehouse, tmp_path, as_if_large):
     rankings = [standard.TOP_MAJORS, standard.BOTTOM_MAJORS]
-    build.store_reports(warehouse, facts(spark, "major_code plan", zip("abcde", ["2", "9", "x", "2", "5"])), {}, rankings)
+    rows = facts(spark, "major_code plan", zip("abcde", ["2", "9", "x", "2", "5"]))
+    build.store_reports(warehouse, rows, {}, rankings)
     for _ in range(2):
         paths = publish.write_result_files(warehouse, str(tmp_path), rankings)
     assert text_of(paths["top_majors"]) == b"b,NULL,9\ne,NULL,5\na,NULL,2\nd,NULL,2\nc,NULL,NULL\n"

@@ -63,8 +63,8 @@ def test_running_totals_carry_across_tasks(spark):
 
 
 def test_numbering_puts_nulls_first_and_restarts_in_each_group(spark):
-    rows = frame(spark, [("b", "x"), (None, "y"), ("b", None), ("b", "x"), (None, ""), ("a", "z")], "g string, v string")
-    assert tuples(number_rows(rows, ["v"], "n", ["g"])) == [
+    rows = [("b", "x"), (None, "y"), ("b", None), ("b", "x"), (None, ""), ("a", "z")]
+    assert tuples(number_rows(frame(spark, rows, "g string, v string"), ["v"], "n", ["g"])) == [
         (None, "", 1),
         (None, "y", 2),
         ("a", "z", 1),

@@ -16,7 +16,8 @@ def test_only_a_null_origin_is_left_out(spark):
 
 
 def test_the_display_name_is_the_first_by_code_point(spark):
-    rows = [("1", name) for name in ("b", "a(x)", "a", "a", None)] + [("None", "\U00020000"), ("None", "～"), ("2", None)]
+    rows = [("1", name) for name in ("b", "a(x)", "a", "a", None)]
+    rows += [("None", "\U00020000"), ("None", "～"), ("2", None)]
     assert_rows(seats.canonical_major_names(plans(spark, "major_code profess", rows)), [("1", "a"), ("None", "～")])
 
 
@@ -75,7 +76,9 @@ def test_the_track_filter_reaches_the_scan(spark, sample_data):
     assert "EqualTo(subject,理工)" in plan_of(seats.track_seats(read_plans(spark, sample_data), "理工", "s_sum"))
 
 
-def test_the_facts_are_not_shuffled_to_meet_a_cohort(spark, sample_data):
-    plan = plan_of(seats.seats_by_member(read_plans(spark, sample_data), read_table(spark, sample_data, "name_985")))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+def test_a_cohort_share_reads_the_facts_once_and_does_not_shuffle_them(spark, sample_data):
+    shares = seats.cohort_share(read_plans(spark, sample_data), read_table(spark, sample_data, "name_985"))
+    shares.collect()
+    plan = plan_of(shares)
+    assert re.search(r"ReusedExchange.*\nOutput \[2\]: \[member#\d+, sum#", plan)
+    assert not re.search("SortMergeJoin|Cartesian|NestedLoop|Window", plan)
