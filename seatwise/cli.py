@@ -100,13 +100,20 @@ def _reload_year(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the given plan files and lists, if any, and rebuild all reports."""
+    """Load the given lists and plan files and rebuild all reports. Without plan files, sum all facts anew."""
     warehouse = _warehouse(spark, args)
     transfers.load_lists(warehouse, dict(args.list))
     if args.input:
-        transfers.load_admissions(warehouse, args.input, args.delivery or publish.delivery_at(spark, args.input))
-    job = build.build_missing_reports if args.only_missing else build.store_reports
-    job(warehouse, FactTable(warehouse).read(), build.stored_lists(warehouse))
+        delivery = args.delivery or transfers.delivery_at(warehouse, args.input)
+        build.refresh_reports(warehouse, read_delimited(spark, args.input), delivery)
+    else:
+        build.rebuild_reports(warehouse)
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build only the reports that are missing, and leave the finished ones untouched."""
+    warehouse = _warehouse(spark, args)
+    build.build_missing_reports(warehouse, FactTable(warehouse).read(), build.stored_lists(warehouse))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -216,7 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("build", _build, warehouse, delivery)
     argument("--input", help="file or folder of tab-separated plans")
     argument("--list", type=_pair, action="append", default=[], metavar="NAME=PATH", help=", ".join(LISTS))
-    argument("--only-missing", action="store_true", help="keep the finished reports")
+
+    command("resume", _resume, warehouse)
 
     argument = command("publish", _publish, warehouse, jdbc)
     argument("--replace", action="store_true", help="replace the tables' rows instead of appending")

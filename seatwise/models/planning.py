@@ -9,6 +9,7 @@ from seatwise.functions.records import has_major
 from seatwise.operators.joins import fits_broadcast, lookup_join
 from seatwise.reports.provinces import candidates_by_province
 from seatwise.scratch import materialize, materialize_and_measure
+from seatwise.session import tasks_for
 
 
 def forecast_major_seats(plans: DataFrame, year: int = 2026, fewest_years: int = 3) -> DataFrame:
@@ -40,7 +41,8 @@ def balance_seats(plans: DataFrame, exam_candidates: DataFrame, iterations: int
         raise ValueError("iterations must be positive")
     weights = candidates_by_province(exam_candidates).where(F.col("candidates") > 0)
     offers = plans.where((F.col("seats") > 0) & F.col("uniname").isNotNull())
-    cells = materialize(lookup_join(seats_by_university_and_origin(offers), weights, "city"))
+    cells = lookup_join(seats_by_university_and_origin(offers), weights, "city")
+    cells, counted = materialize_and_measure(cells, cells=F.count("*"))
     provinces, overall = materialize_and_measure(
         cells.groupBy("city", "candidates").agg(F.sum("sum_plan").alias("seats")),
         seats_per_candidate=F.sum("seats") / F.sum("candidates"),
@@ -60,7 +62,8 @@ def balance_seats(plans: DataFrame, exam_candidates: DataFrame, iterations: int
         return joined.withColumn("balanced_seats", restored)
 
     cells = cells.drop("candidates")
-    by_university = cells.repartition("uniname").sortWithinPartitions("uniname").cache()
+    tasks = tasks_for(cells.sparkSession, counted["cells"])
+    by_university = cells.repartition(tasks, "uniname").sortWithinPartitions("uniname").cache()
     try:
         for _ in range(iterations - 1):
             factors = scaled(by_university, factors).groupBy("city", "target").agg(next_factor)

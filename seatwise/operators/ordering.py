@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.joins import lookup_join
 from seatwise.scratch import materialize
-from seatwise.session import shuffle_partitions
+from seatwise.session import tasks_for
 
 _SLICE = "_slice"
 
-# Fewer rows than this are not worth a task of their own.
-_SMALLEST_BLOCK = 50_000
-
 # The longest array of row numbers that is built at once.
 _LONGEST_SEQUENCE = 4096
 
@@ -71,7 +68,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, restart_by: Se
 
 def _one_row_per_position(runs: DataFrame, total: int) -> DataFrame:
     """Repeat each row for every `_position` from `_first` to `_last`, sharing long runs among tasks."""
-    blocks = max(1, min(shuffle_partitions(runs.sparkSession), total // _SMALLEST_BLOCK))
+    blocks = tasks_for(runs.sparkSession, total)
     size = max(1, math.ceil(total / blocks))
     block = F.col("_block")
     first = F.greatest(F.col("_first"), block * size + 1)

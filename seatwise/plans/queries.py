@@ -16,19 +16,13 @@ from seatwise.sources.transfers import store_lists
 from seatwise.sources.warehouse import Warehouse
 
 
-def _stored_facts(spark: SparkSession, data_dir: str) -> FactTable:
-    facts = FactTable(Warehouse.scratch(spark))
-    facts.append(read_table(spark, data_dir, "admissions"), "initial")
-    return facts
-
-
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the reports on the facts, then add the delivered lines and rebuild them all."""
-    facts = _stored_facts(spark, data_dir)
-    lists = store_lists(facts.warehouse, read_tables(spark, data_dir, *REPORT_LISTS))
-    build.store_reports(facts.warehouse, facts.read(), lists)
+    warehouse = _stored_facts(spark, data_dir).warehouse
+    store_lists(warehouse, read_tables(spark, data_dir, *REPORT_LISTS))
+    build.rebuild_reports(warehouse)
     delivered = delivered_facts(read_table(spark, data_dir, "admission_lines"))
-    return build.refresh_reports(facts.warehouse, delivered, "delivered-lines")
+    return build.refresh_reports(warehouse, delivered, "delivered-lines")
 
 
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +52,9 @@ def skip_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seat figures that each delivered record went through, with their periods."""
     return upkeep.store_plan_history(Warehouse.scratch(spark), read_table(spark, data_dir, "admission_lines"))
+
+
+def _stored_facts(spark: SparkSession, data_dir: str) -> FactTable:
+    facts = FactTable(Warehouse.scratch(spark))
+    facts.append(read_table(spark, data_dir, "admissions"), "initial")
+    return facts

@@ -17,8 +17,6 @@ _AT_START = {
 # Settings that apply unless the user has chosen otherwise.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # A task that loads facts meets a handful of years, and can write them side by side instead of sorting by year.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # One sketch per major stays in a hash table. By default Spark sorts the rows as soon as there are 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Stream state can outgrow the heap.
@@ -28,6 +26,9 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Fewer rows than this are not worth a task of their own.
+_FEWEST_ROWS_PER_TASK = 10_000
+
 
 def build_session(settings: Mapping[str, str] | None = None, lasting_catalog: bool = False) -> SparkSession:
     """Start a session. `settings` win over the library's own.
@@ -47,3 +48,8 @@ def build_session(settings: Mapping[str, str] | None = None, lasting_catalog: bo
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to give a known number of rows, where adaptive execution cannot choose."""
+    return max(1, min(shuffle_partitions(spark), n_rows // _FEWEST_ROWS_PER_TASK))

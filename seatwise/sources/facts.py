@@ -45,14 +45,27 @@ class FactTable:
         self.name = name
         warehouse.declare(name, _LAYOUT, "Planned intake per university, major, province and track", _PARTITION_BY)
 
-    def read(self) -> DataFrame:
-        """The 18 columns of all rows."""
-        return self.warehouse.table(self.name).drop(*_PARTITION_BY)
+    def read(self, delivery: str | None = None) -> DataFrame:
+        """The 18 columns of all rows, or of one delivery's."""
+        rows = self.warehouse.table(self.name)
+        return (rows if delivery is None else rows.where(F.col("delivery") == delivery)).drop(*_PARTITION_BY)
+
+    def revision(self) -> str:
+        """A label that every load, reload and merge changes."""
+        return self.warehouse.revision(self.name)
+
+    def deliveries(self) -> set[str]:
+        """The deliveries that the table has rows of, even from a load that did not finish."""
+        return {delivery for _year, delivery in self.warehouse.partitions(self.name)}
+
+    def has_loaded(self, delivery: str) -> bool:
+        """Whether `append` has finished a delivery."""
+        return self.warehouse.is_done(self.name, f"load.{delivery}")
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> bool:
         """Add rows, and tell whether they were added. A named delivery is added once, however often it is offered."""
         delivery = delivery_name(delivery)
-        if self.warehouse.is_done(self.name, f"load.{delivery}"):
+        if self.has_loaded(delivery):
             return False
         self.write_delivery(rows, delivery)
         self.warehouse.mark_done(self.name, f"load.{delivery}")

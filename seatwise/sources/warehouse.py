@@ -25,6 +25,7 @@ Partition = tuple[str, ...]
 
 _MARK = "seatwise.done."
 _CHECKPOINT = "seatwise.checkpoint"
+_REVISION = "seatwise.revision"
 
 
 def _identifier(name: str) -> str:
@@ -125,6 +126,7 @@ class Warehouse:
         written = {_partition_at(path, keys): path for path in storage.subfolders(self.spark, folder, len(keys))}
         present = set(self.partitions(name))
 
+        self._set_property(name, _REVISION, uuid.uuid4().hex)
         if added := sorted(written.keys() - present):
             clauses = " ".join(f"{_spec(keys, partition)} LOCATION :at{n}" for n, partition in enumerate(added))
             self.spark.sql(f"ALTER TABLE {table} ADD {clauses}", {f"at{n}": written[p] for n, p in enumerate(added)})
@@ -138,9 +140,13 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect()
         return [tuple(part.partition("=")[2] for part in row.partition.split("/")) for row in listed]
 
+    def revision(self, name: str) -> str:
+        """A label that changes whenever `put_partitions` is about to change a declared table."""
+        return self._properties(name).get(_REVISION, "empty")
+
     def is_done(self, name: str, step: str) -> bool:
         """Whether this or an earlier run has finished the named step on a table."""
-        return _MARK + step in self._describe(name).get("table_properties", {})
+        return _MARK + step in self._properties(name)
 
     def mark_done(self, name: str, step: str) -> None:
         """Record a finished step with the table, so that a restart skips it."""
@@ -148,7 +154,7 @@ class Warehouse:
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds a declared table keeps its progress. A new table starts a new stream."""
-        folder = self._describe(name).get("table_properties", {}).get(_CHECKPOINT)
+        folder = self._properties(name).get(_CHECKPOINT)
         if folder is None:
             folder = f"checkpoint-{uuid.uuid4().hex}"
             self._set_property(name, _CHECKPOINT, folder)
@@ -193,6 +199,9 @@ class Warehouse:
             {"comment": comment, "folder": folder},
         )
 
+    def _properties(self, name: str) -> dict[str, str]:
+        return self._describe(name).get("table_properties", {})
+
     def _set_property(self, name: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET TBLPROPERTIES (:k = :v)", {"k": key, "v": value})
 

@@ -1,14 +1,19 @@
 """Where streams start and end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatwise.schemas import ADMISSION_LINES
+from seatwise.session import shuffle_partitions
 from seatwise.sources.warehouse import Warehouse
 
+# Each partition of a stream's state writes files in every batch. A few keys need only a few partitions.
+_FEW_PARTITIONS = 4
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType = ADMISSION_LINES, files_per_batch: int = 1000
@@ -66,4 +71,16 @@ def mirror_to_table(
         finally:
             rows.unpersist()
 
-    return writer(totals, warehouse, name, every).outputMode("complete").foreachBatch(store).start()
+    with _few_state_partitions(totals.sparkSession):
+        return writer(totals, warehouse, name, every).outputMode("complete").foreachBatch(store).start()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so this one is lowered only for that moment."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(usual, _FEW_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

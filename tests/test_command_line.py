@@ -29,10 +29,12 @@ def command(spark, warehouse):
     return lambda *words: cli.main([*map(str, words), "--database", warehouse.database], spark)
 
 
-def test_from_files_to_reports_and_out_again(command, files, database, database_url):
+def test_from_files_to_reports_and_out_again(warehouse, command, files, database, database_url):
     lists = [f"--list=province_name={files}/regions", *(f"--list=name_{n}={files}/cohort" for n in (985, 211))]
     command("build", "--input", files / "plans", *lists)
-    command("build", "--input", files / "plans", "--only-missing")
+    command("build")
+    warehouse.drop("share_985")
+    command("resume")
     command("csv", "--output", files / "results")
     command("publish", "--url", database_url)
     command("dump", "--output", files / "dump")

@@ -1,14 +1,16 @@
 """Jobs of several steps: what they store, and that after a stop they finish without doing anything twice."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from seatwise.plans import build, intake, publish, upkeep
+from seatwise.plans import build, intake, publish, sums, upkeep
 from seatwise.reports import standard
 from seatwise.reports.standard import ALL_REPORTS
 from seatwise.sources.facts import FactTable
 from seatwise.sources.jdbc import Database
+from seatwise.sources.transfers import store_lists
 from seatwise.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, facts, frame, line, lines, stopping, text_of
 
@@ -75,6 +77,26 @@ def test_a_stopped_refresh_appends_once_and_moves_every_share(spark, warehouse,
         assert spark.catalog.getTable(warehouse.full_name(report.name)).description == report.comment
 
 
+def test_a_refresh_scans_old_facts_only_if_they_have_changed(spark, warehouse, lists):
+    store_lists(warehouse, lists)
+    table = FactTable(warehouse)
+
+    def total_and_recounts(delivery: str, plan: str) -> tuple[float, int]:
+        with mock.patch.object(sums, "recount", wraps=sums.recount) as recount:
+            reports = build.refresh_reports(warehouse, facts(spark, "id plan", [(delivery, plan)]), delivery)
+        return reports.where("report = 'national_total'").first().seats, recount.call_count
+
+    assert total_and_recounts("1", "10") == (10, 1)
+    assert total_and_recounts("2", "20") == (30, 0)
+    assert total_and_recounts("2", "20") == (30, 0)
+    table.upsert(facts(spark, "id plan", [("1", "11")]))
+    assert total_and_recounts("3", "30") == (61, 1)
+    with stopping(Warehouse, "mark_done"):
+        table.append(facts(spark, "plan", [("999",)]), "4")
+    sums.recount(table)
+    assert total_and_recounts("4", "40") == (101, 1)
+
+
 def test_publishing_appends_unless_told_to_replace(spark, warehouse, database, lists):
     publish.publish_reports(warehouse, facts(spark, COLUMNS, RECORDS), lists, database)
     assert_rows(publish.read_published(database), PUBLISHED)
@@ -107,6 +129,15 @@ def test_the_whole_job_survives_a_stop(warehouse, database, lists, delivery, sto
     assert FactTable(warehouse).read().count() == len(RECORDS)
 
 
+def test_new_content_under_a_loaded_path_needs_a_name(warehouse, database, lists, delivery):
+    publish.load_report_publish(delivery, warehouse, lists, database)
+    Path(delivery).write_text(line(city="甲", plan="5") + "\n")
+    with pytest.raises(ValueError, match="other files"):
+        publish.load_report_publish(delivery, warehouse, lists, database)
+    publish.load_report_publish(delivery, warehouse, lists, database, delivery="april")
+    assert_rows(database.read("province_plan"), [("甲", 15.0), ("丙", None)])
+
+
 def test_nothing_is_written_unless_input_and_database_are_there(spark, warehouse, database, lists, delivery):
     with pytest.raises(FileNotFoundError):
         publish.load_report_publish(delivery + ".absent", warehouse, lists, database)
