@@ -1,16 +1,20 @@
 """Types of universities, by how their seats spread over the categories of majors."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.concurrency import side_by_side
 from seatwise.operators.joins import lookup_join
 from seatwise.scratch import materialize
 
 # k-means gives this many of the largest categories a dimension each, and all rarer ones a last one together.
 _OWN_DIMENSIONS = 63
 
+# A single start now and then spends its clusters on a few outliers, so the best of several is kept.
+_STARTS = 3
+
 
 def cluster_universities(plans: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """(uniname, plan_sum, cluster_no, distance), by k-means on each university's shares of seats per category.
@@ -44,8 +48,15 @@ def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
     dimensions = F.sequence(F.lit(0), F.lit(len(largest)))
     dense = F.transform(dimensions, lambda dimension: F.coalesce(F.col("shares")[dimension], F.lit(0.0)))
     profiles = materialize(by_dimension.select("uniname", array_to_vector(dense).alias("features")))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(profiles)
-    return model.transform(profiles).select("uniname", "cluster_no")
+    return _best_fit(profiles, clusters, seed).transform(profiles).select("uniname", "cluster_no")
+
+
+def _best_fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    def fit(start: int) -> KMeansModel:
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        return KMeans(k=clusters, seed=seed + start, solver="row", predictionCol="cluster_no").fit(profiles)
+
+    return min(side_by_side(profiles.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
 
 
 def _with_distance(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Listing every pair of ancestor and descendant would be quadratic in the depth. So the links of nodes with one parent
 are summed by pointer doubling, which keeps one row per node and needs about log2(depth) passes. Those links split
 the graph into disjoint *trees*; a tree ends in a root or in a cycle. A node with several parents, a *fork*, is the
-root of its tree, and only forks are paired with their ancestors, each standing for its whole tree.
+root of its tree, and only forks are paired with their ancestors, each standing for its whole tree. That takes a
+further pass for each fork on a path.
 """
 
 from functools import reduce

@@ -35,6 +35,7 @@ def running_totals(
     """
     sliced = materialize(_slice_in_order(rows, order))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    # One row per slice, so no more than there are shuffle partitions.
     slices = {row[_SLICE]: row for row in sliced.groupBy(_SLICE).agg(*sums).collect()}
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns, totals = {}, {}

@@ -167,6 +167,12 @@ def test_clusters_of_messy_and_empty_tables(spark, messy_data, empty_data, as_if
     assert models.cluster_universities(spark, empty_data).count() == 0
 
 
+@pytest.mark.parametrize("categories", ["a", "aab"])
+def test_fewer_profiles_than_clusters(spark, categories):
+    offers = plans(spark, "uniname sub_type plan", [(str(n), category, "3") for n, category in enumerate(categories)])
+    assert checked_clusters(offers.toArrow().to_pandas(), clusters.cluster_universities(offers)) == 0
+
+
 def test_equal_profiles_share_a_cluster_among_very_many_categories(spark):
     shapes = itertools.product(range(20), (1, 2), (1, 9))
     rows = [(f"{n}x{scale}", f"c{n * 7 + step}", str(scale * step)) for n, scale, step in shapes]
