@@ -38,16 +38,16 @@ def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
     largest = [row.sub_type for row in by_size.take(_OWN_DIMENSIONS)]
     if not largest:
         return shares.select("uniname", F.lit(0).alias("cluster_no"))
-    by_dimension = (
-        shares.repartition("uniname")
-        .groupBy("uniname", F.array_position(F.lit(largest), F.col("sub_type")).cast("int").alias("dimension"))
-        .agg(F.sum("share").alias("share"))
+    dimensions = list(range(len(largest) + 1))
+    profiles = materialize(
+        shares.withColumn("dimension", F.array_position(F.lit(largest), F.col("sub_type")))
+        .repartition("uniname")
         .groupBy("uniname")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
+        .pivot("dimension", dimensions)
+        .sum("share")
+        .fillna(0.0)
+        .select("uniname", array_to_vector(F.array(*map(str, dimensions))).alias("features"))
     )
-    dimensions = F.sequence(F.lit(0), F.lit(len(largest)))
-    dense = F.transform(dimensions, lambda dimension: F.coalesce(F.col("shares")[dimension], F.lit(0.0)))
-    profiles = materialize(by_dimension.select("uniname", array_to_vector(dense).alias("features")))
     return _best_fit(profiles, clusters, seed).transform(profiles).select("uniname", "cluster_no")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwise.analytics.provinces import seats_by_university_and_origin
 from seatwise.functions.numbers import year_number
 from seatwise.functions.records import has_major
-from seatwise.operators.joins import fits_broadcast, lookup_join
+from seatwise.operators.joins import lookup_join
 from seatwise.reports.provinces import candidates_by_province
 from seatwise.scratch import materialize, materialize_and_measure
 from seatwise.session import tasks_for
@@ -54,20 +54,16 @@ def balance_seats(plans: DataFrame, exam_candidates: DataFrame, iterations: int
     university, weighted = Window.partitionBy("uniname"), F.col("sum_plan") * F.col("factor")
     restored = weighted / F.sum(weighted).over(university) * F.sum("sum_plan").over(university)
     next_factor = (F.max("factor") * F.col("target") / F.sum("balanced_seats")).alias("factor")
-    # Every iteration has the same provinces, so their size is checked only once.
-    few_provinces = fits_broadcast(provinces)
 
     def scaled(rows: DataFrame, factors: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(factors), "city") if few_provinces else lookup_join(rows, factors, "city")
-        return joined.withColumn("balanced_seats", restored)
+        return lookup_join(rows, factors, "city").withColumn("balanced_seats", restored)
 
     cells = cells.drop("candidates")
     tasks = tasks_for(cells.sparkSession, counted["cells"])
     by_university = cells.repartition(tasks, "uniname").sortWithinPartitions("uniname").cache()
     try:
         for _ in range(iterations - 1):
-            factors = scaled(by_university, factors).groupBy("city", "target").agg(next_factor)
-        factors = materialize(factors)
+            factors = materialize(scaled(by_university, factors).groupBy("city", "target").agg(next_factor))
     finally:
         by_university.unpersist()
     return scaled(cells, factors).select("uniname", "city", "sum_plan", "balanced_seats")
