@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.operators.joins import lookup_join
-from seatwise.scratch import materialize, materialize_and_measure
+from seatwise.scratch import materialize, materialize_and_measure, release
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,12 +17,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
+    spent = ()
     while True:
         edges = materialize(edges.distinct())
+        release(*spent)
         lowest, seen = materialize_and_measure(_lowest_neighbours(edges), unsettled=F.count_if(F.col("degree") > 1))
         if not seen["unsettled"]:
+            release(edges)
             return lowest.select("node", F.col("lowest").alias("root"))
-        edges = _small_star(_large_star(edges, lowest))
+        spent, edges = (edges, lowest), _small_star(_large_star(edges, lowest))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators.sketches import frequent_values
-from seatwise.scratch import materialize
+from seatwise.scratch import is_materialized, materialize
 from seatwise.session import shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -19,10 +19,15 @@ _SMALLEST_HOT_SHARE = 0.001
 _PIECES_PER_TASK = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold`, in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the size of `rows` is within the session's limit for broadcasts."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +39,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
+    if not (fits_broadcast(lookup) or is_materialized(lookup)):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)

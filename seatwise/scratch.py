@@ -6,12 +6,18 @@ size.
 
 import re
 import tempfile
+import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from seatwise.sources import storage
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_databases: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a temporary one if it has none."""
@@ -30,17 +36,40 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return storage.new_folder(shared_folder(spark), f"seatwise-{label}")
 
 
+def scratch_database() -> str:
+    """A name for a catalog database that lasts until `clear_scratch`."""
+    name = f"seatwise_{uuid.uuid4().hex}"
+    _databases.append(name)
+    return name
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this process has put into the shared folder. Call it once all results are stored elsewhere."""
+    while _databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_databases.pop()} CASCADE")
     storage.discard_own(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan of the written files."""
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a scan of the written files, with their own schema or `read_as`."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(read_as or rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether `rows` is itself a result of `materialize`."""
+    return rows in _folders
+
+
+def release(*results: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again. Other DataFrames are left alone."""
+    for stored in results:
+        if is_materialized(stored):
+            storage.discard(stored.sparkSession, _folders.pop(stored))
 
 
 def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -5,6 +5,7 @@ so lines are read as plain text and split.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Write one text column as UTF-8 files in the folder `path`.
 
-    An existing folder is an error, unless `replace` is set: then the new files take its place, and it is kept beside
-    them as a backup.
+    An existing folder is an error, unless `replace` is set: then the new files take its place once they are all
+    written, and it is kept beside them as a backup.
     """
-    if replace:
-        storage.keep_as_backup(lines.sparkSession, path)
-    lines.write.text(path)
+    with storage.replacing(lines.sparkSession, path) if replace else nullcontext(path) as folder:
+        lines.write.text(folder)
 
 
 def parse_lines(

@@ -5,7 +5,8 @@ This is the only module that removes anything, and it removes only folders that
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -57,19 +58,45 @@ def create(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder, provided that this process made it."""
+    made_here = _own_folders[folder.rpartition("/")[0]]
+    if folder in made_here:
+        files, location = _resolve(spark, folder)
+        files.delete(location, True)
+        made_here.discard(folder)
+
+
 def discard_own(spark: SparkSession, parent: str, keep: Collection[str] = ()) -> None:
     """Remove the folders that this process made in `parent`, except those in `keep`."""
     for folder in _own_folders[parent] - set(keep):
-        files, location = _resolve(spark, folder)
-        files.delete(location, True)
-        _own_folders[parent].discard(folder)
+        discard(spark, folder)
 
 
-def keep_as_backup(spark: SparkSession, path: str) -> None:
-    """Give whatever is at `path` a dated name beside it. The name starts with `_`, so Spark's readers skip it."""
-    files, location = _resolve(spark, qualified(spark, path))
-    if files.exists(location):
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
-        _, backup = _resolve(spark, f"{location.getParent().toString()}/_{location.getName()}.until-{stamp}")
-        if not files.rename(location, backup):
-            raise OSError(f"Could not keep {path} as {backup.toString()}")
+def rename(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a path that is still free."""
+    files, location = _resolve(spark, folder)
+    if exists(spark, target) or not files.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {folder} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder beside `path` that takes its place once the block has filled it. If the block fails, nothing changes.
+
+    What was at `path` stays as a dated backup. Both names start with `_`, so Spark's readers skip them.
+    """
+    parent, _, name = qualified(spark, path).rpartition("/")
+    pending = new_folder(parent, f"_{name}.pending")
+    try:
+        yield pending
+        if exists(spark, path):
+            rename(spark, path, f"{parent}/_{name}.until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+        rename(spark, pending, path)
+    finally:
+        discard(spark, pending)
+
+
+def backups_in(spark: SparkSession, folder: str) -> list[str]:
+    """What `replacing` has left in a folder: backups, and the unfinished output of processes that were killed."""
+    return [path for path in subfolders(spark, folder) if re.search(r"/_[^/]+\.(until|pending)-[^/]+$", path)]

@@ -13,6 +13,7 @@ from seatwise.reports import sql
 from seatwise.sources.delimited import CONTROL_A, read_delimited, write_delimited
 from seatwise.sources.deliveries import typed_fields
 from seatwise.sources.result_csv import write_result_csv
+from seatwise.sources.storage import backups_in
 from tests.support import assert_rows, day, frame, line, lines, run_sql, text_of, tuples
 
 
@@ -55,6 +56,16 @@ def test_an_earlier_output_is_replaced_only_on_request_and_never_destroyed(spark
     write_delimited(frame(spark, [("new",)], "a string"), target, replace=True)
     (backup,) = tmp_path.glob("_out.until-*")
     assert (text_of(target), text_of(backup)) == (b"new\n", b"old\n")
+    assert backups_in(spark, str(tmp_path)) == [f"file:{backup}"]
+
+
+def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
+    write_delimited(frame(spark, [("old",)], "a string"), str(tmp_path / "out"))
+    failing = spark.range(2).selectExpr("if(id = 0, 'new', raise_error('made-up failure')) AS a")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_delimited(failing, str(tmp_path / "out"), replace=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert text_of(tmp_path / "out") == b"old\n"
 
 
 def test_text_and_number_columns_have_their_own_null_tokens(spark, tmp_path):
