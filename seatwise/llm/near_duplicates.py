@@ -157,7 +157,7 @@ def _sets_agree(filters: Filters, similarity: float) -> PairTest:
 
     def prepare(members: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         plausible = _sketches_agree(filters)(members)
-        shingles = members["shingles"].flatten().to_numpy()
+        shingles = members["shingles"].flatten().to_numpy().view(np.uint64)
         sizes = members["shingles"].value_lengths().to_numpy().astype(np.int64)
         offsets = offsets_of(sizes)
 
