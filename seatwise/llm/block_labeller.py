@@ -1,9 +1,11 @@
 """A bidirectional LSTM that reads all blocks of a page and tells content from boilerplate (Leonhardt et al., 2020).
 
-A block enters as a hashed vector of its path, a hashed vector of its words and a few figures of its shape. A dense
-layer condenses these, one LSTM reads the page forwards and one backwards, and a logistic output sees all three.
+A block enters as a hashed vector of its path, a hashed vector of its words and a few figures of its shape and place. A
+dense layer condenses these, one LSTM reads the page forwards and one backwards, and a logistic output sees all three.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,7 +16,7 @@ from seatwise.llm.batches import offsets_of, word_hashes
 from seatwise.llm.html_blocks import Block
 from seatwise.llm.training import sigmoid
 
-_PATH_SIZE, _WORD_SIZE, _SHAPE_SIZE = 512, 64, 3
+_PATH_SIZE, _WORD_SIZE, _SHAPE_SIZE = 512, 64, 8
 # A name sets several positions, so an unknown name rarely passes for a known one.
 _POSITIONS_PER_NAME = 3
 _CONDENSED, _HIDDEN = 32, 16
@@ -22,7 +24,27 @@ _CONDENSED, _HIDDEN = 32, 16
 _BATCH_BLOCKS = 4096
 
 
-def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
+def block_shapes(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """(block, figure): its length, links and ending, how much prose its regions hold, and whether it opens them."""
+    shapes = []
+    for blocks in pages:
+        own, with_parts, before = Counter(), Counter(), ()
+        for text, _, (inner, outer), link_share in blocks:
+            prose = len(text) * (1 - link_share)
+            own[inner] += prose
+            with_parts[inner] += prose
+            with_parts[outer] += prose
+        titled = {block.regions[0] for block in blocks if "h1" in block.path}
+        whole = own.total() + 1
+        for text, _, (inner, outer), link_share in blocks:
+            shape = math.log(len(text)) / 2 - 2, link_share, text[-1] in ".!?。"
+            place = 2 * own[inner] / whole, 2 * with_parts[outer] / whole, inner in titled, outer in titled
+            shapes.append((*shape, *place, inner in before))
+            before = inner, outer
+    return np.array(shapes, np.float32).reshape(-1, _SHAPE_SIZE)
+
+
+def block_vectors(blocks: Sequence[Block], shapes: np.ndarray) -> np.ndarray:
     """(block, input) of path, words and shape."""
     paths = {path: number for number, path in enumerate({block.path for block in blocks})}
     path_vectors = np.zeros((len(paths), _PATH_SIZE), np.float32)
@@ -33,9 +55,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     words, counts = word_hashes(pa.array([block.text for block in blocks], pa.large_string()))
     cells = (words % np.uint64(_WORD_SIZE)).astype(np.intp) + _WORD_SIZE * np.repeat(np.arange(len(blocks)), counts)
     word_shares = np.bincount(cells, minlength=len(blocks) * _WORD_SIZE).reshape(-1, _WORD_SIZE) / counts[:, None]
-    links, sentences = [block.link_share for block in blocks], [block.text[-1] in ".!?。" for block in blocks]
-    columns = [path_vectors[[paths[block.path] for block in blocks]], word_shares]
-    return np.hstack([*columns, np.column_stack([np.log(counts) / 3, links, sentences])], dtype=np.float32)
+    return np.hstack([path_vectors[[paths[block.path] for block in blocks]], word_shares, shapes], dtype=np.float32)
 
 
 class BlockLabeller:
@@ -57,10 +77,10 @@ class BlockLabeller:
     def label(self, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
         """For each page, which of its blocks are content."""
         blocks, lengths = [block for page in pages for block in page], np.array([len(page) for page in pages])
-        condensed = np.empty((len(blocks), _CONDENSED), np.float32)
+        condensed, shapes = np.empty((len(blocks), _CONDENSED), np.float32), block_shapes(pages)
         for first in range(0, len(blocks), _BATCH_BLOCKS):
             batch = slice(first, first + _BATCH_BLOCKS)
-            condensed[batch] = self.condensed(block_vectors(blocks[batch]))
+            condensed[batch] = self.condensed(block_vectors(blocks[batch], shapes[batch]))
         return np.split(self.log_odds(condensed, lengths) >= 0, offsets_of(lengths)[1:-1])
 
     def condensed(self, vectors: np.ndarray) -> np.ndarray:

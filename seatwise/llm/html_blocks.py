@@ -1,6 +1,7 @@
 """Cutting HTML into its leaves of text, each with the names on its path from the root. Broken markup never fails."""
 
 import html
+import itertools
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -17,6 +18,8 @@ _UNREAD = {
 }
 # Elements without content, and those that wrap every page and so tell nothing.
 _NOT_ON_PATH = frozenset("area base body col embed head hr html link meta param track".split())
+# Elements that format text but do not make a region of the page.
+_FORMATTING = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # The open elements that a start tag ends. Every block ends an open paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -39,13 +42,23 @@ _LONGEST_PATH = 256
 
 
 class Block(NamedTuple):
-    """A run of text. `path` holds the tags and the parts of the classes, ids and roles of the elements around it."""
+    """A run of text. `path` holds the tags and the parts of the classes, ids and roles of the elements around it.
+
+    `regions` numbers the two innermost of them that do more than format text.
+    """
 
     text: str
     path: frozenset[str]
+    regions: tuple[int, int]
     link_share: float
 
 
+class _Element(NamedTuple):
+    name: str
+    path: frozenset[str]
+    regions: tuple[int, int]
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single and trimmed."""
     reader, at = _Reader(), 0
@@ -58,7 +71,7 @@ def text_blocks(page: str) -> list[Block]:
             continue
         name = name.lower()
         if name == "br":
-            reader.add_text(" ")
+            reader.break_line()
         elif closes:
             reader.close(name)
         elif name not in _UNREAD:
@@ -74,22 +87,33 @@ def text_blocks(page: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._elements: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+        self._elements = [_Element("", frozenset(), (0, -1))]
+        self._region_numbers = itertools.count(1)
         self._open = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._link_depth = 0
+        self._line_is_blank = True
 
     def add_text(self, raw: str) -> None:
         text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
         self._pieces.append(text)
+        self._line_is_blank &= text.isspace()
         if self._link_depth:
             self._linked += len(text.strip())
 
+    def break_line(self) -> None:
+        """A line break is white space, but a blank line ends the block."""
+        if self._line_is_blank:
+            self.end_block()
+        self._pieces.append(" ")
+        self._line_is_blank = True
+
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._elements[-1][1], min(1.0, self._linked / len(text))))
+                _, path, regions = self._elements[-1]
+                self.blocks.append(Block(text, path, regions, min(1.0, self._linked / len(text))))
             self._pieces, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -98,15 +122,17 @@ class _Reader:
         if name in _INLINE:
             return
         self.end_block()
-        while (innermost := self._elements[-1][0]) == "p" or innermost in _ENDS.get(name, ()):
+        while (innermost := self._elements[-1].name) == "p" or innermost in _ENDS.get(name, ()):
             self._leave()
         if name not in _NOT_ON_PATH:
-            path = self._elements[-1][1]
+            _, path, regions = self._elements[-1]
             if len(path) < _LONGEST_PATH:
                 names = _names(name, attributes)
                 # The header of an article holds its title.
                 path = path | (names - _HEADER_NAMES if "article" in path else names)
-            self._elements.append((name, path))
+            if name not in _FORMATTING:
+                regions = next(self._region_numbers), regions[0]
+            self._elements.append(_Element(name, path, regions))
             self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -118,7 +144,7 @@ class _Reader:
                 pass
 
     def _leave(self) -> str:
-        name, _ = self._elements.pop()
+        name = self._elements.pop().name
         self._open[name] -= 1
         if len(self._elements) < self._link_depth:
             self._link_depth = 0

@@ -4,6 +4,7 @@ The labeller is trained on a bounded sample of pages and travels with the tasks,
 """
 
 import itertools
+from collections.abc import Sequence
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.batches import map_texts
-from seatwise.llm.block_labeller import BlockLabeller, block_vectors
+from seatwise.llm.block_labeller import BlockLabeller, block_shapes, block_vectors
 from seatwise.llm.columns import text_of, with_fields
 from seatwise.llm.html_blocks import text_blocks
 from seatwise.llm.page_examples import training_examples
@@ -22,19 +23,17 @@ _BATCH_PAGES = 32
 
 
 def train_labeller(
-    pages: DataFrame,
-    *,
-    most_pages: int = 256,
-    largest_page_bytes: int = 1 << 18,
-    n_layouts: int = 1500,
-    epochs: int = 8,
-    seed: int = 0,
-    html_col: str = "html",
+    pages: DataFrame, *, most_pages: int = 256, largest_page_bytes: int = 1 << 18, html_col: str = "html", **options
 ) -> BlockLabeller:
-    """Learn from at most `most_pages` pages of at most `largest_page_bytes`, and `n_layouts` composed from them."""
+    """Learn from a sample of at most `most_pages` pages of at most `largest_page_bytes`. See `fit_labeller`."""
     sample = bounded_sample(pages.select(F.make_valid_utf8(text_of(html_col)).alias("html")), most_pages, "html")
     sample = sample.where(F.octet_length("html") <= largest_page_bytes)
-    examples = training_examples(sorted({row.html for row in sample.collect()}), n_layouts, Random(seed))
+    return fit_labeller(sorted({row.html for row in sample.collect()}), **options)
+
+
+def fit_labeller(pages: Sequence[str], *, n_layouts: int = 1500, epochs: int = 8, seed: int = 0) -> BlockLabeller:
+    """Learn from those of the pages whose markup names their article, and from `n_layouts` composed of their text."""
+    examples = training_examples(pages, n_layouts, Random(seed))
 
     # Pages of similar length share a batch, so that few steps are spent on its longest page alone.
     Random(seed).shuffle(examples)
@@ -42,7 +41,7 @@ def train_labeller(
     batches = []
     for first in range(0, len(examples), _BATCH_PAGES):
         blocks, labels = zip(*examples[first : first + _BATCH_PAGES])
-        vectors = block_vectors(list(itertools.chain(*blocks)))
+        vectors = block_vectors(list(itertools.chain(*blocks)), block_shapes(blocks))
         batches.append((vectors, np.array([len(page) for page in blocks]), np.concatenate(labels, dtype=np.float32)))
 
     random = np.random.default_rng(seed)

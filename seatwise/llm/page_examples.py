@@ -1,8 +1,8 @@
 """Labelled pages for the block labeller, from a corpus that has no labels.
 
 Many pages say in their markup which part is the article; those label themselves. Their paragraphs are also set into
-other layouts, with sidebars, notices and comments around them. From a share of all examples the telling names are then
-removed, so that the network also learns to judge by links, lengths, words and neighbours.
+other layouts, with sidebars, notices and comments around them. From a share of all examples some or all of the telling
+names are then removed, so that the network also learns to judge by links, lengths, words and neighbours.
 """
 
 import html
@@ -35,7 +35,8 @@ _NOTICES = (
     "Share this page",
 )
 
-_UNNAMED_SHARE = 0.25
+# The names that an example may lose, and the share of the examples that lose them.
+_ERASED = {frozenset(): 0.5, _CONTENT: 0.1, _BOILERPLATE - set(_BOILERPLATE_TAGS): 0.15, _CONTENT | _BOILERPLATE: 0.25}
 # A long example keeps so many blocks from each end.
 _BLOCKS_PER_END = 24
 
@@ -53,7 +54,7 @@ def training_examples(pages: Sequence[str], n_layouts: int, random: Random) -> l
     paragraphs = [block.text for example in examples for block, is_content in zip(*example) if is_content]
     composer = _Composer(paragraphs, random)
     examples += [_self_labelled(composer.page()) for _ in range(n_layouts)]
-    return [_unnamed(example) if random.random() < _UNNAMED_SHARE else example for example in examples]
+    return list(map(_without_names, examples, random.choices(list(_ERASED), _ERASED.values(), k=len(examples))))
 
 
 def _self_labelled(page: str) -> Example:
@@ -62,9 +63,8 @@ def _self_labelled(page: str) -> Example:
     return Example(blocks, [bool(block.path & _CONTENT) and not block.path & _BOILERPLATE for block in blocks])
 
 
-def _unnamed(example: Example) -> Example:
-    blocks = [block._replace(path=block.path - _CONTENT - _BOILERPLATE) for block in example.blocks]
-    return example._replace(blocks=blocks)
+def _without_names(example: Example, names: frozenset[str]) -> Example:
+    return example._replace(blocks=[block._replace(path=block.path - names) for block in example.blocks])
 
 
 class _Composer:
@@ -77,24 +77,29 @@ class _Composer:
 
     def page(self) -> str:
         choice, chance = self._random.choice, self._random.random
-        parts = [self._element("h1", self._phrase())] * (chance() < 0.7)
-        for _ in range(choice((1, 1, 2, 3, 5, 8, 12))):
-            parts += [self._article_part(), self._region() * (chance() < 0.1)]
+        parts, tag = [self._element("h1", self._phrase())] * (chance() < 0.8), "p" if chance() < 0.85 else "div"
+        for _ in range(choice((1, 2, 3, 5, 8, 12))):
+            parts += [self._article_part(tag), self._region() * (chance() < 0.06)]
         article = self._named(_CONTENT_TAGS, _CONTENT_CLASSES, "".join(parts))
-        if chance() < 0.3:
+        if chance() < 0.4:
             article = self._named(_CONTENT_TAGS, _CONTENT_CLASSES, self._regions(1) + article + self._regions(2))
-        return self._wrapped(self._regions(3) + self._wrapped(article) + self._regions(3) if chance() < 0.85 else article)
+        if chance() < 0.9:
+            article = self._regions(3) + self._wrapped(article) + self._regions(3)
+        return self._wrapped(article if chance() < 0.9 else f"<table><tr><td>{article}</table>")
 
-    def _article_part(self) -> str:
+    def _article_part(self, tag: str) -> str:
         choice, chance = self._random.choice, self._random.random()
-        if chance < 0.55:
-            return self._element("p", self._paragraph())
-        if chance < 0.65:
-            return self._element("p", f"{self._phrase()} {self._link()} {self._paragraph()}")
-        if chance < 0.78:
+        if chance < 0.6:
+            return self._element(tag, self._paragraph())
+        if chance < 0.7:
+            return self._element(tag, f"{self._phrase()} {self._link()} {self._paragraph()}")
+        if chance < 0.82:
             return self._element(choice(("h2", "h3", "h4", "p", "p", "figcaption")), self._phrase())
-        if chance < 0.9:
-            return self._wrapped(self._element(choice(("blockquote", "pre", "div", "section")), self._paragraph()))
+        if chance < 0.87:
+            return self._element(choice(("blockquote", "pre")), self._paragraph())
+        if chance < 0.92:
+            section = self._element("h2", self._phrase()) + self._article_part(tag)
+            return self._element(choice(("div", "section")), section)
         return self._list([choice((self._phrase, self._paragraph))() for _ in range(self._random.randint(2, 4))])
 
     def _regions(self, most: int) -> str:
@@ -103,18 +108,25 @@ class _Composer:
     def _region(self) -> str:
         choice, chance = self._random.choice, self._random.random()
         links = [self._link() for _ in range(self._random.randint(1, 5))]
-        if chance < 0.35:
-            inside = choice((self._list(links), " | ".join(links)))
-        elif chance < 0.55:
-            inside = self._element(choice(("div", "p", "span")), choice(_NOTICES) + choice(("", f" {links[0]}")))
-        elif chance < 0.7:
-            inside = choice((self._phrase, self._paragraph))()
+        heading = self._element(choice(("h1", "h2", "h2", "h3", "h3", "h4")), self._phrase(3)) * choice((0, 1))
+        if chance < 0.3:
+            inside = heading + choice((self._list(links), " | ".join(links)))
+        elif chance < 0.5:
+            notice = " ".join([choice(_NOTICES), self._phrase(12) * choice((0, 1)), links[0] * choice((0, 1))])
+            inside = self._element(choice(("div", "p", "span")), notice)
+        elif chance < 0.75:
+            inside = heading + self._element(choice(("p", "span")), self._phrase(choice((4, 12, 60))))
         else:
-            posts = (self._element("div", link) + self._article_part() for link in links[:2])
-            posts = (choice((post, self._named(_CONTENT_TAGS, _CONTENT_CLASSES, post))) for post in posts)
-            inside = self._element(choice(("h1", "h2", "h3", "h4")), self._phrase()) + "".join(posts)
+            inside = heading + self._comments(len(links))
         return self._named(_BOILERPLATE_TAGS, _BOILERPLATE_CLASSES, self._wrapped(inside))
 
+    def _comments(self, count: int) -> str:
+        choice = self._random.choice
+        tag, classes = choice(("article", "div", "div", "li")), choice(("", self._word(), choice(_CONTENT_CLASSES)))
+        author, reply = choice((self._link, lambda: self._phrase(3), str)), self._link() * choice((0, 1))
+        posts = (author() + self._element("p", self._phrase(80)) + reply for _ in range(count))
+        return "".join(self._element(tag, post, classes) for post in posts)
+
     def _list(self, items: list[str]) -> str:
         *outer, inner = self._random.choice((("ul", "li"), ("ol", "li"), ("dl", "dd"), ("tr", "table", "td")))
         inside = "".join(self._element(inner, item) for item in items)
@@ -138,7 +150,7 @@ class _Composer:
         return f'<{tag} class="{classes}">{inside}</{tag}>'
 
     def _link(self) -> str:
-        return self._element("a", self._phrase(3))
+        return self._element("a", self._phrase(self._random.choice((2, 3, 8))))
 
     def _paragraph(self) -> str:
         return html.escape(self._random.choice(self._paragraphs))
