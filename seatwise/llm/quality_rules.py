@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from seatwise.llm.columns import constant
+from seatwise.llm.columns import constant, text_of
+from seatwise.llm.sieve import Sieve
 from seatwise.llm.text_statistics import per, with_statistics
 from seatwise.llm.training import agreed_labels, draw
 from seatwise.scratch import materialize
@@ -61,7 +62,9 @@ class Calibration:
     pooled: Certificate
 
 
-def screen_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def screen_documents(
+    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """Add the text statistics, `base_failed`, `kept` and `rejected_by`. `options` go to `calibrate`.
 
     A null or empty text fails the base rules, and a long one is measured whole. Repeated rows get the same verdict,
@@ -69,8 +72,9 @@ def screen_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text",
     null stratum belongs to the pooled stratum. Without enough labels only the base rules apply. An empty table gives
     an empty result.
     """
-    measured = with_statistics(docs, text_col)
-    return apply_cutoffs(measured, calibrate(measured, labels, **options))
+    has_label = Sieve(labels.select(text_of(id_col)))
+    labelled = with_statistics(has_label.possible(docs, text_of(id_col)), text_col)
+    return apply_cutoffs(with_statistics(docs, text_col), calibrate(labelled, labels, id_col=id_col, **options))
 
 
 def calibrate(

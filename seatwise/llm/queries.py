@@ -31,10 +31,10 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, with a checksum of its text (0 for a null text)."""
-    return assign_shards(read_corpus(spark, data_dir), SHARD_DIMENSIONS, n_shards=SHARDS).select(
+    measures = {"size": stored_size(), "text_crc32": F.crc32(text_of("text").cast("binary"))}
+    return assign_shards(read_corpus(spark, data_dir).withColumns(measures), SHARD_DIMENSIONS, n_shards=SHARDS).select(
         "doc_id",
-        stored_size().alias("size"),
-        F.crc32(text_of("text").cast("binary")).alias("text_crc32"),
+        *measures,
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.columns import let, text_of, with_fields
 
 # A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^ \t\n\x0B\f\r]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
