@@ -2,7 +2,7 @@
 
 1. Each document is sketched, and documents with the same shingle set become one node.
 2. Nodes that share a band are compared by their odd sketches. What these plausible links connect is a neighbourhood.
-3. Only documents in a neighbourhood are shingled again, and links within it are confirmed on the full sets.
+3. Only documents in a neighbourhood are shuffled and shingled again, and its links are confirmed on the full sets.
 
 Both comparisons go through `spanning_links`, so no pairs are listed and no bucket is capped.
 """
@@ -21,9 +21,10 @@ from seatwise.llm.batches import map_texts, offsets_of, ranges, run_starts
 from seatwise.llm.columns import attach, row_key, temporary, text_of, with_fields
 from seatwise.llm.group_links import PairTest, spanning_links
 from seatwise.llm.odd_sketches import Filters, band_keys, minhash_samples, odd_bits, odd_sketches, shingle_sets
+from seatwise.llm.sieve import Sieve
 from seatwise.operators.components import connected_components
 from seatwise.operators.joins import lookup_join
-from seatwise.scratch import materialize
+from seatwise.scratch import materialize, release
 
 # What one part of a group holds on average: sketches, or full sets and the shingles in them.
 _PART_SKETCHES = 512
@@ -64,40 +65,57 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each class of `find_near_duplicates`, one with the smallest id, even where rows repeat."""
+    """Exactly one row of each class of `find_near_duplicates`, one with the smallest id, even where rows repeat.
+
+    Documents that have no duplicate pass without a shuffle.
+    """
     classes = _classes(docs, similarity, shingle_words, miss_probability, id_col, text_col)
-    key = temporary("key")
-    keepers = classes.where(F.col("key") == F.col("keeper")).select(F.col("key").alias(key))
-    return docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key]).join(keepers, key, "semi").drop(key)
+    goes, key, name = F.col("key") != F.col("keeper"), row_key(id_col, text_col), temporary("key")
+    contested = Sieve(classes.where(goes | (F.col("repeats") > 1)).select("key"))
+    winners = contested.possible(docs, key).withColumn(name, key).dropDuplicates([name])
+    winners = winners.join(classes.where(goes).select(F.col("key").alias(name)), name, "left_anti")
+    return contested.impossible(docs, key).union(winners.drop(name))
 
 
 def _classes(
     docs: DataFrame, similarity: float, shingle_words: int, miss_probability: float, id_col: str, text_col: str
 ) -> DataFrame:
-    """(key, n_shingles, keeper) once for each row key; `keeper` is the key of the row that stands for its class."""
+    """(key, n_shingles, keeper, repeats) for each row key; `keeper` is the key of the row that stands for its class."""
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must be above 0 and at most 1, and a shingle needs a word")
     filters = Filters.for_similarity(similarity, miss_probability)
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
     rows = with_fields(texts, _sketch(F.col("text"), shingle_words, filters)).drop("text")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
-    # A node is numbered by the first of the rows that have its set.
-    rank = F.struct(F.col("key")["id"].isNull().alias("lacks_id"), "key", "row")
-    sets = materialize(rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min(rank).alias("first")))
-    sets = sets.withColumn("node", F.col("first")["row"])
-    nodes = rows.withColumnRenamed("row", "node")
+    # The first of the rows that have the same set is the node for all of them.
+    rank = F.col("key")["id"].isNull().alias("lacks_id"), "key"
+    first = F.min(F.struct(*rank, "node", "n_shingles", "bands", "sketch")).alias("first")
+    nodes = materialize(rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(first).select("digest", "first.*"))
 
-    plausible = spanning_links(_bucket_members(nodes, sets.select("node")), _sketches_agree(filters))
-    neighbourhoods = connected_components(plausible, "node", "other")
+    neighbourhoods = _connect(_bucket_members(nodes), _sketches_agree(filters))
     members = _neighbourhood_members(neighbourhoods, nodes, texts, shingle_words)
-    components = connected_components(spanning_links(members, _sets_agree(filters, similarity)), "node", "other")
+    components = _connect(members, _sets_agree(filters, similarity))
+
+    sets = nodes.select("digest", "key", "node").join(components, "node", "left")
+    sets = materialize(sets.select("digest", "key", F.coalesce("root", "node").alias("root")))
+    keepers = sets.groupBy("root").agg(F.min(F.struct(*rank))["key"].alias("keeper"))
+    keeper_of_set = lookup_join(sets.drop("key"), keepers, "root").drop("root")
+    classes = materialize(
+        lookup_join(rows.select("key", "digest", "n_shingles"), keeper_of_set, "digest", "left")
+        .groupBy("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
+        .agg(F.count("*").alias("repeats"))
+    )
+    release(rows, nodes, sets)
+    return classes
+
 
-    sets = materialize(sets.join(components, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    keepers = sets.groupBy("root").agg(F.min("first")["key"].alias("keeper"))
-    keeper_of_set = lookup_join(sets.select("digest", "root"), keepers, "root").drop("root")
-    classes = lookup_join(rows.select("key", "digest", "n_shingles"), keeper_of_set, "digest", "left")
-    return materialize(classes.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper")).distinct())
+def _connect(members: DataFrame, test: PairTest) -> DataFrame:
+    """(node, root) for the members that links within their groups connect to a smaller node."""
+    members = materialize(members)
+    components = connected_components(spanning_links(members, test), "node", "other")
+    release(members)
+    return components
 
 
 def _sketch(text: Column, shingle_words: int, filters: Filters) -> Column:
@@ -119,16 +137,17 @@ def _as_lists(hashes: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, hashes))), np.concatenate(hashes).view(np.int64))
 
 
-def _bucket_members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each band key that more than one node has, with their sketches."""
-    buckets = rows.select("node", "bands").join(nodes, "node", "semi").select("node", F.explode("bands").alias("group"))
-    sizes = buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup_join(buckets, sizes, "group").join(rows.select("node", "sketch"), "node")
-    return materialize(members.withColumn("parts", F.ceil(F.col("size") / _PART_SKETCHES)))
+    buckets = nodes.select("node", F.explode("bands").alias("group"))
+    shared = materialize(buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    buckets = Sieve(shared.select("group")).possible(buckets, F.col("group"))
+    members = lookup_join(buckets, shared, "group").join(nodes.select("node", "sketch"), "node")
+    return members.withColumn("parts", F.ceil(F.col("size") / _PART_SKETCHES))
 
 
 def _neighbourhood_members(
-    neighbourhoods: DataFrame, rows: DataFrame, texts: DataFrame, shingle_words: int
+    neighbourhoods: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The nodes of each neighbourhood, with their sketches and full sets."""
 
@@ -136,12 +155,13 @@ def _neighbourhood_members(
         return _as_lists(shingle_sets(texts, shingle_words))
 
     members = neighbourhoods.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
-    members = materialize(members.distinct().join(rows.select("node", "key", "n_shingles", "sketch"), "node"))
+    members = materialize(members.distinct().join(nodes.select("node", "key", "n_shingles", "sketch"), "node"))
     load = F.greatest(F.count("*") / _PART_SETS, F.sum("n_shingles") / _PART_SHINGLES)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.least(F.ceil(load), F.count("*")).alias("parts"))
+    texts = Sieve(members.select("key")).possible(texts, F.col("key"))
     members = lookup_join(members, sizes, "group").join(texts, "key").dropDuplicates(["key"])
     shingles = map_texts(shingle, F.col("text"), "array<long>").alias("shingles")
-    return materialize(members.select("group", "node", "size", "parts", "sketch", shingles))
+    return members.select("group", "node", "size", "parts", "sketch", shingles)
 
 
 def _sketches_agree(filters: Filters) -> PairTest:
