@@ -8,6 +8,7 @@ from seatwise.functions.records import has_major, is_offer
 from seatwise.functions.text import qualifiers
 from seatwise.operators.cooccurrence import count_together
 from seatwise.operators.ranking import top_k_with_ties
+from seatwise.scratch import materialize
 
 
 def _seats_by_major_and_university(plans: DataFrame) -> DataFrame:
@@ -62,26 +63,31 @@ def growth_sources(plans: DataFrame) -> DataFrame:
 
     `opened` are the seats at universities that had none the year before, and `closed` those at universities that
     have none now. The other two are the gains and losses where the major went on. All four are positive or zero, and
-    opened - closed + expanded - reduced is the major's change. The year after the last one closes everything.
+    opened - closed + expanded - reduced is the major's change. A year is reported only if the plans have offers, of
+    any major, both in it and in the year before.
     """
     year, seats, none = F.col("year").try_cast("int"), F.col("seats"), F.lit(0.0)
     # Each figure counts as `now` in its own year and as `before` in the next, which needs neither a join nor a sort.
     two_years = F.stack(F.lit(2), year, seats, none, year + 1, none, seats).alias("year", "now", "before")
     now, before = F.col("now"), F.col("before")
+    both_years = F.sum(now).alias("now"), F.sum(before).alias("before")
     sources = {
         "opened": F.when(before == 0, now),
         "closed": F.when(now == 0, before),
         "expanded": F.when((before > 0) & (now > before), now - before),
         "reduced": F.when((now > 0) & (now < before), before - now),
     }
-    return (
+    changes = materialize(
         plans.where(is_offer() & is_year(F.col("year")))
         .select(F.col("major_code").alias("m_code"), "uniname", two_years)
         .groupBy("m_code", "uniname", "year")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .agg(*both_years)
         .groupBy("m_code", "year")
-        .agg(*(F.sum(amount.otherwise(0.0)).alias(name) for name, amount in sources.items()))
+        .agg(*both_years, *(F.sum(amount.otherwise(0.0)).alias(name) for name, amount in sources.items()))
     )
+    # Years have four digits, so there are at most 10,000.
+    covered = changes.groupBy("year").agg(*both_years).where((now > 0) & (before > 0))
+    return changes.join(F.broadcast(covered), "year", "left_semi").select("m_code", "year", *sources)
 
 
 def qualifier_seats(plans: DataFrame) -> DataFrame:

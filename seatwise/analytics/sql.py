@@ -47,13 +47,13 @@ FROM student s LEFT JOIN (SELECT * FROM {PLANS} WHERE sid NOT IN ('', 'None')) p
 GROUP BY s.id, s.sid"""
 
 _SCORES = """(
-SELECT city, exam_year AS "year", subject, floor(score)::INT AS points FROM student
-WHERE city NOT IN ('', 'None') AND subject NOT IN ('', 'None') AND exam_year IS NOT NULL AND score BETWEEN 0 AND 750)"""
+SELECT city, exam_year AS "year", subject, score FROM student
+WHERE city NOT IN ('', 'None') AND subject NOT IN ('', 'None') AND exam_year IS NOT NULL AND NOT isnan(score))"""
 
 SCORE_RANKS = f"""
-SELECT DISTINCT *, count(*) OVER (PARTITION BY city, "year", subject, points) AS n_students,
+SELECT DISTINCT *, count(*) OVER (PARTITION BY city, "year", subject, score) AS n_students,
        count(*) OVER w AS n_at_or_above, cume_dist() OVER w AS top_share
-FROM {_SCORES} WINDOW w AS (PARTITION BY city, "year", subject ORDER BY points DESC)"""
+FROM {_SCORES} WINDOW w AS (PARTITION BY city, "year", subject ORDER BY score DESC)"""
 
 CUTOFF_SCORES = f"""
 WITH ratios AS (
@@ -63,9 +63,9 @@ WITH ratios AS (
     JOIN (SELECT city, "year", subject, sum(seats) AS sum_plan FROM {PLANS} WHERE seats > 0 GROUP BY ALL)
     USING (city, "year", subject)),
 placed AS (
-    SELECT *, row_number() OVER (exam ORDER BY points DESC) / count(*) OVER exam AS reached
+    SELECT *, row_number() OVER (exam ORDER BY score DESC) / count(*) OVER exam AS reached
     FROM {_SCORES} WINDOW exam AS (PARTITION BY city, "year", subject))
-SELECT ratios.*, count(points) AS n_scores, max(points) FILTER (reached >= least(ratio, 1)) AS cutoff
+SELECT ratios.*, count(score) AS n_scores, max(score) FILTER (reached >= least(ratio, 1)) AS cutoff
 FROM ratios LEFT JOIN placed USING (city, "year", subject) GROUP BY ALL"""
 
 UNIVERSITY_YEARLY_CHANGE = f"""
@@ -124,7 +124,8 @@ SELECT m_code, "year",
        coalesce(sum(these - those) FILTER (these > those), 0) AS expanded,
        coalesce(sum(those - these) FILTER (these < those), 0) AS reduced
 FROM offered FULL JOIN (SELECT m_code, uniname, "year" + 1 AS "year", these AS those FROM offered)
-USING (m_code, uniname, "year") GROUP BY ALL"""
+USING (m_code, uniname, "year")
+WHERE "year" IN (SELECT "year" FROM offered INTERSECT SELECT "year" + 1 FROM offered) GROUP BY ALL"""
 
 MAJOR_QUALIFIER_SEATS = rf"""
 WITH found AS (

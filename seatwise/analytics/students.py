@@ -1,13 +1,13 @@
 """Student accounts: their plan records, how their scores rank, and the score that it takes to get a seat."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.numbers import year_number
 from seatwise.functions.text import is_known
 from seatwise.operators.joins import lookup_join
-
-FULL_MARKS = 750
+from seatwise.operators.ordering import running_totals
+from seatwise.scratch import materialize
 
 # Candidates compete only with those of their own province, year and track.
 _EXAM = ["city", "year", "subject"]
@@ -16,45 +16,56 @@ _EXAM = ["city", "year", "subject"]
 def record_summary(students: DataFrame, plans: DataFrame) -> DataFrame:
     """(student_id, sid, n_records, n_universities, n_home, sum_plan) for every account.
 
-    Records are summed per user id before the join, so accounts that share an id never multiply them.
+    Records are summed per user id before the join, from one scan, so accounts that share an id never multiply them.
     """
-    records = plans.where(is_known(F.col("sid")))
+    records = materialize(
+        plans.where(is_known(F.col("sid")))
+        .groupBy("sid", "city", "uniname")
+        .agg(F.count("*").alias("n"), F.sum("seats").alias("seats"))
+    )
     per_user = records.groupBy("sid").agg(
-        F.count("*").alias("n_records"),
+        F.sum("n").alias("n_records"),
         F.count_distinct("uniname").alias("n_universities"),
         F.sum("seats").alias("sum_plan"),
     )
-    per_province = records.groupBy("sid", "city").agg(F.count("*").alias("n_home"))
+    per_province = records.groupBy("sid", "city").agg(F.sum("n").alias("n_home"))
     accounts = students.select(F.col("id").alias("student_id"), "sid", "city")
     summary = lookup_join(lookup_join(accounts, per_province, ["sid", "city"], "left"), per_user, "sid", "left")
     counts = ["n_records", "n_universities", "n_home"]
     return summary.select("student_id", "sid", *counts, "sum_plan").fillna(0, counts)
 
 
-def score_ranks(students: DataFrame) -> DataFrame:
-    """(city, year, subject, points, n_students, n_at_or_above, top_share) for each whole score in each exam.
+def score_ranks(students: DataFrame, valid: tuple[float, float] | None = None) -> DataFrame:
+    """(city, year, subject, score, n_students, n_at_or_above, top_share) for each exact score in each exam.
 
-    Applicants compare years by rank, because scores shift with an exam's difficulty. Students are counted per point
-    first, so an exam has at most 751 rows however many sit it. Impossible scores are left out.
+    Applicants compare years by rank, because scores shift with an exam's difficulty. Every score but null and NaN
+    counts, unless `valid` gives the lowest and the highest that do. No exam has to fit one task.
     """
+    score, n_students = F.col("score"), F.col("n_students")
     is_placed = is_known(F.col("city")) & is_known(F.col("subject")) & F.col("exam_year").isNotNull()
-    best_first = Window.partitionBy(*_EXAM).orderBy(F.desc("points"))
-    whole_exam = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_at_or_above = F.sum("n_students").over(best_first)
-    return (
-        students.where(is_placed & F.col("score").between(0, FULL_MARKS))
-        .groupBy("city", F.col("exam_year").alias("year"), "subject", F.floor("score").cast("int").alias("points"))
+    counts = (
+        students.where(is_placed & (score.between(*valid) if valid else score.isNotNull() & ~F.isnan(score)))
+        .groupBy("city", F.col("exam_year").alias("year"), "subject", "score")
         .agg(F.count("*").alias("n_students"))
-        .withColumn("n_at_or_above", n_at_or_above)
-        .withColumn("top_share", n_at_or_above / F.sum("n_students").over(whole_exam))
+    )
+    counts, _ = running_totals(counts, [*_EXAM, score.desc()], through=n_students)
+    before, size = F.min(F.col("through") - n_students).alias("before"), F.sum(n_students).alias("size")
+    n_at_or_above = F.col("through") - F.col("before")
+    return (
+        lookup_join(counts, counts.groupBy(*_EXAM).agg(before, size), _EXAM)
+        .withColumns({"n_at_or_above": n_at_or_above, "top_share": n_at_or_above / F.col("size")})
+        .drop("through", "before", "size")
     )
 
 
-def cutoff_scores(students: DataFrame, plans: DataFrame, exam_candidates: DataFrame) -> DataFrame:
+def cutoff_scores(
+    students: DataFrame, plans: DataFrame, exam_candidates: DataFrame, valid: tuple[float, float] | None = None
+) -> DataFrame:
     """(city, year, subject, candidates, sum_plan, ratio, n_scores, cutoff) for each exam with candidates and seats.
 
     If seats go to the best candidates, `cutoff` is the lowest score that still gets one. The student accounts serve
-    as a sample of the candidates: `n_scores` is its size, and without any the cut-off is null.
+    as a sample of the candidates: `n_scores` is its size, and without any the cut-off is null. `valid` is as in
+    `score_ranks`.
     """
 
     def per_exam(rows: DataFrame, amount: str, name: str) -> DataFrame:
@@ -68,10 +79,10 @@ def cutoff_scores(students: DataFrame, plans: DataFrame, exam_candidates: DataFr
     )
     fills_all_seats = F.col("top_share") >= F.least("ratio", F.lit(1.0))
     return (
-        ratios.join(score_ranks(students), _EXAM, "left")
+        ratios.join(score_ranks(students, valid), _EXAM, "left")
         .groupBy(*ratios.columns)
         .agg(
             F.coalesce(F.sum("n_students"), F.lit(0)).alias("n_scores"),
-            F.max(F.when(fills_all_seats, F.col("points"))).alias("cutoff"),
+            F.max(F.when(fills_all_seats, F.col("score"))).alias("cutoff"),
         )
     )

@@ -1,25 +1,22 @@
 """Types of universities, by how their seats spread over the categories of majors."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatwise.concurrency import side_by_side
 from seatwise.operators.joins import lookup_join
+from seatwise.operators.ordering import running_totals
 from seatwise.scratch import materialize
 
-# k-means gives this many of the largest categories a dimension each, and all rarer ones a last one together.
-_OWN_DIMENSIONS = 63
 
-# A single start now and then spends its clusters on a few outliers, so the best of several is kept.
-_STARTS = 3
+def cluster_universities(plans: DataFrame, clusters: int = 8, starts: int = 3, seed: int = 1) -> DataFrame:
+    """(uniname, plan_sum, cluster_no, distance), by k-means on each university's shares of seats in all categories.
 
-
-def cluster_universities(plans: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
-    """(uniname, plan_sum, cluster_no, distance), by k-means on each university's shares of seats per category.
-
-    `distance` is the Euclidean distance, over all categories, to the mean profile of the university's cluster.
+    `distance` is the Euclidean distance to the mean profile of the university's cluster. A single start now and then
+    spends its clusters on a few outliers, so the best of several `starts` is kept.
     """
     shares = materialize(
         plans.where((F.col("seats") > 0) & F.col("uniname").isNotNull() & F.col("sub_type").isNotNull())
@@ -28,35 +25,36 @@ def cluster_universities(plans: DataFrame, clusters: int = 8, seed: int = 1) ->
         .withColumn("plan_sum", F.sum("seats").over(Window.partitionBy("uniname")))
         .select("uniname", "plan_sum", "sub_type", (F.col("seats") / F.col("plan_sum")).alias("share"))
     )
-    labels = materialize(_assign(shares, clusters, seed))
+    labels = materialize(_assign(shares, clusters, range(seed, seed + starts)))
     return _with_distance(shares.join(labels, "uniname"), labels)
 
 
-def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """(uniname, cluster_no)."""
-    by_size = shares.groupBy("sub_type").agg(F.sum("share").alias("size")).orderBy(F.desc("size"), "sub_type")
-    largest = [row.sub_type for row in by_size.take(_OWN_DIMENSIONS)]
-    if not largest:
+def _assign(shares: DataFrame, clusters: int, seeds: range) -> DataFrame:
+    """(uniname, cluster_no). Every category is a dimension, and a profile stores only those that it has."""
+    categories, found = running_totals(shares.select("sub_type").distinct(), ["sub_type"], number=F.lit(1))
+    if not found["number"]:
         return shares.select("uniname", F.lit(0).alias("cluster_no"))
-    dimensions = list(range(len(largest) + 1))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).cast("int").alias("dimension"), "share")))
+    # The fields in which Parquet files hold a sparse vector.
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(found["number"]).alias("size"),
+        entries["dimension"].alias("indices"),
+        entries["share"].alias("values"),
+    )
     profiles = materialize(
-        shares.withColumn("dimension", F.array_position(F.lit(largest), F.col("sub_type")))
-        .repartition("uniname")
-        .groupBy("uniname")
-        .pivot("dimension", dimensions)
-        .sum("share")
-        .fillna(0.0)
-        .select("uniname", array_to_vector(F.array(*map(str, dimensions))).alias("features"))
+        lookup_join(shares, categories, "sub_type").groupBy("uniname").agg(vector.alias("features")),
+        read_as=StructType().add("uniname", "string").add("features", VectorUDT()),
     )
-    return _best_fit(profiles, clusters, seed).transform(profiles).select("uniname", "cluster_no")
+    return _best_fit(profiles, clusters, seeds).transform(profiles).select("uniname", "cluster_no")
 
 
-def _best_fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    def fit(start: int) -> KMeansModel:
+def _best_fit(profiles: DataFrame, clusters: int, seeds: range) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
         # The block solver fails if there are fewer distinct profiles than clusters.
-        return KMeans(k=clusters, seed=seed + start, solver="row", predictionCol="cluster_no").fit(profiles)
+        return KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no").fit(profiles)
 
-    return min(side_by_side(profiles.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    return min(side_by_side(profiles.sparkSession, fit, seeds), key=lambda model: model.summary.trainingCost)
 
 
 def _with_distance(members: DataFrame, labels: DataFrame) -> DataFrame:

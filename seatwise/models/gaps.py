@@ -15,11 +15,9 @@ from seatwise.scratch import materialize
 
 HELD_OUT_YEAR = "2025"
 
-# How much each kind of clue in a major's name counts towards a code.
-_WHOLE_NAME, _STEM, _DAMAGED_STEM = 1.0, 0.9, 0.01
-
-# A stem is blanked out in this many pieces at most, one at a time. In an ordinary name each piece is one character.
-_PIECES = 16
+# How much each kind of clue in a major's name counts towards a code. The stem's n-grams share their weight.
+_WHOLE_NAME, _STEM, _NGRAMS = 1.0, 0.9, 0.1
+_NGRAM_LENGTHS = (2, 3, 4)
 
 
 def _features(*names: str) -> list[Column]:
@@ -94,17 +92,23 @@ def _best(name: str, score: str) -> Column:
 
 
 def _with_clues(names: DataFrame) -> DataFrame:
-    """One row per (clue, weight) of each name: itself, its stem, and its stem with one piece blanked out."""
+    """One row per (clue, weight) of each name: itself, its stem, and every short run of characters in its stem.
+
+    A damaged character spoils only the few runs that hold it, however long the name is.
+    """
 
-    def clue(weight: float, *parts: Column) -> Column:
-        return F.struct(F.xxhash64(F.lit(weight), *parts).alias("clue"), F.lit(weight).alias("weight"))
+    def clue(kind: str, text: Column, weight: Column | float) -> Column:
+        return F.struct(F.xxhash64(F.lit(kind), text).alias("clue"), F.lit(weight).alias("weight"))
 
-    text = F.col("stem")
-    length = F.greatest(F.length(text), F.lit(1))
-    width = F.ceil(length / _PIECES).cast("int")
-    damaged = F.transform(
-        F.sequence(F.lit(1), length, width),
-        lambda start: clue(_DAMAGED_STEM, start, F.overlay(text, F.lit(""), start, width)),
+    def ngrams(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("characters") - length + 1, F.lit(1)))
+        weight = _NGRAMS / (len(_NGRAM_LENGTHS) * F.size("characters"))
+        return F.transform(starts, lambda start: clue("run", F.slice("characters", start, length), weight))
+
+    whole = F.array(clue("name", F.col("profess"), _WHOLE_NAME), clue("stem", F.col("stem"), _STEM))
+    return (
+        names.withColumn("stem", stem(F.col("profess")))
+        # A stem has no spaces, so they can mark its ends.
+        .withColumn("characters", F.split(F.concat(F.lit(" "), "stem", F.lit(" ")), ""))
+        .select(*names.columns, F.inline(F.concat(whole, *map(ngrams, _NGRAM_LENGTHS))))
     )
-    clues = F.concat(F.array(clue(_WHOLE_NAME, F.col("profess")), clue(_STEM, text)), damaged)
-    return names.withColumn("stem", stem(F.col("profess"))).select(*names.columns, F.inline(clues))

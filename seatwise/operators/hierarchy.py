@@ -3,8 +3,8 @@
 Listing every pair of ancestor and descendant would be quadratic in the depth. So the links of nodes with one parent
 are summed by pointer doubling, which keeps one row per node and needs about log2(depth) passes. Those links split
 the graph into disjoint *trees*; a tree ends in a root or in a cycle. A node with several parents, a *fork*, is the
-root of its tree, and only forks are paired with their ancestors, each standing for its whole tree. That takes a
-further pass for each fork on a path.
+root of its tree, and only forks are paired with their ancestors, each standing for its whole tree. The reach over
+the links between forks doubles with each pass as well.
 """
 
 from functools import reduce
@@ -102,19 +102,44 @@ def _double(state: DataFrame) -> DataFrame:
 def _add_forks(families: DataFrame, fork_links: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Add each fork's tree to the family of every node above the fork."""
     trees = families.select(F.col("node").alias("fork"), *_TOTALS)
-    above = _ancestors(fork_links, materialize(shortcuts.union(fork_links)))
+    above = _ancestors(fork_links, materialize(shortcuts))
     # A node that lies above its own fork gets its whole tree that way, and must not add its part a second time.
     own_parts = families.join(above.withColumnRenamed("fork", "tree"), ["node", "tree"], "left_anti")
     fork_parts = lookup_join(above, trees, "fork")
     return own_parts.unionByName(fork_parts, allowMissingColumns=True).groupBy("node").agg(*_sums(""))
 
 
-def _ancestors(fork_links: DataFrame, steps: DataFrame) -> DataFrame:
-    """(fork, node) for every node that can be reached from a fork by one or more steps."""
-    found = newest = fork_links.select(F.col("node").alias("fork"), F.col("parent").alias("node"))
+def _ancestors(fork_links: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """(fork, node) for every node that can be reached from a fork by one or more links."""
+    nearby = newest = fork_links.select("node", "parent")
+    while (newest := _new_pairs(_followed_by(newest, shortcuts), nearby)) is not None:
+        nearby = nearby.union(newest)
+    forks = fork_links.select(F.col("node").alias("parent")).distinct()
+    between_forks = _closure(materialize(lookup_join(nearby, forks, "parent", "left_semi").select("node", "parent")))
+    return materialize(nearby.union(_followed_by(between_forks, nearby)).distinct()).toDF("fork", "node")
+
+
+def _closure(links: DataFrame) -> DataFrame:
+    """(node, parent) for all that one or more links connect, in log2(longest distance) passes (Ioannidis, 1986).
+
+    `found` holds the pairs up to n links apart and `farthest` those exactly n apart. Joining only the latter finds
+    each new pair at one point of its path instead of at all of them.
+    """
+    found = farthest = links
     while True:
-        reached = lookup_join(newest, steps, "node").select("fork", F.col("parent").alias("node")).distinct()
-        newest, seen = materialize_and_measure(reached.join(found, ["fork", "node"], "left_anti"), rows=F.count("*"))
-        if not seen["rows"]:
-            return found
-        found = found.unionByName(newest)
+        # A pair is exactly 2n links apart if no shorter second half connects it.
+        nearer = found.union(_followed_by(farthest, found.join(farthest, found.columns, "left_anti")))
+        nearer = materialize(nearer.distinct())
+        if (farthest := _new_pairs(_followed_by(farthest, farthest), nearer)) is None:
+            return nearer
+        found = nearer.union(farthest)
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    return lookup_join(first.toDF("node", "via"), second.toDF("via", "parent"), "via").select("node", "parent")
+
+
+def _new_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame | None:
+    """The pairs that are not known, stored; None if there are none."""
+    new, seen = materialize_and_measure(pairs.distinct().join(known, known.columns, "left_anti"), rows=F.count("*"))
+    return new if seen["rows"] else None

@@ -2,12 +2,13 @@
 
 Every vector is filed under each of its heaviest features, next to the vectors that agree on the other heavy ones.
 That order is cut into blocks of equal size, however popular a feature is, and adjacent blocks are compared. The
-result is then held against an exact search for a sample of the vectors. While it falls short, blocks twice as far
-apart are compared too; with no blocks left the search is exact.
+result is then held against an exact search for a sample of the vectors. While it falls short, every vector is filed
+under twice as many features. Only once all features are used up are blocks further apart compared too.
 """
 
 import math
 import statistics
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,41 +20,60 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.ordering import running_totals
 from seatwise.operators.ranking import first_k_per_group, largest_first
-from seatwise.scratch import materialize
+from seatwise.scratch import materialize, materialize_and_measure, release
 
 _MATCHES = "id string, peer string, similarity double"
-_FILINGS_PER_VECTOR = 4
 
-# The audit's sample is sent to every task, so it is bounded both in vectors and in their entries.
-_AUDIT_VECTORS = 500
-_AUDIT_ENTRIES_PER_VECTOR = 10_000
+# The audit's sample travels with the tasks, in portions of about this many entries with one scan each.
+_AUDIT_PORTION = 5_000_000
 
 # Dense matrices are built for this many features, and in the audit this many vectors, at a time.
 _TILE = 2048
 
 
 def nearest_by_cosine(
-    entries: DataFrame, key: str, feature: str, weight: str, k: int, quality: float = 0.95, block_size: int = 512
+    entries: DataFrame,
+    key: str,
+    feature: str,
+    weight: str,
+    k: int,
+    quality: float = 0.95,
+    block_size: int = 512,
+    first_filings: int = 4,
+    audit_vectors: int = 500,
 ) -> DataFrame:
     """`k` neighbours for every text `key`, as (id, peer, similarity, place). Similarities are true cosines.
 
-    `entries` has one row per key and feature, with a positive weight. The similarities add up to at least `quality`
-    times those of the best neighbours, by a margin of four standard errors of the audit.
+    `entries` has one row per key and feature, with a positive weight. The search starts from each vector's
+    `first_filings` heaviest features. It ends when, on `audit_vectors` drawn from all, the similarities add up to
+    `quality` times those of the best neighbours by a margin of four standard errors, or else when it is exact.
     """
-    vectors = materialize(_unit_vectors(entries, key, feature, weight))
-    block_size = max(block_size, _FILINGS_PER_VECTOR * (k + 1))
-    filed, totals = running_totals(_filings(vectors), ["shelf", "id"], position=F.lit(1))
-    filed = filed.select(*vectors.columns, F.expr(f"(position - 1) div {block_size}").alias("block"))
-    blocks = math.ceil(totals["position"] / block_size)
-    best_possible = _audit_sums(vectors, k) if blocks > 2 else {}
+    vectors = _unit_vectors(entries, key, feature, weight)
+    vectors, seen = materialize_and_measure(vectors, longest=F.max(F.size("features")))
+    best_possible = _audit_sums(vectors, k, audit_vectors)
+    searches = _wider_searches(vectors, k, block_size, first_filings, seen["longest"] or 0)
+    found = materialize(_keep_best(next(searches), k))
+    while not _passes_audit(found, best_possible, quality) and (matches := next(searches, None)) is not None:
+        earlier, found = found, materialize(_keep_best(found.drop("place").union(matches), k))
+        release(earlier)
+    return found
+
 
+def _wider_searches(vectors: DataFrame, k: int, block_size: int, filings: int, longest: int) -> Iterator[DataFrame]:
+    while True:
+        # A block holds more than `k` different vectors, however often each of them is filed.
+        block_size = max(block_size, filings * (k + 1))
+        filed, totals = running_totals(_filings(vectors, filings), ["shelf", "id"], position=F.lit(1))
+        filed = filed.select(*vectors.columns, F.expr(f"(position - 1) div {block_size}").alias("block"))
+        blocks = math.ceil(totals["position"] / block_size)
+        yield _compare_blocks(filed, blocks, 1, 1, k)
+        if filings >= longest:
+            break
+        filings *= 2
     reach = 1
-    found = materialize(_keep_best(_compare_blocks(filed, blocks, 1, reach, k), k))
-    while reach < blocks - 1 and not _passes_audit(found, best_possible, quality):
-        farther = _compare_blocks(filed, blocks, reach + 1, 2 * reach, k)
-        found = materialize(_keep_best(found.drop("place").union(farther), k))
+    while reach < blocks - 1:
+        yield _compare_blocks(filed, blocks, reach + 1, 2 * reach, k)
         reach *= 2
-    return found
 
 
 def _unit_vectors(entries: DataFrame, key: str, feature: str, weight: str) -> DataFrame:
@@ -73,9 +93,9 @@ def _unit_vectors(entries: DataFrame, key: str, feature: str, weight: str) -> Da
     )
 
 
-def _filings(vectors: DataFrame) -> DataFrame:
+def _filings(vectors: DataFrame, count: int) -> DataFrame:
     """A copy of each vector per heavy feature. Its `shelf` is that feature, followed by the other heavy ones."""
-    heavy = F.slice("features", 1, _FILINGS_PER_VECTOR)
+    heavy = F.slice("features", 1, count)
     shelves = F.transform(heavy, lambda lead: F.array_prepend(F.array_remove(heavy, lead), lead))
     return vectors.withColumn("shelf", F.explode(shelves))
 
@@ -102,12 +122,18 @@ def _keep_best(matches: DataFrame, k: int) -> DataFrame:
     return first_k_per_group(distinct, "id", largest_first("similarity", "peer"), k)
 
 
-def _audit_sums(vectors: DataFrame, k: int) -> dict[str, float]:
-    """For a sample of the vectors, the sum of the `k` highest similarities to any other, from one scan."""
-    small_enough = vectors.where(F.size("features") <= _AUDIT_ENTRIES_PER_VECTOR)
-    sample = small_enough.orderBy(F.xxhash64("id")).limit(_AUDIT_VECTORS).toArrow()
-    matches = vectors.mapInArrow(partial(_scan_for_matches, sample, k), _MATCHES)
-    return _sums_by_id(first_k_per_group(matches, "id", [F.desc("similarity")], k))
+def _audit_sums(vectors: DataFrame, k: int, count: int) -> dict[str, float]:
+    """For a sample of the vectors, of whatever length, the sum of the `k` highest similarities to any other."""
+    portions, entries = defaultdict(list), 0
+    for name, size in vectors.select("id", F.size("features")).orderBy(F.xxhash64("id")).limit(count).collect():
+        portions[entries // _AUDIT_PORTION].append(name)
+        entries += size
+    sums = {}
+    for names in portions.values():
+        sample = vectors.where(F.col("id").isin(names)).toArrow()
+        matches = vectors.mapInArrow(partial(_scan_for_matches, sample, k), _MATCHES)
+        sums |= _sums_by_id(first_k_per_group(matches, "id", [F.desc("similarity")], k))
+    return sums
 
 
 def _passes_audit(found: DataFrame, best_possible: dict[str, float], quality: float) -> bool:

@@ -9,6 +9,7 @@ from seatwise.operators.ranking import first_k_per_group, largest_first, smalles
 from seatwise.reports import listings
 from seatwise.reports.seats import canonical_major_names, seats_by
 from seatwise.schemas import LIBERAL_ARTS
+from seatwise.scratch import materialize
 from seatwise.sources.tables import read_plans, read_table
 
 _RECORD = ("id", "uniname", "city", "subject", "major_code", "year", "plan")
@@ -58,7 +59,7 @@ def seats_by_university(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seats_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seats of every major code, the placeholder included, with its display name if it has one."""
-    plans = read_plans(spark, data_dir)
+    plans = materialize(read_plans(spark, data_dir).groupBy("major_code", "profess").agg(F.sum("seats").alias("seats")))
     totals = seats_by(plans, "major_code", "profess_cnt").withColumnRenamed("major_code", "m_code")
     return totals.join(canonical_major_names(plans), "m_code", "left").select("m_code", "m_name", "profess_cnt")
 

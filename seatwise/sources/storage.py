@@ -3,6 +3,7 @@
 This is the only module that removes anything, and it removes only folders that `new_folder` named in this process.
 """
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator

@@ -141,6 +141,14 @@ def test_damaged_names_and_new_qualifiers_get_a_code(spark):
     )
 
 
+def test_long_names_are_matched_by_the_same_rule_as_short_ones(spark):
+    # Invented names, and copies of them that are deliberately corrupted in two places.
+    names = {str(length): "".join(chr(0x4E00 + 3 * length + n) for n in range(length)) for length in (8, 40, 3000)}
+    damaged = {f"{name[0]}?{name[2:-2]}?{name[-1]}": code for code, name in names.items()}
+    suggested = gaps.suggest_major_codes(facts(spark, "major_code profess", [*names.items(), *zip([None] * 3, damaged)]))
+    assert_rows(suggested.drop("n_uncoded"), damaged.items())
+
+
 def checked_clusters(offers: pd.DataFrame, result) -> float:
     """Check totals and distances, and return the share of the spread that the clusters leave unexplained."""
     seats = offers.groupby(["uniname", "sub_type"]).seats.sum().unstack(fill_value=0)
@@ -173,6 +181,14 @@ def test_fewer_profiles_than_clusters(spark, categories):
     assert checked_clusters(offers.toArrow().to_pandas(), clusters.cluster_universities(offers)) == 0
 
 
+def test_profiles_that_differ_only_in_rare_categories_get_clusters_of_their_own(spark):
+    rows = [(f"broad{n}", f"common{category}", "1") for n in range(80) for category in range(70)]
+    offers = plans(spark, "uniname sub_type plan", rows + [(f"narrow{n}", f"rare{n}", "1") for n in range(7)])
+    result = clusters.cluster_universities(offers)
+    assert checked_clusters(offers.toArrow().to_pandas(), result) == pytest.approx(0)
+    assert result.select("cluster_no").distinct().count() == 8
+
+
 def test_equal_profiles_share_a_cluster_among_very_many_categories(spark):
     shapes = itertools.product(range(20), (1, 2), (1, 9))
     rows = [(f"{n}x{scale}", f"c{n * 7 + step}", str(scale * step)) for n, scale, step in shapes]

@@ -4,11 +4,13 @@ import itertools
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seatwise.operators import hierarchy
 from seatwise.operators.components import connected_components
 from seatwise.operators.cooccurrence import count_together
 from seatwise.operators.hierarchy import descendant_totals
@@ -153,6 +155,16 @@ def test_each_descendant_counts_once(spark, setting, links):
     )
 
 
+def test_a_ladder_of_nodes_with_two_parents_takes_few_passes(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    nodes = frame(spark, [(node, 1.0) for node in range(1002)], "node int, amount double")
+    links = [(node, node + step) for node in range(1000) for step in (1, 2)] + [(1000, 1001)]
+    with mock.patch.object(hierarchy, "_new_pairs", wraps=hierarchy._new_pairs) as passes:
+        sizes = descendant_totals(nodes, frame(spark, links, "node int, parent int")).select("node", "size")
+    assert_rows(sizes, [(node, node + 1) for node in range(1002)])
+    assert passes.call_count <= 12
+
+
 @pytest.mark.parametrize("at_least", [1, 3])
 def test_pair_counts_with_a_basket_that_holds_everything(spark, at_least):
     draw, items = random.Random(8), ["", "～", "\U00020000", *"abcdefghijkl"]
