@@ -3,25 +3,24 @@
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.analytics import queries as analytics_queries
 from seatwise.models import queries as model_queries
-from seatwise.plans import build, intake, publish
+from seatwise.plans import build, cleaning, compaction, daily, intake, merges, publish
 from seatwise.plans import queries as plan_queries
 from seatwise.quality import queries as quality_queries
-from seatwise.reports import drilldowns
+from seatwise.reports import drilldowns, standard
 from seatwise.reports import queries as report_queries
-from seatwise.schemas import ADMISSION_LINES, ADMISSIONS, LISTS, NULL_TOKEN
+from seatwise.schemas import ADMISSION_LINES, ADMISSIONS, LOOKUP_TABLES, NULL_TOKEN
 from seatwise.scratch import clear_scratch
 from seatwise.session import build_session
-from seatwise.sources import transfers
+from seatwise.sources import landing, storage, transfers
 from seatwise.sources.delimited import CONTROL_A, TAB, read_delimited, write_delimited
-from seatwise.sources.deliveries import newest_versions
-from seatwise.sources.facts import FactTable
+from seatwise.sources.facts import FACTS, FactTable
 from seatwise.sources.jdbc import Database
 from seatwise.sources.warehouse import Warehouse
 from seatwise.streaming import corrections, ingest, totals
@@ -62,16 +61,32 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.url, args.user, password, dict(args.jdbc_option))
 
 
-def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(ADMISSION_LINES).parquet(args.lines)
+def _targets(args: argparse.Namespace) -> Sequence[publish.Target]:
+    return publish.targets_of(dict(args.target), args.writers) if args.target else publish.DASHBOARD
+
+
+def _deliveries(facts: FactTable, args: argparse.Namespace) -> Iterable[tuple[str | None, DataFrame]]:
+    """The name and the lines of each delivery: a Parquet table of lines, or what is new in a landing folder."""
+    if args.landing:
+        return intake.new_receipts(facts, args.landing)
+    return [(args.delivery, facts.warehouse.spark.read.schema(ADMISSION_LINES).parquet(args.lines))]
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a delivery, rebuild the dashboard reports and publish them. Run it again after a stop."""
-    database = _database(spark, args)
+    """Load a delivery, rebuild the served reports and publish them. Run it again after a stop."""
+    database, targets = _database(spark, args), _targets(args)
     publish.check_ready(spark, [args.input, args.provinces], database)
-    lists = {"province_name": read_delimited(spark, args.provinces, LISTS["province_name"])}
-    publish.load_report_publish(args.input, _warehouse(spark, args), lists, database, delivery=args.delivery)
+    warehouse = _warehouse(spark, args)
+    lists = {"province_name": read_delimited(spark, args.provinces, LOOKUP_TABLES["province_name"])}
+    for name in set(standard.lists_of(target.report for target in targets)) - set(lists):
+        lists[name] = warehouse.table(name)
+    publish.load_report_publish(args.input, warehouse, lists, database, targets, args.delivery)
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Receive, validate and merge new text files, clean the facts, rebuild all reports and publish some."""
+    warehouse, database = _warehouse(spark, args), _database(spark, args)
+    daily.intake_clean_publish(args.landing, warehouse, database, _targets(args), args.university, args.discipline)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,19 +94,49 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     transfers.load_admissions(_warehouse(spark, args), args.input, args.delivery)
 
 
+def _receive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the lines of a landing folder's new text files, numbered and with their file names."""
+    landing.receive_files(_warehouse(spark, args), args.landing, args.escaped_names)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the good lines of a delivery and quarantine the others."""
-    intake.validate_delivery(_warehouse(spark, args), _lines(spark, args), args.delivery)
+    facts = FactTable(_warehouse(spark, args))
+    for delivery, lines in _deliveries(facts, args):
+        intake.validate_delivery(facts.warehouse, lines, delivery)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the delivered files whose content has not been loaded under any name."""
-    intake.load_new_files(_warehouse(spark, args), _lines(spark, args))
+    facts = FactTable(_warehouse(spark, args))
+    for delivery, lines in _deliveries(facts, args):
+        intake.load_new_files(facts.warehouse, lines, delivery)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge corrections and new plans into the fact table by record id."""
-    FactTable(_warehouse(spark, args)).upsert(newest_versions(_lines(spark, args)))
+    facts = FactTable(_warehouse(spark, args))
+    for delivery, lines in _deliveries(facts, args):
+        merges.merge_lines(facts, lines, delivery)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take merged files back out of the fact table, restoring what they had replaced."""
+    names = spark.createDataFrame([(name,) for name in args.file], "file_name string")
+    merges.withdraw_files(FactTable(_warehouse(spark, args)), names)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the fact table's small files as large ones, without the rows that merges have replaced."""
+    compaction.compact(FactTable(_warehouse(spark, args)), args.rows_per_file)
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the facts, repaired and cleaned, as a table of their own."""
+    if args.compare:
+        cleaning.compare_cleaned_reports(_warehouse(spark, args), name=args.name).write.parquet(args.compare)
+    else:
+        cleaning.store_cleaned(_warehouse(spark, args), name=args.name)
 
 
 def _reload_year(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,29 +145,35 @@ def _reload_year(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the given lists and plan files and rebuild all reports. Without plan files, sum all facts anew."""
+    """Load the given lookup tables and plan files, and rebuild the reports on seats."""
     warehouse = _warehouse(spark, args)
     transfers.load_lists(warehouse, dict(args.list))
     if args.input:
         delivery = args.delivery or transfers.delivery_at(warehouse, args.input)
         build.refresh_reports(warehouse, read_delimited(spark, args.input), delivery)
     else:
-        build.rebuild_reports(warehouse)
+        build.rebuild_reports(warehouse, facts=args.facts)
+
+
+def _build_provinces(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the given lookup tables, and rebuild the reports on locations, disciplines and admission ratios."""
+    build.build_province_reports(_warehouse(spark, args), dict(args.list), args.university, args.discipline, args.facts)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build only the reports that are missing, and leave the finished ones untouched."""
+    """Build only the reports on seats that are missing, and leave the finished ones untouched."""
     warehouse = _warehouse(spark, args)
-    build.build_missing_reports(warehouse, FactTable(warehouse).read(), build.stored_lists(warehouse))
+    lists = build.stored_lists(warehouse)
+    build.build_missing_reports(warehouse, FactTable(warehouse).read(), lists, stored=[FACTS, *lists])
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Insert the stored dashboard reports into the serving database."""
-    publish.export_reports(_warehouse(spark, args), _database(spark, args), replace=args.replace)
+    """Insert stored reports into the serving database, unless they are out of date."""
+    publish.export_reports(_warehouse(spark, args), _database(spark, args), _targets(args), args.replace)
 
 
 def _csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the stored reports as CSV result files."""
+    """Write the stored reports as CSV result files, unless they are out of date."""
     publish.write_result_files(_warehouse(spark, args), args.output)
 
 
@@ -133,39 +184,42 @@ def _dump(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a database table into the warehouse."""
-    database = _database(spark, args)
-    transfers.import_table(database, args.table, _warehouse(spark, args), args.name, args.split_by, args.readers)
+    source = _database(spark, args), args.table, _warehouse(spark, args)
+    transfers.import_table(*source, args.name, args.split_by, args.readers, dict(args.column_type))
 
 
 def _import_changes(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the copy of a database table up to date, reading only the rows that have changed."""
-    database, warehouse = _database(spark, args), _warehouse(spark, args)
-    transfers.import_changes(database, args.table, warehouse, args.key, args.changed_at, args.name, args.readers)
+    """Keep a copy of a database table up to date, reading only the rows that have changed."""
+    source = _database(spark, args), args.table, _warehouse(spark, args), args.key, args.changed_at
+    transfers.import_changes(*source, args.name, args.readers, dict(args.column_type), find_deleted=args.find_deleted)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert a warehouse table into a database table."""
     name, database = args.name or args.table, _database(spark, args)
-    transfers.export_table(_warehouse(spark, args), name, database, args.table, args.writers, args.replace)
+    transfers.export_table(_warehouse(spark, args), name, database, args.table, args.writers, args.replace, args.atomic)
 
 
 def _export_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a delimited file, or a folder of them, to a database table."""
-    transfers.export_files(
-        args.input, _database(spark, args), args.table, args.separator, args.writers, args.text_null, args.number_null
-    )
+    database, nulls = _database(spark, args), (args.text_null, args.number_null)
+    transfers.export_files(args.input, database, args.table, args.separator, args.writers, *nulls, args.atomic)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a live table current from the Parquet files that arrive in a folder."""
+    """Keep a live table current from the received lines, or from the Parquet files that arrive in a folder."""
     warehouse, (job, schema) = _warehouse(spark, args), _STREAMS[args.name]
+    if not args.inbox and schema != ADMISSION_LINES:
+        raise ValueError(f"{args.name} reads plan records, not lines, and needs an --inbox")
+    inbox = read_inbox(spark, args.inbox or landing.inbox_of(warehouse), schema, partitions=args.partitions)
     lists = {"cohort": warehouse.table(args.cohort)} if job is totals.cohort_share else {}
-    await_all(job(read_inbox(spark, args.inbox, schema), warehouse, every=args.every, **lists))
+    await_all(job(inbox, warehouse, every=args.every, **lists))
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the warehouse's folders that no table uses any more."""
-    for folder in _warehouse(spark, args).unused_folders():
+    """List the warehouse's folders that no table uses any more, and the backups of replaced text outputs."""
+    backups = [backup for folder in args.outputs for backup in storage.backups_in(spark, folder)]
+    for folder in _warehouse(spark, args).unused_folders() + backups:
         print(folder)
 
 
@@ -183,6 +237,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _pairs(form: str) -> dict:
+    return {"type": _pair, "action": "append", "default": [], "metavar": form}
+
+
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", help="folder of the warehouse; by default the catalog chooses")
@@ -191,11 +249,30 @@ def _parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--url", required=True, help="JDBC address of the database")
     jdbc.add_argument("--user")
     jdbc.add_argument("--password-file", type=Path, help=f"file with the password; by default ${PASSWORD_VARIABLE}")
-    jdbc.add_argument("--jdbc-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+    jdbc.add_argument("--jdbc-option", **_pairs("KEY=VALUE"))
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--delivery", help="name under which the input is loaded only once")
     lines = argparse.ArgumentParser(add_help=False)
-    lines.add_argument("--lines", required=True, help="Parquet file or folder of delivered lines")
+    source = lines.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="folder of tab-separated files, of which the new ones are taken")
+    source.add_argument("--lines", help="Parquet file or folder of delivered lines")
+    lists = argparse.ArgumentParser(add_help=False)
+    lists.add_argument("--list", **_pairs("NAME=PATH"), help=f"tab-separated files of: {', '.join(LOOKUP_TABLES)}")
+    targets = argparse.ArgumentParser(add_help=False)
+    targets.add_argument("--target", **_pairs("TABLE=REPORT"), help="what to publish; by default the dashboard")
+    targets.add_argument("--writers", type=int, default=1, help="parallel writers for each --target")
+    disciplines = argparse.ArgumentParser(add_help=False)
+    disciplines.add_argument("--university", help="report this university's first-class disciplines")
+    disciplines.add_argument("--discipline", help="report the universities that are first-class in this discipline")
+    imported = argparse.ArgumentParser(add_help=False)
+    imported.add_argument("--table", required=True)
+    imported.add_argument("--name", help="name in the warehouse, if it differs")
+    imported.add_argument("--readers", type=int, default=1)
+    imported.add_argument("--column-type", **_pairs("COLUMN=TYPE"), help="convert a column, such as changed=timestamp")
+    exported = argparse.ArgumentParser(add_help=False)
+    exported.add_argument("--table", required=True)
+    exported.add_argument("--writers", type=int, default=1)
+    exported.add_argument("--atomic", action="store_true", help="all rows or none, by way of a staging table")
 
     parser = argparse.ArgumentParser(prog="seatwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -205,28 +282,50 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler, uses_warehouse=warehouse in parents)
         return added.add_argument
 
-    argument = command("run", _run, warehouse, jdbc, delivery)
+    argument = command("run", _run, warehouse, jdbc, delivery, targets)
     argument("--input", required=True, help="file or folder of tab-separated plans")
     argument("--provinces", required=True, help="file with one region per line")
 
+    argument = command("intake", _intake, warehouse, jdbc, targets, disciplines)
+    argument("--landing", required=True, help="folder in which tab-separated plan files arrive")
+
     argument = command("load", _load, warehouse, delivery)
     argument("--input", required=True, nargs="+", help="files or folders of tab-separated plans")
 
+    argument = command("receive", _receive, warehouse)
+    argument("--landing", required=True, help="folder in which text files arrive")
+    argument("--escaped-names", action="store_true", help="the file names are percent-encoded")
+
     command("validate", _validate, warehouse, lines, delivery)
-    command("load-new", _load_new, warehouse, lines)
-    command("merge", _merge, warehouse, lines)
+    command("load-new", _load_new, warehouse, lines, delivery)
+    command("merge", _merge, warehouse, lines, delivery)
+
+    argument = command("withdraw", _withdraw, warehouse)
+    argument("--file", required=True, nargs="+", help="names of merged files")
 
     argument = command("reload-year", _reload_year, warehouse)
     argument("--input", required=True, nargs="+", help="files or folders of tab-separated plans")
     argument("--year", required=True)
 
-    argument = command("build", _build, warehouse, delivery)
-    argument("--input", help="file or folder of tab-separated plans")
-    argument("--list", type=_pair, action="append", default=[], metavar="NAME=PATH", help=", ".join(LISTS))
+    argument = command("compact", _compact, warehouse)
+    argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+
+    argument = command("clean", _clean, warehouse)
+    argument("--name", default=cleaning.CLEANED_FACTS, help="name of the cleaned table")
+    argument("--compare", help="new folder for each cleaned report figure beside the raw one, as Parquet")
+
+    facts = argparse.ArgumentParser(add_help=False)
+    source = facts.add_mutually_exclusive_group()
+    source.add_argument("--input", help="file or folder of tab-separated plans to append first")
+    source.add_argument("--facts", default=FACTS, help="the fact table to report on, such as a cleaned one")
+    command("build", _build, warehouse, delivery, lists, facts)
+
+    argument = command("build-provinces", _build_provinces, warehouse, lists, disciplines)
+    argument("--facts", default=FACTS, help="the fact table to report on, such as a cleaned one")
 
     command("resume", _resume, warehouse)
 
-    argument = command("publish", _publish, warehouse, jdbc)
+    argument = command("publish", _publish, warehouse, jdbc, targets)
     argument("--replace", action="store_true", help="replace the tables' rows instead of appending")
 
     argument = command("csv", _csv, warehouse)
@@ -237,40 +336,33 @@ def _parser() -> argparse.ArgumentParser:
     argument("--separator", default=TAB)
     argument("--replace", action="store_true", help="take the place of an earlier output, which is kept as a backup")
 
-    argument = command("import", _import, warehouse, jdbc)
-    argument("--table", required=True)
-    argument("--name", help="name in the warehouse, if it differs")
-    argument("--readers", type=int, default=1)
+    argument = command("import", _import, warehouse, jdbc, imported)
     argument("--split-by", help="integer column that several readers share out")
 
-    argument = command("import-changes", _import_changes, warehouse, jdbc)
-    argument("--table", required=True)
-    argument("--name", help="name in the warehouse, if it differs")
-    argument("--key", required=True, help="the primary key")
+    argument = command("import-changes", _import_changes, warehouse, jdbc, imported)
+    argument("--key", required=True, help="the primary key, an integer")
     argument("--changed-at", required=True, help="column with the time of each row's last change")
-    argument("--readers", type=int, default=1)
+    argument("--find-deleted", action="store_true", help="also read all keys, and drop the rows that are gone")
 
-    argument = command("export", _export, warehouse, jdbc)
-    argument("--table", required=True)
+    argument = command("export", _export, warehouse, jdbc, exported)
     argument("--name", help="name in the warehouse, if it differs")
-    argument("--writers", type=int, default=1)
     argument("--replace", action="store_true", help="replace the table's rows instead of appending")
 
-    argument = command("export-files", _export_files, jdbc)
+    argument = command("export-files", _export_files, jdbc, exported)
     argument("--input", required=True)
-    argument("--table", required=True)
     argument("--separator", default=CONTROL_A)
-    argument("--writers", type=int, default=1)
     argument("--text-null", default=NULL_TOKEN)
     argument("--number-null", default=NULL_TOKEN)
 
     argument = command("stream", _stream, warehouse)
     argument("name", choices=_STREAMS)
-    argument("--inbox", required=True, help="folder in which the files arrive")
+    argument("--inbox", help="folder in which Parquet files arrive; by default the received lines are read")
     argument("--every", help='interval such as "1 minute"; without it the stream works off what is there and ends')
+    argument("--partitions", type=int, help="of the stream's state; a few are enough for totals with few keys")
     argument("--cohort", default="name_985", help="the stored list that cohort-share reports on")
 
-    command("unused", _unused, warehouse)
+    argument = command("unused", _unused, warehouse)
+    argument("--outputs", nargs="+", default=[], help="folders that hold text or CSV outputs")
 
     argument = command("query", _query)
     argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")

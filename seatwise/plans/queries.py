@@ -1,15 +1,16 @@
 """The warehouse jobs, run on a data folder. Each works in a new warehouse and returns what it stored."""
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans import build, intake, publish, upkeep
+from seatwise.plans import build, cleaning, intake, merges, publish, upkeep
 from seatwise.reports.standard import REPORT_LISTS
 from seatwise.scratch import scratch_path
 from seatwise.sources.delimited import read_lines
-from seatwise.sources.deliveries import delivered_facts, newest_versions
+from seatwise.sources.deliveries import delivered_facts
 from seatwise.sources.facts import FactTable
 from seatwise.sources.tables import read_table, read_tables
 from seatwise.sources.transfers import store_lists
@@ -36,7 +37,27 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the newest delivered version of each record has been merged in."""
-    return _stored_facts(spark, data_dir).upsert(newest_versions(read_table(spark, data_dir, "admission_lines")))
+    return merges.merge_with_actions(_stored_facts(spark, data_dir), read_table(spark, data_dir, "admission_lines"))
+
+
+def withdraw_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2026, 4, 1, tzinfo=timezone.utc),
+    until: datetime = datetime(2026, 5, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """The fact table after all delivered lines are merged in, and the files that arrived in a period are withdrawn."""
+    facts, lines = _stored_facts(spark, data_dir), read_table(spark, data_dir, "admission_lines")
+    merges.merge_lines(facts, lines)
+    files, arrival = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrival")), F.col("arrival")
+    return merges.withdraw_files(facts, files.where((arrival >= since) & (arrival < until)))
+
+
+def compare_cleaned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each figure of the seat reports over the raw facts, beside the one over the repaired and cleaned facts."""
+    warehouse = _stored_facts(spark, data_dir).warehouse
+    store_lists(warehouse, read_tables(spark, data_dir, *REPORT_LISTS))
+    return cleaning.compare_cleaned_reports(warehouse)
 
 
 def validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from seatwise.functions.sql import (
     VERSIONS,
     over_facts,
 )
+from seatwise.quality.sql import CLEAN_ADMISSIONS, REPAIR_ADMISSIONS
 from seatwise.reports.sql import ALL_REPORTS
 
 REFRESH_REPORTS = over_facts(ALL_REPORTS, f"SELECT {COLUMNS} FROM admissions UNION ALL {DELIVERED_FACTS}")
@@ -19,6 +20,31 @@ SELECT {COLUMNS}, 'kept' AS merge_action FROM admissions a WHERE NOT EXISTS (SEL
 UNION ALL
 SELECT {COLUMNS}, CASE WHEN id IN (SELECT id FROM admissions) THEN 'updated' ELSE 'inserted' END FROM newest"""
 
+WITHDRAW_DELIVERIES = f"""
+WITH of_april AS (
+    SELECT file_name FROM admission_lines GROUP BY file_name
+    HAVING min(arrived_at) >= '2026-04-01 00:00:00+00' AND min(arrived_at) < '2026-05-01 00:00:00+00'),
+versions AS MATERIALIZED (
+    SELECT *, file_name IN (SELECT file_name FROM of_april) AS withdrawn,
+           row_number() OVER (PARTITION BY id ORDER BY issue_time DESC, line_id DESC) AS age
+    FROM {VERSIONS}),
+remaining AS (SELECT * FROM versions WHERE NOT withdrawn QUALIFY age = min(age) OVER (PARTITION BY id))
+SELECT {COLUMNS}, file_name AS source_file, age > 1 AS restored FROM remaining
+UNION ALL
+SELECT {COLUMNS}, NULL, EXISTS (SELECT 1 FROM versions v WHERE v.id = a.id)
+FROM admissions a WHERE NOT EXISTS (SELECT 1 FROM remaining r WHERE r.id = a.id)"""
+
+CLEANED_FACTS = over_facts(CLEAN_ADMISSIONS, REPAIR_ADMISSIONS)
+
+COMPARE_CLEANED_REPORTS = f"""
+SELECT coalesce(r.report, c.report) AS report, coalesce(r.item, c.item) AS item,
+       CASE WHEN c.report IS NULL THEN 'raw' WHEN r.report IS NULL THEN 'cleaned' ELSE 'both' END AS found_in,
+       r.label AS raw_label, c.label AS cleaned_label, r.seats AS raw_seats, c.seats AS cleaned_seats,
+       r.ratio AS raw_ratio, c.ratio AS cleaned_ratio
+FROM (SELECT DISTINCT * FROM ({ALL_REPORTS})) r
+FULL JOIN (SELECT DISTINCT * FROM ({over_facts(ALL_REPORTS, CLEANED_FACTS)})) c
+ON r.report = c.report AND r.item IS NOT DISTINCT FROM c.item"""
+
 VALIDATE_DELIVERY = f"""
 SELECT line_id, file_name,
        CASE WHEN line = '' THEN 'blank'

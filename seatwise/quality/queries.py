@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.quality import names, records, repairs
+from seatwise.quality import copies, names, records, repairs
 from seatwise.sources.deliveries import typed_fields
 from seatwise.sources.tables import read_plans, read_table, read_tables
 from seatwise.sources.warehouse import Warehouse
@@ -69,3 +69,8 @@ def match_misspelt_universities(spark: SparkSession, data_dir: str) -> DataFrame
 def university_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """University names that stand for one institution across renames, new codes and mergers."""
     return names.identity_groups(read_table(spark, data_dir, "admissions"))
+
+
+def audit_student_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts in which the warehouse copy of the student table differs from a later full extract."""
+    return copies.audit_copy(*read_tables(spark, data_dir, "student", "student_later").values(), "id", "updated_at")

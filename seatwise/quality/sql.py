@@ -1,7 +1,7 @@
 """What each quality check returns, in DuckDB SQL."""
 
 from seatwise.functions.sql import COLUMNS, HAS_MAJOR, IS_OFFER, IS_YEAR, PARSED_LINES, PLANS
-from seatwise.schemas import ADMISSION_COLUMNS
+from seatwise.schemas import ADMISSION_COLUMNS, STUDENT
 
 _CLEANED = {name: f"""nullif(nullif(trim("{name}", ' '), ''), 'None')""" for name in ADMISSION_COLUMNS}
 _CLEANED_COLUMNS = ", ".join(f'{value} AS "{name}"' for name, value in _CLEANED.items())
@@ -117,3 +117,11 @@ reach(uniname, reached) AS (
     SELECT uniname, uniname FROM uses
     UNION SELECT uniname, there FROM reach JOIN links ON reached = here)
 SELECT uniname, min(reached) AS group_name, count(DISTINCT reached) AS n_names FROM reach GROUP BY uniname"""
+
+_DIFFERENCES = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in STUDENT.names)
+AUDIT_STUDENT_COPY = f"""
+SELECT a.id, 'different' AS finding, concat_ws(',', {_DIFFERENCES}) AS differing_columns,
+       (a.updated_at = b.updated_at) IS TRUE AS unstamped
+FROM student a JOIN student_later b ON a.id = b.id WHERE differing_columns <> ''
+UNION ALL SELECT id, 'missing', NULL, false FROM student_later ANTI JOIN student USING (id)
+UNION ALL SELECT id, 'surplus', NULL, false FROM student ANTI JOIN student_later USING (id)"""

@@ -6,6 +6,9 @@ from seatwise.reports import listings, provinces, standard
 from seatwise.sources.tables import read_plans, read_table, read_tables
 from seatwise.sources.warehouse import Warehouse
 
+# What the query on first-class disciplines looks up unless it is told otherwise.
+UNIVERSITY, DISCIPLINE = "峤崧筠垣财贸大学", "星轨测绘科学"
+
 
 def _stored(spark: SparkSession, data_dir: str, report: standard.Report) -> DataFrame:
     rows = report.compute(read_plans(spark, data_dir), read_tables(spark, data_dir, *report.lists))
@@ -88,10 +91,7 @@ def universities_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_class_disciplines(
-    spark: SparkSession,
-    data_dir: str,
-    university: str | None = "峤崧筠垣财贸大学",
-    discipline: str | None = "星轨测绘科学",
+    spark: SparkSession, data_dir: str, university: str | None = UNIVERSITY, discipline: str | None = DISCIPLINE
 ) -> DataFrame:
     """The first-class disciplines of one university, and the universities recognised in one discipline."""
     return provinces.find_disciplines(read_table(spark, data_dir, "first_class"), university, discipline)

@@ -1,13 +1,13 @@
-"""The eleven reports that the warehouse keeps as tables."""
+"""The reports that the warehouse keeps as tables: eleven on seats, and six on provinces and their universities."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from seatwise.operators.ranking import largest_first, smallest_first
-from seatwise.reports import seats
+from seatwise.reports import provinces, seats
 from seatwise.schemas import LIBERAL_ARTS, SCIENCE
 
 _ORIGIN = _TRACK = ("city", "subject")
@@ -19,8 +19,8 @@ _UNIVERSITY = ("uniname",)
 class Report:
     """A stored report.
 
-    `grain` names the fact columns it reads besides the seats, so that it can run on sums at that grain. `lists` names
-    the hand-kept lists that `define` takes after the plans. A ranking also knows its `order`.
+    `grain` names the fact columns it reads besides the seats, so that it can run on sums at that grain; a report
+    without one takes no plans. `lists` names the lookup tables that `define` takes next. A ranking knows its `order`.
     """
 
     name: str
@@ -30,9 +30,10 @@ class Report:
     lists: tuple[str, ...] = ()
     order: Callable[[], list[Column]] | None = None
 
-    def compute(self, plans: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    def compute(self, plans: DataFrame | None, lists: Mapping[str, DataFrame]) -> DataFrame:
         """The report's rows."""
-        return self.define(plans, *(lists[name] for name in self.lists))
+        lookups = [lists[name] for name in self.lists]
+        return self.define(plans, *lookups) if self.grain else self.define(*lookups)
 
 
 SEATS_BY_ORIGIN = Report("seats_by_origin", "Seats per province of origin", _ORIGIN, seats.seats_by_origin)
@@ -94,5 +95,33 @@ ALL_REPORTS = (
     SHARE_211,
 )
 
-# The lists that a full build needs.
-REPORT_LISTS = tuple(dict.fromkeys(name for report in ALL_REPORTS for name in report.lists))
+
+def province_reports(university: str | None = None, discipline: str | None = None) -> tuple[Report, ...]:
+    """The reports on where universities stand, on seats per candidate, and on some first-class disciplines."""
+
+    def counts(name: str, kind: str, table: str) -> Report:
+        return Report(name, f"The {kind} universities in each province", (), provinces.universities_per_province, (table,))
+
+    return (
+        counts("province_985_counts", "985", "province_985"),
+        counts("province_211_counts", "211", "province_211"),
+        counts("province_first_class_counts", "first-class", "first_class"),
+        Report(
+            "first_class_disciplines",
+            f"First-class disciplines for university {university or '(none)'} or discipline {discipline or '(none)'}",
+            (),
+            partial(provinces.find_disciplines, university=university, discipline=discipline),
+            ("first_class",),
+        ),
+        counts("universities_by_province", "registered", "universities"),
+        Report("admission_ratio", "Seats per exam candidate", _ORIGIN, provinces.admission_ratio, ("exam_candidates",)),
+    )
+
+
+def lists_of(reports: Iterable[Report]) -> tuple[str, ...]:
+    """The lookup tables that some reports read."""
+    return tuple(dict.fromkeys(name for report in reports for name in report.lists))
+
+
+# The lists that the reports on seats need.
+REPORT_LISTS = lists_of(ALL_REPORTS)

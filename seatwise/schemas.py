@@ -82,12 +82,13 @@ LISTS = {
     "province_211": _COHORT_LOCATIONS,
 }
 
+# All tables that are loaded whole from text files, each time in place of their earlier content.
+LOOKUP_TABLES = LISTS | {"exam_candidates": EXAM_CANDIDATES, "universities": UNIVERSITIES, "first_class": FIRST_CLASS}
+
 TABLES = {
     "admissions": ADMISSIONS,
     "admission_lines": ADMISSION_LINES,
     "student": STUDENT,
-    "exam_candidates": EXAM_CANDIDATES,
-    "universities": UNIVERSITIES,
-    "first_class": FIRST_CLASS,
-    **LISTS,
+    "student_later": STUDENT,
+    **LOOKUP_TABLES,
 }

@@ -45,6 +45,15 @@ def build_session(settings: Mapping[str, str] | None = None, lasting_catalog: bo
     return spark
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the same cluster, catalog and settings, except for those given."""
+    sibling = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | dict(settings)).items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,30 +1,45 @@
-"""The stored fact table: 18 text columns, partitioned by admission year and by the delivery that brought the rows.
+"""The stored fact table: 18 text columns that change in numbered steps, each of which counts whole or not at all.
 
-That layout makes each change local. Loading a delivery writes only its own partitions, so a retry takes the place of
-its earlier attempt. Reloading a year touches only that year. A merge rewrites only partitions with a changed id.
+Rows lie in `<name>_rows`, partitioned by admission year and by the change that wrote them. A load or a merge writes
+only its own rows, and a merge also lists the ids whose earlier rows it supersedes. Readers skip those rows until a
+compaction takes them out. A change counts from the one catalog write that records its number, and the view `<name>`
+shows what counts to users of SQL.
 """
 
+import json
 import re
 import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from seatwise.functions.numbers import is_year
-from seatwise.operators.joins import lookup_join
+from seatwise.operators.joins import broadcast_limit
 from seatwise.schemas import ADMISSION_COLUMNS, ADMISSIONS
-from seatwise.scratch import materialize, materialize_and_measure
-from seatwise.sources.warehouse import Partition, Warehouse, checked_label
+from seatwise.sources.warehouse import Warehouse, checked_label
 
-_PARTITION_BY = ["plan_year", "delivery"]
-_LAYOUT = StructType(
-    [
-        *ADMISSIONS,
-        StructField("plan_year", StringType(), True, {"comment": "The year if it is four digits, else: other"}),
-        StructField("delivery", StringType(), True, {"comment": "The load or merge that wrote the row"}),
-    ]
-)
+FACTS = "admissions"
+
+_COMMENT = "Planned intake per university, major, province and track"
+_CHANGE_NO = StructField("change_no", IntegerType(), True, {"comment": "The change that wrote the row"})
+_SOURCE_FILE = StructField("source_file", StringType(), True, {"comment": "The file of a merged line"})
+_LOADED_IN = StructField("loaded_in", IntegerType(), True, {"comment": "Its load; null if merged or restored"})
+_PLAN_YEAR = StructField("plan_year", StringType(), True, {"comment": "The year if it is four digits, else: other"})
+_ROWS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, _PLAN_YEAR, _CHANGE_NO])
+_VERSIONS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, _CHANGE_NO]).add("time", "timestamp").add("line_id", "long")
+
+# The tables `<name>_<kind>` beside the rows. Their entries count together with the change that wrote them.
+_LEDGERS = {
+    "superseded": ("Ids whose rows of earlier changes no longer count", StructType([ADMISSIONS["id"], _CHANGE_NO])),
+    "withdrawn": ("Files that were taken back out", StructType([_SOURCE_FILE, _CHANGE_NO])),
+    "versions": ("Every merged line, and the replaced rows that compaction has taken out", _VERSIONS),
+}
+
+# About what an id takes in a broadcast besides its characters.
+_BYTES_PER_ID = 32
 
 
 def delivery_name(name: str | None = None) -> str:
@@ -32,86 +47,160 @@ def delivery_name(name: str | None = None) -> str:
     return uuid.uuid4().hex if name is None else checked_label(name)
 
 
-def _filed(rows: DataFrame, delivery: Column) -> DataFrame:
-    plan_year = F.when(is_year(F.col("year")), F.col("year")).otherwise("other")
-    return rows.select(*ADMISSION_COLUMNS, plan_year.alias("plan_year"), delivery.alias("delivery"))
+@dataclass(frozen=True)
+class Snapshot:
+    """What counts after the change `change_no`. Its size follows the number of years, not that of the changes."""
+
+    change_no: int = 0
+    # By year, the last change that wrote all its rows anew, and the last that was a reload.
+    rewritten: dict[str, int] = field(default_factory=dict)
+    reloaded: dict[str, int] = field(default_factory=dict)
+    # The last compaction, and the size of the ids superseded since.
+    compacted: int = 0
+    superseded_bytes: int = 0
 
 
 class FactTable:
     """A fact table of the warehouse, declared with its column comments if absent."""
 
-    def __init__(self, warehouse: Warehouse, name: str = "admissions"):
+    def __init__(self, warehouse: Warehouse, name: str = FACTS):
         self.warehouse = warehouse
         self.name = name
-        warehouse.declare(name, _LAYOUT, "Planned intake per university, major, province and track", _PARTITION_BY)
+        self._rows = f"{name}_rows"
+        if not warehouse.has(name):
+            warehouse.declare(self._rows, _ROWS, f"Storage of {name}; read that instead", ["plan_year", "change_no"])
+            self._settle(Snapshot())
 
-    def read(self, delivery: str | None = None) -> DataFrame:
-        """The 18 columns of all rows, or of one delivery's."""
-        rows = self.warehouse.table(self.name)
-        return (rows if delivery is None else rows.where(F.col("delivery") == delivery)).drop(*_PARTITION_BY)
+    def read(self, *more_columns: str) -> DataFrame:
+        """The 18 columns as of now, whatever is appended or merged later, and any columns of the storage asked for."""
+        return self.warehouse.spark.sql(self._query(self.snapshot(), [*ADMISSION_COLUMNS, *more_columns]))
 
-    def revision(self) -> str:
-        """A label that every load, reload and merge changes."""
-        return self.warehouse.revision(self.name)
+    def read_stored(self) -> DataFrame:
+        """All columns of the storage, for the rows that count and those that are superseded."""
+        return self.warehouse.spark.sql(self._stored(self.snapshot()))
 
-    def deliveries(self) -> set[str]:
-        """The deliveries that the table has rows of, even from a load that did not finish."""
-        return {delivery for _year, delivery in self.warehouse.partitions(self.name)}
+    def read_superseded(self) -> DataFrame:
+        """The part of `read_stored` that no longer counts."""
+        snapshot = self.snapshot()
+        rows = self.warehouse.spark.sql(self._query(snapshot, _ROWS.names, join="SEMI"))
+        return rows if snapshot.superseded_bytes else rows.limit(0)
+
+    def ledger(self, kind: str) -> DataFrame:
+        """The `versions` or the `withdrawn` files that finished changes have recorded."""
+        return self.warehouse.table(self._declared_ledger(kind)).where(F.col("change_no") <= self.snapshot().change_no)
 
-    def has_loaded(self, delivery: str) -> bool:
-        """Whether `append` has finished a delivery."""
-        return self.warehouse.is_done(self.name, f"load.{delivery}")
+    def snapshot(self) -> Snapshot:
+        """The state after the last finished change."""
+        return Snapshot(**json.loads(self.warehouse.notes(self.name).get("snapshot", "{}")))
+
+    def deliveries(self) -> set[str]:
+        """The named deliveries that have been appended or merged."""
+        return {key.removeprefix("delivery.") for key in self.warehouse.notes(self.name) if key.startswith("delivery.")}
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> bool:
         """Add rows, and tell whether they were added. A named delivery is added once, however often it is offered."""
-        delivery = delivery_name(delivery)
-        if self.has_loaded(delivery):
+        after = self._begin()
+        if delivery is not None and checked_label(delivery) in self.deliveries():
             return False
-        self.write_delivery(rows, delivery)
-        self.warehouse.mark_done(self.name, f"load.{delivery}")
+        self._store(after, rows.select(*ADMISSION_COLUMNS, F.lit(after.change_no).alias("loaded_in")))
+        self._commit(after, delivery)
         return True
 
-    def write_delivery(self, rows: DataFrame, delivery: str) -> None:
-        """Make `rows` the content of a delivery, in place of anything that an earlier attempt wrote."""
-        earlier = self._partitions("delivery", checked_label(delivery))
-        self.warehouse.put_partitions(self.name, _filed(rows, F.lit(delivery)), replacing=earlier)
-
     def replace_year(self, rows: DataFrame, year: str) -> None:
-        """Replace a year's rows by those of `rows` that are of that year, even if there are none.
-
-        The old rows go only after the new ones are stored. After a stop, run it again.
-        """
+        """Replace a year's rows by those of `rows` that are of that year, even if there are none."""
         if not re.fullmatch(r"[0-9]{4}", year):
             raise ValueError(f"A year is four digits: {year!r}")
-        of_year = _filed(rows.where(F.col("year") == year), F.lit(f"reload-{delivery_name()}"))
-        self.warehouse.put_partitions(self.name, of_year, replacing=self._partitions("plan_year", year))
+        after = self._begin()
+        of_year, now = rows.where(F.col("year") == year), {year: after.change_no}
+        self._store(after, of_year.select(*ADMISSION_COLUMNS, F.lit(after.change_no).alias("loaded_in")))
+        self._commit(replace(after, rewritten=after.rewritten | now, reloaded=after.reloaded | now))
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Let each row of `changes`, which has one per id, replace all stored rows with its id, or add it.
+    def supersede(self, ids: DataFrame, rows: DataFrame, delivery: str | None = None, **ledgers: DataFrame) -> None:
+        """Let `rows`, with their `source_file`, take the place of all rows that have one of `ids`.
 
-        The changes are added before any partition gives up its old versions, so a stop loses nothing and a rerun
-        completes the merge. Returns the merged table with a `merge_action` for each row: inserted, updated or kept.
+        No stored row is read or rewritten. `ids` is read twice.
         """
-        merge = f"merge-{delivery_name()}"
-        stored, changes = self.warehouse.table(self.name), materialize(changes)
-        changed_ids = changes.select("id")
-        # The first pass reads only the ids. It finds the partitions to rewrite and the changes that are updates.
-        hits, seen = materialize_and_measure(
-            lookup_join(stored.select("id", *_PARTITION_BY), changed_ids, "id", "left_semi").distinct(),
-            partitions=F.collect_set(F.concat_ws("/", *_PARTITION_BY)),
-        )
-        affected = stored.where(F.concat_ws("/", *_PARTITION_BY).isin(seen["partitions"]))
-        kept = lookup_join(affected, hits.select("id"), "id", "left_anti")
+        after = self._begin()
+        (size,) = ids.agg(F.sum(F.octet_length("id") + _BYTES_PER_ID)).first()
+        self._store(after, rows.select(*ADMISSION_COLUMNS, "source_file"), {"superseded": ids, **ledgers})
+        self._commit(replace(after, superseded_bytes=after.superseded_bytes + (size or 0)), delivery)
 
-        updated_ids = hits.select("id", F.lit("updated").alias("action")).distinct()
-        action = F.concat(F.lit(f"{merge}-"), F.coalesce("action", F.lit("inserted")))
-        merged = kept.unionByName(_filed(changes.join(updated_ids, "id", "left"), action))
-        self.warehouse.put_partitions(self.name, merged, [tuple(name.split("/")) for name in seen["partitions"]])
+    def rewrite(self, years: Collection[str], rows: DataFrame, rows_per_file: int) -> None:
+        """Store some years anew, from `rows` that are exactly those that count, with the columns of the storage.
+
+        They must include every year with superseded rows. Of those, the loaded ones move to the `versions`.
+        """
+        after = self._begin()
+        replaced = self.read_superseded().where(F.col("loaded_in").isNotNull())
+        self._store(after, rows, {"versions": replaced} if after.superseded_bytes else {}, rows_per_file)
+        rewritten = after.rewritten | dict.fromkeys(years, after.change_no)
+        after = replace(after, rewritten=rewritten, compacted=after.change_no, superseded_bytes=0)
+        self._commit(after, version=self.warehouse.version_of(self.name))
+
+    def recover(self) -> Snapshot:
+        """Finish or take back a change that was stopped, as every change does first, and return what counts."""
+        snapshot = self.snapshot()
+        self._settle(snapshot)
+        return snapshot
+
+    def _begin(self) -> Snapshot:
+        before = self.recover()
+        return replace(before, change_no=before.change_no + 1)
+
+    def _store(
+        self, after: Snapshot, rows: DataFrame, ledgers: Mapping[str, DataFrame] | None = None, rows_per_file: int = 0
+    ) -> None:
+        def completed(part: DataFrame, schema: StructType) -> DataFrame:
+            absent = {name: F.lit(None).cast(schema[name].dataType) for name in set(schema.names) - set(part.columns)}
+            return part.withColumns(absent | {"change_no": F.lit(after.change_no)})
+
+        rows = rows.withColumn("plan_year", F.when(is_year(F.col("year")), F.col("year")).otherwise("other"))
+        self.warehouse.put_partitions(self._rows, completed(rows, _ROWS), rows_per_file=rows_per_file)
+        for kind, entries in (ledgers or {}).items():
+            self.warehouse.put_partitions(self._declared_ledger(kind), completed(entries, _LEDGERS[kind][1]))
+
+    def _commit(self, after: Snapshot, delivery: str | None = None, version: str | None = None) -> None:
+        notes = {"snapshot": json.dumps(asdict(after)), "version": version or uuid.uuid4().hex}
+        if delivery is not None:
+            notes[f"delivery.{checked_label(delivery)}"] = str(after.change_no)
+        self.warehouse.note(self.name, notes)
+        self._settle(after)
+
+    def _settle(self, snapshot: Snapshot) -> None:
+        """Point the view at a snapshot, and only then drop the partitions that it does not read."""
+        warehouse, last = self.warehouse, snapshot.change_no
+        warehouse.define_view(self.name, self._query(snapshot, ADMISSION_COLUMNS), _COMMENT)
+        stored = warehouse.partitions(self._rows)
+        unread = [(year, n) for year, n in stored if not snapshot.rewritten.get(year, 0) <= int(n) <= last]
+        warehouse.drop_partitions(self._rows, unread)
+        for kind in _LEDGERS:
+            table, first = f"{self.name}_{kind}", snapshot.compacted if kind == "superseded" else 0
+            warehouse.drop_partitions(table, [(n,) for (n,) in warehouse.partitions(table) if not first <= int(n) <= last])
+
+    def _declared_ledger(self, kind: str) -> str:
+        comment, schema = _LEDGERS[kind]
+        self.warehouse.declare(f"{self.name}_{kind}", schema, comment, ["change_no"])
+        return f"{self.name}_{kind}"
+
+    def _stored(self, snapshot: Snapshot) -> str:
+        conditions = [f"change_no <= {snapshot.change_no}"]
+        conditions += [f"(plan_year <> '{year}' OR change_no >= {n})" for year, n in sorted(snapshot.rewritten.items())]
+        return f"SELECT * FROM {self.warehouse.full_name(self._rows)} WHERE {' AND '.join(conditions)}"
+
+    def _query(self, snapshot: Snapshot, columns: Sequence[str], join: str = "ANTI") -> str:
+        """Superseded ids are broadcast while their size allows. Beyond that, adaptive execution splits hot ids."""
+        selection = f"{', '.join(f'`{name}`' for name in columns)} FROM ({self._stored(snapshot)}) AS earlier"
+        if not snapshot.superseded_bytes:
+            return f"SELECT {selection}"
+        hint = "/*+ BROADCAST(later) */ " if snapshot.superseded_bytes <= broadcast_limit(self.warehouse.spark) else ""
+        return (
+            f"SELECT {hint}{selection} LEFT {join} JOIN {self.warehouse.full_name(f'{self.name}_superseded')} AS later"
+            " ON later.id = earlier.id AND later.change_no > earlier.change_no"
+            f" AND later.change_no BETWEEN {snapshot.compacted} AND {snapshot.change_no}"
+        )
 
-        from_merge = F.col("delivery").startswith(merge)
-        merge_action = F.when(from_merge, F.substring_index("delivery", "-", -1)).otherwise("kept")
-        return self.warehouse.table(self.name).withColumn("merge_action", merge_action).drop(*_PARTITION_BY)
 
-    def _partitions(self, column: str, value: str) -> list[Partition]:
-        position = _PARTITION_BY.index(column)
-        return [partition for partition in self.warehouse.partitions(self.name) if partition[position] == value]
+def read_facts(warehouse: Warehouse, name: str = FACTS) -> DataFrame:
+    """The rows of a `FactTable`, or of a plain table with the same columns, such as a cleaned copy."""
+    is_plain = name != FACTS and not warehouse.has(f"{name}_rows")
+    return warehouse.table(name) if is_plain else FactTable(warehouse, name).read()

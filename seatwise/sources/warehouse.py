@@ -1,7 +1,8 @@
-"""A catalog database of external Parquet tables that a stopped job cannot leave half written.
+"""A catalog database of external Parquet tables, each of which knows what it was computed from.
 
-Every write goes to a new folder, and only when it is whole is the table or partition pointed at it. So readers see
-the old content or the new, a table can be computed from itself, and what a stopped job left behind is in no table.
+Every write goes to a new folder, and only when it is whole is the table or partition pointed at it. So readers see its
+old content or its new, a table can be computed from itself, and what a stopped job left behind is in no table. A change
+that spans several partitions needs a commit of its own; see `FactTable`.
 
 The catalog holds all state, so a later process carries on from an earlier one wherever the catalog is a lasting one,
 such as a Hive metastore. One job at a time may write a given table.
@@ -10,22 +11,20 @@ such as a Hive metastore. One job at a time may write a given table.
 import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seatwise.scratch import scratch_path
+from seatwise.scratch import scratch_database, scratch_path
 from seatwise.sources import storage
 
 # The values of a partition's columns, in the order in which the table declares them.
 Partition = tuple[str, ...]
 
-_MARK = "seatwise.done."
-_CHECKPOINT = "seatwise.checkpoint"
-_REVISION = "seatwise.revision"
+_NOTE = "seatwise."
 
 
 def _identifier(name: str) -> str:
@@ -57,7 +56,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, f"seatwise_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_database(), scratch_path(spark, "warehouse"))
 
     def full_name(self, name: str) -> str:
         """A table's name as SQL needs it."""
@@ -79,23 +78,45 @@ class Warehouse:
             storage.create(self.spark, folder)
             self._create(name, schema, comment, folder, partition_by)
 
-    def replace(self, name: str, rows: DataFrame, comment: str | None = None, run: str = "stored") -> DataFrame:
+    def define_view(self, name: str, query: str, comment: str = "") -> None:
+        """Create a view, or point it at another query in one step. It keeps its comment and its notes."""
+        before = self._describe(name)
+        if not before:
+            own = f"TBLPROPERTIES ('{_NOTE}version' = 'declared')"
+            text = comment.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE VIEW {self.full_name(name)} COMMENT '{text}' {own} AS {query}")
+        elif before["view_text"] != query:
+            self.spark.sql(f"ALTER VIEW {self.full_name(name)} AS {query}")
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        comment: str | None = None,
+        run: str = "stored",
+        sources: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Make `rows` the content of a table, created if absent, and return it read back.
 
         Without `comment` the table keeps its old one. `run` labels the content and takes effect together with it.
+        `sources` are the `versions` of the tables that the rows were computed from; see `is_current`.
         """
         table, before = self.full_name(name), self._describe(name)
         folder = self._new_folder(name, run)
         self._write(rows, folder)
         comment = before.get("comment", "") if comment is None else comment
+        # In hexadecimal, because Spark masks any property that holds a word such as "url", even within a table's name.
+        lineage = json.dumps(sources).encode().hex() if sources else ""
         if before and self.spark.table(table).dtypes == rows.dtypes and "partition_columns" not in before:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
             if comment != before.get("comment", ""):
                 self.spark.sql(f"COMMENT ON TABLE {table} IS :comment", {"comment": comment})
+            if lineage != _notes_in(before).get("sources", ""):
+                self.note(name, {"sources": lineage})
         else:
             if before:
                 self.drop(name)
-            self._create(name, rows.schema, comment, folder)
+            self._create(name, rows.schema, comment, folder, lineage=lineage)
         # The content just replaced stays for queries that are still reading it.
         storage.discard_own(self.spark, self._home(name), keep=[folder, before.get("location")])
         return self.spark.table(table)
@@ -109,55 +130,115 @@ class Warehouse:
         if self._describe(name):
             self.spark.sql(f"DROP TABLE {self.full_name(name)}")
 
+    def folder_of(self, name: str) -> str:
+        """Where a table's present content lies."""
+        return self._describe(name)["location"]
+
+    def comment_of(self, name: str) -> str:
+        """What a table says about itself."""
+        return self._describe(name).get("comment", "")
+
     def run_of(self, name: str) -> str | None:
         """The `run` that stored the table's present content; None if the table is absent."""
         description = self._describe(name)
         return storage.label_of(description["location"]) if description else None
 
-    def put_partitions(self, name: str, rows: DataFrame, replacing: Collection[Partition] = ()) -> None:
+    def version_of(self, name: str) -> str:
+        """A label that changes whenever a table is replaced, or a fact table changed."""
+        description = self._describe(name)
+        return _notes_in(description).get("version") or description.get("location", "absent").rpartition("/")[2]
+
+    def versions(self, names: Iterable[str]) -> dict[str, str]:
+        """The present version of each table."""
+        return {name: self.version_of(name) for name in names}
+
+    def sources_of(self, name: str) -> dict[str, str]:
+        """The tables that a table was computed from, with the versions they had then."""
+        return json.loads(bytes.fromhex(self.notes(name).get("sources", "")) or "{}")
+
+    def is_current(self, name: str) -> bool:
+        """Whether none of the tables behind this one, at any distance, has changed since it was computed."""
+        sources = self.sources_of(name)
+        return sources == self.versions(sources) and all(map(self.is_current, sources))
+
+    def put_partitions(
+        self, name: str, rows: DataFrame, replacing: Collection[Partition] = (), rows_per_file: int = 0
+    ) -> None:
         """Store `rows` in a declared table, in place of the partitions they belong to and of those in `replacing`.
 
-        New partitions come first and emptied ones go last, so a stop loses no row. Doing it again completes it.
+        Partitions change one by one, new ones first and emptied ones last. After a stop, doing it again completes it.
         """
         table, description = self.full_name(name), self._describe(name)
         keys, columns = description["partition_columns"], [column["name"] for column in description["columns"]]
         folder = self._new_folder(name, "partitions")
-        self._write(rows.select(*columns), folder, keys)
+        self._write(rows.select(*columns), folder, keys, rows_per_file)
         written = {_partition_at(path, keys): path for path in storage.subfolders(self.spark, folder, len(keys))}
         present = set(self.partitions(name))
 
-        self._set_property(name, _REVISION, uuid.uuid4().hex)
         if added := sorted(written.keys() - present):
             clauses = " ".join(f"{_spec(keys, partition)} LOCATION :at{n}" for n, partition in enumerate(added))
             self.spark.sql(f"ALTER TABLE {table} ADD {clauses}", {f"at{n}": written[p] for n, p in enumerate(added)})
         for partition in sorted(written.keys() & present):
             self.spark.sql(f"ALTER TABLE {table} {_spec(keys, partition)} SET LOCATION :at", {"at": written[partition]})
-        if emptied := sorted(set(replacing) - written.keys()):
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_spec(keys, p) for p in emptied)}")
+        self.drop_partitions(name, set(replacing) - written.keys())
+        if not written:
+            storage.discard(self.spark, folder)
+
+    def add_subfolder(self, name: str, rows: DataFrame, value: str) -> None:
+        """Add `rows` under a new value of a declared table's first partition column, by one rename.
+
+        They lie inside the table's own folder, so a stream of that folder's files sees each of them once. After a
+        stop, `find_subfolders` completes it.
+        """
+        description = self._describe(name)
+        key, *inner_keys = description["partition_columns"]
+        folder = self._new_folder(name, "pending")
+        self._write(rows, folder, inner_keys)
+        storage.rename(self.spark, folder, f"{description['location']}/{key}={checked_label(value)}")
+        self.find_subfolders(name)
+
+    def find_subfolders(self, name: str) -> None:
+        """Enter the partitions inside a table's own folder into the catalog."""
+        self.spark.catalog.recoverPartitions(self.full_name(name))
 
     def partitions(self, name: str) -> list[Partition]:
-        """The partitions of a declared table."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect()
+        """The partitions of a declared table; none if it is absent."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect() if self.has(name) else []
         return [tuple(part.partition("=")[2] for part in row.partition.split("/")) for row in listed]
 
-    def revision(self, name: str) -> str:
-        """A label that changes whenever `put_partitions` is about to change a declared table."""
-        return self._properties(name).get(_REVISION, "empty")
+    def drop_partitions(self, name: str, partitions: Collection[Partition]) -> None:
+        """Take partitions out of a declared table. Their files stay; see `unused_folders`."""
+        if partitions:
+            keys = self._describe(name)["partition_columns"]
+            specs = ", ".join(_spec(keys, partition) for partition in sorted(partitions))
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS {specs}")
+
+    def notes(self, name: str) -> dict[str, str]:
+        """What jobs have recorded with a table or view."""
+        return _notes_in(self._describe(name))
+
+    def note(self, name: str, notes: Mapping[str, str]) -> None:
+        """Record some values with a table or view, all in one catalog write."""
+        kind = "VIEW" if self._describe(name)["type"] == "VIEW" else "TABLE"
+        pairs, texts = ", ".join(f":key{n} = :value{n}" for n in range(len(notes))), {}
+        for n, (key, value) in enumerate(notes.items()):
+            texts |= {f"key{n}": _NOTE + key, f"value{n}": value}
+        self.spark.sql(f"ALTER {kind} {self.full_name(name)} SET TBLPROPERTIES ({pairs})", texts)
 
     def is_done(self, name: str, step: str) -> bool:
         """Whether this or an earlier run has finished the named step on a table."""
-        return _MARK + step in self._properties(name)
+        return f"done.{step}" in self.notes(name)
 
     def mark_done(self, name: str, step: str) -> None:
         """Record a finished step with the table, so that a restart skips it."""
-        self._set_property(name, _MARK + step, "true")
+        self.note(name, {f"done.{step}": "true"})
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds a declared table keeps its progress. A new table starts a new stream."""
-        folder = self._properties(name).get(_CHECKPOINT)
+        folder = self.notes(name).get("checkpoint")
         if folder is None:
             folder = f"checkpoint-{uuid.uuid4().hex}"
-            self._set_property(name, _CHECKPOINT, folder)
+            self.note(name, {"checkpoint": folder})
         return f"{self._home(name)}/{folder}"
 
     def unused_folders(self) -> list[str]:
@@ -175,7 +256,7 @@ class Warehouse:
     def _folders_in_use(self, name: str) -> set[str]:
         description = self._catalog_entry(name)
         folders = {description.get("location")}
-        if checkpoint := description.get("table_properties", {}).get(_CHECKPOINT):
+        if checkpoint := _notes_in(description).get("checkpoint"):
             folders.add(f"{self._home(name)}/{checkpoint}")
         if keys := description.get("partition_columns"):
             locations = (self._catalog_entry(name, _spec(keys, part))["location"] for part in self.partitions(name))
@@ -188,23 +269,19 @@ class Warehouse:
     def _new_folder(self, name: str, label: str) -> str:
         return storage.new_folder(self._home(name), checked_label(label))
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+        rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
-    def _create(self, name: str, schema: StructType, comment: str, folder: str, keys: Sequence[str] = ()) -> None:
+    def _create(
+        self, name: str, schema: StructType, comment: str, folder: str, keys: Sequence[str] = (), lineage: str = ""
+    ) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
         self.spark.sql(
             f"CREATE TABLE {self.full_name(name)} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
-            " COMMENT :comment LOCATION :folder",
-            {"comment": comment, "folder": folder},
+            f" COMMENT :comment LOCATION :folder TBLPROPERTIES ('{_NOTE}sources' = :lineage)",
+            {"comment": comment, "folder": folder, "lineage": lineage},
         )
 
-    def _properties(self, name: str) -> dict[str, str]:
-        return self._describe(name).get("table_properties", {})
-
-    def _set_property(self, name: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET TBLPROPERTIES (:k = :v)", {"k": key, "v": value})
-
     def _catalog_entry(self, name: str, spec: str = "") -> dict[str, Any]:
         (row,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)} {spec} AS JSON").collect()
         return json.loads(row[0])
@@ -214,11 +291,18 @@ class Warehouse:
         if not self.has(name):
             return {}
         entry = self._catalog_entry(name)
-        if entry["type"] != "EXTERNAL" or not entry["location"].startswith(f"{self._home(name)}/"):
+        is_own_view = entry["type"] == "VIEW" and "version" in _notes_in(entry)
+        is_own_table = entry["type"] == "EXTERNAL" and entry["location"].startswith(f"{self._home(name)}/")
+        if not (is_own_view or is_own_table):
             raise ValueError(f"{self.full_name(name)} was not created by this library and is left alone")
         return entry
 
 
+def _notes_in(description: Mapping[str, Any]) -> dict[str, str]:
+    properties = description.get("table_properties", {})
+    return {key.removeprefix(_NOTE): value for key, value in properties.items() if key.startswith(_NOTE)}
+
+
 def _partition_at(folder: str, keys: Sequence[str]) -> Partition:
     return tuple(part.partition("=")[2] for part in folder.split("/")[-len(keys) :])
 

@@ -1,60 +1,48 @@
 """Live seats per university, counting only the newest version of each record.
 
-The state remembers the version that counts for every record id. When a newer one arrives, the old one is taken back
-and the new one added, and only those differences reach the stored totals. A batch therefore reads the totals
-and the state that it touches, but never the earlier lines.
-
-State is kept per *page*: the ids that agree in all but their last four digits. A page is small by construction, and
-since ids are running numbers one vectorised call serves many of them.
+A narrow table holds the versions that have counted. Each batch is joined to it inside the JVM: where a newer version
+has arrived, the old one is taken back and the new one added, and only those differences reach the stored totals. A
+batch appends one row for each record that it changes and rewrites none, except when it folds the table.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seatwise.functions.records import with_seats
+from seatwise.scratch import materialize, materialize_and_measure, release
 from seatwise.sources.deliveries import record_versions
 from seatwise.sources.warehouse import Warehouse
 from seatwise.streaming.io import writer
 
 CURRENT_SEATS = "live_current_seats"
-
-_PAGE_DIGITS = 4
-_VERSION = {"id": "string", "time": "long", "line_id": "long", "uniname": "string", "seats": "double"}
-_PAGE_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _VERSION.items())
-_CHANGES = "uniname string, seats double, sign int"
+COUNTED_VERSIONS = "live_counted_versions"
 
 # The running sums behind `plan_sum`. Seats are added as decimals, so that taking a figure back leaves no trace of it.
 # The rare figure that a decimal cannot hold is summed apart, where it cannot swallow the others.
 _LEDGER = ("n_records", "n_exact", "exact_sum", "n_outsized", "outsized_sum")
 
 
-def current_seats(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the records and seats of each university current while corrections arrive. See `read_current_seats`."""
-    versions = with_seats(record_versions(lines)).withColumn("time", F.unix_micros("time")).select(*_VERSION)
-    changes = (
-        versions.mapInPandas(_newest_per_chunk, versions.schema)
-        .withColumn("page", F.left("id", F.length("id") - _PAGE_DIGITS))
-        .groupBy("page")
-        .applyInPandasWithState(_update_page, _CHANGES, _PAGE_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    entries = _ledger_entries(changes)
-    warehouse.declare(CURRENT_SEATS, _totals(entries).schema, "Seats per university, as last corrected")
+def current_seats(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, fold_after: int = 100
+) -> StreamingQuery:
+    """Keep the records and seats of each university current while corrections arrive. See `read_current_seats`.
+
+    Whenever `fold_after` batches have added versions, they are folded into one row per record.
+    """
+    version = F.struct("time", "line_id", "uniname", "seats").alias("version")
+    versions = with_seats(record_versions(lines)).select("id", version)
+    totals = _totals(_ledger_entries(versions.select("version.*", F.lit(1).alias("sign"))))
+    by_batch = versions.withColumn("batch", F.lit(0).cast("long"))
+    warehouse.declare(COUNTED_VERSIONS, by_batch.schema, f"The versions behind {CURRENT_SEATS}", ["batch"])
+    warehouse.declare(CURRENT_SEATS, totals.schema, "Seats per university, as last corrected")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch-{batch_id}"
-        if warehouse.run_of(CURRENT_SEATS) == run:
-            # A replay of a batch that the totals hold already. It must still run, to bring the state up to date.
-            batch.write.format("noop").mode("append").save()
-        else:
-            stored = warehouse.table(CURRENT_SEATS).drop("plan_sum")
-            warehouse.replace(CURRENT_SEATS, _totals(batch.unionByName(stored)), run=run)
+        # The totals take effect together with their batch's number, so a replay of a finished batch is skipped.
+        if warehouse.run_of(CURRENT_SEATS) != f"batch-{batch_id}":
+            _apply_batch(warehouse, batch, batch_id, fold_after)
 
-    return writer(entries, warehouse, CURRENT_SEATS, every).foreachBatch(apply).start()
+    return writer(versions, warehouse, CURRENT_SEATS, every).foreachBatch(apply).start()
 
 
 def read_current_seats(warehouse: Warehouse) -> DataFrame:
@@ -62,28 +50,32 @@ def read_current_seats(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(CURRENT_SEATS).select("uniname", "n_records", "plan_sum")
 
 
-def _newest(versions: pd.DataFrame) -> pd.DataFrame:
-    return versions.sort_values(["time", "line_id"]).drop_duplicates("id", keep="last")
-
-
-def _newest_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out the versions before the shuffle, so that a much-corrected id does not flood its page's task."""
-    return map(_newest, chunks)
-
-
-def _update_page(_page: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the versions that start to count with sign 1, and those they replace with sign -1."""
-    before = pd.DataFrame(dict(zip(_VERSION, state.get), sign=-1)) if state.exists else None
-    after = before
-    for chunk in chunks:
-        after = _newest(pd.concat([after, chunk.assign(sign=1)]))
-    changes = after[after["sign"] == 1]
-    if changes.empty:
-        return
-    state.update(tuple(after[name].tolist() for name in _VERSION))
-    if before is not None:
-        changes = pd.concat([changes, before[before["id"].isin(changes["id"])]])
-    yield changes[["uniname", "seats", "sign"]]
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("id").agg(F.max("version").alias("version"))
+
+
+def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, fold_after: int) -> None:
+    stored = warehouse.partitions(COUNTED_VERSIONS)
+    earlier = [(number,) for (number,) in stored if int(number) < batch_id]
+    counted = warehouse.table(COUNTED_VERSIONS).where(F.col("batch") < batch_id).drop("batch")
+
+    # Files are sorted by id, so the range of the batch's ids skips most of them when corrections are few.
+    arrived, ids = materialize_and_measure(_newest(batch), lowest=F.min("id"), highest=F.max("id"))
+    rivals = counted.where(F.col("id").between(ids["lowest"], ids["highest"])).join(arrived, "id", "left_semi")
+    contests = arrived.join(_newest(rivals).withColumnRenamed("version", "replaced"), "id", "left")
+    winners = materialize(contests.where(F.isnull("replaced") | (F.col("version") > F.col("replaced"))))
+    folds, added = len(earlier) >= fold_after, winners.drop("replaced")
+    kept = _newest(counted.union(added)).repartitionByRange("id") if folds else added
+    kept = kept.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("batch", "id")
+    warehouse.put_partitions(COUNTED_VERSIONS, kept, replacing=set(stored) - set(earlier))
+
+    signed = winners.select(F.stack(F.lit(2), "version", F.lit(1), "replaced", F.lit(-1)).alias("version", "sign"))
+    entries = _ledger_entries(signed.select("version.*", "sign"))
+    totals = _totals(entries.unionByName(warehouse.table(CURRENT_SEATS).drop("plan_sum")))
+    warehouse.replace(CURRENT_SEATS, totals, run=f"batch-{batch_id}")
+    if folds:
+        warehouse.drop_partitions(COUNTED_VERSIONS, earlier)
+    release(arrived, winners)
 
 
 def _ledger_entries(changes: DataFrame) -> DataFrame:

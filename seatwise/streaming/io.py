@@ -1,25 +1,32 @@
 """Where streams start and end."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatwise.schemas import ADMISSION_LINES
-from seatwise.session import shuffle_partitions
+from seatwise.session import sibling_session
 from seatwise.sources.warehouse import Warehouse
 
-# Each partition of a stream's state writes files in every batch. A few keys need only a few partitions.
-_FEW_PARTITIONS = 4
-
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType = ADMISSION_LINES, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = ADMISSION_LINES,
+    files_per_batch: int = 1000,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in a folder or below it, as a stream.
+
+    Each partition of a stream's state writes files in every batch, so totals with few keys run faster on few
+    `partitions`. The stream then gets a session of its own, and other jobs keep their setting.
+    """
+    if partitions:
+        spark = sibling_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
@@ -71,16 +78,4 @@ def mirror_to_table(
         finally:
             rows.unpersist()
 
-    with _few_state_partitions(totals.sparkSession):
-        return writer(totals, warehouse, name, every).outputMode("complete").foreachBatch(store).start()
-
-
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so this one is lowered only for that moment."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(usual, _FEW_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    return writer(totals, warehouse, name, every).outputMode("complete").foreachBatch(store).start()

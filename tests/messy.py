@@ -94,7 +94,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     facts = [make.fact() for _ in range(1500)]
     sites = make.rows(60, ["s1", "s2"], CITIES[:-1] + ["庚"], YEARS, ["理工"])
-    return {
+    tables = {
         "admissions": facts + facts[:40] + facts[:1] * 30,
         "admission_lines": make.lines(),
         "student": [make.student(number) for number in [-(2**63), 2**63 - 1, *range(0, 500, 7)]],
@@ -107,6 +107,8 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "province_211": make.rows(40, CITIES, UNIVERSITIES),
         "first_class": make.rows(60, CITIES, ["峤崧筠垣财贸大学"] + UNIVERSITIES, DISCIPLINES),
     }
+    changed_or_new = [make.student(number) for number in range(350, 600, 7)]
+    return tables | {"student_later": tables["student"][1:45] + changed_or_new}
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -9,6 +9,7 @@ import pytest
 
 import seatwise
 from seatwise import cli
+from seatwise.plans.publish import StaleReportError
 from seatwise.sources.facts import FactTable
 from seatwise.sources.jdbc import Database
 from seatwise.streaming.totals import COHORT_SHARE
@@ -57,7 +58,44 @@ def test_each_way_of_changing_the_facts(spark, warehouse, command, files, capsys
     command("reload-year", "--input", files / "plans", "--year", "2026")
     assert figures() == ["3"]
     command("unused")
-    assert capsys.readouterr().out.count("/admissions/") == 4
+    assert capsys.readouterr().out.count("/admissions_rows/") == 4
+
+
+def test_from_text_files_alone_through_every_step_to_tables_of_the_callers_choice(
+    warehouse, command, files, database, database_url
+):
+    texts = dict.fromkeys(["province_985", "province_211", "universities"], "甲\tA\n甲\tB\n")
+    texts |= {"first_class": "甲\tA\t化学\n乙\tC\t法学\n", "exam_candidates": "s1\t甲\t2026\t文史\t40\n"}
+    texts["landing/a.txt"] = f"{line(**GOOD | {'plan': '4'})}\nbroken\n{line(**GOOD | {'plan': '6'})}\n"
+    texts["landing/b.txt"] = line(**GOOD | {"id": "2", "city": "甲省", "plan": "4"})
+    (files / "landing").mkdir()
+    for name, text in texts.items():
+        (files / name).write_text(text)
+    lists = [f"--list=province_name={files}/regions", *(f"--list=name_{n}={files}/cohort" for n in (985, 211))]
+    lists += [f"--list={name}={files / name}" for name in texts if "/" not in name]
+    command("load", "--input", files / "plans")
+    command("build-provinces", *lists, "--university", "C")
+    assert_rows(warehouse.table("first_class_disciplines"), [("C", "法学")])
+
+    mapping = ["--url", database_url, "--target=ratios=admission_ratio", "--target=chosen=first_class_disciplines"]
+    versions = []
+    for _ in range(2):
+        command("intake", "--landing", files / "landing", *mapping, "--discipline", "化学")
+        assert_rows(database.read("ratios"), [("甲", 40, 10.0, 0.25)])
+        assert_rows(database.read("chosen"), [("A", "化学")])
+        versions.append(warehouse.versions(["admissions", "admissions_cleaned", "share_211", "province_211_counts"]))
+    assert versions[0] == versions[1]
+    assert_rows(warehouse.table("quarantined_lines").select("file_name", "line"), [("a.txt", "broken")])
+    assert_rows(warehouse.table("province_985_counts"), [("甲", 2)])
+
+    command("withdraw", "--file", "a.txt")
+    command("compact")
+    with pytest.raises(StaleReportError):
+        command("publish", *mapping, "--replace")
+    command("clean")
+    command("build-provinces", "--facts", "admissions_cleaned")
+    command("publish", *mapping, "--replace")
+    assert_rows(database.read("ratios"), [("甲", 40, 7.0, 0.175)])
 
 
 def test_tables_move_to_and_from_a_database(spark, command, tmp_path, database, database_url):
@@ -108,7 +146,7 @@ def test_a_second_process_carries_on_after_the_first_has_failed(spark, files):
     assert_rows(served.read("province_plan"), [("甲", 3.0), ("乙", None)])
     assert_rows(served.read("hot_major"), [("01", None, 3.0)])
     assert len(list((files / "warehouse" / "top_majors").iterdir())) == 1
-    assert len(list((files / "warehouse" / "admissions").glob("partitions-*"))) == 1
+    assert len(list((files / "warehouse" / "admissions_rows").glob("partitions-*"))) == 1
     assert not list((files / "scratch").glob("seatwise-*"))
     kept = [path.read_bytes() for path in files.rglob("*") if path.is_file()]
     assert not any(password.encode() in text for text in [*kept, first.stderr, second.stderr])

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from seatwise.plans import build, intake, publish, sums, upkeep
+from seatwise.plans import build, cleaning, intake, merges, publish, sums, upkeep
 from seatwise.reports import standard
 from seatwise.reports.standard import ALL_REPORTS
 from seatwise.sources.facts import FactTable
@@ -44,6 +44,10 @@ def delivery(tmp_path) -> str:
     return str(path)
 
 
+def served(database: Database):
+    return publish.read_published(database).drop("ratio")
+
+
 def writing(table: str):
     return lambda _rows, folder, *_: Path(folder).parent.name == table
 
@@ -89,21 +93,63 @@ def test_a_refresh_scans_old_facts_only_if_they_have_changed(spark, warehouse, l
     assert total_and_recounts("1", "10") == (10, 1)
     assert total_and_recounts("2", "20") == (30, 0)
     assert total_and_recounts("2", "20") == (30, 0)
-    table.upsert(facts(spark, "id plan", [("1", "11")]))
+    merges.merge_lines(table, lines(spark, [("f", None, day(0), line(id="1", plan="11"))]))
     assert total_and_recounts("3", "30") == (61, 1)
-    with stopping(Warehouse, "mark_done"):
+    with stopping(Warehouse, "note"):
         table.append(facts(spark, "plan", [("999",)]), "4")
-    sums.recount(table)
-    assert total_and_recounts("4", "40") == (101, 1)
+    assert total_and_recounts("4", "40") == (101, 0)
+
+
+def test_reports_older_than_their_facts_or_lists_are_not_handed_on(spark, warehouse, database, lists, tmp_path):
+    table, targets = FactTable(warehouse), publish.targets_of({"province_plan": "seats_by_province"})
+    reports = [standard.SEATS_BY_PROVINCE]
+    store_lists(warehouse, lists)
+    table.append(facts(spark, "id city year plan", [("1", "甲", "2026", "1")]))
+    changes = [
+        lambda: table.replace_year(facts(spark, "id city year plan", [("2", "甲", "2026", "2")]), "2026"),
+        lambda: merges.merge_lines(table, lines(spark, [("f", None, day(0), line(id="2", city="甲省", plan="3人"))])),
+        lambda: store_lists(warehouse, {"province_name": frame(spark, zip("甲"), "p_name string")}),
+    ]
+    for change in changes:
+        cleaning.store_cleaned(warehouse)
+        build.rebuild_reports(warehouse, reports, cleaning.CLEANED_FACTS)
+        change()
+        with pytest.raises(publish.StaleReportError, match="seats_by_province"):
+            publish.export_reports(warehouse, database, targets)
+        with pytest.raises(publish.StaleReportError):
+            publish.write_result_files(warehouse, str(tmp_path), reports)
+    cleaning.store_cleaned(warehouse)
+    build.rebuild_reports(warehouse, reports, cleaning.CLEANED_FACTS)
+    publish.export_reports(warehouse, database, targets)
+    assert_rows(database.read("province_plan"), [("甲", 3.0)])
+
+
+def test_cleaned_figures_stand_beside_the_raw_ones(spark, warehouse, lists):
+    rows = [("甲", "A", "10"), ("甲", "A", "10"), ("甲省", "B", "5人"), ("甲省", "B", "5"), (" 丙", "A ", "5")]
+    FactTable(warehouse).append(facts(spark, "city uniname plan", rows))
+    store_lists(warehouse, lists)
+    compared = cleaning.compare_cleaned_reports(warehouse).drop("raw_label", "cleaned_label")
+    assert_rows(
+        compared.where("report IN ('seats_by_origin', 'national_total', 'share_985')"),
+        [
+            ("seats_by_origin", "甲", "both", 20.0, 15.0, None, None),
+            ("seats_by_origin", "甲省", "raw", 5.0, None, None, None),
+            ("seats_by_origin", " 丙", "raw", 5.0, None, None, None),
+            ("seats_by_origin", "丙", "cleaned", None, 5.0, None, None),
+            ("national_total", None, "both", 30.0, 20.0, None, None),
+            ("share_985", "A", "both", 20.0, 15.0, 2 / 3, 0.75),
+        ],
+    )
+    assert_rows(warehouse.table("admissions").select("city", "uniname", "plan"), rows)
 
 
 def test_publishing_appends_unless_told_to_replace(spark, warehouse, database, lists):
     publish.publish_reports(warehouse, facts(spark, COLUMNS, RECORDS), lists, database)
-    assert_rows(publish.read_published(database), PUBLISHED)
+    assert_rows(served(database), PUBLISHED)
     publish.export_reports(warehouse, database)
-    assert_rows(publish.read_published(database), PUBLISHED * 2)
+    assert_rows(served(database), PUBLISHED * 2)
     publish.export_reports(warehouse, database, replace=True)
-    assert_rows(publish.read_published(database), PUBLISHED)
+    assert_rows(served(database), PUBLISHED)
 
 
 def test_any_report_can_go_to_any_table(spark, warehouse, database):
@@ -113,10 +159,10 @@ def test_any_report_can_go_to_any_table(spark, warehouse, database):
 
 
 STOPS = {
-    "while loading": (Warehouse, "_write", writing("admissions"), True),
+    "while loading": (Warehouse, "_write", writing("admissions_rows"), True),
     "while reporting": (Warehouse, "_write", writing("top_majors"), True),
-    "while inserting": (Database, "_stage", lambda _rows, table: table.startswith("hot_major"), True),
-    "just after inserting": (Warehouse, "mark_done", lambda _table, step: step.endswith("hot_major"), False),
+    "while inserting": (Database, "_insert", lambda _rows, table, _mode: table.startswith("hot_major"), True),
+    "just after inserting": (Warehouse, "note", lambda _table, notes: "served.hot_major" in notes, False),
 }
 
 
@@ -125,7 +171,7 @@ def test_the_whole_job_survives_a_stop(warehouse, database, lists, delivery, sto
     with stopping(*stop):
         publish.load_report_publish(delivery, warehouse, lists, database)
     publish.load_report_publish(delivery, warehouse, lists, database)
-    assert_rows(publish.read_published(database), PUBLISHED)
+    assert_rows(served(database), PUBLISHED)
     assert FactTable(warehouse).read().count() == len(RECORDS)
 
 
@@ -168,7 +214,7 @@ def test_each_line_is_either_loaded_or_quarantined_with_its_first_fault(spark, w
         line(**good | {"uniname": "None"}): "missing_key",
     }
     delivered = lines(spark, [("f", None, day(0), text) for text in [*faulty, line(**good), line(**good)]])
-    with stopping(Warehouse, "mark_done"):
+    with stopping(Warehouse, "note"):
         intake.validate_delivery(warehouse, delivered, "march")
     verdicts = intake.validate_delivery(warehouse, delivered, "march")
     assert_rows(verdicts.select("line_id", "verdict"), enumerate([*faulty.values(), "ok", "ok"], 1))
@@ -181,8 +227,9 @@ def test_content_is_loaded_once_under_whatever_name_and_in_whatever_run(spark, w
         return lines(spark, [(name, None, day(at), text) for name, (at, ids) in contents.items() for text in ids])
 
     first = files(b=(1, "112"), a=(1, "211"), c=(0, "12"), d=(2, "122"))
-    with stopping(Warehouse, "_write", writing(intake.FILES_SEEN)):
-        intake.load_new_files(warehouse, first)
+    for table in (intake.FILES_SEEN, "admissions_rows"):
+        with stopping(Warehouse, "_write", writing(table)):
+            intake.load_new_files(warehouse, first)
     for delivered in (first, first, files(early=(0, "121"), new=(3, "3"))):
         record = intake.load_new_files(warehouse, delivered)
     originals = {"a": "a", "b": "a", "c": "c", "d": "d", "early": "a", "new": "new"}

@@ -3,8 +3,8 @@
 import itertools
 
 from seatwise.analytics import majors, students, universities
-from seatwise.quality import names, records, repairs
-from tests.support import assert_rows, facts, frame, plans
+from seatwise.quality import copies, names, records, repairs
+from tests.support import assert_rows, day, facts, frame, plans
 
 
 def test_only_values_with_one_meaning_are_repaired(spark):
@@ -59,23 +59,50 @@ def test_an_earlier_year_never_stands_in_for_a_missing_one(spark):
     assert_rows(changes, [(2020, None), (2021, 1.5), (2023, None)])
 
 
-def test_a_majors_change_is_split_by_its_sources(spark):
-    offers = {"2020": {"A": 5, "B": 7, "C": 9}, "2021": {"B": 10, "C": 8, "D": 2}}
+def test_a_majors_change_is_split_by_its_sources_in_the_years_that_can_be_compared(spark):
+    offers = {"2020": {"A": 5, "B": 7, "C": 9}, "2021": {"B": 10, "C": 8, "D": 2}, "2023": {"A": 1}}
     rows = [("01", year, name, str(seats)) for year, offer in offers.items() for name, seats in offer.items()]
     assert_rows(
-        majors.growth_sources(plans(spark, "major_code year uniname plan", rows)).drop("m_code"),
-        [(2020, 21.0, 0.0, 0.0, 0.0), (2021, 2.0, 5.0, 3.0, 1.0), (2022, 0.0, 20.0, 0.0, 0.0)],
+        majors.growth_sources(plans(spark, "major_code year uniname plan", [*rows, ("02", "2020", "A", "4")])),
+        [("01", 2021, 2.0, 5.0, 3.0, 1.0), ("02", 2021, 0.0, 4.0, 0.0, 0.0)],
     )
 
 
+SCORES = "city string, exam_year int, subject string, score double"
+
+
+def test_every_exact_score_has_its_own_rank(spark):
+    scores = [("甲", 2025, "理工", score) for score in (880.0, 800.0, 600.5, 600.0, 600.0, None, float("nan"))]
+    accounts = frame(spark, [*scores, ("乙", 2025, "理工", 1.0)], SCORES)
+    expected = [(880.0, 1, 1, 0.2), (800.0, 1, 2, 0.4), (600.5, 1, 3, 0.6), (600.0, 2, 5, 1.0), (1.0, 1, 1, 1.0)]
+    assert_rows(students.score_ranks(accounts).drop("city", "year", "subject"), expected)
+    assert_rows(students.score_ranks(accounts, valid=(2, 750)).select("score", "n_at_or_above"), [(600.5, 1), (600.0, 3)])
+
+
 def test_the_cutoff_is_the_score_at_which_the_seats_run_out(spark):
     seats = {"quarter": 25, "third": 33, "plenty": 150, "unsampled": 10}
-    scores = [(city, 2025, "理工", score) for city in list(seats)[:3] for score in (700.0, 600.5, 600.0, 300.0, 999.0)]
+    scores = [(city, 2025, "理工", score) for city in list(seats)[:3] for score in (880.0, 600.5, 600.0, 300.0)]
     candidates = [(city, "2025", "理工", 100) for city in seats]
     cutoffs = students.cutoff_scores(
-        frame(spark, scores, "city string, exam_year int, subject string, score double"),
+        frame(spark, scores, SCORES),
         plans(spark, "city year subject plan", [(city, "2025", "理工", str(n)) for city, n in seats.items()]),
         frame(spark, candidates, "city string, year string, subject string, candidates long"),
     )
-    expected = [("quarter", 4, 700), ("third", 4, 600), ("plenty", 4, 300), ("unsampled", 0, None)]
+    expected = [("quarter", 4, 880.0), ("third", 4, 600.5), ("plenty", 4, 300.0), ("unsampled", 0, None)]
     assert_rows(cutoffs.select("city", "n_scores", "cutoff"), expected)
+
+
+def test_an_audit_finds_edits_that_left_the_change_time_alone(spark):
+    columns, nan = "id long, name string, score double, changed timestamp", float("nan")
+    ours = [(1, "a", nan, None), (2, "", 1.0, day(0)), (3, "c", 1.0, None), (4, "d", 1.0, day(0)), (5, None, None, None)]
+    theirs = [ours[0], (2, None, 2.0, day(0)), (3, "c ", 1.0, None), (4, "d", 1.0, day(1)), (6, None, None, None)]
+    assert_rows(
+        copies.audit_copy(frame(spark, ours, columns), frame(spark, theirs, columns), "id", "changed"),
+        [
+            (2, "different", "name,score", True),
+            (3, "different", "name", False),
+            (4, "different", "changed", False),
+            (5, "surplus", None, False),
+            (6, "missing", None, False),
+        ],
+    )

@@ -1,4 +1,4 @@
-"""Warehouse tables and the fact table: what they hold after each change, and after a stop in the middle of one."""
+"""Warehouse tables and loads of the fact table: what they hold after each change, and after a stop in the middle of one."""
 
 from pathlib import Path
 from unittest import mock
@@ -8,12 +8,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.schemas import ADMISSION_COLUMNS
-from seatwise.scratch import materialize, shared_folder
+from seatwise.scratch import materialize, release, shared_folder
 from seatwise.sources import storage
 from seatwise.sources.facts import FactTable
 from seatwise.sources.transfers import load_admissions, load_lists
 from seatwise.sources.warehouse import Warehouse
-from tests.support import assert_rows, facts, frame, line, stopping
+from tests.support import assert_rows, facts, frame, line, stopping, tuples
 
 
 def numbers(spark, *values):
@@ -94,6 +94,27 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(local(folder) in local(file).parents for file in materialize(numbers(spark, 1)).inputFiles())
 
 
+def test_an_intermediate_result_can_be_freed_but_an_input_cannot(spark, tmp_path):
+    numbers(spark, 1).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    stored = materialize(given)
+    files = stored.inputFiles()
+    release(stored, given)
+    assert files and not any(local(file).exists() for file in files)
+    assert_rows(given, [(1,)])
+
+
+def test_a_table_is_current_until_any_table_behind_it_changes(spark, warehouse):
+    warehouse.replace("a", numbers(spark, 1))
+    warehouse.replace("b", warehouse.table("a"), sources=warehouse.versions(["a"]))
+    warehouse.replace("c", warehouse.table("b"), sources=warehouse.versions(["b"]))
+    assert warehouse.is_current("c")
+    warehouse.replace("a", numbers(spark, 2))
+    assert not warehouse.is_current("c")
+    warehouse.replace("c", numbers(spark, 3))
+    assert warehouse.is_current("c")
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -105,6 +126,7 @@ def test_the_fact_table_is_declared_empty_with_column_comments(spark, warehouse)
     rows = FactTable(warehouse).read()
     assert (tuple(rows.columns), rows.count()) == (ADMISSION_COLUMNS, 0)
     assert all(column.description for column in spark.catalog.listColumns(warehouse.full_name("admissions")))
+    assert comment_of(warehouse, "admissions").startswith("Planned intake")
 
 
 def test_loading_appends_but_a_named_delivery_only_once(warehouse, tmp_path):
@@ -115,8 +137,9 @@ def test_loading_appends_but_a_named_delivery_only_once(warehouse, tmp_path):
 
 def test_a_load_that_stopped_just_before_its_end_is_not_doubled(spark, warehouse):
     table, rows = FactTable(warehouse), facts(spark, "id year", [("1", "2024"), ("2", None)])
-    with stopping(Warehouse, "mark_done"):
+    with stopping(Warehouse, "note"):
         table.append(rows, "march")
+    assert_rows(warehouse.table("admissions"), [])
     assert table.append(rows, "march")
     assert_rows(table.read(), rows)
     assert len(warehouse.unused_folders()) == 1
@@ -147,27 +170,13 @@ def test_reloading_a_year_touches_no_other_year(spark, warehouse):
     assert files_of_others() == before
 
 
-STORED = [("1", "2023", "5"), ("1", "2024", "6"), ("01", "2024", "7"), (None, "2024", "8"), ("2", "2025", "9")]
-CHANGES = [("1", "2026", None), ("3", "2024", "1")]
-MERGED = [*STORED[2:], *CHANGES]
-
-
-def test_a_merge_replaces_all_rows_of_an_id_and_rewrites_only_their_partitions(spark, warehouse):
-    table = FactTable(warehouse)
-    table.append(facts(spark, "id year plan", STORED))
-    untouched = table.read().where("year = '2025'").select(F.input_file_name()).collect()
-    merged = table.upsert(facts(spark, "id year plan", CHANGES))
-    actions = ["kept", "kept", "kept", "updated", "inserted"]
-    assert_rows(merged.select("id", "year", "plan", "merge_action"), [(*r, a) for r, a in zip(MERGED, actions)])
-    assert table.read().where("year = '2025'").select(F.input_file_name()).collect() == untouched
-    assert_rows(table.upsert(facts(spark, "id year plan", CHANGES)).select("id", "year", "plan"), MERGED)
-
-
-@pytest.mark.parametrize("statement", [" ADD PARTITION", " SET LOCATION", " DROP IF EXISTS"])
-def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(spark, warehouse, statement):
-    table = FactTable(warehouse)
-    table.append(facts(spark, "id year plan", STORED))
-    with stopping(SparkSession, "sql", when=lambda text, *_: statement in text):
-        table.upsert(facts(spark, "id year plan", CHANGES))
-    assert {row.id for row in table.read().collect()} >= {row[0] for row in STORED}
-    assert_rows(table.upsert(facts(spark, "id year plan", CHANGES)).select("id", "year", "plan"), MERGED)
+@pytest.mark.parametrize("statement", [" ADD PARTITION", " SET TBLPROPERTIES", " AS SELECT", " DROP IF EXISTS"])
+def test_a_stopped_reload_shows_the_old_rows_or_the_new_and_never_both(spark, warehouse, statement):
+    table, old, new = FactTable(warehouse), [("1", "2026"), ("2", "2026")], [("3", "2026"), ("4", "2026")]
+    table.append(facts(spark, "id year", old))
+    with stopping(SparkSession, "sql", when=lambda text, *_: text.startswith("ALTER") and statement in text):
+        table.replace_year(facts(spark, "id year", new), "2026")
+    for seen in (table.read(), warehouse.table("admissions")):
+        assert sorted(tuples(seen.select("id", "year"))) in (old, new)
+    table.replace_year(facts(spark, "id year", new), "2026")
+    assert_rows(warehouse.table("admissions").select("id", "year"), new)
