@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from seatwise.llm.columns import attach, let, row_key, text_of, with_fields
 from seatwise.scratch import materialize, materialize_and_measure
 
-# In lower-cased text, a word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. The others are listed one by one, because
+# Java then looks them up in a table, which is three times as fast as testing ranges.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Documents are searched in overlapping segments, so that a row stays small however long its text is.
 _SEGMENT_WORDS = 512
@@ -78,7 +78,7 @@ def find_contamination(
     findings = materialize(findings.withColumn("n_hit", F.size(F.array_distinct(hit_words)).cast("long")))
     return attach(docs, key, findings).withColumns(
         {
-            "n_words": F.regexp_count(text_of(text_col), F.lit(_WORD_IN_ANY_CASE)).cast("long"),
+            "n_words": F.regexp_count(text_of(text_col), F.lit(_WORD)).cast("long"),
             "hit_spans": F.coalesce("hit_spans", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
             "n_hit": F.coalesce("n_hit", F.lit(0)),
