@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.columns import attach, let, row_key, text_of, with_fields
-from seatwise.scratch import materialize, materialize_and_measure
+from seatwise.scratch import materialize, materialize_and_measure, release
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII. The others are listed one by one, because
 # Java then looks them up in a table, which is three times as fast as testing ranges.
@@ -32,6 +32,28 @@ _ROW_BYTES, _WORD_BYTES = 128, 16
 
 
 def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """Add `n_words`, `hit_spans`, `n_hit`, `item_ids` and `contaminated`. `options` go to `search_benchmark`.
+
+    Null and empty texts have no words, and long ones are searched whole. Each row is judged by its own text, whether
+    its id is null, repeated or unique. A repeated item counts once; one with a null id hits words but is not listed.
+    An empty benchmark contaminates nothing, and an empty table of documents gives an empty result.
+    """
+    findings = search_benchmark(docs, benchmark, id_col=id_col, text_col=text_col, **options)
+    # Counted before the join, so that a caller who needs no texts shuffles none.
+    counted = docs.withColumn("n_words", F.regexp_count(text_of(text_col), F.lit(_WORD)).cast("long"))
+    return attach(counted, row_key(id_col, text_col), findings).withColumns(
+        {
+            "hit_spans": F.coalesce("hit_spans", F.array()),
+            "item_ids": F.coalesce("item_ids", F.array()),
+            "n_hit": F.coalesce("n_hit", F.lit(0)),
+            "contaminated": F.col("n_hit").isNotNull(),
+        }
+    )
+
+
+def search_benchmark(
     docs: DataFrame,
     benchmark: DataFrame,
     *,
@@ -44,16 +66,12 @@ def find_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """Add `n_words`, `hit_spans`, `n_hit`, `item_ids` (sorted) and `contaminated`.
+    """(key, hit_spans, item_ids, n_hit), stored, for each row key in whose text a window occurs. Lists are sorted.
 
     A window is `window_words` consecutive words of an item, or the whole item if it is shorter or that is None. It
     occurs where a stretch of as many words holds at least the share `containment` of its shingles in their places; at
     1.0, where the words are the same. Case (A to Z) and ASCII punctuation do not matter. `hit_spans` has the first and
     one past the last word number of each occurrence, and `n_hit` counts the words in any of them.
-
-    Null and empty texts have no words, and long ones are searched whole. Each row is judged by its own text, whether
-    its id is null, repeated or unique. A repeated item counts once; one with a null id hits words but is not listed.
-    An empty benchmark contaminates nothing, and an empty table of documents gives an empty result.
     """
     if not 0 < containment <= 1 or shingle_words < 1 or (window_words is not None and window_words < 1):
         raise ValueError("containment must be above 0 and at most 1, and windows and shingles need a word")
@@ -76,15 +94,8 @@ def find_contamination(
     )
     hit_words = F.flatten(F.transform("hit_spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
     findings = materialize(findings.withColumn("n_hit", F.size(F.array_distinct(hit_words)).cast("long")))
-    return attach(docs, key, findings).withColumns(
-        {
-            "n_words": F.regexp_count(text_of(text_col), F.lit(_WORD)).cast("long"),
-            "hit_spans": F.coalesce("hit_spans", F.array()),
-            "item_ids": F.coalesce("item_ids", F.array()),
-            "n_hit": F.coalesce("n_hit", F.lit(0)),
-            "contaminated": F.col("n_hit").isNotNull(),
-        }
-    )
+    release(windows, *hits)
+    return findings
 
 
 def _words(text: Column) -> Column:
