@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.columns import attach, let, row_key, text_of, with_fields
+from seatwise.llm.sieve import without_keys
 from seatwise.scratch import materialize, materialize_and_measure, release
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII. The others are listed one by one, because
@@ -53,6 +54,14 @@ def find_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """The rows that `find_contamination` finds clean, unchanged. Nearly all of them pass without a shuffle."""
+    keys = search_benchmark(docs, benchmark, id_col=id_col, text_col=text_col, **options).select("key")
+    return without_keys(docs, row_key(id_col, text_col), keys)
+
+
 def search_benchmark(
     docs: DataFrame,
     benchmark: DataFrame,
