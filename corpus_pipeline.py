@@ -8,13 +8,13 @@ treated as each operator describes. A stage without rows hands on an empty table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.decontamination import find_contamination
+from seatwise.llm.decontamination import drop_contaminated
 from seatwise.llm.mixing import mix_sources
 from seatwise.llm.near_duplicates import drop_near_duplicates
 from seatwise.llm.quality_rules import screen_documents
 from seatwise.llm.queries import SHARD_DIMENSIONS, SHARDS, read_corpus
 from seatwise.llm.sharding import assign_shards
-from seatwise.scratch import materialize
+from seatwise.scratch import materialize, release
 
 # The training run reads this share of the clean tokens and no document twice. The largest sources give up the most.
 BUDGET_SHARE = 0.8
@@ -34,8 +34,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = find_contamination(_shielded(docs), read_corpus(spark, sf_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).transform(_like, docs)
+    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table `documents` through all stages. Each result is written to the shared folder and read again."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
 
 
