@@ -49,8 +49,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut the rows of each hot key into pieces, and give each piece its own copy of that key's lookup rows."""
     pieces = _pieces_per_key(rows, keys)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition number separates exact copies. Unlike a random number, it is the same when a task is run again.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
