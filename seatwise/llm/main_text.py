@@ -31,7 +31,7 @@ def train_labeller(
     return fit_labeller(sorted({row.html for row in sample.collect()}), **options)
 
 
-def fit_labeller(pages: Sequence[str], *, n_layouts: int = 1500, epochs: int = 8, seed: int = 0) -> BlockLabeller:
+def fit_labeller(pages: Sequence[str], *, n_layouts: int = 3000, epochs: int = 6, seed: int = 0) -> BlockLabeller:
     """Learn from those of the pages whose markup names their article, and from `n_layouts` composed of their text."""
     examples = training_examples(pages, n_layouts, Random(seed))
 
@@ -46,7 +46,7 @@ def fit_labeller(pages: Sequence[str], *, n_layouts: int = 1500, epochs: int = 8
 
     random = np.random.default_rng(seed)
     labeller = BlockLabeller(random)
-    optimiser = Adam(labeller.weights, rate=0.02, steps=epochs * len(batches))
+    optimiser = Adam(labeller.weights, rate=0.02, steps=epochs * len(batches), decay=0.1)
     for _ in range(epochs):
         for number in random.permutation(len(batches)):
             optimiser.step(labeller.gradients(*batches[number]))

@@ -37,6 +37,8 @@ _NOTICES = (
 
 # The names that an example may lose, and the share of the examples that lose them.
 _ERASED = {frozenset(): 0.5, _CONTENT: 0.1, _BOILERPLATE - set(_BOILERPLATE_TAGS): 0.15, _CONTENT | _BOILERPLATE: 0.25}
+# Some pages stand wholly inside a form, or in a wrapper that is named after their sidebar.
+_WRAPPERS, _WRAPPED_SHARE = ("form", "sidebar"), 0.05
 # A long example keeps so many blocks from each end.
 _BLOCKS_PER_END = 24
 
@@ -53,8 +55,10 @@ def training_examples(pages: Sequence[str], n_layouts: int, random: Random) -> l
     examples = [example for example in map(_self_labelled, pages) if any(example.is_content)]
     paragraphs = [block.text for example in examples for block, is_content in zip(*example) if is_content]
     composer = _Composer(paragraphs, random)
-    examples += [_self_labelled(composer.page()) for _ in range(n_layouts)]
-    return list(map(_without_names, examples, random.choices(list(_ERASED), _ERASED.values(), k=len(examples))))
+    erasures = random.choices(list(_ERASED), _ERASED.values(), k=len(examples) + n_layouts)
+    examples += [_self_labelled(composer.page(not names & _BOILERPLATE)) for names in erasures[len(examples) :]]
+    wrappers = [{random.choice(_WRAPPERS)} if random.random() < _WRAPPED_SHARE else set() for _ in examples]
+    return list(map(_renamed, examples, erasures, wrappers))
 
 
 def _self_labelled(page: str) -> Example:
@@ -63,8 +67,8 @@ def _self_labelled(page: str) -> Example:
     return Example(blocks, [bool(block.path & _CONTENT) and not block.path & _BOILERPLATE for block in blocks])
 
 
-def _without_names(example: Example, names: frozenset[str]) -> Example:
-    return example._replace(blocks=[block._replace(path=block.path - names) for block in example.blocks])
+def _renamed(example: Example, erased: frozenset[str], added: set[str]) -> Example:
+    return example._replace(blocks=[block._replace(path=block.path - erased | added) for block in example.blocks])
 
 
 class _Composer:
@@ -75,16 +79,26 @@ class _Composer:
         filler = [" ".join(self._word() for _ in range(random.randint(1, 60))) + "." for _ in range(100)]
         self._paragraphs = [*paragraphs, *filler]
 
-    def page(self) -> str:
+    def page(self, with_decoys: bool) -> str:
+        """A page. Decoys are regions in or near the article that read like it, so that only their names tell."""
         choice, chance = self._random.choice, self._random.random
-        parts, tag = [self._element("h1", self._phrase())] * (chance() < 0.8), "p" if chance() < 0.85 else "div"
-        for _ in range(choice((1, 2, 3, 5, 8, 12))):
-            parts += [self._article_part(tag), self._region() * (chance() < 0.06)]
-        article = self._named(_CONTENT_TAGS, _CONTENT_CLASSES, "".join(parts))
+
+        def decoy(share: float) -> str:
+            if not with_decoys or chance() >= share:
+                return ""
+            paragraphs = "".join(self._article_part("p") for _ in range(choice((1, 1, 3))))
+            single = self._element(choice(("p", "div")), self._paragraph(), choice(_BOILERPLATE_CLASSES))
+            return choice((self._region(), self._boilerplate(paragraphs), single))
+
+        title, tag = self._element("h1", self._phrase()) * (chance() < 0.8), choice(("div", "section", *"pppppp"))
+        body = "".join(self._article_part(tag) + decoy(0.25) for _ in range(choice((1, 2, 3, 5, 8, 12))))
+        article = self._content(title + (self._content(body) if chance() < 0.2 else body)) + decoy(0.3)
+        if with_decoys and chance() < 0.06:
+            article = self._region()
         if chance() < 0.4:
-            article = self._named(_CONTENT_TAGS, _CONTENT_CLASSES, self._regions(1) + article + self._regions(2))
+            article = self._content(self._regions(1) + article + self._regions(2))
         if chance() < 0.9:
-            article = self._regions(3) + self._wrapped(article) + self._regions(3)
+            article = self._regions(3) + decoy(0.2) + self._wrapped(article) + self._regions(3)
         return self._wrapped(article if chance() < 0.9 else f"<table><tr><td>{article}</table>")
 
     def _article_part(self, tag: str) -> str:
@@ -115,10 +129,10 @@ class _Composer:
             notice = " ".join([choice(_NOTICES), self._phrase(12) * choice((0, 1)), links[0] * choice((0, 1))])
             inside = self._element(choice(("div", "p", "span")), notice)
         elif chance < 0.75:
-            inside = heading + self._element(choice(("p", "span")), self._phrase(choice((4, 12, 60))))
+            inside = heading + self._element(choice(("p", "span")), self._phrase(choice((4, 12, 300))))
         else:
-            inside = heading + self._comments(len(links))
-        return self._named(_BOILERPLATE_TAGS, _BOILERPLATE_CLASSES, self._wrapped(inside))
+            inside = choice((heading, self._element(choice(("h2", "h3")), "Comments"))) + self._comments(len(links))
+        return self._boilerplate(self._wrapped(inside))
 
     def _comments(self, count: int) -> str:
         choice = self._random.choice
@@ -134,6 +148,12 @@ class _Composer:
             inside = self._element(tag, inside)
         return inside
 
+    def _content(self, inside: str) -> str:
+        return self._named(_CONTENT_TAGS, _CONTENT_CLASSES, inside)
+
+    def _boilerplate(self, inside: str) -> str:
+        return self._named(_BOILERPLATE_TAGS, _BOILERPLATE_CLASSES, inside)
+
     def _named(self, tags: Sequence[str], classes: Sequence[str], inside: str) -> str:
         if self._random.random() < 0.3:
             return self._element(self._random.choice(tags), inside)

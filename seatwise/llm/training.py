@@ -39,10 +39,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Updates weights in place (Kingma and Ba, 2015), at a rate that falls evenly to zero over `steps`."""
+    """Updates weights in place (Kingma and Ba, 2015), at a rate that falls evenly to zero over `steps`.
 
-    def __init__(self, weights: list[np.ndarray], rate: float, steps: int):
-        self._weights, self._rate, self._steps = weights, rate, steps
+    `decay` pulls all weights towards zero, so that those of inputs which tell nothing fade.
+    """
+
+    def __init__(self, weights: list[np.ndarray], rate: float, steps: int, decay: float = 0.0):
+        self._weights, self._rate, self._steps, self._decay = weights, rate, steps, decay
         self._means = [np.zeros_like(weight) for weight in weights]
         self._squares = [np.zeros_like(weight) for weight in weights]
         self._taken = 0
@@ -50,9 +53,11 @@ class Adam:
     def step(self, gradients: list[np.ndarray]) -> None:
         """Move each weight against its gradient."""
         rate = self._rate * (1 - self._taken / self._steps)
+        shrinkage = 1 - rate * self._decay
         self._taken += 1
         rate *= (1 - 0.999**self._taken) ** 0.5 / (1 - 0.9**self._taken)
         for weight, mean, square, gradient in zip(self._weights, self._means, self._squares, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
+            weight *= shrinkage
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
