@@ -16,7 +16,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from seatwise.llm.batches import scramble, slice_bounds
 from seatwise.llm.columns import attach, text_of
@@ -25,8 +24,9 @@ from seatwise.llm.token_cells import (
     CELLS,
     COUNT,
     add_counts,
+    add_records,
     from_cells,
-    merge_count_cells,
+    merge_cells,
     pair_keys,
     records,
     shard_of,
@@ -36,23 +36,20 @@ from seatwise.llm.token_cells import (
 from seatwise.scratch import materialize, materialize_and_measure
 from seatwise.session import shuffle_partitions
 
-_SHARD_TOKENS = 1 << 21
 _FIGURES = ("n_known", "base_score", "score")
 
 # A token that its shard has to score, and the row that asks.
 _QUESTION = np.dtype([("token", "<u8"), ("state", "<i4"), ("row", "<i8")])
-# Part of a row's figures. Only the part that the row's own task adds up has the fields between `row` and the figures.
-_PART = pa.schema(
-    [(name, pa.int64()) for name in ("row", "id_hash", "text_hash", "n_tokens")]
-    + [(name, pa.float64()) for name in _FIGURES]
-)
-# What is sent to a shard: a cell of questions, or a finished part on its way to be added to the answers.
-_MAIL = pa.schema([("shard", pa.int32()), ("cell", pa.binary()), *_PART])
+# Part of a row's figures. The row's own task adds the hashes and `n_tokens` to its part; in all others they are 0.
+_IDENTITY = ("row", "id_hash", "text_hash", "n_tokens")
+_PART = np.dtype([(name, "<i8") for name in _IDENTITY] + [(name, "<f8") for name in _FIGURES])
+# What the cells that reach a shard hold, in the order in which it reads them.
+_COUNTS, _QUESTIONS, _PARTS = range(3)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. `kept` maps each candidate state to the state that scores for it; `counts` has a cell per shard."""
+    """A fitted model. `kept` maps each candidate state to the one that scores for it. `counts` is sharded."""
 
     smoothing: Smoothing
     kept: np.ndarray
@@ -73,6 +70,7 @@ def fit_suffix_tree(
     least_count: int = 5,
     least_divergence: float = 5.0,
     strength: float = 4.0,
+    shard_tokens: int = 1 << 21,
     text_col: str = "text",
 ) -> SuffixTree:
     """Learn from all tokens of all texts: their words, with A to Z in lower case, and one end token each.
@@ -82,13 +80,16 @@ def fit_suffix_tree(
     out of its own estimate, so chance does not pass for divergence. A state leans on its suffix with `strength` times
     the number of different tokens seen in it (Witten-Bell smoothing).
 
+    There is a shard for every `shard_tokens`, which does not change the result. The default fits a small task even if
+    no token ever repeats; on a large corpus most do, and it can be raised accordingly.
+
     A null text is an empty one, which has only its end token, and repeated rows count each time.
     """
     if depth < 0 or not 0 < least_share <= 1 or strength <= 0:
         raise ValueError("depth may not be negative, least_share must be above 0 and at most 1, and strength positive")
     texts = docs.select(text_of(text_col).alias("text"))
     contexts, n_tokens = _frequent_contexts(texts, depth, least_share)
-    shards = max(math.ceil(n_tokens / _SHARD_TOKENS), shuffle_partitions(docs.sparkSession))
+    shards = max(math.ceil(n_tokens / shard_tokens), shuffle_partitions(docs.sparkSession))
     counts = _count_tokens(texts, contexts, shards)
     totals, different = _sum_by_state(
         counts, contexts, total=lambda counts: counts["count"], different=lambda counts: np.ones(len(counts))
@@ -119,15 +120,10 @@ def score_texts(
     texts = docs.select(key.alias("key"), text_of(text_col).alias("text")).select("key.*", "text")
     # Sorted first, so that a row gets the same number when a lost partition is computed again.
     numbered = texts.sortWithinPartitions("id_hash", "text_hash").withColumn("row", F.monotonically_increasing_id())
-    parts = _answer(_ask(numbered, tree, broadcast_pairs), tree)
-    sums = parts.groupBy("row").agg(
-        F.struct(F.max("id_hash").alias("id_hash"), F.max("text_hash").alias("text_hash")).alias("key"),
-        F.max("n_tokens").alias("n_tokens"),
-        F.sum("n_known").cast("long").alias("n_known"),
-        F.sum("base_score").alias("base_score"),
-        F.sum("score").alias("score"),
+    sums = _add_up(_answer(_ask(numbered, tree, broadcast_pairs), tree), tree.shards).select(
+        F.struct("id_hash", "text_hash").alias("key"), "n_tokens", F.col("n_known").cast("long"), "base_score", "score"
     )
-    return attach(docs, key, sums.drop("row").dropDuplicates(["key"]))
+    return attach(docs, key, sums.dropDuplicates(["key"]))
 
 
 def _frequent_contexts(texts: DataFrame, depth: int, least_share: float) -> tuple[Contexts, int]:
@@ -179,11 +175,11 @@ def _count_tokens(texts: DataFrame, contexts: Contexts, shards: int) -> DataFram
             yield to_cells(counts, shard_of(pair_keys(counts["token"], counts["state"]), shards))
 
     def add_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = merge_count_cells(batches)
+        counts = merge_cells(batches, COUNT, add_counts)
         yield to_cells(counts, shard_of(counts["token"], shards))
 
     def add_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = contexts.with_ancestors(merge_count_cells(batches))
+        counts = contexts.with_ancestors(merge_cells(batches, COUNT, add_counts))
         yield to_cells(counts, shard_of(counts["token"], shards))
 
     cells = texts.mapInArrow(count_blocks, CELLS)
@@ -240,49 +236,61 @@ def _ask(numbered: DataFrame, tree: SuffixTree, broadcast_pairs: int) -> DataFra
             found = index.get_indexer(pair_keys(tokens.hashes, states))
             owners, is_open = np.repeat(np.arange(len(block)), tokens.lengths), found < 0
             questions = records(_QUESTION, tokens.hashes[is_open], states[is_open], rows[owners[is_open]])
-            cells = to_cells(questions, shard_of(questions["token"], shards))
-            yield _batch(_MAIL, shard=cells["shard"], cell=cells["cell"])
-            yield _batch(
-                _MAIL,
-                shard=shard_of(scramble(rows.view(np.uint64)), shards),
-                n_tokens=tokens.lengths,
-                **{name: block[name] for name in ("row", "id_hash", "text_hash")},
-                **_sum_by_owner(owners[~is_open], figures[:, found[~is_open]], len(block)),
-            )
+            yield _marked(to_cells(questions, shard_of(questions["token"], shards)), _QUESTIONS)
+            sums = _sum_by_owner(owners[~is_open], figures[:, found[~is_open]], len(block))
+            parts = records(_PART, rows, block["id_hash"], block["text_hash"], tokens.lengths, *sums)
+            yield _marked(_by_row(parts, shards), _PARTS)
 
-    return numbered.mapInArrow(ask, from_arrow_schema(_MAIL))
+    return numbered.mapInArrow(ask, f"{CELLS}, holds long")
 
 
 def _answer(mail: DataFrame, tree: SuffixTree) -> DataFrame:
-    """The parts of all rows. A shard holds only its counts, while any number of questions streams past them."""
-    smoothing = tree.smoothing
+    """Cells with the parts of all rows. A shard holds only its counts, while any number of questions streams past."""
+    smoothing, shards = tree.smoothing, tree.shards
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = CountShard(np.empty(0, COUNT), smoothing)
         for batch in batches:
-            if batch["holds_counts"][0].as_py():
-                shard, batch = CountShard(from_cells(batch["cell"][:1], COUNT), smoothing), batch[1:]
-            yield batch.select(_PART.names).drop_null()
-            cells = batch["cell"].drop_null()
-            for start, stop in slice_bounds(cells):
-                questions = from_cells(cells[start:stop], _QUESTION)
+            first_asked, first_part = np.searchsorted(batch["holds"], [_QUESTIONS, _PARTS])
+            counts, asked, parts = batch[:first_asked], batch[first_asked:first_part], batch[first_part:]
+            if len(counts):
+                shard = CountShard(from_cells(counts["cell"], COUNT), smoothing)
+            yield parts.drop_columns("holds")
+            for start, stop in slice_bounds(asked["cell"]):
+                questions = from_cells(asked["cell"][start:stop], _QUESTION)
                 owners, rows = pd.factorize(questions["row"].copy())
-                figures = shard.figures(questions["token"], questions["state"])
-                yield _batch(_PART, row=rows, **_sum_by_owner(owners, figures, len(rows)))
+                sums = _sum_by_owner(owners, shard.figures(questions["token"], questions["state"]), len(rows))
+                yield _by_row(records(_PART, rows, 0, 0, 0, *sums), shards)
 
     return (
-        mail.unionByName(tree.counts.withColumn("holds_counts", F.lit(True)), allowMissingColumns=True)
-        .repartitionById(tree.shards, "shard")
-        .sortWithinPartitions(F.desc_nulls_last("holds_counts"))
-        .mapInArrow(answer, from_arrow_schema(_PART))
+        mail.union(tree.counts.withColumn("holds", F.lit(_COUNTS)))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("holds")
+        .mapInArrow(answer, CELLS)
     )
 
 
-def _sum_by_owner(owners: np.ndarray, figures: np.ndarray, n_owners: int) -> dict[str, np.ndarray]:
-    return {name: np.bincount(owners, values, n_owners) for name, values in zip(_FIGURES, figures)}
+def _add_up(parts: DataFrame, shards: int) -> DataFrame:
+    """The fields of `_PART`, once for each row."""
+
+    def add(some: np.ndarray) -> np.ndarray:
+        return add_records(some, some["row"], _PART.names[1:])
+
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = merge_cells(batches, _PART, add)
+        yield pa.record_batch({name: sums[name].copy() for name in _PART.names})
+
+    columns = [f"{name} long" for name in _IDENTITY] + [f"{name} double" for name in _FIGURES]
+    return parts.repartitionById(shards, "shard").mapInArrow(add_cells, ", ".join(columns))
+
+
+def _sum_by_owner(owners: np.ndarray, figures: np.ndarray, n_owners: int) -> list[np.ndarray]:
+    return [np.bincount(owners, values, n_owners) for values in figures]
+
+
+def _by_row(parts: np.ndarray, shards: int) -> pa.RecordBatch:
+    return to_cells(parts, shard_of(scramble(parts["row"].astype(np.uint64)), shards))
 
 
-def _batch(schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """A batch whose other columns are null."""
-    length = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in schema], schema=schema)
+def _marked(cells: pa.RecordBatch, holds: int) -> pa.RecordBatch:
+    return cells.append_column("holds", pa.repeat(holds, len(cells)))

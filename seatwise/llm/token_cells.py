@@ -3,7 +3,7 @@
 A row per token would spend most of its time and bytes on being a row.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ END = np.uint64(1)
 CELLS = "shard int, cell binary"
 
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 22, 1 << 15
-# Counts are merged whenever at least so many new records have come in.
+# Cells are merged whenever at least so many new records have come in.
 _MERGE_RECORDS = 1 << 19
 
 COUNT = np.dtype([("token", "<u8"), ("state", "<i4"), ("count", "<i8")])
@@ -71,23 +71,30 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarra
     return np.frombuffer(b"".join(cells.to_pylist()), layout)
 
 
-def add_counts(counts: np.ndarray) -> np.ndarray:
-    """One `COUNT` record for each token and state."""
-    keys = pair_keys(counts["token"], counts["state"])
+def add_records(packed: np.ndarray, keys: np.ndarray, fields: Sequence[str]) -> np.ndarray:
+    """One record for each key, with the sums of some fields."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    summed = counts.take(order[starts])
-    summed["count"] = np.add.reduceat(counts["count"][order], starts)
+    summed = packed.take(order[starts])
+    for name in fields:
+        summed[name] = np.add.reduceat(packed[name][order], starts)
     return summed
 
 
-def merge_count_cells(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """Add up cells of counts as they arrive, so that memory follows the distinct pairs and not the cells."""
-    pieces, waiting = [np.empty(0, COUNT)], 0
+def add_counts(counts: np.ndarray) -> np.ndarray:
+    """One `COUNT` record for each token and state."""
+    return add_records(counts, pair_keys(counts["token"], counts["state"]), ["count"])
+
+
+def merge_cells(
+    batches: Iterable[pa.RecordBatch], layout: np.dtype, add: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Add up the records of cells as they arrive, so that memory follows their distinct keys and not the cells."""
+    pieces, waiting = [np.empty(0, layout)], 0
     for batch in batches:
         for start, stop in slice_bounds(batch["cell"]):
-            pieces.append(from_cells(batch["cell"][start:stop], COUNT))
+            pieces.append(from_cells(batch["cell"][start:stop], layout))
             waiting += len(pieces[-1])
             if waiting >= max(_MERGE_RECORDS, len(pieces[0])):
-                pieces, waiting = [add_counts(np.concatenate(pieces))], 0
-    return add_counts(np.concatenate(pieces))
+                pieces, waiting = [add(np.concatenate(pieces))], 0
+    return add(np.concatenate(pieces))
