@@ -6,7 +6,6 @@ treated as each operator describes. A stage without rows hands on an empty table
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seatwise.llm.decontamination import drop_contaminated
 from seatwise.llm.mixing import mix_sources

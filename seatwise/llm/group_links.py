@@ -44,7 +44,8 @@ def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
     )
     links = labels.select("label", "merged")
     if found["cut"]:
-        links = links.union(_merge_tiles(_tiles_across_parts(members, labels.where(is_cut)), test).select(links.columns))
+        across = _merge_tiles(_tiles_across_parts(members, labels.where(is_cut)), test)
+        links = links.union(across.select(links.columns))
     return links.where(F.col("label") != F.col("merged")).toDF("node", "other")
 
 
@@ -73,9 +74,8 @@ def _tiles_across_parts(members: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, ["group", "node"])
         .withColumn("part", F.when(is_core, loose_parts + _part_of(core_parts)).otherwise(_part_of(loose_parts)))
         .withColumn("partner", F.explode(partners))
-        .withColumns(
-            {"low": F.least(part, "partner"), "high": F.greatest(part, "partner"), "goes_first": part <= F.col("partner")}
-        )
+        .withColumns({"low": F.least(part, "partner"), "high": F.greatest(part, "partner")})
+        .withColumn("goes_first", part == F.col("low"))
     )
 
 

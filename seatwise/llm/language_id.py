@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import map_texts, offsets_of, ranges
+from seatwise.llm.batches import map_texts, ranges
 from seatwise.llm.columns import let, text_of, with_fields
 from seatwise.llm.training import Adam, draw
 from seatwise.operators.joins import lookup_join

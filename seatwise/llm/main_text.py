@@ -66,4 +66,5 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html_col: str =
         kept = map(itertools.compress, parsed, labeller.label(parsed))
         return pa.array(["\n\n".join(block.text for block in blocks) for blocks in kept], pa.string())
 
-    return with_fields(pages, F.struct(map_texts(extract, F.make_valid_utf8(text_of(html_col)), "string").alias("text")))
+    text = map_texts(extract, F.make_valid_utf8(text_of(html_col)), "string")
+    return with_fields(pages, F.struct(text.alias("text")))

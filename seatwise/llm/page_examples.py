@@ -17,10 +17,10 @@ _CONTENT_TAGS = ("article", "main")
 _CONTENT_CLASSES = ("article", "content", "entry", "main", "post", "story")
 _BOILERPLATE_TAGS = ("aside", "dialog", "footer", "form", "header", "nav")
 _BOILERPLATE_CLASSES = tuple(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies copyright foot footer header hidden login masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply search share side sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright foot footer header hidden login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply search share side sidebar social sponsor sponsored "
+    "subscribe widget".split()
 )
 _CONTENT = frozenset(_CONTENT_TAGS + _CONTENT_CLASSES)
 _BOILERPLATE = frozenset(_BOILERPLATE_TAGS + _BOILERPLATE_CLASSES)
