@@ -100,7 +100,8 @@ def province_reports(university: str | None = None, discipline: str | None = Non
     """The reports on where universities stand, on seats per candidate, and on some first-class disciplines."""
 
     def counts(name: str, kind: str, table: str) -> Report:
-        return Report(name, f"The {kind} universities in each province", (), provinces.universities_per_province, (table,))
+        comment = f"The number of {kind} universities in each province"
+        return Report(name, comment, (), provinces.universities_per_province, (table,))
 
     return (
         counts("province_985_counts", "985", "province_985"),

@@ -29,7 +29,8 @@ _SOURCE_FILE = StructField("source_file", StringType(), True, {"comment": "The f
 _LOADED_IN = StructField("loaded_in", IntegerType(), True, {"comment": "Its load; null if merged or restored"})
 _PLAN_YEAR = StructField("plan_year", StringType(), True, {"comment": "The year if it is four digits, else: other"})
 _ROWS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, _PLAN_YEAR, _CHANGE_NO])
-_VERSIONS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, _CHANGE_NO]).add("time", "timestamp").add("line_id", "long")
+_LINE_ORDER = StructType().add("time", "timestamp").add("line_id", "long")
+_VERSIONS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, *_LINE_ORDER, _CHANGE_NO])
 
 # The tables `<name>_<kind>` beside the rows. Their entries count together with the change that wrote them.
 _LEDGERS = {
@@ -175,7 +176,8 @@ class FactTable:
         warehouse.drop_partitions(self._rows, unread)
         for kind in _LEDGERS:
             table, first = f"{self.name}_{kind}", snapshot.compacted if kind == "superseded" else 0
-            warehouse.drop_partitions(table, [(n,) for (n,) in warehouse.partitions(table) if not first <= int(n) <= last])
+            unread = [(n,) for (n,) in warehouse.partitions(table) if not first <= int(n) <= last]
+            warehouse.drop_partitions(table, unread)
 
     def _declared_ledger(self, kind: str) -> str:
         comment, schema = _LEDGERS[kind]

@@ -83,7 +83,7 @@ def rename(spark: SparkSession, folder: str, target: str) -> None:
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new folder beside `path` that takes its place once the block has filled it. If the block fails, nothing changes.
+    """A new folder beside `path` that takes its place once the block has filled it without failing.
 
     What was at `path` stays as a dated backup. Both names start with `_`, so Spark's readers skip them.
     """

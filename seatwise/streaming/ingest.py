@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.schemas import ADMISSION_COLUMNS
-from seatwise.sources.delimited import parse_lines
+from seatwise.sources.delimited import TAB, parse_lines
 from seatwise.sources.warehouse import Warehouse
 from seatwise.streaming.io import append_to_table
 
@@ -22,10 +22,10 @@ def load_admissions(lines: DataFrame, warehouse: Warehouse, every: str | None =
 
     Each output has a query and a checkpoint of its own, so each holds its lines exactly once after any stop.
     """
-    parsed = parse_lines(lines)
-    is_whole = F.col("n_fields") == len(ADMISSION_COLUMNS)
-    facts = parsed.where(is_whole).select("line_id", *ADMISSION_COLUMNS)
-    malformed = parsed.where(~is_whole).select(*lines.columns)
+    n_tabs = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(TAB)))
+    is_whole = n_tabs == len(ADMISSION_COLUMNS) - 1
+    facts = parse_lines(lines.where(is_whole)).select("line_id", *ADMISSION_COLUMNS)
+    malformed = lines.where(~is_whole)
     return [
         append_to_table(facts, warehouse, LIVE_ADMISSIONS, "Plan records, loaded as they arrive", every),
         append_to_table(malformed, warehouse, MALFORMED_LINES, "Lines without exactly 18 fields", every),

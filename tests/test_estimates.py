@@ -145,7 +145,8 @@ def test_long_names_are_matched_by_the_same_rule_as_short_ones(spark):
     # Invented names, and copies of them that are deliberately corrupted in two places.
     names = {str(length): "".join(chr(0x4E00 + 3 * length + n) for n in range(length)) for length in (8, 40, 3000)}
     damaged = {f"{name[0]}?{name[2:-2]}?{name[-1]}": code for code, name in names.items()}
-    suggested = gaps.suggest_major_codes(facts(spark, "major_code profess", [*names.items(), *zip([None] * 3, damaged)]))
+    rows = [*names.items(), *((None, name) for name in damaged)]
+    suggested = gaps.suggest_major_codes(facts(spark, "major_code profess", rows))
     assert_rows(suggested.drop("n_uncoded"), damaged.items())
 
 

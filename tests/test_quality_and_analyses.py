@@ -76,7 +76,8 @@ def test_every_exact_score_has_its_own_rank(spark):
     accounts = frame(spark, [*scores, ("乙", 2025, "理工", 1.0)], SCORES)
     expected = [(880.0, 1, 1, 0.2), (800.0, 1, 2, 0.4), (600.5, 1, 3, 0.6), (600.0, 2, 5, 1.0), (1.0, 1, 1, 1.0)]
     assert_rows(students.score_ranks(accounts).drop("city", "year", "subject"), expected)
-    assert_rows(students.score_ranks(accounts, valid=(2, 750)).select("score", "n_at_or_above"), [(600.5, 1), (600.0, 3)])
+    in_range = students.score_ranks(accounts, valid=(2, 750))
+    assert_rows(in_range.select("score", "n_at_or_above"), [(600.5, 1), (600.0, 3)])
 
 
 def test_the_cutoff_is_the_score_at_which_the_seats_run_out(spark):
@@ -94,8 +95,8 @@ def test_the_cutoff_is_the_score_at_which_the_seats_run_out(spark):
 
 def test_an_audit_finds_edits_that_left_the_change_time_alone(spark):
     columns, nan = "id long, name string, score double, changed timestamp", float("nan")
-    ours = [(1, "a", nan, None), (2, "", 1.0, day(0)), (3, "c", 1.0, None), (4, "d", 1.0, day(0)), (5, None, None, None)]
-    theirs = [ours[0], (2, None, 2.0, day(0)), (3, "c ", 1.0, None), (4, "d", 1.0, day(1)), (6, None, None, None)]
+    ours = [(1, "a", nan, None), (2, "", 1.0, day(0)), (3, "c", 1.0, None), (4, "d", 1.0, day(0)), (5, *[None] * 3)]
+    theirs = [ours[0], (2, None, 2.0, day(0)), (3, "c ", 1.0, None), (4, "d", 1.0, day(1)), (6, *[None] * 3)]
     assert_rows(
         copies.audit_copy(frame(spark, ours, columns), frame(spark, theirs, columns), "id", "changed"),
         [

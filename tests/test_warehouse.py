@@ -1,4 +1,4 @@
-"""Warehouse tables and loads of the fact table: what they hold after each change, and after a stop in the middle of one."""
+"""Warehouse tables and loads of the fact table: what they hold after each change, and after a stop midway."""
 
 from pathlib import Path
 from unittest import mock

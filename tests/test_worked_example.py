@@ -22,6 +22,7 @@ RECORDS = [
     ("6", None, "丙", None, "02", None, "2020", None, "C"),
 ]
 LOCATIONS = [("甲", "A"), ("甲", "A"), ("乙", "A"), ("乙", "B"), (None, "D"), ("丁", None)]
+ACCOUNTS = [(1, "u1", "甲"), (2, "u1", None), (3, "None", "乙")]
 PER_PROVINCE = [("甲", 1), ("乙", 2), (None, 1), ("丁", 0)]
 TABLES = {
     "admissions": [fact(**dict(zip(COLUMNS, record))) for record in RECORDS],
@@ -33,7 +34,7 @@ TABLES = {
     "first_class": [("乙", "B", "化学"), ("乙", "B", "法学")],
     "universities": [(name, city, None) for city, name in LOCATIONS],
     "exam_candidates": [("s", city, "2020", None, n) for city, n in [("甲", 100), ("甲", 100), ("乙", 0), ("丁", 5)]],
-    "student": [(n, sid, None, city, *[None] * 5) for n, sid, city in [(1, "u1", "甲"), (2, "u1", None), (3, "None", "乙")]],
+    "student": [(n, sid, None, city, *[None] * 5) for n, sid, city in ACCOUNTS],
 }
 
 # Each query, the columns that are compared, and their rows.
@@ -130,7 +131,8 @@ def test_every_subset_of_the_cube_adds_up_and_a_real_null_is_no_subtotal(spark,
 def test_the_profile_tells_nulls_from_placeholders_and_breaks_ties_by_value(spark, example):
     assert_rows(
         quality.profile_admissions(spark, example).where("column_name IN ('sid', 'plan', 'batch')"),
-        [("sid", 3, 0, 1, 0, 2, 4, "u1", 3), ("plan", 1, 0, 0, 0, 4, 2, "10", 2), ("batch", 7, 0, 0, 0, 0, None, None, 0)],
+        [("sid", 3, 0, 1, 0, 2, 4, "u1", 3), ("plan", 1, 0, 0, 0, 4, 2, "10", 2)]
+        + [("batch", 7, 0, 0, 0, 0, None, None, 0)],
     )
 
 
