@@ -127,10 +127,13 @@ def _features(text: Column) -> Column:
             "words_per_line": per(n_words, counts["n_lines"]),
             "symbols_per_word": per(counts["n_symbols"], n_words),
             "sentence_marks_per_word": per(F.regexp_count(text, F.lit("[.!?]")), n_words),
+            "finished_line_share": per(F.regexp_count(text, F.lit(r"[.!?](?=\n|\z)")), counts["n_lines"]),
+            "short_word_share": per(F.size(F.filter(words, lambda word: F.length(word) <= 3)), n_words),
             "distinct_word_share": per(F.size(F.array_distinct(words)), n_words),
             "repeated_word_share": per(counts["n_repeat_words"], n_words),
             "repeated_line_share": per(counts["n_dup_lines"], counts["n_lines"]),
             "capital_share": per(F.regexp_count(text, F.lit(r"\p{Lu}")), characters),
+            "punctuation_share": per(F.regexp_count(text, F.lit(r"\p{Punct}")), characters),
             "digit_share": per(F.regexp_count(text, F.lit("[0-9]")), characters),
         }
         return F.struct(*(value.cast("double").alias(name) for name, value in fields.items()))
