@@ -24,6 +24,19 @@ def descendant_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
     `nodes` has one row per node: (node, amount). `links` is (node, parent), between nodes that `nodes` lists.
     """
     links = links.where(F.col("node") != F.col("parent")).select("node", "parent")
+    linked, fork_links = _linked_nodes(nodes, links)
+    if fork_links is not None:
+        linked, fork_links = _linked_nodes(nodes, _without_implied(links.distinct(), fork_links))
+    families, shortcuts = _sum_within_trees(linked)
+    if fork_links is not None:
+        families = _add_forks(materialize(families), fork_links, shortcuts)
+    return nodes.join(families.select("node", *_TOTALS), "node", "left").withColumns(
+        {"size": F.coalesce("size", F.lit(1)), "total": F.coalesce("total", "amount")}
+    )
+
+
+def _linked_nodes(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes that have a link, each with its only parent as `jump`; and the links of forks, if there are any."""
     ends = links.unionByName(links.select(F.col("parent").alias("node")), allowMissingColumns=True)
     is_fork = F.coalesce(F.min("parent") != F.max("parent"), F.lit(False))
     linked, seen = materialize_and_measure(
@@ -32,13 +45,18 @@ def descendant_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .join(nodes.selectExpr("node", "amount", "1L AS size", "amount AS total"), "node"),
         forks=F.count_if("is_fork"),
     )
-    families, shortcuts = _sum_within_trees(linked)
-    if seen["forks"]:
-        fork_links = lookup_join(links, linked.where("is_fork").select("node"), "node", "left_semi")
-        families = _add_forks(materialize(families), materialize(fork_links.distinct()), shortcuts)
-    return nodes.join(families.select("node", *_TOTALS), "node", "left").withColumns(
-        {"size": F.coalesce("size", F.lit(1)), "total": F.coalesce("total", "amount")}
-    )
+    if not seen["forks"]:
+        return linked, None
+    forks = linked.where("is_fork").select("node")
+    return linked, materialize(lookup_join(links, forks, "node", "left_semi").distinct())
+
+
+def _without_implied(links: DataFrame, fork_links: DataFrame) -> DataFrame:
+    """Drop a fork's link to a parent of another parent. Both of those links must stay, or a cycle could lose all."""
+    doubtful = fork_links.join(_followed_by(fork_links, links), links.columns, "left_semi")
+    staying = materialize(links.join(doubtful, links.columns, "left_anti"))
+    implied = _followed_by(fork_links.join(staying, links.columns, "left_semi"), staying)
+    return materialize(links.join(implied, links.columns, "left_anti"))
 
 
 def _sums(prefix: str) -> list[Column]:

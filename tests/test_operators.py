@@ -155,14 +155,22 @@ def test_each_descendant_counts_once(spark, setting, links):
     )
 
 
-def test_a_ladder_of_nodes_with_two_parents_takes_few_passes(spark, setting):
+# The two parents of each of 1,000 nodes, and the size of a node's family.
+LADDERS = {
+    "parent and grandparent": (lambda node: (node + 1, node + 2), lambda node: node + 1),
+    "two crossed rails": (lambda node: (node + 2, (node + 2) ^ 1), lambda node: node // 2 * 2 + 1),
+}
+
+
+@pytest.mark.parametrize(("parents", "family"), LADDERS.values(), ids=LADDERS)
+def test_a_ladder_of_nodes_with_two_parents_takes_few_passes(spark, setting, parents, family):
     setting("spark.sql.autoBroadcastJoinThreshold", "10m")
-    nodes = frame(spark, [(node, 1.0) for node in range(1002)], "node int, amount double")
-    links = [(node, node + step) for node in range(1000) for step in (1, 2)] + [(1000, 1001)]
-    with mock.patch.object(hierarchy, "_new_pairs", wraps=hierarchy._new_pairs) as passes:
+    nodes = frame(spark, [(node, 1.0) for node in range(1000)], "node int, amount double")
+    links = [(node, parent) for node in range(1000) for parent in parents(node) if parent < 1000]
+    with mock.patch.object(hierarchy, "materialize_and_measure", wraps=hierarchy.materialize_and_measure) as passes:
         sizes = descendant_totals(nodes, frame(spark, links, "node int, parent int")).select("node", "size")
-    assert_rows(sizes, [(node, node + 1) for node in range(1002)])
-    assert passes.call_count <= 12
+    assert_rows(sizes, [(node, family(node)) for node in range(1000)])
+    assert passes.call_count <= 15
 
 
 @pytest.mark.parametrize("at_least", [1, 3])
