@@ -13,7 +13,7 @@ from seatwise.models import queries as model_queries
 from seatwise.plans import build, cleaning, compaction, daily, intake, merges, publish
 from seatwise.plans import queries as plan_queries
 from seatwise.quality import queries as quality_queries
-from seatwise.reports import drilldowns, standard
+from seatwise.reports import drilldowns
 from seatwise.reports import queries as report_queries
 from seatwise.schemas import ADMISSION_LINES, ADMISSIONS, LOOKUP_TABLES, NULL_TOKEN
 from seatwise.scratch import clear_scratch
@@ -76,11 +76,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a delivery, rebuild the served reports and publish them. Run it again after a stop."""
     database, targets = _database(spark, args), _targets(args)
     publish.check_ready(spark, [args.input, args.provinces], database)
-    warehouse = _warehouse(spark, args)
     lists = {"province_name": read_delimited(spark, args.provinces, LOOKUP_TABLES["province_name"])}
-    for name in set(standard.lists_of(target.report for target in targets)) - set(lists):
-        lists[name] = warehouse.table(name)
-    publish.load_report_publish(args.input, warehouse, lists, database, targets, args.delivery)
+    publish.load_report_publish(args.input, _warehouse(spark, args), lists, database, targets, args.delivery)
 
 
 def _intake(spark: SparkSession, args: argparse.Namespace) -> None:

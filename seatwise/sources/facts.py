@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from seatwise.concurrency import side_by_side
 from seatwise.functions.numbers import is_year
 from seatwise.operators.joins import broadcast_limit
 from seatwise.schemas import ADMISSION_COLUMNS, ADMISSIONS
@@ -151,14 +152,16 @@ class FactTable:
     def _store(
         self, after: Snapshot, rows: DataFrame, ledgers: Mapping[str, DataFrame] | None = None, rows_per_file: int = 0
     ) -> None:
-        def completed(part: DataFrame, schema: StructType) -> DataFrame:
+        def put(table: str) -> None:
+            part, schema = parts[table]
             absent = {name: F.lit(None).cast(schema[name].dataType) for name in set(schema.names) - set(part.columns)}
-            return part.withColumns(absent | {"change_no": F.lit(after.change_no)})
+            part = part.withColumns(absent | {"change_no": F.lit(after.change_no)})
+            self.warehouse.put_partitions(table, part, rows_per_file=rows_per_file)
 
-        rows = rows.withColumn("plan_year", F.when(is_year(F.col("year")), F.col("year")).otherwise("other"))
-        self.warehouse.put_partitions(self._rows, completed(rows, _ROWS), rows_per_file=rows_per_file)
-        for kind, entries in (ledgers or {}).items():
-            self.warehouse.put_partitions(self._declared_ledger(kind), completed(entries, _LEDGERS[kind][1]))
+        plan_year = F.when(is_year(F.col("year")), F.col("year")).otherwise("other")
+        parts = {self._declared_ledger(kind): (part, _LEDGERS[kind][1]) for kind, part in (ledgers or {}).items()}
+        parts[self._rows] = rows.withColumn("plan_year", plan_year), _ROWS
+        side_by_side(self.warehouse.spark, put, parts, at_once=len(parts))
 
     def _commit(self, after: Snapshot, delivery: str | None = None, version: str | None = None) -> None:
         notes = {"snapshot": json.dumps(asdict(after)), "version": version or uuid.uuid4().hex}
