@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.numbers import year_number
 from seatwise.functions.text import is_known
-from seatwise.operators.joins import lookup_join
+from seatwise.operators.joins import lookup_join, lookup_joins
 from seatwise.operators.ordering import running_totals
 from seatwise.scratch import materialize
 
@@ -30,7 +30,7 @@ def record_summary(students: DataFrame, plans: DataFrame) -> DataFrame:
     )
     per_province = records.groupBy("sid", "city").agg(F.sum("n").alias("n_home"))
     accounts = students.select(F.col("id").alias("student_id"), "sid", "city")
-    summary = lookup_join(lookup_join(accounts, per_province, ["sid", "city"], "left"), per_user, "sid", "left")
+    summary = lookup_joins(accounts, [(per_province, ["sid", "city"]), (per_user, "sid")], "left")
     counts = ["n_records", "n_universities", "n_home"]
     return summary.select("student_id", "sid", *counts, "sum_plan").fillna(0, counts)
 

@@ -6,13 +6,13 @@ effect is the mean residual of its rows, shrunk towards zero where there are few
 on the coarser levels. The effects stay tables: they grow with the number of universities.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.operators.joins import fits_broadcast, lookup_join
+from seatwise.operators.joins import fits_broadcast, lookup_joins
 from seatwise.scratch import materialize, materialize_and_measure
 
 
@@ -29,10 +29,8 @@ class AdditiveModel:
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns of every row, and its `prediction`, which stays within the range seen in training."""
         rows = _start_at(self.mean, rows.withColumns(self.keys).select(*keep, *self.keys))
-        for key, effects in self.effects.items():
-            rows = _add_effects(rows, key, effects)
         within_range = F.greatest(F.least("prediction", F.lit(self.highest)), F.lit(self.lowest))
-        return rows.select(*keep, within_range.alias("prediction"))
+        return _add_effects(rows, self.effects).select(*keep, within_range.alias("prediction"))
 
 
 def fit_additive(
@@ -55,11 +53,11 @@ def fit_additive(
     effects: dict[str, DataFrame] = {}
     for earlier, key in zip([None, *keys], keys):
         if earlier:
-            cells = _add_effects(cells, earlier, effects[earlier])
+            cells = _add_effects(cells, {earlier: effects[earlier]})
             # A broadcast join is cheap to repeat for the later levels. A shuffled one is not.
             if not fits_broadcast(effects[earlier]):
                 cells = materialize(cells)
-        effects[key] = materialize(cells.groupBy(key).agg(effect.alias("effect")))
+        effects[key] = materialize(cells.groupBy(key).agg(effect.alias(f"{key}_effect")))
     return AdditiveModel(**overall, keys=keys, effects=effects)
 
 
@@ -67,6 +65,8 @@ def _start_at(mean: float | None, rows: DataFrame) -> DataFrame:
     return rows.withColumn("prediction", F.lit(mean).cast("double"))
 
 
-def _add_effects(rows: DataFrame, key: str, effects: DataFrame) -> DataFrame:
-    prediction = F.expr("prediction + coalesce(effect, 0)")
-    return lookup_join(rows, effects, key, "left").withColumn("prediction", prediction).drop(key, "effect")
+def _add_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    names = [f"{key}_effect" for key in effects]
+    rows = lookup_joins(rows, [(lookup, key) for key, lookup in effects.items()], "left")
+    prediction = sum((F.coalesce(name, F.lit(0)) for name in names), start=F.col("prediction"))
+    return rows.withColumn("prediction", prediction).drop(*effects, *names)

@@ -1,7 +1,7 @@
 """Joins of many rows to a lookup that has few rows per key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ _SMALLEST_HOT_SHARE = 0.001
 # Salted keys reach their tasks by hash. Several pieces per task even out the collisions.
 _PIECES_PER_TASK = 16
 
+_Keys = tuple[str, ...]
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold`, in bytes."""
@@ -36,19 +38,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     The lookup is broadcast if its size allows. If the size of its sources does not settle that, it is written out
     and its files are measured. A lookup that is too large is shuffled, with the hot keys of `rows` salted.
     """
+    return lookup_joins(rows, [(lookup, on)], how)
+
+
+def lookup_joins(
+    rows: DataFrame, lookups: Iterable[tuple[DataFrame, str | Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """`lookup_join` with each (lookup, on) in turn. All keys must be columns of `rows`.
+
+    One pass over `rows` finds the hot keys for all of them, so no join is run again for the sake of a later one.
+    """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if not (fits_broadcast(lookup) or is_materialized(lookup)):
-        lookup = materialize(lookup)
+    steps = [(*_sized(lookup), (on,) if isinstance(on, str) else tuple(on)) for lookup, on in lookups]
+    pieces = _pieces_per_key(rows, sorted({keys for _, is_small, keys in steps if not is_small}))
+    for lookup, is_small, keys in steps:
+        if is_small:
+            rows = rows.join(F.broadcast(lookup), list(keys), how)
+        else:
+            rows = _salted_join(rows, lookup, keys, how, pieces[keys])
+    return rows
+
+
+def _sized(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, stored if that is what it takes to know its size, and whether it may be broadcast."""
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+        return lookup, True
+    stored = lookup if is_materialized(lookup) else materialize(lookup)
+    return stored, fits_broadcast(stored)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: _Keys, how: str, pieces: Column) -> DataFrame:
     """Cut the rows of each hot key into pieces, and give each piece its own copy of that key's lookup rows."""
-    pieces = _pieces_per_key(rows, keys)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition number separates exact copies. Unlike a random number, it is the same when a task is run again.
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
@@ -56,16 +77,20 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _pieces_per_key(rows: DataFrame, keys: list[str]) -> Column:
+def _pieces_per_key(rows: DataFrame, joins: Sequence[_Keys]) -> dict[_Keys, Column]:
     """1 for an ordinary key. Keys with more rows than a task's fair share divide a fixed number among them, by size."""
     tasks = shuffle_partitions(rows.sparkSession)
-    if rows.isStreaming:
+    if rows.isStreaming or not joins:
         # A stream cannot be counted ahead, so any key may turn out hot.
-        return F.lit(tasks)
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    hot = dict(frequent_values(rows.select(key.alias("key")), "key", max(1 / tasks, _SMALLEST_HOT_SHARE)).collect())
+        return dict.fromkeys(joins, F.lit(tasks))
+    hashes = [
+        F.xxhash64(F.lit(number), *(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+        for number, keys in enumerate(joins)
+    ]
+    share = max(1 / tasks, _SMALLEST_HOT_SHARE) / len(joins)
+    hot = dict(frequent_values(rows.select(F.explode(F.array(*hashes)).alias("key")), "key", share).collect())
     if not hot:
-        return F.lit(1)
-    rows_per_piece = sum(hot.values()) / (_PIECES_PER_TASK * tasks)
+        return dict.fromkeys(joins, F.lit(1))
+    rows_per_piece = sum(hot.values()) / (_PIECES_PER_TASK * tasks * len(joins))
     pieces = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(count / rows_per_piece) for count in hot.values()]))
-    return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)
+    return {keys: F.when(key.isin(list(hot)), pieces[key]).otherwise(1) for keys, key in zip(joins, hashes)}

@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import hierarchy
+from seatwise.operators import hierarchy, joins
 from seatwise.operators.components import connected_components
 from seatwise.operators.cooccurrence import count_together
 from seatwise.operators.hierarchy import descendant_totals
-from seatwise.operators.joins import lookup_join
+from seatwise.operators.joins import lookup_join, lookup_joins
 from seatwise.operators.ordering import number_rows, running_totals, value_periods
 from seatwise.operators.ranking import top_k_with_ties, values_with_median
 from seatwise.operators.similarity import nearest_by_cosine
@@ -49,6 +49,16 @@ def test_a_lookup_that_is_too_large_is_not_broadcast_and_spreads_a_hot_key(spark
     assert largest_share(joined) < 0.5
 
 
+def test_a_chain_of_large_lookups_finds_all_hot_keys_in_one_pass_without_a_join(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 > 0, 5, id) AS a", "if(id % 5 > 0, 7, id) AS b")
+    first, second = (spark.range(0, 20_000, 7).selectExpr(f"id AS {key}", f"-id AS of_{key}") for key in "ab")
+    with mock.patch.object(joins, "frequent_values", wraps=frequent_values) as count:
+        joined = lookup_joins(rows, [(first, "a"), (second, "b")], "left")
+    assert count.call_count == 1 and "Join" not in plan_of(count.call_args.args[0])
+    assert largest_share(joined) < 0.5
+    assert_rows(joined, rows.join(first, "a", "left").join(second, "b", "left"))
+
+
 def test_a_lookup_is_broadcast_when_its_measured_size_allows(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "100k")
     rows = spark.range(1_000_000).selectExpr("id % 3 AS few", "xxhash64(id) AS many")
