@@ -31,6 +31,8 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Classes such as `has-sidebar` describe what is next to an element, not what it is.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_][\w-]*")
+# On an article, classes such as `tag-menu` or `comments-open` give its topics and settings.
+_TOPIC_CLASS = re.compile(r"\b(?:category|tag)[-_][\w-]*|\bcomments[-_](?:open|closed)")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:=|$)|display:\s*none")
 # Python refuses to read very long numbers, and so many digits name no character.
@@ -154,7 +156,7 @@ class _Reader:
 def _names(tag: str, attributes: str) -> set[str]:
     names = {tag}
     if attributes:
-        for value in _NAMING.findall(attributes):
+        for value in _NAMING.findall(_TOPIC_CLASS.sub("", attributes) if tag == "article" else attributes):
             names.update(part.lower() for part in _NAME_PART.findall(_LAYOUT_CLASS.sub("", value)))
         if _HIDDEN.search(attributes):
             names.add("hidden")

@@ -55,6 +55,11 @@ def test_blocks_of_sound_and_broken_markup(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks
 
 
+def test_the_topics_of_an_article_are_not_taken_for_names_of_regions():
+    blocks = text_blocks('<article class="post tag-menu comments-open">a</article><div class="category-menu">b</div>')
+    assert [block.path for block in blocks] == [{"article", "post"}, {"div", "category", "menu"}]
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", "<div>", "</div>", "<!--", '<p x="', "<p x='<p x=", "&#1"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
