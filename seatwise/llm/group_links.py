@@ -3,11 +3,14 @@
 A task merges the members it holds, never tests two that are already connected, and reports one link per member. A large
 group is cut into parts that share a few members, the anchors. Whatever joins the most popular anchor is the group's
 core and needs no further test within itself, so a group of any size that hangs together costs linear work. Only the
-members left loose then meet all others, in tiles of two parts each. No pair that could add a connection is skipped.
+members left loose then meet all others, in tiles of two parts each. That is quadratic in the loose members, so a caller
+that has a better way for groups with very many of them, the crowds, can have those handed back.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,21 @@ _TILE = ("group", "low", "high")
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
-    """(node, other): links that connect exactly what all linked pairs within the groups would connect.
+class Spanning(NamedTuple):
+    """`links` is (node, other). `crowd` has the `node` of each member of a crowd, and is None if there is no crowd."""
+
+    links: DataFrame
+    crowd: DataFrame | None
+
+
+def spanning_links(members: DataFrame, test: PairTest, most_loose_parts: float = math.inf) -> Spanning:
+    """Links that connect exactly what all linked pairs within the groups would connect.
 
     `members` has the integers `group` and `node`, the group's `size`, the number of `parts` that it must be cut into
     to fit a task, and whatever `test` reads. It is read twice if a group has several parts.
+
+    A group whose loose members fill more than `most_loose_parts` is a crowd. Only the links within its parts are found,
+    and those between them are left to the caller.
     """
     own_part = _part_of("parts")
     is_anchor = (F.col("parts") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < _ANCHORS)
@@ -42,36 +55,53 @@ def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
     labels, found = materialize_and_measure(
         _merge_tiles(in_parts, test).where(is_cut | (F.col("label") != F.col("merged"))), cut=F.count_if(is_cut)
     )
-    links = labels.select("label", "merged")
+    links, crowd = labels.select("label", "merged"), None
     if found["cut"]:
-        across = _merge_tiles(_tiles_across_parts(members, labels.where(is_cut)), test)
-        links = links.union(across.select(links.columns))
-    return links.where(F.col("label") != F.col("merged")).toDF("node", "other")
+        is_crowd = F.col("loose_parts") > most_loose_parts
+        # Stored, so that every task agrees on the labels and the join with the members sees how few they are.
+        unsettled, found = materialize_and_measure(
+            _unsettled(labels.where(is_cut)), crowded=F.count_if(is_crowd), tiled=F.count_if(~is_crowd)
+        )
+        if found["tiled"]:
+            across = _merge_tiles(_tiles_across_parts(members.where(is_cut), unsettled.where(~is_crowd)), test)
+            links = links.union(across.select(links.columns))
+        if found["crowded"]:
+            crowd = unsettled.where(is_crowd).select("node")
+    return Spanning(links.where(F.col("label") != F.col("merged")).toDF("node", "other"), crowd)
 
 
 def _part_of(parts: Column | str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), parts)
 
 
-def _tiles_across_parts(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cut the loose members and the core into new parts, and pair each loose part with itself and all later ones."""
-    labels = labels.groupBy("group", F.col("label").alias("node")).agg(F.min("merged").alias("label"))
+def _unsettled(labels: DataFrame) -> DataFrame:
+    """(group, node, label, core, loose_parts, core_parts) for all members of the groups that have loose ones."""
+
+    def parts_for(members: Column) -> Column:
+        return F.ceil(F.col("parts") * members / F.sum("count"))
+
+    labels = labels.groupBy("group", "parts", F.col("label").alias("node")).agg(F.min("merged").alias("label"))
     cores = (
-        labels.groupBy("group", "label")
+        labels.groupBy("group", "parts", "label")
         .count()
-        .groupBy("group")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("core"), (F.sum("count") - F.max("count")).alias("loose"))
-        .where(F.col("loose") > 0)
+        .groupBy("group", "parts")
+        .agg(
+            F.max(F.struct("count", "label"))["label"].alias("core"),
+            parts_for(F.sum("count") - F.max("count")).alias("loose_parts"),
+            parts_for(F.max("count")).alias("core_parts"),
+        )
+        .where(F.col("loose_parts") > 0)
     )
-    # Stored, so that every task agrees on the labels and the join below sees how few they are.
-    labels = materialize(lookup_join(labels, cores, "group"))
-    loose_parts = F.ceil(F.col("parts") * F.col("loose") / F.col("size"))
-    core_parts = F.ceil(F.col("parts") * (F.col("size") - F.col("loose")) / F.col("size"))
+    return lookup_join(labels.drop("parts"), cores.drop("parts"), "group")
+
+
+def _tiles_across_parts(members: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Cut the loose members and the core into new parts, and pair each loose part with itself and all later ones."""
+    loose_parts, core_parts = F.col("loose_parts"), F.col("core_parts")
     is_core, part = F.col("label") == F.col("core"), F.col("part")
     partners = F.sequence(F.lit(0), F.when(is_core, loose_parts).otherwise(loose_parts + core_parts) - 1)
     return (
-        members.where(F.col("parts") > 1)
-        .join(labels, ["group", "node"])
+        members.join(unsettled, ["group", "node"])
         .withColumn("part", F.when(is_core, loose_parts + _part_of(core_parts)).otherwise(_part_of(loose_parts)))
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(part, "partner"), "high": F.greatest(part, "partner")})

@@ -3,13 +3,17 @@
 1. Each document is sketched, and documents with the same shingle set become one node.
 2. Nodes that share a band are compared by their odd sketches. What these plausible links connect is a neighbourhood.
 3. Only documents in a neighbourhood are shuffled and shingled again, and its links are confirmed on the full sets.
+4. A large bucket or neighbourhood that does not hang together is a crowd. Its members go through steps 2 and 3 once
+   more, with their rarest shingles in place of the bands, which loses no link.
 
-Both comparisons go through `spanning_links`, so no pairs are listed and no bucket is capped.
+All comparisons go through `spanning_links`, so no pairs are listed and no bucket is capped.
 """
 
 import itertools
+import math
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.batches import map_texts, offsets_of, ranges, run_starts
 from seatwise.llm.columns import attach, row_key, temporary, text_of, with_fields
+from seatwise.llm.crowds import rare_shingle_buckets
 from seatwise.llm.group_links import PairTest, spanning_links
 from seatwise.llm.odd_sketches import Filters, band_keys, minhash_samples, odd_bits, odd_sketches, shingle_sets
 from seatwise.llm.sieve import Sieve
@@ -29,6 +34,8 @@ from seatwise.scratch import materialize, release
 # What one part of a group holds on average: sketches, or full sets and the shingles in them.
 _PART_SKETCHES = 512
 _PART_SETS, _PART_SHINGLES = 128, 1 << 20
+# Copying a member to more tiles than this costs more than counting its shingles. It does not change the result.
+_MOST_LOOSE_PARTS = 32
 
 
 def find_near_duplicates(
@@ -48,7 +55,8 @@ def find_near_duplicates(
 
     A text with fewer words than a shingle is one shingle, and a long one is shingled whole. Null and empty texts are
     linked with nothing. Links follow texts, so a repeated id links nothing by itself, and repeated rows get the same
-    result. A null id is the `component_id` only where its class has no other. An empty table gives an empty result.
+    result. A null id is the `component_id` only where its class has no other. An empty table gives an empty result. An
+    input column with the name of a result is replaced, and all others pass through.
     """
     classes = _classes(docs, similarity, shingle_words, miss_probability, id_col, text_col)
     findings = classes.select("key", "n_shingles", F.col("keeper")["id"].alias("component_id"))
@@ -93,10 +101,7 @@ def _classes(
     first = F.min(F.struct(*rank, "node", "n_shingles", "bands", "sketch")).alias("first")
     nodes = materialize(rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(first).select("digest", "first.*"))
 
-    neighbourhoods = _connect(_bucket_members(nodes), _sketches_agree(filters))
-    members = _neighbourhood_members(neighbourhoods, nodes, texts, shingle_words)
-    components = _connect(members, _sets_agree(filters, similarity))
-
+    components = _components(nodes, texts, shingle_words, filters, Fraction(similarity).limit_denominator(1_000_000))
     sets = nodes.select("digest", "key", "node").join(components, "node", "left")
     sets = materialize(sets.select("digest", "key", F.coalesce("root", "node").alias("root")))
     keepers = sets.groupBy("root").agg(F.min(F.struct(*rank))["key"].alias("keeper"))
@@ -110,12 +115,34 @@ def _classes(
     return classes
 
 
-def _connect(members: DataFrame, test: PairTest) -> DataFrame:
-    """(node, root) for the members that links within their groups connect to a smaller node."""
+def _components(
+    nodes: DataFrame, texts: DataFrame, shingle_words: int, filters: Filters, threshold: Fraction
+) -> DataFrame:
+    """(node, root) for the nodes that confirmed links connect to a smaller node."""
+
+    def confirm(buckets: DataFrame, most_loose_parts: float) -> tuple[DataFrame, list[DataFrame]]:
+        neighbourhoods, by_key = _connect(_bucket_members(buckets, nodes), _sketches_agree(filters), most_loose_parts)
+        members = _neighbourhood_members(neighbourhoods, nodes, texts, shingle_words)
+        components, by_sketch = _connect(members, _sets_agree(filters, threshold), most_loose_parts)
+        return components, [crowd for crowd in (by_key, by_sketch) if crowd is not None]
+
+    components, crowds = confirm(nodes.select("node", F.explode("bands").alias("group")), _MOST_LOOSE_PARTS)
+    if not crowds:
+        return components
+    crowd = reduce(DataFrame.union, crowds).distinct().join(nodes, "node").join(components, "node", "left")
+    crowd = materialize(crowd.select("node", "key", F.coalesce("root", "node").alias("label")))
+    sets = _with_sets(crowd, crowd.select("key"), texts, shingle_words).select("node", "label", "shingles")
+    within_crowds, _ = confirm(materialize(rare_shingle_buckets(sets, threshold)), math.inf)
+    return connected_components(components.union(within_crowds), "node", "root")
+
+
+def _connect(members: DataFrame, test: PairTest, most_loose_parts: float) -> tuple[DataFrame, DataFrame | None]:
+    """(node, root) for the members that links within their groups connect to a smaller node, and those of crowds."""
     members = materialize(members)
-    components = connected_components(spanning_links(members, test), "node", "other")
+    links, crowd = spanning_links(members, test, most_loose_parts)
+    components = connected_components(links, "node", "other")
     release(members)
-    return components
+    return components, crowd
 
 
 def _sketch(text: Column, shingle_words: int, filters: Filters) -> Column:
@@ -137,9 +164,8 @@ def _as_lists(hashes: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, hashes))), np.concatenate(hashes).view(np.int64))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each band key that more than one node has, with their sketches."""
-    buckets = nodes.select("node", F.explode("bands").alias("group"))
+def _bucket_members(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes of each bucket that has more than one, with their sketches."""
     shared = materialize(buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     buckets = Sieve(shared.select("group")).possible(buckets, F.col("group"))
     members = lookup_join(buckets, shared, "group").join(nodes.select("node", "sketch"), "node")
@@ -150,18 +176,22 @@ def _neighbourhood_members(
     neighbourhoods: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The nodes of each neighbourhood, with their sketches and full sets."""
-
-    def shingle(texts: pa.Array) -> pa.ListArray:
-        return _as_lists(shingle_sets(texts, shingle_words))
-
     members = neighbourhoods.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
     members = materialize(members.distinct().join(nodes.select("node", "key", "n_shingles", "sketch"), "node"))
     load = F.greatest(F.count("*") / _PART_SETS, F.sum("n_shingles") / _PART_SHINGLES)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.least(F.ceil(load), F.count("*")).alias("parts"))
-    texts = Sieve(members.select("key")).possible(texts, F.col("key"))
-    members = lookup_join(members, sizes, "group").join(texts, "key").dropDuplicates(["key"])
-    shingles = map_texts(shingle, F.col("text"), "array<long>").alias("shingles")
-    return members.select("group", "node", "size", "parts", "sketch", shingles)
+    members = _with_sets(lookup_join(members, sizes, "group"), members.select("key"), texts, shingle_words)
+    return members.select("group", "node", "size", "parts", "sketch", "shingles")
+
+
+def _with_sets(members: DataFrame, keys: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the `shingles` of each member. `keys` is a stored list of theirs, which keeps other texts unshuffled."""
+
+    def shingle(texts: pa.Array) -> pa.ListArray:
+        return _as_lists(shingle_sets(texts, shingle_words))
+
+    members = members.join(Sieve(keys).possible(texts, F.col("key")), "key").dropDuplicates(["key"])
+    return members.withColumn("shingles", map_texts(shingle, F.col("text"), "array<long>"))
 
 
 def _sketches_agree(filters: Filters) -> PairTest:
@@ -172,9 +202,7 @@ def _sketches_agree(filters: Filters) -> PairTest:
     return prepare
 
 
-def _sets_agree(filters: Filters, similarity: float) -> PairTest:
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
-
+def _sets_agree(filters: Filters, threshold: Fraction) -> PairTest:
     def prepare(members: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         plausible = _sketches_agree(filters)(members)
         shingles = members["shingles"].flatten().to_numpy().view(np.uint64)

@@ -2,13 +2,15 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from seatwise.llm import near_duplicates
+from seatwise.llm.crowds import rare_shingle_buckets
 from seatwise.llm.group_links import spanning_links
 from seatwise.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from seatwise.llm.odd_sketches import (
@@ -58,7 +60,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(tokens)
 
 
-def test_classes_equal_those_of_all_pairs_even_where_groups_are_cut_into_parts(spark, monkeypatch, as_if_large):
+@pytest.mark.parametrize("way", ["in_tiles", "as_crowds"])
+def test_classes_equal_those_of_all_pairs_even_where_groups_are_cut_into_parts(spark, monkeypatch, request, way):
+    if way == "in_tiles":
+        request.getfixturevalue("as_if_large")
+    else:
+        monkeypatch.setattr(near_duplicates, "_MOST_LOOSE_PARTS", 0)
     monkeypatch.setattr(near_duplicates, "_PART_SKETCHES", 16)
     monkeypatch.setattr(near_duplicates, "_PART_SETS", 16)
     texts = [numbered(0, 100), numbered(0, 85), numbered(1000, 100), numbered(1000, 84)]
@@ -92,7 +99,37 @@ def test_links_connect_a_large_group_that_falls_apart_into_many_classes(spark):
         return lambda left, right: abs(own[left] - own[right]) <= 4
 
     close = [(i, j) for (i, a), (j, b) in itertools.combinations(enumerate(values), 2) if abs(a - b) <= 4]
-    assert classes_of(300, tuples(spanning_links(members, are_close))) == classes_of(300, close)
+    links, crowd = spanning_links(members, are_close)
+    assert classes_of(300, tuples(links)) == classes_of(300, close) and crowd is None
+    assert_rows(spanning_links(members, are_close, most_loose_parts=2).crowd, [(node,) for node in range(300)])
+
+
+def buckets_by_node(spark, sets: list[set[int]], labels: list[int]) -> dict[int, set[int]]:
+    rows = [(node, label, sorted(own)) for node, (label, own) in enumerate(zip(labels, sets))]
+    filed = rare_shingle_buckets(frame(spark, rows, "node long, label long, shingles array<long>"), Fraction(4, 5))
+    buckets = defaultdict(set)
+    for node, group in tuples(filed):
+        buckets[node].add(group)
+    return buckets
+
+
+def test_similar_sets_of_different_classes_always_share_a_rare_shingle(spark, as_if_large):
+    draw = random.Random(2)
+    sets = [set(draw.sample(range(12), draw.randint(1, 12))) for _ in range(300)]
+    labels = draw.choices(range(40), k=len(sets))
+    buckets = buckets_by_node(spark, sets, labels)
+    pairs = itertools.combinations(enumerate(sets), 2)
+    margins = {(i, j): 5 * len(a & b) - 4 * len(a | b) for (i, a), (j, b) in pairs if labels[i] != labels[j]}
+    assert 0 in margins.values()
+    assert all(buckets[i] & buckets[j] for (i, j), margin in margins.items() if margin >= 0)
+
+
+def test_neither_a_common_template_nor_a_known_class_makes_buckets(spark):
+    # Any two forms have a similarity of 100 / 126, just short of the threshold. The last set is a copy of the first.
+    forms = [{*range(100), *range(1000 * number, 1000 * number + 13)} for number in range(1, 101)]
+    known_class = [{*range(200, 300), -number} for number in range(1, 51)]
+    buckets = buckets_by_node(spark, [*forms, *known_class, forms[0]], [*range(100), *[100] * 50, 150])
+    assert set(buckets) == {0, 150}
 
 
 @pytest.mark.parametrize("shared", [850, 950, 990])
