@@ -57,11 +57,21 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, empty_cor
     assert query not in WITHOUT_PYTHON or not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
-def test_contamination_matches_its_sql(spark, sample_data):
+def by_sql(statement: str, corpus: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{sample_data}/{table}.parquet").create_view(table)
-        expected = pa.table(connection.sql(sql.CONTAMINATION))
+            connection.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
+        return pa.table(connection.sql(statement))
+
+
+def test_near_duplicate_classes_match_an_exact_set_join_in_sql(spark, corpus):
+    expected = by_sql(sql.NEAR_DUPLICATE_CLASSES, corpus)
+    assert not all(expected["kept"].to_pylist())
+    assert_rows(queries.near_duplicate_classes(spark, corpus), expected)
+
+
+def test_contamination_matches_its_sql(spark, sample_data):
+    expected = by_sql(sql.CONTAMINATION, sample_data)
     assert any(expected["contaminated"].to_pylist())
     assert_rows(queries.contamination(spark, sample_data), expected)
 
