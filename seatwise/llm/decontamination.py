@@ -38,8 +38,9 @@ def find_contamination(
     """Add `n_words`, `hit_spans`, `n_hit`, `item_ids` and `contaminated`. `options` go to `search_benchmark`.
 
     Null and empty texts have no words, and long ones are searched whole. Each row is judged by its own text, whether
-    its id is null, repeated or unique. A repeated item counts once; one with a null id hits words but is not listed.
-    An empty benchmark contaminates nothing, and an empty table of documents gives an empty result.
+    its id is null, repeated or unique. A repeated item counts once; one with a null id hits words but is not listed. An
+    empty benchmark contaminates nothing, and an empty table of documents gives an empty result. Ties in rarity do not
+    change the result. An input column with the name of a result is replaced, and all others pass through.
     """
     findings = search_benchmark(docs, benchmark, id_col=id_col, text_col=text_col, **options)
     # Counted before the join, so that a caller who needs no texts shuffles none.

@@ -136,9 +136,10 @@ def train_network(
 def identify_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:
     """Add `lang_pred` and its probability `score`, from the whole text and nothing else.
 
-    A text that is null or has no letter gets `und` and 0, as does every text if the network has learned no language.
-    A tie goes to the language that sorts first. Repeated rows get the same result, nulls in other columns do not
-    matter, and an empty table gives an empty result.
+    A text that is null or has no letter gets `und` and 0, as does every text if the network has learned no language. A
+    tie goes to the language that sorts first. Repeated rows get the same result, nulls in other columns do not matter,
+    and an empty table gives an empty result. A long text is read in all its windows. An input column with the name of a
+    result is replaced, and all others pass through.
     """
     return with_fields(docs, map_texts(network.identify, text_of(text_col), "struct<lang_pred:string,score:double>"))
 

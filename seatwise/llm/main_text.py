@@ -58,7 +58,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html_col: str =
 
     Every block of a page is judged, however long the page is, and one at even odds is kept. A null or empty page and
     one without content give the empty text. Repeated rows get the same text, nulls in other columns do not matter, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. An input column with the name of a result is replaced, and all others pass
+    through.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

@@ -37,7 +37,8 @@ def mix_sources(
     `progress` (0 to 1). Read in order of `progress`, every stretch of the result has the target weights.
 
     Null sources form one source. Null and empty texts have no tokens and are never drawn; long texts are never cut.
-    Repeated rows and rows with a null id are documents like any others. An empty table gives an empty result.
+    Repeated rows and rows with a null id are documents like any others. An empty table gives an empty result. Sources
+    of equal size get equal weights. An input column with the name of a result is replaced, and all others pass through.
     """
     if not 0 < budget_share <= most_epochs or not 0 <= target_entropy <= 1:
         raise ValueError("budget_share must be positive and at most most_epochs, and target_entropy from 0 to 1")

@@ -56,7 +56,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Spans of one kind never overlap, and the leftmost candidate wins; spans of different kinds may overlap. A null or
     empty text has none, and a long one is searched whole. Repeated rows get the same spans, nulls in other columns do
-    not matter, and an empty table gives an empty result.
+    not matter, and an empty table gives an empty result. An input column with the name of a result is replaced, and all
+    others pass through.
     """
 
     def search(texts: pa.Array) -> pa.Array:

@@ -67,10 +67,10 @@ def screen_documents(
 ) -> DataFrame:
     """Add the text statistics, `base_failed`, `kept` and `rejected_by`. `options` go to `calibrate`.
 
-    A null or empty text fails the base rules, and a long one is measured whole. Repeated rows get the same verdict,
-    and a value exactly at a cutoff is kept. A document with a null id is judged but cannot be labelled; one with a
-    null stratum belongs to the pooled stratum. Without enough labels only the base rules apply. An empty table gives
-    an empty result.
+    A null or empty text fails the base rules, and a long one is measured whole. Repeated rows get the same verdict, and
+    a value exactly at a cutoff is kept. A document with a null id is judged but cannot be labelled; one with a null
+    stratum belongs to the pooled stratum. Without enough labels only the base rules apply. An empty table gives an
+    empty result. An input column with the name of a result is replaced, and all others pass through.
     """
     has_label = Sieve(labels.select(text_of(id_col)))
     labelled = with_statistics(has_label.possible(docs, text_of(id_col)), text_col)

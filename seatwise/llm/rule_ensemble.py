@@ -113,7 +113,9 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text
     """Add `score`, the probability of label 1, from the whole text and nothing else.
 
     A null text is scored as the empty one, whose statistics are all 0. Repeated rows get the same score, nulls in other
-    columns do not matter, and an empty table gives an empty result.
+    columns do not matter, and an empty table gives an empty result. A long text is measured whole, and a value exactly
+    at a rule's limit counts as below it. An input column with the name of a result is replaced, and all others pass
+    through.
     """
     return with_fields(docs, F.struct(ensemble.probability(text_of(text_col)).alias("score")))
 

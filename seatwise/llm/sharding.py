@@ -62,7 +62,8 @@ def assign_shards(
 
     Numeric dimensions are cut in their own order and all others in the order of a hash; null and non-finite numbers
     come first. A null text has size 1, and a null id is an id like any other. No text is cut, so shards stay empty if
-    documents are few or very long. An empty table gives an empty result.
+    documents are few or very long. An empty table gives an empty result. An input column with the name of a result is
+    replaced, and all others pass through.
     """
     if (target_bytes is None) == (n_shards is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension and either a positive target_bytes or a positive n_shards")

@@ -114,7 +114,9 @@ def score_texts(
 
     `broadcast_pairs` bounds the broadcast and does not change the result. A null text is an empty one, which has only
     its end token. Each row is scored by its own text, whether its id is null, repeated or unique. A tree that has
-    learned nothing gives every text probability 1, and an empty table gives an empty result.
+    learned nothing gives every text probability 1, and an empty table gives an empty result. A long text is scored
+    whole, and repeated rows get the same scores. An input column with the name of a result is replaced, and all others
+    pass through.
     """
     key = F.struct(F.xxhash64(id_col).alias("id_hash"), F.xxhash64(text_of(text_col)).alias("text_hash"))
     texts = docs.select(key.alias("key"), text_of(text_col).alias("text")).select("key.*", "text")
