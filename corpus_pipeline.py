@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before it kept, and all but the last return the columns they were given. Null and
 empty texts go at the first stage, and repeated rows at the second; nulls in other columns, long texts and ties are
-treated as each operator describes. A stage without rows hands on an empty table.
+treated as each operator describes. A stage without rows hands on an empty table. Extra columns pass through unchanged
+whatever their names, except that the last stage replaces `shard` and `slot`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
