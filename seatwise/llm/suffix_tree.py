@@ -1,23 +1,30 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context is a candidate if it precedes a given share of all tokens, which bounds the tree's shape at any corpus size.
-It stays if its next-token distribution diverges from that of its suffix. The distributions themselves are not bounded:
-they hold every token ever seen, in shards by token that no machine holds together. To score, the most frequent pairs of
-state and token are looked up in a broadcast, which also takes the hot keys out of the shuffle; all others are sent to
-their shards. Words are told apart by 64-bit hashes.
+Every context that occurs often enough is a candidate, and it stays if its next-token distribution diverges from that of
+its suffix. Neither the contexts nor their distributions are bounded, and no machine holds them together. The most
+frequent contexts (the trunk) are known to all tasks and have their counts in shards by token. All others lie with their
+counts in shards by context (the branches).
+
+To be scored, a token visits the shard of its branch and then that of its counts in the trunk. The most frequent pairs
+of state and token skip the second visit by a broadcast, which also takes the hot keys out of the shuffle. Words are
+told apart by 64-bit hashes.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import scramble, slice_bounds
+from seatwise.llm.batches import run_starts, scramble
+from seatwise.llm.branches import Branches, branch_keys, gram_layout, grams_of, grow_branches, leaves_trunk
 from seatwise.llm.columns import attach, text_of
 from seatwise.llm.contexts import ROOT, Contexts, CountShard, Smoothing, longer_contexts
 from seatwise.llm.token_cells import (
@@ -25,6 +32,7 @@ from seatwise.llm.token_cells import (
     COUNT,
     add_counts,
     add_records,
+    cell_slices,
     from_cells,
     merge_cells,
     pair_keys,
@@ -33,28 +41,45 @@ from seatwise.llm.token_cells import (
     to_cells,
     token_blocks,
 )
-from seatwise.scratch import materialize, materialize_and_measure
+from seatwise.scratch import materialize, materialize_and_measure, release
 from seatwise.session import shuffle_partitions
 
 _FIGURES = ("n_known", "base_score", "score")
 
-# A token that its shard has to score, and the row that asks.
-_QUESTION = np.dtype([("token", "<u8"), ("state", "<i4"), ("row", "<i8")])
+# So many words, the most frequent in a share of the texts, travel as small numbers. All others travel as their hashes.
+_LEXICON_WORDS, _LEXICON_SHARE = 1 << 19, 0.1
+# Fewer bytes of text than this are not worth a pass of their own.
+_PASS_BYTES = 1 << 27
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A pair of the trunk whose probability a shard of branches needs, and the reply.
+_REQUEST = np.dtype([("token", "<u8"), ("state", "<i4"), ("sender", "<i4")])
+_REPLY = np.dtype([("probability", "<f8"), ("sender", "<i4")])
+# A token that its shard has to score, the row that asks, and what `Branches.mixture` has found.
+_QUESTION = np.dtype([("token", "<u8"), ("row", "<i8"), ("state", "<i4"), ("own", "<f8"), ("rest", "<f8")])
 # Part of a row's figures. The row's own task adds the hashes and `n_tokens` to its part; in all others they are 0.
 _IDENTITY = ("row", "id_hash", "text_hash", "n_tokens")
 _PART = np.dtype([(name, "<i8") for name in _IDENTITY] + [(name, "<f8") for name in _FIGURES])
 # What the cells that reach a shard hold, in the order in which it reads them.
-_COUNTS, _QUESTIONS, _PARTS = range(3)
+_COUNTS, _QUESTIONS, _REPLIES, _PARTS = range(4)
+_MAIL = f"{CELLS}, holds long"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. `kept` maps each candidate state to the one that scores for it. `counts` is sharded."""
+    """A fitted model. `counts` (of the trunk) and `branches` are sharded.
+
+    `kept` maps each state of the trunk to the one that scores for it.
+    """
 
     smoothing: Smoothing
     kept: np.ndarray
     counts: DataFrame
+    branches: DataFrame
     shards: int
+    lexicon: Broadcast
+    depth: int
+    strength: float
 
     @property
     def train_tokens(self) -> int:
@@ -66,35 +91,43 @@ def fit_suffix_tree(
     docs: DataFrame,
     *,
     depth: int = 3,
-    least_share: float = 5e-5,
     least_count: int = 5,
     least_divergence: float = 5.0,
     strength: float = 4.0,
+    broadcast_share: float = 5e-5,
     shard_tokens: int = 1 << 21,
     text_col: str = "text",
 ) -> SuffixTree:
     """Learn from all tokens of all texts: their words, with A to Z in lower case, and one end token each.
 
-    A context of up to `depth` tokens must occur `least_count` times and before `least_share` of the tokens. Its count
-    times the Kullback-Leibler divergence from its suffix must reach `least_divergence` nats; each occurrence is left
-    out of its own estimate, so chance does not pass for divergence. A state leans on its suffix with `strength` times
-    the number of different tokens seen in it (Witten-Bell smoothing).
+    A context of up to `depth` tokens must occur `least_count` times. Its count times the Kullback-Leibler divergence
+    from its suffix must reach `least_divergence` nats; each occurrence is left out of its own estimate, so chance does
+    not pass for divergence. A state leans on its suffix with `strength` times the number of different tokens seen in it
+    (Witten-Bell smoothing).
+
+    Contexts before `broadcast_share` of the tokens are sent to all tasks, which does not change the result. Any other
+    is counted by a single task, so that share of the tokens should not be much more than `shard_tokens`.
 
     There is a shard for every `shard_tokens`, which does not change the result. The default fits a small task even if
     no token ever repeats; on a large corpus most do, and it can be raised accordingly.
 
     A null text is an empty one, which has only its end token, and repeated rows count each time.
     """
-    if depth < 0 or not 0 < least_share <= 1 or strength <= 0:
-        raise ValueError("depth may not be negative, least_share must be above 0 and at most 1, and strength positive")
+    if depth < 0 or not 0 < broadcast_share <= 1 or strength <= 0:
+        raise ValueError("depth may not be negative, broadcast_share must be in (0, 1], and strength positive")
     texts = docs.select(text_of(text_col).alias("text"))
-    contexts, n_tokens = _frequent_contexts(texts, depth, least_share)
-    shards = max(math.ceil(n_tokens / shard_tokens), shuffle_partitions(docs.sparkSession))
-    counts = _count_tokens(texts, contexts, shards)
-    totals, different = _sum_by_state(
-        counts, contexts, total=lambda counts: counts["count"], different=lambda counts: np.ones(len(counts))
-    )
-    smoothing = Smoothing(contexts, totals, strength * np.maximum(different, 1), int(different[ROOT]))
+    with _freeing_shuffles(docs.sparkSession):
+        lexicon = docs.sparkSession.sparkContext.broadcast(_frequent_words(texts))
+        contexts, n_tokens = _frequent_contexts(texts, lexicon, depth, broadcast_share)
+        shards = max(math.ceil(n_tokens / shard_tokens), shuffle_partitions(docs.sparkSession))
+        counts = _count_tokens(texts, lexicon, contexts, shards)
+        totals, different = _sum_by_state(
+            counts, contexts, total=lambda counts: counts["count"], different=lambda counts: np.ones(len(counts))
+        )
+        smoothing = Smoothing(contexts, totals, strength * np.maximum(different, 1), int(different[ROOT]))
+        candidates = _count_branches(texts, lexicon, contexts, depth, least_count, shards)
+        branches = _prune_branches(candidates, counts, smoothing, strength, least_divergence, shards)
+        release(candidates)
 
     def divergence(counts: np.ndarray) -> np.ndarray:
         shard, tokens, states = CountShard(counts, smoothing), counts["token"], counts["state"]
@@ -102,33 +135,73 @@ def fit_suffix_tree(
         return counts["count"] * np.log(own / suffix)
 
     (divergences,) = _sum_by_state(counts, contexts, divergence=divergence)
-    passed = (totals >= max(least_count, least_share * n_tokens)) & (divergences >= least_divergence)
-    return SuffixTree(smoothing, contexts.nearest_kept(passed), counts, shards)
+    passed = (totals >= least_count) & (divergences >= least_divergence)
+    passed[_stems(branches, len(passed))] = True
+    return SuffixTree(smoothing, contexts.nearest_kept(passed), counts, branches, shards, lexicon, depth, strength)
 
 
 def score_texts(
-    docs: DataFrame, tree: SuffixTree, *, broadcast_pairs: int = 500_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tree: SuffixTree,
+    *,
+    broadcast_pairs: int = 500_000,
+    most_passes: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add `n_tokens`, `n_known` (seen in training) and two log10 probabilities of the whole text: `score` by the tree,
     each token in the state of its longest kept context, and `base_score` by add-one unigrams.
 
-    `broadcast_pairs` bounds the broadcast and does not change the result. A null text is an empty one, which has only
-    its end token. Each row is scored by its own text, whether its id is null, repeated or unique. A tree that has
-    learned nothing gives every text probability 1, and an empty table gives an empty result. A long text is scored
-    whole, and repeated rows get the same scores. An input column with the name of a result is replaced, and all others
-    pass through.
+    `broadcast_pairs` bounds the broadcast. The rows of a large table are dealt out over up to `most_passes` passes, so
+    that only the tokens of one are on disk at a time. Neither changes the result.
+
+    A null text is an empty one, which has only its end token. Each row is scored by its own text, whether its id is
+    null, repeated or unique. A tree that has learned nothing gives every text probability 1, and an empty table gives
+    an empty result. A long text is scored whole, and repeated rows get the same scores. An input column with the name
+    of a result is replaced, and all others pass through.
     """
     key = F.struct(F.xxhash64(id_col).alias("id_hash"), F.xxhash64(text_of(text_col)).alias("text_hash"))
     texts = docs.select(key.alias("key"), text_of(text_col).alias("text")).select("key.*", "text")
-    # Sorted first, so that a row gets the same number when a lost partition is computed again.
-    numbered = texts.sortWithinPartitions("id_hash", "text_hash").withColumn("row", F.monotonically_increasing_id())
-    sums = _add_up(_answer(_ask(numbered, tree, broadcast_pairs), tree), tree.shards).select(
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes, sums = max(1, min(most_passes, math.ceil(n_bytes / _PASS_BYTES))), []
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(tree, broadcast_pairs))
+    with _freeing_shuffles(docs.sparkSession):
+        for number in range(passes):
+            some = texts.where(F.pmod(F.xxhash64("id_hash", "text_hash"), F.lit(passes)) == number)
+            # Sorted first, so that a row gets the same number when a lost partition is computed again.
+            some = some.sortWithinPartitions("id_hash", "text_hash").withColumn("row", F.monotonically_increasing_id())
+            parts = _answer(_follow_branches(_ask(some, tree), tree, frequent), tree)
+            sums.append(materialize(_add_up(parts, tree.shards)))
+    found = reduce(DataFrame.union, sums).select(
         F.struct("id_hash", "text_hash").alias("key"), "n_tokens", F.col("n_known").cast("long"), "base_score", "score"
     )
-    return attach(docs, key, sums.dropDuplicates(["key"]))
+    return attach(docs, key, found.dropDuplicates(["key"]))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile Spark frees the shuffle files of a query at its end, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
+def _frequent_words(texts: DataFrame) -> np.ndarray:
+    """The hashes of the words that are worth a small number, the most frequent first."""
 
-def _frequent_contexts(texts: DataFrame, depth: int, least_share: float) -> tuple[Contexts, int]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in token_blocks(batches):
+            yield pa.record_batch(list(np.unique(tokens.hashes.view(np.int64), return_counts=True)), ["word", "count"])
+
+    counts = texts.sample(_LEXICON_SHARE, seed=0).mapInArrow(count_words, "word long, count long")
+    words = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
+    return words.limit(_LEXICON_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
+
+
+def _frequent_contexts(texts: DataFrame, lexicon: Broadcast, depth: int, least_share: float) -> tuple[Contexts, int]:
     """Every context with `least_share` of the tokens, among at most 2 / `least_share` per depth; and the token count.
 
     A block reports only by how much a context exceeds half that share of its tokens (lossy counting), so the many rare
@@ -136,7 +209,7 @@ def _frequent_contexts(texts: DataFrame, depth: int, least_share: float) -> tupl
     """
 
     def excesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in token_blocks(batches):
+        for _, tokens in token_blocks(batches, lexicon.value):
             matching = np.arange(len(tokens.hashes))
             contexts = parents = np.zeros_like(tokens.hashes)
             for length in range(depth + 1):
@@ -164,7 +237,7 @@ def _frequent_contexts(texts: DataFrame, depth: int, least_share: float) -> tupl
     return Contexts(np.array(list(states)).view(np.uint64), np.array(parents, np.int32), np.array(depths)), n_tokens
 
 
-def _count_tokens(texts: DataFrame, contexts: Contexts, shards: int) -> DataFrame:
+def _count_tokens(texts: DataFrame, lexicon: Broadcast, contexts: Contexts, shards: int) -> DataFrame:
     """A cell per shard with the count of each of its tokens in each state.
 
     Counts are added up by pair first and only then gathered by token, because every block has a frequent token in
@@ -172,7 +245,7 @@ def _count_tokens(texts: DataFrame, contexts: Contexts, shards: int) -> DataFram
     """
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in token_blocks(batches):
+        for _, tokens in token_blocks(batches, lexicon.value):
             counts = add_counts(records(COUNT, tokens.hashes, contexts.longest_suffixes(tokens), 1))
             yield to_cells(counts, shard_of(pair_keys(counts["token"], counts["state"]), shards))
 
@@ -190,6 +263,74 @@ def _count_tokens(texts: DataFrame, contexts: Contexts, shards: int) -> DataFram
     return materialize(cells)
 
 
+def _count_branches(
+    texts: DataFrame, lexicon: Broadcast, trunk: Contexts, depth: int, least_count: int, shards: int
+) -> DataFrame:
+    """A cell per shard with its `Branches`: all contexts outside the trunk that occur `least_count` times."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in token_blocks(batches, lexicon.value):
+            grams = grams_of(tokens, trunk, depth)
+            grams = grams.compress(leaves_trunk(grams))
+            yield to_cells(grams, shard_of(branch_keys(grams), shards))
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = from_cells(pa.chunked_array([batch["cell"] for batch in batches], pa.binary()), gram_layout(depth))
+        shard, packed = shard_of(branch_keys(grams[:1]), shards), grow_branches(grams, len(trunk.hashes), least_count)
+        del grams
+        yield to_cells(packed, shard.repeat(len(packed)))
+
+    return materialize(texts.mapInArrow(send, CELLS).repartitionById(shards, "shard").mapInArrow(grow, CELLS))
+
+
+def _prune_branches(
+    branches: DataFrame, counts: DataFrame, smoothing: Smoothing, strength: float, least_divergence: float, shards: int
+) -> DataFrame:
+    """The branches after the divergence test, for which each shard requests its probabilities from the trunk."""
+    trunk_size = len(smoothing.totals)
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, shard in enumerate(batch["shard"].to_pylist()):
+                pairs = Branches(from_cells(batch["cell"][at : at + 1], COUNT), trunk_size, strength).trunk_pairs()
+                requests = records(_REQUEST, pairs["token"], pairs["state"], shard)
+                yield _marked(to_cells(requests, shard_of(pairs["token"], shards)), _QUESTIONS)
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for holds, cells in _by_content(batches):
+            if holds == _COUNTS:
+                shard = CountShard(from_cells(cells["cell"], COUNT), smoothing)
+                continue
+            for requests in cell_slices(cells["cell"], _REQUEST):
+                found = shard.probability(requests["token"], requests["state"], left_out=1)
+                replies = records(_REPLY, found, shard_of(requests["token"], shards))
+                yield _marked(to_cells(replies, requests["sender"]), _REPLIES)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            cells = pa.Table.from_batches(arrived)
+            own = Branches(from_cells(cells["cell"][:1], COUNT), trunk_size, strength)
+            pairs, replies = own.trunk_pairs(), from_cells(cells["cell"][1:], _REPLY)
+            # Each shard has replied with one cell, in the order of the requests.
+            keys = pair_keys(pairs["token"], pairs["state"])[shard_of(pairs["token"], shards).argsort(kind="stable")]
+            kept = own.pruned(keys, replies["probability"][replies["sender"].argsort(kind="stable")], least_divergence)
+            yield to_cells(kept, np.full(len(kept), cells["shard"][0].as_py()))
+
+    answered = _deliver(branches.mapInArrow(request, _MAIL), counts, shards).mapInArrow(reply, _MAIL)
+    return materialize(_deliver(answered, branches, shards).mapInArrow(prune, CELLS))
+
+
+def _stems(branches: DataFrame, trunk_size: int) -> np.ndarray:
+    """The states of the trunk from which a branch grows."""
+
+    def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in cell_slices(batch["cell"], COUNT):
+                yield pa.record_batch({"state": np.unique(packed["state"][packed["state"] < trunk_size])})
+
+    return branches.mapInArrow(stems, "state int").distinct().toArrow()["state"].to_numpy()
+
+
 def _sum_by_state(cells: DataFrame, contexts: Contexts, **terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """(term, state): each function of the count records, summed over all shards."""
 
@@ -226,24 +367,44 @@ def _frequent_pairs(tree: SuffixTree, most: int) -> tuple[np.ndarray, np.ndarray
     return table["key"].to_numpy().view(np.uint64), np.array([table[name].to_numpy() for name in _FIGURES])
 
 
-def _ask(numbered: DataFrame, tree: SuffixTree, broadcast_pairs: int) -> DataFrame:
-    """Score the frequent pairs on the spot, and address the other tokens to their shards."""
-    frequent = numbered.sparkSession.sparkContext.broadcast(_frequent_pairs(tree, broadcast_pairs))
-    contexts, kept, shards = tree.smoothing.contexts, tree.kept, tree.shards
+def _ask(numbered: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Address each token to the shard of its branch. One that has no branch stays with its row."""
+    trunk, lexicon, depth, shards = tree.smoothing.contexts, tree.lexicon, tree.depth, tree.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, figures = pd.Index(frequent.value[0]), frequent.value[1]
-        for block, tokens in token_blocks(batches):
-            states, rows = kept[contexts.longest_suffixes(tokens)], block["row"].to_numpy()
-            found = index.get_indexer(pair_keys(tokens.hashes, states))
-            owners, is_open = np.repeat(np.arange(len(block)), tokens.lengths), found < 0
-            questions = records(_QUESTION, tokens.hashes[is_open], states[is_open], rows[owners[is_open]])
-            yield _marked(to_cells(questions, shard_of(questions["token"], shards)), _QUESTIONS)
-            sums = _sum_by_owner(owners[~is_open], figures[:, found[~is_open]], len(block))
-            parts = records(_PART, rows, block["id_hash"], block["text_hash"], tokens.lengths, *sums)
+        for block, tokens in token_blocks(batches, lexicon.value):
+            rows = block["row"].to_numpy()
+            grams = grams_of(tokens, trunk, depth, np.repeat(rows, tokens.lengths))
+            keys = np.where(leaves_trunk(grams), branch_keys(grams), scramble(grams["row"].astype(np.uint64)))
+            yield _marked(to_cells(grams, shard_of(keys, shards)), _QUESTIONS)
+            parts = records(_PART, rows, block["id_hash"], block["text_hash"], tokens.lengths, 0, 0, 0)
             yield _marked(_by_row(parts, shards), _PARTS)
 
-    return numbered.mapInArrow(ask, f"{CELLS}, holds long")
+    return numbered.mapInArrow(ask, _MAIL)
+
+
+def _follow_branches(mail: DataFrame, tree: SuffixTree, frequent: Broadcast) -> DataFrame:
+    """Find each token's longest kept context. Score the frequent pairs, and address the others to their shards."""
+    kept, strength, layout, shards = tree.kept, tree.strength, gram_layout(tree.depth), tree.shards
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, figures = pd.Index(frequent.value[0]), frequent.value[1]
+        branches = Branches(np.empty(0, COUNT), len(kept), strength)
+        for holds, cells in _by_content(batches):
+            if holds == _COUNTS:
+                branches = Branches(from_cells(cells["cell"], COUNT), len(kept), strength)
+            elif holds == _PARTS:
+                yield cells
+            else:
+                for grams in cell_slices(cells["cell"], layout):
+                    stems, own, rest = branches.mixture(grams["token"], branches.longest_suffixes(grams))
+                    questions = records(_QUESTION, grams["token"], grams["row"], kept[stems], own, rest)
+                    found = index.get_indexer(pair_keys(questions["token"], questions["state"]))
+                    settled, left = questions.compress(found >= 0), questions.compress(found < 0)
+                    yield _marked(to_cells(left, shard_of(left["token"], shards)), _QUESTIONS)
+                    yield _marked(_by_row(_parts(settled, figures[:, found[found >= 0]]), shards), _PARTS)
+
+    return _deliver(mail, tree.branches, shards).mapInArrow(follow, _MAIL)
 
 
 def _answer(mail: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -252,24 +413,16 @@ def _answer(mail: DataFrame, tree: SuffixTree) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = CountShard(np.empty(0, COUNT), smoothing)
-        for batch in batches:
-            first_asked, first_part = np.searchsorted(batch["holds"], [_QUESTIONS, _PARTS])
-            counts, asked, parts = batch[:first_asked], batch[first_asked:first_part], batch[first_part:]
-            if len(counts):
-                shard = CountShard(from_cells(counts["cell"], COUNT), smoothing)
-            yield parts.drop_columns("holds")
-            for start, stop in slice_bounds(asked["cell"]):
-                questions = from_cells(asked["cell"][start:stop], _QUESTION)
-                owners, rows = pd.factorize(questions["row"].copy())
-                sums = _sum_by_owner(owners, shard.figures(questions["token"], questions["state"]), len(rows))
-                yield _by_row(records(_PART, rows, 0, 0, 0, *sums), shards)
-
-    return (
-        mail.union(tree.counts.withColumn("holds", F.lit(_COUNTS)))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("holds")
-        .mapInArrow(answer, CELLS)
-    )
+        for holds, cells in _by_content(batches):
+            if holds == _COUNTS:
+                shard = CountShard(from_cells(cells["cell"], COUNT), smoothing)
+            elif holds == _PARTS:
+                yield cells.drop_columns("holds")
+            else:
+                for questions in cell_slices(cells["cell"], _QUESTION):
+                    yield _by_row(_parts(questions, shard.figures(questions["token"], questions["state"])), shards)
+
+    return _deliver(mail, tree.counts, shards).mapInArrow(answer, CELLS)
 
 
 def _add_up(parts: DataFrame, shards: int) -> DataFrame:
@@ -286,8 +439,27 @@ def _add_up(parts: DataFrame, shards: int) -> DataFrame:
     return parts.repartitionById(shards, "shard").mapInArrow(add_cells, ", ".join(columns))
 
 
-def _sum_by_owner(owners: np.ndarray, figures: np.ndarray, n_owners: int) -> list[np.ndarray]:
-    return [np.bincount(owners, values, n_owners) for values in figures]
+def _parts(questions: np.ndarray, trunk_figures: np.ndarray) -> np.ndarray:
+    """One `_PART` for each row among the questions."""
+    known, base_scores, trunk_scores = trunk_figures
+    scores = np.log10(questions["own"] + questions["rest"] * 10**trunk_scores)
+    owners, rows = pd.factorize(questions["row"].copy())
+    return records(_PART, rows, 0, 0, 0, *(np.bincount(owners, values) for values in (known, base_scores, scores)))
+
+
+def _deliver(mail: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+    """A partition for each shard: its counts, and then its mail."""
+    cells = mail.union(counts.withColumn("holds", F.lit(_COUNTS)))
+    return cells.repartitionById(shards, "shard").sortWithinPartitions("holds")
+
+
+def _by_content(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of delivered cells, each with what they hold."""
+    for batch in batches:
+        holds = batch["holds"].to_numpy()
+        starts = run_starts(holds)
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield holds[start], batch[start:stop]
 
 
 def _by_row(parts: np.ndarray, shards: int) -> pa.RecordBatch:

@@ -1,15 +1,17 @@
 """Tokens of texts as arrays, and cells: arrays of records that cross a shuffle as one row each.
 
-A row per token would spend most of its time and bytes on being a row.
+A row per token would spend most of its time and bytes on being a row. A cell is compressed with the like bytes of all
+its records side by side, so small numbers take little room.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from seatwise.llm.batches import offsets_of, ranges, run_starts, scramble, slice_bounds, word_hashes
+from seatwise.llm.batches import offsets_of, ranges, run_starts, slice_bounds, word_hashes
 
 # The token that ends a text. It also stands before the first word, as its only context.
 END = np.uint64(1)
@@ -19,6 +21,12 @@ CELLS = "shard int, cell binary"
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 22, 1 << 15
 # Cells are merged whenever at least so many new records have come in.
 _MERGE_RECORDS = 1 << 19
+# Cells are unpacked until they have given at least so many records.
+_SLICE_RECORDS = 1 << 18
+# A cell starts with its number of records.
+_HEADER_BYTES = 4
+# 2**64 over the golden ratio: its multiples lie so far apart that no two pairs with small tokens share a key.
+_STATE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 COUNT = np.dtype([("token", "<u8"), ("state", "<i4"), ("count", "<i8")])
 
@@ -31,18 +39,31 @@ class Tokens(NamedTuple):
     lengths: np.ndarray
 
 
-def token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    """Blocks of rows of bounded size, with the tokens of their column `text`."""
+def token_blocks(
+    batches: Iterable[pa.RecordBatch], lexicon: Sequence[int] | np.ndarray = ()
+) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Blocks of rows of bounded size, with the tokens of their column `text`.
+
+    A word whose hash is in `lexicon` gets a small number instead, by its place there.
+    """
+    index = pd.Index(lexicon, np.uint64)
     for batch in batches:
         for start, stop in slice_bounds(batch["text"], _BLOCK_BYTES, _BLOCK_ROWS):
             words, counts = word_hashes(batch["text"][start:stop])
+            found = index.get_indexer(words)
+            words = np.where(found < 0, words, (found + 1).astype(np.uint64) + END)
             hashes = np.insert(words, offsets_of(counts)[1:], END)
             yield batch[start:stop], Tokens(hashes, ranges(np.zeros_like(counts), counts + 1), counts + 1)
+    # Arrow would keep the room of the split words from the worker's next task.
+    pa.default_memory_pool().release_unused()
 
 
 def pair_keys(tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
     """One hash for each token in a state."""
-    return tokens + scramble(states.astype(np.uint64))
+    keys = states.astype(np.uint64)
+    keys *= _STATE_STEP
+    keys += tokens
+    return keys
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -60,15 +81,29 @@ def records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
 
 def to_cells(packed: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One cell for each shard that has records. They keep their order."""
-    order = np.argsort(shards, kind="stable")
+    # NumPy sorts narrow integers in linear time.
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     starts = run_starts(shards[order])
-    cells = [piece.tobytes() for piece in np.split(packed.take(order), starts)[1:]]
+    cells = [_compressed(packed.take(piece)) for piece in np.split(order, starts)[1:]]
     return pa.record_batch({"shard": pa.array(shards[order[starts]], pa.int32()), "cell": pa.array(cells, pa.binary())})
 
 
 def from_cells(cells: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     """The records of some cells."""
-    return np.frombuffer(b"".join(cells.to_pylist()), layout)
+    return _unpacked(cells.to_pylist(), layout)
+
+
+def cell_slices(cells: pa.Array, layout: np.dtype) -> Iterator[np.ndarray]:
+    """The records of a few whole cells at a time, so that memory does not depend on how well they were compressed."""
+    waiting, size = [], 0
+    for cell in cells:
+        waiting.append(cell.as_py())
+        size += _length(waiting[-1])
+        if size >= _SLICE_RECORDS:
+            yield _unpacked(waiting, layout)
+            waiting, size = [], 0
+    if waiting:
+        yield _unpacked(waiting, layout)
 
 
 def add_records(packed: np.ndarray, keys: np.ndarray, fields: Sequence[str]) -> np.ndarray:
@@ -92,9 +127,27 @@ def merge_cells(
     """Add up the records of cells as they arrive, so that memory follows their distinct keys and not the cells."""
     pieces, waiting = [np.empty(0, layout)], 0
     for batch in batches:
-        for start, stop in slice_bounds(batch["cell"]):
-            pieces.append(from_cells(batch["cell"][start:stop], layout))
-            waiting += len(pieces[-1])
+        for piece in cell_slices(batch["cell"], layout):
+            pieces.append(piece)
+            waiting += len(piece)
             if waiting >= max(_MERGE_RECORDS, len(pieces[0])):
                 pieces, waiting = [add(np.concatenate(pieces))], 0
     return add(np.concatenate(pieces))
+
+
+def _compressed(packed: np.ndarray) -> bytes:
+    planes = np.ascontiguousarray(packed.view(np.uint8).reshape(len(packed), -1).T)
+    return len(packed).to_bytes(_HEADER_BYTES, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _length(cell: bytes) -> int:
+    return int.from_bytes(cell[:_HEADER_BYTES], "little")
+
+
+def _unpacked(cells: Sequence[bytes], layout: np.dtype) -> np.ndarray:
+    offsets = offsets_of([_length(cell) for cell in cells]).tolist()
+    rows = np.empty((offsets[-1], layout.itemsize), np.uint8)
+    for cell, start, stop in zip(cells, offsets, offsets[1:]):
+        planes = pa.decompress(cell[_HEADER_BYTES:], (stop - start) * layout.itemsize, "zstd", asbytes=True)
+        rows[start:stop] = np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T
+    return rows.ravel().view(layout)

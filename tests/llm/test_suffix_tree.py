@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from seatwise.llm import suffix_tree
 from seatwise.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm.corpus import ODD_ROWS, checked_rows, document, documents, lowered, with_clashing_columns, words
 from tests.support import assert_rows, tuples
@@ -20,14 +21,13 @@ def with_contexts(text: str | None, depth: int = 3) -> list[tuple]:
 
 
 class PlainTree:
-    def __init__(self, texts: list[str | None], least_share: float):
+    def __init__(self, texts: list[str | None]):
         self.counts, self.totals = defaultdict(Counter), Counter()
         for context, token in (pair for text in texts for pair in with_contexts(text)):
             for cut in range(len(context) + 1):
                 self.counts[context[cut:]][token] += 1
                 self.totals[context[cut:]] += 1
-        least = max(5, least_share * self.totals[()])
-        frequent = [each for each, total in self.totals.items() if each and total >= least]
+        frequent = [each for each, total in self.totals.items() if each and total >= 5]
         self.kept = {each[cut:] for each in frequent if self.divergence(each) >= 5 for cut in range(len(each))} | {()}
 
     def probability(self, context: tuple, token: str | None, left_out: int = 0) -> float:
@@ -60,12 +60,12 @@ def phrases(seed: int) -> str:
     return " ".join(draw.choices(choices, k=draw.randrange(12)))
 
 
-@pytest.mark.parametrize(("least_share", "broadcast_pairs"), [(1e-6, 100_000), (1e-6, 0), (0.03, 10)])
-def test_scores_equal_those_of_a_plain_tree_however_much_is_broadcast(spark, least_share, broadcast_pairs):
+@pytest.mark.parametrize(("broadcast_share", "broadcast_pairs"), [(1e-6, 100_000), (1e-6, 0), (0.03, 10), (1, 0)])
+def test_scores_equal_those_of_a_plain_tree_however_much_is_broadcast(spark, broadcast_share, broadcast_pairs):
     training = [document(seed, phrases(seed)) for seed in range(300)] + ODD_ROWS[:3] + ODD_ROWS[4:]
     rows = [document(seed, phrases(seed)) for seed in range(280, 320)] + ODD_ROWS
-    plain = PlainTree([row[1] for row in training], least_share)
-    tree = fit_suffix_tree(with_clashing_columns(documents(spark, training)), least_share=least_share)
+    plain = PlainTree([row[1] for row in training])
+    tree = fit_suffix_tree(with_clashing_columns(documents(spark, training)), broadcast_share=broadcast_share)
     docs = with_clashing_columns(documents(spark, rows))
     found = checked_rows(score_texts(docs, tree, broadcast_pairs=broadcast_pairs))
 
@@ -78,6 +78,27 @@ def test_scores_equal_those_of_a_plain_tree_however_much_is_broadcast(spark, lea
     assert sum(row["score"] for row in unseen) > 0.6 * sum(row["base_score"] for row in unseen)
 
 
+def test_a_telling_context_is_kept_however_small_its_share_of_the_corpus(spark):
+    texts = ["north gate opens"] * 12 + ["south gate closes"] * 12 + ["west door"] * 4 + ["filler " * 3000] * 100
+    plain, tree = PlainTree(texts), fit_suffix_tree(documents(spark, map(document, range(len(texts)), texts)))
+    asked = ["north gate opens", "north gate closes", "south gate closes", "west door"]
+
+    assert ("north", "gate") in plain.kept and ("west",) not in plain.kept
+    for row in score_texts(documents(spark, map(document, range(4), asked)), tree).collect():
+        assert tuple(row[name] for name in FIGURES) == pytest.approx(plain.figures(row["text"]), rel=1e-9)
+
+
+def test_several_passes_score_every_row_and_leave_the_settings_as_they_were(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_PASS_BYTES", 1)
+    texts, before = [phrases(seed) for seed in range(100)], spark.conf.get(suffix_tree._SHUFFLE_CLEANUP)
+    plain, docs = PlainTree(texts), documents(spark, map(document, range(100), texts))
+    found = score_texts(docs, fit_suffix_tree(docs, broadcast_share=0.1, shard_tokens=200), most_passes=2).collect()
+
+    assert len(found) == 100 and spark.conf.get(suffix_tree._SHUFFLE_CLEANUP) == before
+    for row in found:
+        assert tuple(row[name] for name in FIGURES) == pytest.approx(plain.figures(row["text"]), rel=1e-9)
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     tree = fit_suffix_tree(documents(spark, [document(n, ["", "a", "a a"][n % 3]) for n in range(3000)]))
     texts = [" ".join(["a", "unknown"][int(bit)] for bit in f"{number:b}"[1:]) for number in range(1, 1024)]
