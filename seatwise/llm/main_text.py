@@ -4,7 +4,7 @@ The labeller is trained on a bounded sample of pages and travels with the tasks,
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from random import Random
 
 import numpy as np
@@ -16,10 +16,10 @@ from seatwise.llm.batches import map_texts
 from seatwise.llm.block_labeller import BlockLabeller, block_shapes, block_vectors
 from seatwise.llm.columns import text_of, with_fields
 from seatwise.llm.html_blocks import text_blocks
-from seatwise.llm.page_examples import training_examples
+from seatwise.llm.page_examples import Example, training_examples
 from seatwise.llm.training import Adam, bounded_sample
 
-_BATCH_PAGES = 32
+_BATCH_PAGES, _BATCH_BLOCKS = 32, 4096
 
 
 def train_labeller(
@@ -39,17 +39,19 @@ def fit_labeller(pages: Sequence[str], *, n_layouts: int = 3000, epochs: int = 6
     Random(seed).shuffle(examples)
     examples.sort(key=lambda example: len(example.blocks))
     batches = []
-    for first in range(0, len(examples), _BATCH_PAGES):
-        blocks, labels = zip(*examples[first : first + _BATCH_PAGES])
-        vectors = block_vectors(list(itertools.chain(*blocks)), block_shapes(blocks))
-        batches.append((vectors, np.array([len(page) for page in blocks]), np.concatenate(labels, dtype=np.float32)))
+    for batch in _batches(examples):
+        blocks, labels = zip(*batch)
+        lengths, targets = np.array([len(page) for page in blocks]), np.concatenate(labels, dtype=np.float32)
+        batches.append((list(itertools.chain(*blocks)), block_shapes(blocks), lengths, targets))
 
     random = np.random.default_rng(seed)
     labeller = BlockLabeller(random)
     optimiser = Adam(labeller.weights, rate=0.02, steps=epochs * len(batches), decay=0.1)
     for _ in range(epochs):
         for number in random.permutation(len(batches)):
-            optimiser.step(labeller.gradients(*batches[number]))
+            blocks, shapes, lengths, targets = batches[number]
+            # The vectors are too wide to keep for all blocks of a sample of long pages.
+            optimiser.step(labeller.gradients(block_vectors(blocks, shapes), lengths, targets))
     return labeller
 
 
@@ -69,3 +71,16 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html_col: str =
 
     text = map_texts(extract, F.make_valid_utf8(text_of(html_col)), "string")
     return with_fields(pages, F.struct(text.alias("text")))
+
+
+def _batches(examples: Sequence[Example]) -> Iterator[list[Example]]:
+    """Consecutive examples within the limits of a batch. A longer page is a batch of its own and is never cut."""
+    batch, n_blocks = [], 0
+    for example in examples:
+        if batch and (len(batch) == _BATCH_PAGES or n_blocks + len(example.blocks) > _BATCH_BLOCKS):
+            yield batch
+            batch, n_blocks = [], 0
+        batch.append(example)
+        n_blocks += len(example.blocks)
+    if batch:
+        yield batch

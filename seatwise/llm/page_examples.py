@@ -39,8 +39,6 @@ _NOTICES = (
 _ERASED = {frozenset(): 0.5, _CONTENT: 0.1, _BOILERPLATE - set(_BOILERPLATE_TAGS): 0.15, _CONTENT | _BOILERPLATE: 0.25}
 # Some pages stand wholly inside a form, or in a wrapper that is named after their sidebar.
 _WRAPPERS, _WRAPPED_SHARE = ("form", "sidebar"), 0.05
-# A long example keeps so many blocks from each end.
-_BLOCKS_PER_END = 24
 
 
 class Example(NamedTuple):
@@ -63,7 +61,6 @@ def training_examples(pages: Sequence[str], n_layouts: int, random: Random) -> l
 
 def _self_labelled(page: str) -> Example:
     blocks = text_blocks(page)
-    del blocks[_BLOCKS_PER_END:-_BLOCKS_PER_END]
     return Example(blocks, [bool(block.path & _CONTENT) and not block.path & _BOILERPLATE for block in blocks])
 
 

@@ -1,13 +1,15 @@
 """Cutting pages into blocks, and labelling them. All pages are made up for the tests."""
 
 import time
+from random import Random
 
 import numpy as np
 import pytest
 
 from seatwise.llm.block_labeller import BlockLabeller, block_shapes, block_vectors
 from seatwise.llm.html_blocks import text_blocks
-from seatwise.llm.main_text import extract_main_text, train_labeller
+from seatwise.llm.main_text import extract_main_text, fit_labeller, train_labeller
+from seatwise.llm.page_examples import training_examples
 from tests.llm.corpus import SCHEMAS, checked_rows, prose, with_clashing_columns
 from tests.llm.gradients import assert_gradients
 from tests.support import assert_rows, frame
@@ -88,6 +90,22 @@ def test_a_block_is_judged_by_both_sides_of_its_own_page_and_by_no_other_page():
     assert list(network.log_odds(inputs, np.array([3, 2])) != before) == [True, True, True, False, False]
 
 
+def test_long_pages_are_learned_from_whole(monkeypatch):
+    pages = [f"<nav>{MENU}</nav><article>{'<p>Words.' * n}</article><footer>©</footer>" for n in (96, 2996, 4996)]
+    (example,) = training_examples(pages[:1], 0, Random(0))
+    assert example.is_content == [False] * 3 + [True] * 96 + [False]
+
+    batches, gradients = [], BlockLabeller.gradients
+
+    def recorded(network, vectors, lengths, targets):
+        batches.append(list(lengths))
+        return gradients(network, vectors, lengths, targets)
+
+    monkeypatch.setattr(BlockLabeller, "gradients", recorded)
+    fit_labeller(pages, n_layouts=0, epochs=1)
+    assert sorted(batches) == [[100, 3000], [5000]]
+
+
 def test_the_article_is_found_in_unseen_layouts(spark, labeller):
     pages = frame(spark, [(1, name, page) for name, page in LAYOUTS.items()], SCHEMAS["pages"])
     expected = [(name, f"{TITLE}\n\n{FIRST}\n\n{SECOND}") for name in LAYOUTS]
