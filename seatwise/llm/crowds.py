@@ -10,8 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.sieve import Sieve
 from seatwise.operators.joins import lookup_join
+from seatwise.operators.sieve import Sieve
 from seatwise.scratch import materialize, release
 
 

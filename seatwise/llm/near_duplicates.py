@@ -26,9 +26,9 @@ from seatwise.llm.columns import attach, row_key, temporary, text_of, with_field
 from seatwise.llm.crowds import rare_shingle_buckets
 from seatwise.llm.group_links import PairTest, spanning_links
 from seatwise.llm.odd_sketches import Filters, band_keys, minhash_samples, odd_bits, odd_sketches, shingle_sets
-from seatwise.llm.sieve import Sieve
 from seatwise.operators.components import connected_components
 from seatwise.operators.joins import lookup_join
+from seatwise.operators.sieve import Sieve
 from seatwise.scratch import materialize, release
 
 # What one part of a group holds on average: sketches, or full sets and the shingles in them.

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatwise.llm.columns import constant, text_of
-from seatwise.llm.sieve import Sieve
 from seatwise.llm.text_statistics import per, with_statistics
 from seatwise.llm.training import agreed_labels, draw
+from seatwise.operators.sieve import Sieve
 from seatwise.scratch import materialize
 
 FEWEST_WORDS = 50

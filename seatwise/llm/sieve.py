@@ -1,46 +1,10 @@
-"""Keeping rows that cannot match out of a join's shuffle, with a Bloom filter made of built-in functions."""
-
-from functools import reduce
+"""An anti join for wide rows of which few are to go."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.columns import temporary
-
-_KEYS_PER_CELL, _BITS_PER_KEY = 4, 4
-
-
-class Sieve:
-    """Tells rows whose key may be among `keys`, a stored table of one column, from those whose key is not.
-
-    Each key sets a few bits in one 64-bit cell, and at most `most_cells` cells are broadcast. About 1 in 200 other
-    keys passes too, and more once there are over four keys per cell. That costs time but never changes a result.
-    """
-
-    def __init__(self, keys: DataFrame, most_cells: int = 1 << 22):
-        self._n_cells = min(keys.count() // _KEYS_PER_CELL + 1, most_cells)
-        self._cell, self._bits = temporary("cell"), temporary("bits")
-        cell, bits = self._place(keys[0])
-        self._cells = keys.groupBy(cell.alias(self._cell)).agg(F.bit_or(bits).alias(self._bits))
-
-    def possible(self, rows: DataFrame, key: Column) -> DataFrame:
-        """All rows with one of the keys, and a few more."""
-        return self._join(rows, key, "left_semi")
-
-    def impossible(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The other rows."""
-        return self._join(rows, key, "left_anti")
-
-    def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        cell, bits = self._place(key)
-        is_set = (F.col(self._cell) == cell) & (F.col(self._bits).bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(self._cells), is_set, how)
-
-    def _place(self, key: Column) -> tuple[Column, Column]:
-        # A shift counts only its lowest six bits, so each of these takes another part of the hash.
-        shifts = (F.shiftright(F.hash(key), 6 * number) for number in range(_BITS_PER_KEY))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
-        return F.pmod(F.xxhash64(key), self._n_cells), reduce(lambda some, one: some.bitwiseOR(one), bits)
+from seatwise.operators.sieve import Sieve
 
 
 def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm.sieve import Sieve
+from seatwise.operators.sieve import Sieve
 from tests.support import tuples
 
 

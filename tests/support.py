@@ -84,6 +84,21 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds the rows that the enclosed jobs `shuffled` and the bytes of `memory` that they sorted or hashed in."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    tracker = spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}:
+        figures = context.statusStore().lastStageAttempt(stage)
+        totals.update(shuffled=figures.shuffleWriteRecords(), memory=figures.peakExecutionMemory())
+
+
 class Stop(Exception):
     """A made-up crash."""
 

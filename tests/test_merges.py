@@ -12,12 +12,13 @@ from seatwise.plans.compaction import compact
 from seatwise.plans.merges import merge_lines, merge_with_actions, withdraw_files
 from seatwise.sources.facts import FactTable
 from seatwise.sources.warehouse import Warehouse
-from tests.support import assert_rows, day, facts, frame, line, lines, plan_of, stopping, tuples
+from tests.support import assert_rows, day, facts, frame, line, lines, plan_of, stage_totals, stopping, tuples
 
 COLUMNS = "id year plan"
 STORED = [("1", "2023", "5"), ("1", "2024", "6"), ("01", "2024", "7"), (None, "2024", "8"), ("2", "2025", "9")]
 CHANGES = [("1", "2026", None), ("3", "2024", "1")]
 MERGED = [*STORED[2:], *CHANGES]
+UNTOUCHED = [(str(number), "2022", "1") for number in range(100, 3100)]
 CATALOG_WRITES = [" ADD PARTITION", " SET TBLPROPERTIES", " AS SELECT"]
 
 
@@ -110,6 +111,26 @@ def test_a_withdrawal_keeps_later_loads_and_revives_nothing_of_a_reloaded_year(s
     assert by_name(table) == Counter([*STORED[1:], ("1", "2020", "11")])
 
 
+def test_a_withdrawal_does_not_shuffle_the_rows_that_it_leaves_alone(spark, table, as_if_large):
+    table.append(facts(spark, COLUMNS, UNTOUCHED))
+    merge_lines(table, delivered(spark, a=CHANGES, b=[("2", "2026", "1")]))
+    with stage_totals(spark) as totals:
+        withdraw(table, "b")
+        assert by_name(table) == Counter([*MERGED, *UNTOUCHED])
+    assert 0 < totals["shuffled"] < len(UNTOUCHED) / 10
+    compact(table)
+    withdraw(table, "a")
+    assert by_name(table) == Counter([*STORED, *UNTOUCHED])
+
+
+def test_a_load_sorts_nothing_and_leaves_the_settings_as_they_were(spark, table):
+    rows, settings = facts(spark, COLUMNS, STORED), spark.conf.getAll
+    with stage_totals(spark) as totals:
+        table.append(rows)
+    assert totals["memory"] == 0
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("limit", [7, 1000])
 def test_compaction_meets_both_bounds_and_has_nothing_to_do_the_second_time(spark, warehouse, limit):
     years = {"2024": 30, "2025": 5, None: 9, "": 3, " 2024": 2, "x": 1, "y": 1, "z": 1}
