@@ -1,17 +1,22 @@
 """Rewriting the small files that deliveries leave in the fact table as few large ones, without changing a row."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.numbers import is_year
 from seatwise.operators.joins import lookup_join
 from seatwise.operators.ordering import running_totals
 from seatwise.scratch import materialize
-from seatwise.sources.facts import FactTable
+from seatwise.sources.facts import MIXED, FactTable, year_partition
 
 ROWS_PER_FILE = 1_000_000
 
+# So many years get a scan of their own, if they fill this share of a file. All others share a scan and a shuffle.
+_MOST_SCANS, _LEAST_FILL = 32, 0.1
+
 
 def compact(facts: FactTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Rewrite the admission years that need it, and name them. Reports that were current stay current.
@@ -25,7 +30,7 @@ def compact(facts: FactTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     years = _untidy_years(facts, rows_per_file)
     if years or has_merges:
         rows = facts.read("source_file", "loaded_in", "plan_year").where(F.col("plan_year").isin(years))
-        facts.rewrite(years, _one_task_per_file(rows, rows_per_file), rows_per_file)
+        facts.rewrite(years, _in_few_tasks(rows, rows_per_file), rows_per_file)
     return years
 
 
@@ -38,9 +43,27 @@ def _untidy_years(facts: FactTable, rows_per_file: int) -> list[str]:
     too_large = parts.groupBy("plan_year", "file").agg((n_rows > rows_per_file).alias("untidy"))
     too_many = parts.groupBy("plan_year", "year").agg(F.count("*") > F.ceil(2 * n_rows / rows_per_file))
     untidy = too_large.union(too_many).where("untidy").select("plan_year")
+    mixed = parts.where(F.col("plan_year") == MIXED)
+    untidy = untidy.union(mixed.select(F.explode(F.array("plan_year", year_partition()))))
     return sorted(year for (year,) in untidy.union(facts.read_superseded().select("plan_year")).distinct().collect())
 
 
+def _in_few_tasks(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """The files of a large year are strung together without a shuffle, by as many tasks as it would fill files.
+
+    Each task leaves at most one file that is not full, so the year ends up in less than twice that number.
+    """
+    year, stored_under, n_rows = F.col("year"), F.col("plan_year"), F.col("count")
+    sizes = rows.groupBy("year").count().where(is_year(year) & (n_rows >= _LEAST_FILL * rows_per_file))
+    large = dict(sizes.orderBy(n_rows.desc(), year).take(_MOST_SCANS))
+    parts = [
+        rows.where(stored_under.isin(each, MIXED) & (year == each)).coalesce(math.ceil(size / rows_per_file))
+        for each, size in large.items()
+    ]
+    others = rows.where(~stored_under.isin(list(large)) & (year.isNull() | ~year.isin(list(large))))
+    return reduce(DataFrame.union, [*parts, _one_task_per_file(others, rows_per_file).select(*rows.columns)])
+
+
 def _one_task_per_file(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """A frequent year text is spread over tasks of its own, and rare ones share tasks without ever filling a file.
 
@@ -56,4 +79,6 @@ def _one_task_per_file(rows: DataFrame, rows_per_file: int) -> DataFrame:
     # The partition number separates exact copies. Unlike a random number, it is the same when a task is run again.
     rows = rows.withColumn("lot", F.hash(F.spark_partition_id(), *rows.columns))
     task = F.col("first_task") + F.pmod("lot", "tasks")
-    return lookup_join(rows, texts, "year_text").repartitionById(math.ceil(whole["end"] / half) or 1, task.cast("int"))
+    # At least two, because Spark runs a union of single partitions as one task.
+    n_tasks = max(2, math.ceil(whole["end"] / half))
+    return lookup_join(rows, texts, "year_text").repartitionById(n_tasks, task.cast("int"))

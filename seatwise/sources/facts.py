@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -26,11 +26,14 @@ from seatwise.sources.warehouse import Warehouse, checked_label
 
 FACTS = "admissions"
 
+# In place of a year, the partition of the loads that were not split by year. Compaction empties it.
+MIXED = "mixed"
+
 _COMMENT = "Planned intake per university, major, province and track"
 _CHANGE_NO = StructField("change_no", IntegerType(), True, {"comment": "The change that wrote the row"})
 _SOURCE_FILE = StructField("source_file", StringType(), True, {"comment": "The file of a merged line"})
 _LOADED_IN = StructField("loaded_in", IntegerType(), True, {"comment": "Its load; null if merged or restored"})
-_PLAN_YEAR = StructField("plan_year", StringType(), True, {"comment": "The year if it is four digits, else: other"})
+_PLAN_YEAR = StructField("plan_year", StringType(), True, {"comment": "A year of four digits, other, or mixed"})
 _ROWS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, _PLAN_YEAR, _CHANGE_NO])
 _LINE_ORDER = StructType().add("time", "timestamp").add("line_id", "long")
 _VERSIONS = StructType([*ADMISSIONS, _SOURCE_FILE, _LOADED_IN, *_LINE_ORDER, _CHANGE_NO])
@@ -54,6 +57,11 @@ def delivery_name(name: str | None = None) -> str:
     return uuid.uuid4().hex if name is None else checked_label(name)
 
 
+def year_partition() -> Column:
+    """The `plan_year` under which a row is stored once it is split by year."""
+    return F.when(is_year(F.col("year")), F.col("year")).otherwise("other")
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """What counts after the change `change_no`. Its size follows the number of years, not that of the changes."""
@@ -106,12 +114,16 @@ class FactTable:
         """The named deliveries that have been appended or merged."""
         return {key.removeprefix("delivery.") for key in self.warehouse.notes(self.name) if key.startswith("delivery.")}
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> bool:
-        """Add rows, and tell whether they were added. A named delivery is added once, however often it is offered."""
+    def append(self, rows: DataFrame, delivery: str | None = None, by_year: bool = True) -> bool:
+        """Add rows, and tell whether they were added. A named delivery is added once, however often it is offered.
+
+        Each task writes a file for every year. For rows in many small parts, turn `by_year` off: each task then writes
+        one file, and the next compaction splits them by year.
+        """
         after = self._begin()
         if delivery is not None and checked_label(delivery) in self.deliveries():
             return False
-        self._store(after, rows.select(*ADMISSION_COLUMNS, F.lit(after.change_no).alias("loaded_in")))
+        self._store(after, rows.select(*ADMISSION_COLUMNS, F.lit(after.change_no).alias("loaded_in")), by_year=by_year)
         self._commit(after, delivery)
         return True
 
@@ -159,7 +171,12 @@ class FactTable:
         return replace(before, change_no=before.change_no + 1)
 
     def _store(
-        self, after: Snapshot, rows: DataFrame, ledgers: Mapping[str, DataFrame] | None = None, rows_per_file: int = 0
+        self,
+        after: Snapshot,
+        rows: DataFrame,
+        ledgers: Mapping[str, DataFrame] | None = None,
+        rows_per_file: int = 0,
+        by_year: bool = True,
     ) -> None:
         def put(table: str) -> None:
             part, schema = parts[table]
@@ -167,7 +184,7 @@ class FactTable:
             part = part.withColumns(absent | {"change_no": F.lit(after.change_no)})
             self.warehouse.put_partitions(table, part, rows_per_file=rows_per_file)
 
-        plan_year = F.when(is_year(F.col("year")), F.col("year")).otherwise("other")
+        plan_year = year_partition() if by_year else F.lit(MIXED)
         parts = {self._declared_ledger(kind): (part, _LEDGERS[kind][1]) for kind, part in (ledgers or {}).items()}
         parts[self._rows] = rows.withColumn("plan_year", plan_year), _ROWS
         with default_setting(self.warehouse.spark, *_OPEN_FILES):
@@ -200,6 +217,10 @@ class FactTable:
     def _stored(self, snapshot: Snapshot) -> str:
         conditions = [f"change_no <= {snapshot.change_no}"]
         conditions += [f"(plan_year <> '{year}' OR change_no >= {n})" for year, n in sorted(snapshot.rewritten.items())]
+        conditions += [
+            f"(plan_year <> '{MIXED}' OR change_no >= {n} OR `year` IS DISTINCT FROM '{year}')"
+            for year, n in sorted(snapshot.reloaded.items())
+        ]
         return f"SELECT * FROM {self.warehouse.full_name(self._rows)} WHERE {' AND '.join(conditions)}"
 
     def _query(self, snapshot: Snapshot, columns: Sequence[str], join: str = "ANTI") -> str:

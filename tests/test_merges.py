@@ -162,3 +162,26 @@ def test_compaction_takes_out_superseded_rows_and_a_stop_changes_no_row(spark, t
     assert "2025" not in compact(table)
     assert_rows(table.warehouse.table("admissions_rows").select(*COLUMNS.split()), MERGED)
     assert "Join" not in plan_of(table.read())
+
+
+def test_compaction_does_not_shuffle_a_large_year(spark, table):
+    table.append(facts(spark, COLUMNS, UNTOUCHED).repartition(12))
+    with stage_totals(spark) as totals:
+        assert "2022" in compact(table, 700)
+    assert 0 < totals["shuffled"] < len(UNTOUCHED) / 10
+    sizes = Counter(tuples(table.read().where("year = '2022'").select(F.input_file_name()))).values()
+    assert max(sizes) <= 700 and len(sizes) <= math.ceil(2 * len(UNTOUCHED) / 700)
+    assert by_name(table) == Counter([*STORED, *UNTOUCHED])
+
+
+def test_years_that_share_a_file_can_be_replaced_alone_and_are_split_by_compaction(spark, warehouse):
+    table, others = FactTable(warehouse), [*STORED[1:], ("4", None, "1")]
+    table.append(facts(spark, COLUMNS, [STORED[0], *others]).coalesce(1), by_year=False)
+    assert table.read().select(F.input_file_name()).distinct().count() == 1
+    table.replace_year(facts(spark, COLUMNS, [("5", "2023", "2")]), "2023")
+    table.append(facts(spark, COLUMNS, [("6", "2023", "3")]), by_year=False)
+    expected = Counter([*others, ("5", "2023", "2"), ("6", "2023", "3")])
+    assert by_name(table) == expected
+    assert compact(table) == ["2023", "2024", "2025", "mixed", "other"]
+    assert sorted(year for year, _ in warehouse.partitions("admissions_rows")) == ["2023", "2024", "2025", "other"]
+    assert by_name(table) == expected and compact(table) == []
