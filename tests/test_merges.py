@@ -59,6 +59,15 @@ def test_a_merge_replaces_all_rows_of_an_id_and_rewrites_no_stored_file(spark, t
     assert by_name(table) == Counter(MERGED)
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, table, as_if_large):
+    table.append(facts(spark, COLUMNS, UNTOUCHED))
+    with stage_totals(spark) as totals:
+        merged = tuples(merge_with_actions(table, delivered(spark, a=CHANGES)).select(*COLUMNS.split(), "merge_action"))
+    kept = [(*row, "kept") for row in [*STORED[2:], *UNTOUCHED]]
+    assert_rows(merged, [*kept, (*CHANGES[0], "updated"), (*CHANGES[1], "inserted")])
+    assert 0 < totals["shuffled"] < len(UNTOUCHED) / 10
+
+
 def test_nothing_is_written_for_no_usable_line_or_a_delivery_merged_before(spark, table):
     assert merge_lines(table, delivered(spark, a=CHANGES), "march")
     with mock.patch.object(Warehouse, "_write") as write:
