@@ -1,5 +1,6 @@
 """Names that should match across tables and do not."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,36 +50,45 @@ def unmatched_names(
     )
 
 
-def match_misspelt(facts: DataFrame, universities: DataFrame) -> DataFrame:
+def match_misspelt(facts: DataFrame, universities: DataFrame, keys_per_task: int = 250_000) -> DataFrame:
     """(uniname, n_rows, n_candidates, matched_name) for unregistered names. Candidates are exactly one edit away.
 
     Two names are one edit apart exactly if they share one of the keys of `_edit_keys`, and then they share only one.
-    So the register is counted per key, and no pairs of names are formed.
+    So the register is counted per key, and no pairs of names are formed. `keys_per_task` does not change the result.
     """
     register, registered = materialize_and_measure(
-        universities.select(F.col("uni_name").alias("uniname")).dropna().distinct(), longest=F.max(F.length("uniname"))
+        universities.select(F.col("uni_name").alias("uniname")).dropna().distinct(),
+        longest=F.max(F.length("uniname")),
+        keys=_most_edit_keys(F.length("uniname")),
     )
     counts = facts.where(is_known(F.col("uniname"))).groupBy("uniname").agg(F.count("*").alias("n_rows"))
     # A left join, because an anti join would be moved below the aggregation, onto the skewed facts.
     unknown = counts.join(register.withColumn("known", F.lit(True)), "uniname", "left").where(F.isnull("known"))
+    # A name that is two characters longer than any registered one has no candidate, and is not taken apart.
+    length = F.when(F.length("uniname") <= (registered["longest"] or 0) + 1, F.length("uniname")).otherwise(0)
+    unknown, asked = materialize_and_measure(unknown, keys=_most_edit_keys(length))
+    tasks = max(shuffle_partitions(facts.sparkSession), math.ceil((registered["keys"] + asked["keys"]) / keys_per_task))
 
     candidates = (
-        _with_edit_keys(register, F.length("uniname"), shortened=-1, whole=-2)
+        _with_edit_keys(register, F.length("uniname"), tasks, shortened=-1, whole=-2)
         .groupBy("edit", "rest")
         .agg(F.count("*").alias("n"), F.min("uniname").alias("candidate"))
     )
-    # A name that is two characters longer than any registered one has no candidate, and is not taken apart.
-    length = F.when(F.length("uniname") <= (registered["longest"] or 0) + 1, F.length("uniname")).otherwise(0)
     n_candidates = F.coalesce(F.sum("n"), F.lit(0))
     return (
-        _with_edit_keys(unknown, length, shortened=-2, whole=-1)
-        .join(candidates, ["edit", "rest"], "left")
+        _with_edit_keys(unknown, length, tasks, shortened=-2, whole=-1)
+        # Spark takes the keys to be as small as the names, and would send all of them to every task.
+        .join(candidates.hint("merge"), ["edit", "rest"], "left")
         .groupBy("uniname", "n_rows")
         .agg(n_candidates.alias("n_candidates"), F.when(n_candidates == 1, F.min("candidate")).alias("matched_name"))
     )
 
 
-def _with_edit_keys(names: DataFrame, length: Column, shortened: int, whole: int) -> DataFrame:
+def _most_edit_keys(length: Column) -> Column:
+    return F.coalesce(F.sum(2 * length + 1), F.lit(0))
+
+
+def _with_edit_keys(names: DataFrame, length: Column, tasks: int, shortened: int, whole: int) -> DataFrame:
     """One row for each distinct (edit, rest) under which a `uniname` meets the names one edit away.
 
     For a replaced character, `edit` is its position and `rest` the name without it. For an inserted or deleted one,
@@ -94,10 +104,11 @@ def _with_edit_keys(names: DataFrame, length: Column, shortened: int, whole: int
     )
     return (
         # Each name becomes many rows, so the names are spread over all tasks however small they are together.
-        names.repartition(shuffle_partitions(names.sparkSession), name)
+        names.repartition(tasks, name)
         .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("rest", F.when(position == 0, name).otherwise(F.overlay(name, F.lit(""), position, 1)))
         .withColumn("edit", F.explode(edits))
+        .repartition(tasks, "edit", "rest")
     )
 
 
