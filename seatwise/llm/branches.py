@@ -27,9 +27,9 @@ def grams_of(tokens: Tokens, trunk: Contexts, depth: int, rows: np.ndarray | int
     states = trunk.longest_suffixes(tokens)
     grams = records(gram_layout(depth), tokens.hashes, states, NO_TOKEN, rows)
     matched, reach = trunk.depths[states], np.minimum(tokens.places + 1, depth)
+    nearest, left = np.arange(-1, len(states) - 1) - matched, reach - matched
     for step in range(depth):
-        at = np.flatnonzero(matched + step < reach)
-        grams["earlier"][at, step] = tokens.hashes[at - matched[at] - step - 1]
+        grams["earlier"][:, step] = tokens.hashes.take(nearest - step, mode="wrap") * (left > step)
     return grams
 
 

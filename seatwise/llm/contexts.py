@@ -27,13 +27,14 @@ class Contexts(NamedTuple):
     def longest_suffixes(self, tokens: Tokens) -> np.ndarray:
         """For each token, the state of the longest context in the tree that its text has before it."""
         index = pd.Index(self.hashes)
-        states, matching = np.full(len(tokens.hashes), ROOT, np.int32), np.arange(len(tokens.hashes))
-        for depth in range(1, self.depths.max() + 1):
-            matching = matching[tokens.places[matching] >= depth - 1]
-            # Before the first word of a block, index -1 finds an end token like before any other first word.
+        # Before the first word of a block, index -1 finds an end token like before any other first word.
+        found = index.get_indexer(longer_contexts(self.hashes[[ROOT]], np.roll(tokens.hashes, 1)))
+        states, matching = np.maximum(found, ROOT).astype(np.int32), np.flatnonzero(found >= 0)
+        for depth in range(2, self.depths.max() + 1):
+            matching = matching.compress(tokens.places[matching] >= depth - 1)
             found = index.get_indexer(longer_contexts(self.hashes[states[matching]], tokens.hashes[matching - depth]))
-            matching = matching[found >= 0]
-            states[matching] = found[found >= 0]
+            matching = matching.compress(found >= 0)
+            states[matching] = found.compress(found >= 0)
         return states
 
     def with_ancestors(self, counts: np.ndarray) -> np.ndarray:

@@ -50,6 +50,8 @@ _FIGURES = ("n_known", "base_score", "score")
 _LEXICON_WORDS, _LEXICON_SHARE = 1 << 19, 0.1
 # Fewer bytes of text than this are not worth a pass of their own.
 _PASS_BYTES = 1 << 27
+# Most states occur in most shards, so a shard sends its sums for so many states together.
+_STATES_PER_CELL = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A pair of the trunk whose probability a shard of branches needs, and the reply.
@@ -333,17 +335,23 @@ def _stems(branches: DataFrame, trunk_size: int) -> np.ndarray:
 
 def _sum_by_state(cells: DataFrame, contexts: Contexts, **terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """(term, state): each function of the count records, summed over all shards."""
+    layout = np.dtype([("state", "<i8"), *((name, "<f8") for name in terms)])
+    tasks = min(shuffle_partitions(cells.sparkSession), math.ceil(len(contexts.hashes) / _STATES_PER_CELL))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in range(len(batch)):
                 counts = from_cells(batch["cell"][shard : shard + 1], COUNT)
                 states = np.flatnonzero(np.bincount(counts["state"]))
-                summed = {name: np.bincount(counts["state"], term(counts))[states] for name, term in terms.items()}
-                yield pa.record_batch({"state": states, **summed})
+                summed = (np.bincount(counts["state"], term(counts))[states] for term in terms.values())
+                yield to_cells(records(layout, states, *summed), states // _STATES_PER_CELL % tasks)
 
-    by_shard = cells.mapInArrow(sums, ", ".join(["state long", *(f"{name} double" for name in terms)]))
-    table = by_shard.groupBy("state").agg(*(F.sum(name).alias(name) for name in terms)).toArrow()
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        added = merge_cells(batches, layout, lambda some: add_records(some, some["state"], layout.names[1:]))
+        yield pa.record_batch({name: added[name].copy() for name in layout.names})
+
+    columns = ", ".join(["state long", *(f"{name} double" for name in terms)])
+    table = cells.mapInArrow(sums, CELLS).repartitionById(tasks, "shard").mapInArrow(add_cells, columns).toArrow()
     result = np.zeros((len(terms), len(contexts.hashes)))
     result[:, table["state"].to_numpy()] = [table[name].to_numpy() for name in terms]
     return result

@@ -10,8 +10,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 
-from seatwise.llm.batches import offsets_of, ranges, run_starts, slice_bounds, word_hashes
+from seatwise.llm.batches import offsets_of, ranges, run_starts, scramble, slice_bounds
 
 # The token that ends a text. It also stands before the first word, as its only context.
 END = np.uint64(1)
@@ -27,6 +28,9 @@ _SLICE_RECORDS = 1 << 18
 _HEADER_BYTES = 4
 # 2**64 over the golden ratio: its multiples lie so far apart that no two pairs with small tokens share a key.
 _STATE_STEP = np.uint64(0x9E3779B97F4A7C15)
+# Words of up to so many bytes are hashed all at once, 8 bytes at a time. Longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 64
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 COUNT = np.dtype([("token", "<u8"), ("state", "<i4"), ("count", "<i8")])
 
@@ -49,12 +53,12 @@ def token_blocks(
     index = pd.Index(lexicon, np.uint64)
     for batch in batches:
         for start, stop in slice_bounds(batch["text"], _BLOCK_BYTES, _BLOCK_ROWS):
-            words, counts = word_hashes(batch["text"][start:stop])
+            words, counts = _hashed_words(batch["text"][start:stop])
             found = index.get_indexer(words)
             words = np.where(found < 0, words, (found + 1).astype(np.uint64) + END)
             hashes = np.insert(words, offsets_of(counts)[1:], END)
             yield batch[start:stop], Tokens(hashes, ranges(np.zeros_like(counts), counts + 1), counts + 1)
-    # Arrow would keep the room of the split words from the worker's next task.
+    # Arrow would keep the room that it no longer needs from the worker's next task.
     pa.default_memory_pool().release_unused()
 
 
@@ -135,6 +139,33 @@ def merge_cells(
     return add(np.concatenate(pieces))
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word, straight from the bytes of the texts, and the number of words in each text.
+
+    Words lie between ASCII white space, and A to Z count as a to z.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    joined = b" ".join([b"", *encoded, b" " * 8]).lower()
+    octets = np.frombuffer(joined, np.uint8)
+    is_space = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def extended(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble(hashes + (eight_from[places] & _LOW_BYTES.take(left, mode="clip")))
+
+    hashes, at = extended(_STATE_STEP, starts, lengths), np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[at] = extended(hashes[at], starts[at] + done, lengths[at] - done)
+        at = at[lengths[at] > done + 8]
+    long_words = (joined[start : start + length] for start, length in zip(starts[at], lengths[at]))
+    hashes[at] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64, len(at))
+    words_before = np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
+    # The length tells apart words that differ only by zero bytes at their end.
+    return hashes + lengths.view(np.uint64), np.diff(words_before)
+
+
 def _compressed(packed: np.ndarray) -> bytes:
     planes = np.ascontiguousarray(packed.view(np.uint8).reshape(len(packed), -1).T)
     return len(packed).to_bytes(_HEADER_BYTES, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)

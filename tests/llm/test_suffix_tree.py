@@ -4,12 +4,15 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from seatwise.llm import suffix_tree
 from seatwise.llm.suffix_tree import fit_suffix_tree, score_texts
+from seatwise.llm.token_cells import token_blocks
 from tests.llm.corpus import ODD_ROWS, checked_rows, document, documents, lowered, with_clashing_columns, words
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, stage_totals, tuples
 
 END = None
 FIGURES = ("n_tokens", "n_known", "base_score", "score")
@@ -109,3 +112,23 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 def test_a_tree_that_has_learned_nothing(spark):
     scored = score_texts(documents(spark, [document(1, "a b")]), fit_suffix_tree(documents(spark, [])))
     assert_rows(scored.select(*FIGURES), [(3, 0, 0.0, 0.0)])
+
+
+def test_sums_by_state_do_not_take_a_row_for_each_state_and_shard(spark):
+    text = " ".join(f"w{number}" for number in random.Random(0).choices(range(500), k=10_000))
+    tree = fit_suffix_tree(documents(spark, [document(1, text)]), depth=1)
+    with stage_totals(spark) as totals:
+        (sums,) = suffix_tree._sum_by_state(tree.counts, tree.smoothing.contexts, total=lambda counts: counts["count"])
+    assert sorted(sums) == sorted([10_001, 1, *Counter(text.split()).values()])
+    assert 0 < totals["shuffled"] < len(sums) / 10
+
+
+def test_two_tokens_have_the_same_hash_exactly_if_they_are_the_same_word():
+    stems = ["a" * length for length in range(80)]
+    texts = [" ".join(stem + end for stem in stems) for end in ("", "b", "B", "\0", "é", "É", "\x1f\xa0")]
+    texts += ["", " \t\n\v\f\r", "\ra\x08b\x0ec\fa", "abcdefgh12345678 12345678abcdefgh"]
+    ((_, tokens),) = token_blocks([pa.record_batch({"text": ["skipped", *texts]})[1:]])
+    expected = [[*words(lowered(text)), END] for text in texts]
+    assert tokens.lengths.tolist() == [len(each) for each in expected]
+    pairs = set(zip(sum(expected, []), tokens.hashes.tolist(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(np.unique(tokens.hashes))
