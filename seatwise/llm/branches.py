@@ -4,91 +4,126 @@ The frequent contexts form the trunk, which every task knows. A branch is any ot
 trunk, together with all longer contexts that end in it. It lies whole in one shard, and being rare it is no hot key.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
-from seatwise.llm.batches import scramble
+from seatwise.llm.batches import offsets_of
 from seatwise.llm.contexts import Contexts
-from seatwise.llm.token_cells import COUNT, Tokens, add_counts, pair_keys, records
+from seatwise.llm.keys import KeyIndex, large_groups, spread
+from seatwise.llm.token_cells import (
+    COUNT,
+    PIECE_RECORDS,
+    Records,
+    Tokens,
+    add_counts,
+    concatenated,
+    count_pairs,
+    pair_keys,
+    records,
+)
 
 # Stands for the tokens beyond the tree's depth or the start of a text.
 NO_TOKEN = 0
+# The first bits of its key put a branch into one of the lots in which a shard is grown.
+_KEY_BITS, _LOT_BITS = 32, 5
 
 
-def gram_layout(depth: int) -> np.dtype:
-    """A token, its longest context in the trunk, the tokens before that context (nearest first) and its row."""
-    return np.dtype([("token", "<u8"), ("state", "<i4"), ("earlier", "<u8", (max(depth, 1),)), ("row", "<i8")])
+def gram_layout(depth: int, with_row: bool = False) -> np.dtype:
+    """A token, its longest context in the trunk, the tokens before that context (nearest first) and maybe its row."""
+    earlier = [(f"earlier_{step}", "<u8") for step in range(max(depth, 1))]
+    return np.dtype([("token", "<u8"), ("state", "<i8"), *earlier, *([("row", "<i8")] if with_row else [])])
 
 
-def grams_of(tokens: Tokens, trunk: Contexts, depth: int, rows: np.ndarray | int = 0) -> np.ndarray:
-    """A record of `gram_layout` for each token."""
+def grams_of(tokens: Tokens, trunk: Contexts, depth: int, rows: np.ndarray | None = None) -> Records:
+    """A record of `gram_layout` for each token. `rows` has a number for each text."""
     states = trunk.longest_suffixes(tokens)
-    grams = records(gram_layout(depth), tokens.hashes, states, NO_TOKEN, rows)
-    matched, reach = trunk.depths[states], np.minimum(tokens.places + 1, depth)
-    nearest, left = np.arange(-1, len(states) - 1) - matched, reach - matched
-    for step in range(depth):
-        grams["earlier"][:, step] = tokens.hashes.take(nearest - step, mode="wrap") * (left > step)
+    grams = Records.empty(gram_layout(depth, rows is not None), len(states))
+    grams["token"], grams["state"] = tokens.hashes, states
+    if rows is not None:
+        grams["row"] = np.repeat(rows, tokens.lengths)
+    matched, at, left = trunk.depths[states], np.arange(len(states)), np.minimum(tokens.places + 1, depth)
+    at -= matched
+    left -= matched
+    for step, earlier in enumerate(_earlier_tokens(grams)):
+        at -= 1
+        tokens.hashes.take(at, mode="wrap", out=earlier)
+        earlier *= left > step
     return grams
 
 
-def leaves_trunk(grams: np.ndarray) -> np.ndarray:
+def leaves_trunk(grams: Records) -> np.ndarray:
     """Whether each gram has a longer context than its state in the trunk."""
-    return grams["earlier"][:, 0] != NO_TOKEN
+    return grams["earlier_0"] != NO_TOKEN
 
 
-def branch_keys(grams: np.ndarray) -> np.ndarray:
+def branch_keys(grams: Records) -> np.ndarray:
     """A hash that all grams of a branch share."""
-    return scramble(pair_keys(grams["earlier"][:, 0], grams["state"]))
-
-
-def grow_branches(grams: np.ndarray, trunk_size: int, least_count: int) -> np.ndarray:
-    """The records of `Branches` with every context that `least_count` of the grams have."""
-    states, at, size, found = grams["state"].copy(), np.arange(len(grams)), trunk_size, []
-    for earlier in grams["earlier"].T:
-        at = at[earlier[at] != NO_TOKEN]
-        numbers = pd.factorize(pair_keys(earlier[at], states[at]))[0]
-        is_candidate = np.bincount(numbers) >= least_count
-        goes_on = is_candidate[numbers]
-        at, numbers = at[goes_on], (np.cumsum(is_candidate) - 1)[numbers[goes_on]]
-        nodes = np.zeros(is_candidate.sum(), COUNT)
-        nodes["token"][numbers], nodes["state"][numbers] = earlier[at], states[at]
-        states[at] = size + numbers
-        size += len(nodes)
-        found += [nodes, add_counts(records(COUNT, grams["token"][at], states[at], 1))]
-    return np.concatenate(found)
+    return spread(pair_keys(grams["earlier_0"], grams["state"])) >> (64 - _KEY_BITS)
+
+
+def grow_branches(pieces: Iterable[Records], trunk_size: int, least_count: int) -> Records:
+    """The records of `Branches` with every context that `least_count` of the grams in one or more pieces have."""
+    size, nodes, counts = trunk_size, [], []
+    for grams in _lots(pieces):
+        states, at = grams["state"], np.arange(len(grams))
+        for earlier in _earlier_tokens(grams):
+            longer = np.flatnonzero(earlier.take(at) != NO_TOKEN)
+            at, states = at.take(longer), states.take(longer)
+            members, firsts, totals = large_groups(pair_keys(earlier.take(at), states), least_count)
+            nodes.append(records(COUNT, earlier[at[firsts]], states[firsts], 0))
+            at, states = at.take(members), np.arange(size, size + len(totals)).repeat(totals)
+            size += len(totals)
+            counts.append(count_pairs(grams["token"].take(at), states))
+    return concatenated(nodes + counts)
+
+
+def _lots(pieces: Iterable[Records]) -> Iterator[Records]:
+    """The same grams in lots of whole branches, which are small enough to be counted in the processor's cache."""
+    lots = [[] for _ in range(1 << _LOT_BITS)]
+    for grams in pieces:
+        numbers = (branch_keys(grams) >> (_KEY_BITS - _LOT_BITS)).astype(np.uint8)
+        grams, offsets = grams.take(numbers.argsort(kind="stable")), offsets_of(np.bincount(numbers)).tolist()
+        for lot, start, stop in zip(lots, offsets, offsets[1:]):
+            lot.append(grams.part(start, stop))
+    return map(concatenated, filter(None, lots))
+
+
+def _earlier_tokens(grams: Records) -> list[np.ndarray]:
+    return [grams[name] for name in grams.layout.names if name.startswith("earlier_")]
 
 
 class Branches:
     """Whole branches with all their counts, from `COUNT` records.
 
-    A record that counts 0 is a node: the context of its state with its token before it. Nodes take the state numbers
-    after those of the trunk, in their order.
+    A record that counts 0 is a node: the context of its state with its token before it. Nodes come first, and take
+    the state numbers after those of the trunk, in their order.
     """
 
-    def __init__(self, packed: np.ndarray, trunk_size: int, strength: float):
-        self._nodes, self._counts = packed[packed["count"] == 0], packed[packed["count"] > 0]
+    def __init__(self, packed: Records, trunk_size: int, strength: float):
+        n_nodes = len(packed) - np.count_nonzero(packed["count"])
+        self._nodes, self._counts = packed.part(0, n_nodes), packed.part(n_nodes, len(packed))
         self._trunk_size = trunk_size
-        self._parents = np.concatenate([np.arange(trunk_size, dtype=np.int32), self._nodes["state"]])
+        self._parents = np.concatenate([np.arange(trunk_size), self._nodes["state"]])
         self._totals = np.bincount(self._counts["state"], self._counts["count"], len(self._parents))
         self._strengths = strength * np.bincount(self._counts["state"], minlength=len(self._parents))
 
     @cached_property
-    def _node_index(self) -> pd.Index:
-        return pd.Index(pair_keys(self._nodes["token"], self._nodes["state"]))
+    def _node_index(self) -> KeyIndex:
+        return KeyIndex(pair_keys(self._nodes["token"], self._nodes["state"]))
 
     @cached_property
-    def _count_index(self) -> pd.Index:
-        return pd.Index(pair_keys(self._counts["token"], self._counts["state"]))
+    def _count_index(self) -> KeyIndex:
+        return KeyIndex(pair_keys(self._counts["token"], self._counts["state"]))
 
-    def longest_suffixes(self, grams: np.ndarray) -> np.ndarray:
+    def longest_suffixes(self, grams: Records) -> np.ndarray:
         """The state of each gram's longest context here, or else its state in the trunk."""
         states, matching = grams["state"].copy(), np.arange(len(grams))
-        for earlier in grams["earlier"].T:
-            found = self._node_index.get_indexer(pair_keys(earlier[matching], states[matching]))
-            matching = matching[found >= 0]
-            states[matching] = self._trunk_size + found[found >= 0]
+        for earlier in _earlier_tokens(grams):
+            found = self._node_index.find(pair_keys(earlier[matching], states[matching]))
+            matching = matching.compress(found >= 0)
+            states[matching] = self._trunk_size + found.compress(found >= 0)
         return states
 
     def mixture(self, tokens: np.ndarray, states: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
@@ -96,31 +131,36 @@ class Branches:
         stems, own, rest = states.copy(), np.zeros(len(tokens)), np.ones(len(tokens))
         while len(at := np.flatnonzero(stems >= self._trunk_size)):
             inner = stems[at]
-            found = self._count_index.get_indexer(pair_keys(tokens[at], inner))
+            found = self._count_index.find(pair_keys(tokens[at], inner))
             weights = rest[at] / (self._totals[inner] - left_out + self._strengths[inner])
             own[at] += weights * (np.where(found >= 0, self._counts["count"][found], 0) - left_out)
             rest[at], stems[at] = weights * self._strengths[inner], self._parents[inner]
         return stems, own, rest
 
-    def trunk_pairs(self) -> np.ndarray:
+    def trunk_pairs(self) -> Records:
         """The `COUNT` records of the trunk that these branches lean on."""
-        parents = self._parents[self._counts["state"]]
-        is_first = parents < self._trunk_size
-        return add_counts(records(COUNT, self._counts["token"], parents, self._counts["count"])[is_first])
+        first = self._counts.compress((self._parents < self._trunk_size)[self._counts["state"]])
+        first["state"] = self._parents[first["state"]]
+        return add_counts(first)
 
-    def pruned(self, trunk_keys: np.ndarray, probabilities: np.ndarray, least_divergence: float) -> np.ndarray:
+    def pruned(self, trunk_keys: np.ndarray, probabilities: np.ndarray, least_divergence: float) -> Records:
         """The records of the nodes that diverge from their suffix or lead to one that does.
 
         It takes the keys of `trunk_pairs`, and their probabilities with one occurrence left out.
         """
-        tokens, states, counts = (self._counts[name] for name in COUNT.names)
-        stems, own, rest = self.mixture(tokens, self._parents[states], left_out=1)
-        suffix = own + rest * probabilities[pd.Index(trunk_keys).get_indexer(pair_keys(tokens, stems))]
-        ratios = ((counts - 1) / suffix + self._strengths[states]) / (self._totals - 1 + self._strengths)[states]
-        kept = np.bincount(states, counts * np.log(ratios), len(self._parents)) >= least_divergence
+        trunk, terms = KeyIndex(trunk_keys), np.empty(len(self._counts))
+        for at in range(0, len(terms), PIECE_RECORDS):
+            tokens, states, counts = (self._counts[name][at : at + PIECE_RECORDS] for name in COUNT.names)
+            stems, own, rest = self.mixture(tokens, self._parents[states], left_out=1)
+            suffix = own + rest * probabilities[trunk.find(pair_keys(tokens, stems))]
+            strengths = self._strengths[states]
+            ratios = ((counts - 1) / suffix + strengths) / (self._totals[states] - 1 + strengths)
+            terms[at : at + PIECE_RECORDS] = counts * np.log(ratios)
+        states = self._counts["state"]
+        kept = np.bincount(states, terms, len(self._parents)) >= least_divergence
         kept[: self._trunk_size] = True
         while not kept[self._parents[kept]].all():
             kept[self._parents[kept]] = True
-        packed = np.concatenate([self._nodes[kept[self._trunk_size :]], self._counts[kept[states]]])
+        packed = concatenated([self._nodes.compress(kept[self._trunk_size :]), self._counts.compress(kept[states])])
         packed["state"] = (np.cumsum(kept) - 1)[packed["state"]]
         return packed

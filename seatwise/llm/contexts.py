@@ -1,49 +1,60 @@
 """The arithmetic of a probabilistic suffix tree, on the part of the counts that one task holds."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from seatwise.llm.batches import scramble
-from seatwise.llm.token_cells import Tokens, add_counts, pair_keys
+from seatwise.llm.keys import KeyIndex, spread
+from seatwise.llm.token_cells import Records, Tokens, add_counts, concatenated, pair_keys
 
 ROOT = 0
 
 
-def longer_contexts(contexts: np.ndarray, earlier_tokens: np.ndarray) -> np.ndarray:
-    """The hash of each context with one more token before it. The empty context has hash 0."""
-    return scramble(contexts) + earlier_tokens
+def longer_contexts(seeds: np.ndarray, earlier_tokens: np.ndarray) -> np.ndarray:
+    """The hash of each context with one more token before it, from its scrambled hash. The empty context has hash 0."""
+    longer = spread(earlier_tokens)
+    longer += seeds
+    return longer
 
 
-class Contexts(NamedTuple):
+@dataclass(frozen=True)
+class Contexts:
     """The nodes of a tree by state number. A node's parent is its context without the earliest token."""
 
     hashes: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
 
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self.hashes)
+
+    @cached_property
+    def _seeds(self) -> np.ndarray:
+        return scramble(self.hashes)
+
     def longest_suffixes(self, tokens: Tokens) -> np.ndarray:
         """For each token, the state of the longest context in the tree that its text has before it."""
-        index = pd.Index(self.hashes)
+        index, seeds = self._index, self._seeds
         # Before the first word of a block, index -1 finds an end token like before any other first word.
-        found = index.get_indexer(longer_contexts(self.hashes[[ROOT]], np.roll(tokens.hashes, 1)))
-        states, matching = np.maximum(found, ROOT).astype(np.int32), np.flatnonzero(found >= 0)
+        found = index.find(longer_contexts(seeds[ROOT], np.roll(tokens.hashes, 1)))
+        states, matching = np.maximum(found, ROOT), np.flatnonzero(found >= 0)
         for depth in range(2, self.depths.max() + 1):
             matching = matching.compress(tokens.places[matching] >= depth - 1)
-            found = index.get_indexer(longer_contexts(self.hashes[states[matching]], tokens.hashes[matching - depth]))
+            found = index.find(longer_contexts(seeds[states[matching]], tokens.hashes[matching - depth]))
             matching = matching.compress(found >= 0)
             states[matching] = found.compress(found >= 0)
         return states
 
-    def with_ancestors(self, counts: np.ndarray) -> np.ndarray:
+    def with_ancestors(self, counts: Records) -> Records:
         """Counts under longest contexts, added to all their suffixes too."""
         levels = [counts]
-        while len(shorter := levels[-1][levels[-1]["state"] != ROOT]):
+        while len(shorter := levels[-1].compress(levels[-1]["state"] != ROOT)):
             shorter["state"] = self.parents[shorter["state"]]
             levels.append(add_counts(shorter))
-        return add_counts(np.concatenate(levels))
+        return add_counts(concatenated(levels))
 
     def nearest_kept(self, passed: np.ndarray) -> np.ndarray:
         """For each state, its longest suffix that passed or leads to one that did."""
@@ -72,21 +83,21 @@ class Smoothing:
 class CountShard:
     """All counts of some tokens, in whatever state."""
 
-    def __init__(self, counts: np.ndarray, smoothing: Smoothing):
-        self._index = pd.Index(pair_keys(counts["token"], counts["state"]))
+    def __init__(self, counts: Records, smoothing: Smoothing):
+        self._index = KeyIndex(pair_keys(counts["token"], counts["state"]))
         # A pair that is not there has index -1 and so finds the appended 0.
         self._counts = np.append(counts["count"], 0)
         self._smoothing = smoothing
 
     def count(self, tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
         """How often each token followed its state."""
-        return self._counts[self._index.get_indexer(pair_keys(tokens, states))]
+        return self._counts[self._index.find(pair_keys(tokens, states))]
 
     def probability(self, tokens: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """Of each token in its state, as if `left_out` of its occurrences there had not been seen."""
-        smoothing, inner = self._smoothing, states != ROOT
+        smoothing, inner = self._smoothing, np.flatnonzero(states != ROOT)
         fallback = np.full(len(tokens), 1 / (smoothing.vocabulary + 1))
-        if inner.any():
+        if len(inner):
             fallback[inner] = self.probability(tokens[inner], smoothing.contexts.parents[states[inner]], left_out)
         strengths = smoothing.strengths[states]
         seen, total = self.count(tokens, states) - left_out, smoothing.totals[states] - left_out

@@ -11,10 +11,11 @@ told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,12 +28,18 @@ from seatwise.llm.batches import run_starts, scramble
 from seatwise.llm.branches import Branches, branch_keys, gram_layout, grams_of, grow_branches, leaves_trunk
 from seatwise.llm.columns import attach, text_of
 from seatwise.llm.contexts import ROOT, Contexts, CountShard, Smoothing, longer_contexts
+from seatwise.llm.keys import KeyIndex, large_groups, spread
 from seatwise.llm.token_cells import (
     CELLS,
     COUNT,
+    PIECE_BYTES,
+    PIECE_RECORDS,
+    Outbox,
+    Records,
     add_counts,
     add_records,
     cell_slices,
+    count_pairs,
     from_cells,
     merge_cells,
     pair_keys,
@@ -55,13 +62,13 @@ _STATES_PER_CELL = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A pair of the trunk whose probability a shard of branches needs, and the reply.
-_REQUEST = np.dtype([("token", "<u8"), ("state", "<i4"), ("sender", "<i4")])
-_REPLY = np.dtype([("probability", "<f8"), ("sender", "<i4")])
+_REQUEST = np.dtype([("token", "<u8"), ("state", "<i8"), ("sender", "<i8")])
+_REPLY = np.dtype([("probability", "<f8"), ("sender", "<i8")])
 # A token that its shard has to score, the row that asks, and what `Branches.mixture` has found.
-_QUESTION = np.dtype([("token", "<u8"), ("row", "<i8"), ("state", "<i4"), ("own", "<f8"), ("rest", "<f8")])
+_QUESTION = np.dtype([("token", "<u8"), ("row", "<i8"), ("state", "<i8"), ("own", "<f8"), ("rest", "<f8")])
 # Part of a row's figures. The row's own task adds the hashes and `n_tokens` to its part; in all others they are 0.
-_IDENTITY = ("row", "id_hash", "text_hash", "n_tokens")
-_PART = np.dtype([(name, "<i8") for name in _IDENTITY] + [(name, "<f8") for name in _FIGURES])
+_WHOLE_FIELDS, _SCORES = ("row", "id_hash", "text_hash", "n_tokens", "n_known"), _FIGURES[1:]
+_PART = np.dtype([(name, "<i8") for name in _WHOLE_FIELDS] + [(name, "<f8") for name in _SCORES])
 # What the cells that reach a shard hold, in the order in which it reads them.
 _COUNTS, _QUESTIONS, _REPLIES, _PARTS = range(4)
 _MAIL = f"{CELLS}, holds long"
@@ -131,7 +138,7 @@ def fit_suffix_tree(
         branches = _prune_branches(candidates, counts, smoothing, strength, least_divergence, shards)
         release(candidates)
 
-    def divergence(counts: np.ndarray) -> np.ndarray:
+    def divergence(counts: Records) -> np.ndarray:
         shard, tokens, states = CountShard(counts, smoothing), counts["token"], counts["state"]
         own, suffix = (shard.probability(tokens, each, left_out=1) for each in (states, contexts.parents[states]))
         return counts["count"] * np.log(own / suffix)
@@ -174,9 +181,7 @@ def score_texts(
             some = some.sortWithinPartitions("id_hash", "text_hash").withColumn("row", F.monotonically_increasing_id())
             parts = _answer(_follow_branches(_ask(some, tree), tree, frequent), tree)
             sums.append(materialize(_add_up(parts, tree.shards)))
-    found = reduce(DataFrame.union, sums).select(
-        F.struct("id_hash", "text_hash").alias("key"), "n_tokens", F.col("n_known").cast("long"), "base_score", "score"
-    )
+    found = reduce(DataFrame.union, sums).select(F.struct("id_hash", "text_hash").alias("key"), "n_tokens", *_FIGURES)
     return attach(docs, key, found.dropDuplicates(["key"]))
 
 
@@ -210,20 +215,23 @@ def _frequent_contexts(texts: DataFrame, lexicon: Broadcast, depth: int, least_s
     contexts never reach the shuffle.
     """
 
+    def report(contexts: np.ndarray, parents: np.ndarray, length: int, excess: np.ndarray) -> pa.RecordBatch:
+        found = [contexts.view(np.int64), parents.view(np.int64), np.full(len(contexts), length), excess]
+        return pa.record_batch(found, ["context", "parent", "depth", "excess"])
+
     def excesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens in token_blocks(batches, lexicon.value):
-            matching = np.arange(len(tokens.hashes))
-            contexts = parents = np.zeros_like(tokens.hashes)
-            for length in range(depth + 1):
-                numbers, distinct = pd.factorize(contexts)
-                excess = np.bincount(numbers) - (least_share / 2 * len(tokens.hashes) if length else 0.0)
-                their_parents = np.empty_like(distinct)
-                their_parents[numbers] = parents
-                found = [distinct.view(np.int64), their_parents.view(np.int64), np.full(len(distinct), length), excess]
-                yield pa.record_batch(found, ["context", "parent", "depth", "excess"]).filter(excess > 0)
-                goes_on = (excess > 0)[numbers] & (tokens.places[matching] >= length)
-                matching, parents = matching[goes_on], contexts[goes_on]
-                contexts = longer_contexts(parents, tokens.hashes[matching - length - 1])
+            size, root = len(tokens.hashes), np.zeros(1, np.uint64)
+            yield report(root, root, 0, np.array([float(size)]))
+            allowance = least_share / 2 * size
+            matching, parents, numbers = np.arange(size), root, np.zeros(size, np.int64)
+            for length in range(1, depth + 1):
+                goes_on = np.flatnonzero(tokens.places.take(matching) >= length - 1)
+                matching, numbers = matching.take(goes_on), numbers.take(goes_on)
+                contexts = longer_contexts(scramble(parents).take(numbers), tokens.hashes.take(matching - length))
+                members, firsts, counts = large_groups(contexts, math.floor(allowance) + 1)
+                yield report(contexts[firsts], parents[numbers[firsts]], length, counts - allowance)
+                matching, parents, numbers = matching[members], contexts[firsts], np.arange(len(counts)).repeat(counts)
 
     sums = texts.mapInArrow(excesses, "context long, parent long, depth long, excess double")
     sums = sums.groupBy("depth", "context", "parent").agg(F.sum("excess").alias("excess"))
@@ -236,7 +244,7 @@ def _frequent_contexts(texts: DataFrame, lexicon: Broadcast, depth: int, least_s
             states[context] = len(states)
             parents.append(states[parent])
             depths.append(length)
-    return Contexts(np.array(list(states)).view(np.uint64), np.array(parents, np.int32), np.array(depths)), n_tokens
+    return Contexts(np.array(list(states)).view(np.uint64), np.array(parents), np.array(depths)), n_tokens
 
 
 def _count_tokens(texts: DataFrame, lexicon: Broadcast, contexts: Contexts, shards: int) -> DataFrame:
@@ -248,7 +256,7 @@ def _count_tokens(texts: DataFrame, lexicon: Broadcast, contexts: Contexts, shar
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens in token_blocks(batches, lexicon.value):
-            counts = add_counts(records(COUNT, tokens.hashes, contexts.longest_suffixes(tokens), 1))
+            counts = count_pairs(tokens.hashes, contexts.longest_suffixes(tokens))
             yield to_cells(counts, shard_of(pair_keys(counts["token"], counts["state"]), shards))
 
     def add_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,18 +277,21 @@ def _count_branches(
     texts: DataFrame, lexicon: Broadcast, trunk: Contexts, depth: int, least_count: int, shards: int
 ) -> DataFrame:
     """A cell per shard with its `Branches`: all contexts outside the trunk that occur `least_count` times."""
+    layout = gram_layout(depth)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in token_blocks(batches, lexicon.value):
+        outbox = Outbox(layout)
+        for _, tokens in token_blocks(batches, lexicon.value, PIECE_BYTES):
             grams = grams_of(tokens, trunk, depth)
             grams = grams.compress(leaves_trunk(grams))
-            yield to_cells(grams, shard_of(branch_keys(grams), shards))
+            yield from outbox.add(grams, shard_of(branch_keys(grams), shards))
+        yield from outbox.flush()
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = from_cells(pa.chunked_array([batch["cell"] for batch in batches], pa.binary()), gram_layout(depth))
-        shard, packed = shard_of(branch_keys(grams[:1]), shards), grow_branches(grams, len(trunk.hashes), least_count)
-        del grams
-        yield to_cells(packed, shard.repeat(len(packed)))
+        pieces = (grams for batch in batches for grams in cell_slices(batch["cell"], layout, PIECE_RECORDS))
+        if first := next(pieces, None):
+            packed = grow_branches(chain([first], pieces), len(trunk.hashes), least_count)
+            yield to_cells(packed, shard_of(branch_keys(first.part(0, 1)), shards).repeat(len(packed)))
 
     return materialize(texts.mapInArrow(send, CELLS).repartitionById(shards, "shard").mapInArrow(grow, CELLS))
 
@@ -330,10 +341,10 @@ def _stems(branches: DataFrame, trunk_size: int) -> np.ndarray:
             for packed in cell_slices(batch["cell"], COUNT):
                 yield pa.record_batch({"state": np.unique(packed["state"][packed["state"] < trunk_size])})
 
-    return branches.mapInArrow(stems, "state int").distinct().toArrow()["state"].to_numpy()
+    return branches.mapInArrow(stems, "state long").distinct().toArrow()["state"].to_numpy()
 
 
-def _sum_by_state(cells: DataFrame, contexts: Contexts, **terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _sum_by_state(cells: DataFrame, contexts: Contexts, **terms: Callable[[Records], np.ndarray]) -> np.ndarray:
     """(term, state): each function of the count records, summed over all shards."""
     layout = np.dtype([("state", "<i8"), *((name, "<f8") for name in terms)])
     tasks = min(shuffle_partitions(cells.sparkSession), math.ceil(len(contexts.hashes) / _STATES_PER_CELL))
@@ -347,8 +358,8 @@ def _sum_by_state(cells: DataFrame, contexts: Contexts, **terms: Callable[[np.nd
                 yield to_cells(records(layout, states, *summed), states // _STATES_PER_CELL % tasks)
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added = merge_cells(batches, layout, lambda some: add_records(some, some["state"], layout.names[1:]))
-        yield pa.record_batch({name: added[name].copy() for name in layout.names})
+        added = merge_cells(batches, layout, lambda some: add_records(some, spread(some["state"]), layout.names[1:]))
+        yield pa.record_batch({name: added[name] for name in layout.names})
 
     columns = ", ".join(["state long", *(f"{name} double" for name in terms)])
     table = cells.mapInArrow(sums, CELLS).repartitionById(tasks, "shard").mapInArrow(add_cells, columns).toArrow()
@@ -365,14 +376,14 @@ def _frequent_pairs(tree: SuffixTree, most: int) -> tuple[np.ndarray, np.ndarray
         for batch in batches:
             for shard in range(len(batch)):
                 counts = from_cells(batch["cell"][shard : shard + 1], COUNT)
-                pairs = counts[(counts["count"] >= least_count) & (kept[counts["state"]] == counts["state"])]
+                pairs = counts.compress((counts["count"] >= least_count) & (kept[counts["state"]] == counts["state"]))
                 keys = pair_keys(pairs["token"], pairs["state"]).view(np.int64)
                 found = CountShard(counts, smoothing).figures(pairs["token"], pairs["state"])
-                yield pa.record_batch([keys, pairs["count"].copy(), *found], ["key", "count", *_FIGURES])
+                yield pa.record_batch([keys, pairs["count"], *found], ["key", "count", *_FIGURES])
 
     pairs = tree.counts.mapInArrow(figures, ", ".join(["key long, count long", *(f"{n} double" for n in _FIGURES)]))
     table = pairs.orderBy(F.desc("count"), "key").limit(most).toArrow()
-    return table["key"].to_numpy().view(np.uint64), np.array([table[name].to_numpy() for name in _FIGURES])
+    return table["key"].to_numpy().view(np.uint64), np.column_stack([table[name].to_numpy() for name in _FIGURES])
 
 
 def _ask(numbered: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -380,37 +391,45 @@ def _ask(numbered: DataFrame, tree: SuffixTree) -> DataFrame:
     trunk, lexicon, depth, shards = tree.smoothing.contexts, tree.lexicon, tree.depth, tree.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, tokens in token_blocks(batches, lexicon.value):
+        questions, parts = Outbox(gram_layout(depth, with_row=True)), Outbox(_PART)
+        for block, tokens in token_blocks(batches, lexicon.value, PIECE_BYTES):
             rows = block["row"].to_numpy()
-            grams = grams_of(tokens, trunk, depth, np.repeat(rows, tokens.lengths))
-            keys = np.where(leaves_trunk(grams), branch_keys(grams), scramble(grams["row"].astype(np.uint64)))
-            yield _marked(to_cells(grams, shard_of(keys, shards)), _QUESTIONS)
-            parts = records(_PART, rows, block["id_hash"], block["text_hash"], tokens.lengths, 0, 0, 0)
-            yield _marked(_by_row(parts, shards), _PARTS)
+            grams = grams_of(tokens, trunk, depth, rows)
+            keys, staying = branch_keys(grams), np.flatnonzero(~leaves_trunk(grams))
+            keys[staying] = scramble(grams["row"][staying].view(np.uint64))
+            yield from _all_marked(questions.add(grams, shard_of(keys, shards)), _QUESTIONS)
+            own = records(_PART, rows, block["id_hash"], block["text_hash"], tokens.lengths, 0, 0, 0)
+            yield from _all_marked(parts.add(own, _row_shards(own, shards)), _PARTS)
+        yield from _all_marked(questions.flush(), _QUESTIONS)
+        yield from _all_marked(parts.flush(), _PARTS)
 
     return numbered.mapInArrow(ask, _MAIL)
 
 
 def _follow_branches(mail: DataFrame, tree: SuffixTree, frequent: Broadcast) -> DataFrame:
     """Find each token's longest kept context. Score the frequent pairs, and address the others to their shards."""
-    kept, strength, layout, shards = tree.kept, tree.strength, gram_layout(tree.depth), tree.shards
+    kept, strength, layout, shards = tree.kept, tree.strength, gram_layout(tree.depth, with_row=True), tree.shards
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, figures = pd.Index(frequent.value[0]), frequent.value[1]
-        branches = Branches(np.empty(0, COUNT), len(kept), strength)
+        index, figures = KeyIndex(frequent.value[0]), frequent.value[1]
+        branches = Branches(Records.empty(COUNT), len(kept), strength)
+        unsettled, parts = Outbox(_QUESTION), Outbox(_PART)
         for holds, cells in _by_content(batches):
             if holds == _COUNTS:
                 branches = Branches(from_cells(cells["cell"], COUNT), len(kept), strength)
             elif holds == _PARTS:
                 yield cells
             else:
-                for grams in cell_slices(cells["cell"], layout):
+                for grams in cell_slices(cells["cell"], layout, PIECE_RECORDS):
                     stems, own, rest = branches.mixture(grams["token"], branches.longest_suffixes(grams))
                     questions = records(_QUESTION, grams["token"], grams["row"], kept[stems], own, rest)
-                    found = index.get_indexer(pair_keys(questions["token"], questions["state"]))
+                    found = index.find(pair_keys(questions["token"], questions["state"]))
                     settled, left = questions.compress(found >= 0), questions.compress(found < 0)
-                    yield _marked(to_cells(left, shard_of(left["token"], shards)), _QUESTIONS)
-                    yield _marked(_by_row(_parts(settled, figures[:, found[found >= 0]]), shards), _PARTS)
+                    yield from _all_marked(unsettled.add(left, shard_of(left["token"], shards)), _QUESTIONS)
+                    sums = _parts(settled, figures.take(found.compress(found >= 0), axis=0).T)
+                    yield from _all_marked(parts.add(sums, _row_shards(sums, shards)), _PARTS)
+        yield from _all_marked(unsettled.flush(), _QUESTIONS)
+        yield from _all_marked(parts.flush(), _PARTS)
 
     return _deliver(mail, tree.branches, shards).mapInArrow(follow, _MAIL)
 
@@ -420,7 +439,7 @@ def _answer(mail: DataFrame, tree: SuffixTree) -> DataFrame:
     smoothing, shards = tree.smoothing, tree.shards
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = CountShard(np.empty(0, COUNT), smoothing)
+        shard = CountShard(Records.empty(COUNT), smoothing)
         for holds, cells in _by_content(batches):
             if holds == _COUNTS:
                 shard = CountShard(from_cells(cells["cell"], COUNT), smoothing)
@@ -428,7 +447,8 @@ def _answer(mail: DataFrame, tree: SuffixTree) -> DataFrame:
                 yield cells.drop_columns("holds")
             else:
                 for questions in cell_slices(cells["cell"], _QUESTION):
-                    yield _by_row(_parts(questions, shard.figures(questions["token"], questions["state"])), shards)
+                    parts = _parts(questions, shard.figures(questions["token"], questions["state"]))
+                    yield to_cells(parts, _row_shards(parts, shards))
 
     return _deliver(mail, tree.counts, shards).mapInArrow(answer, CELLS)
 
@@ -436,22 +456,22 @@ def _answer(mail: DataFrame, tree: SuffixTree) -> DataFrame:
 def _add_up(parts: DataFrame, shards: int) -> DataFrame:
     """The fields of `_PART`, once for each row."""
 
-    def add(some: np.ndarray) -> np.ndarray:
-        return add_records(some, some["row"], _PART.names[1:])
+    def add(some: Records) -> Records:
+        return add_records(some, spread(some["row"]), _PART.names[1:])
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = merge_cells(batches, _PART, add)
-        yield pa.record_batch({name: sums[name].copy() for name in _PART.names})
+        yield pa.record_batch({name: sums[name] for name in _PART.names})
 
-    columns = [f"{name} long" for name in _IDENTITY] + [f"{name} double" for name in _FIGURES]
+    columns = [f"{name} long" for name in _WHOLE_FIELDS] + [f"{name} double" for name in _SCORES]
     return parts.repartitionById(shards, "shard").mapInArrow(add_cells, ", ".join(columns))
 
 
-def _parts(questions: np.ndarray, trunk_figures: np.ndarray) -> np.ndarray:
+def _parts(questions: Records, trunk_figures: np.ndarray) -> Records:
     """One `_PART` for each row among the questions."""
     known, base_scores, trunk_scores = trunk_figures
     scores = np.log10(questions["own"] + questions["rest"] * 10**trunk_scores)
-    owners, rows = pd.factorize(questions["row"].copy())
+    owners, rows = pd.factorize(questions["row"])
     return records(_PART, rows, 0, 0, 0, *(np.bincount(owners, values) for values in (known, base_scores, scores)))
 
 
@@ -470,9 +490,13 @@ def _by_content(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Rec
             yield holds[start], batch[start:stop]
 
 
-def _by_row(parts: np.ndarray, shards: int) -> pa.RecordBatch:
-    return to_cells(parts, shard_of(scramble(parts["row"].astype(np.uint64)), shards))
+def _row_shards(parts: Records, shards: int) -> np.ndarray:
+    return shard_of(scramble(parts["row"].view(np.uint64)), shards)
 
 
 def _marked(cells: pa.RecordBatch, holds: int) -> pa.RecordBatch:
     return cells.append_column("holds", pa.repeat(holds, len(cells)))
+
+
+def _all_marked(batches: Iterable[pa.RecordBatch], holds: int) -> Iterator[pa.RecordBatch]:
+    return (_marked(cells, holds) for cells in batches)

@@ -1,18 +1,19 @@
 """Tokens of texts as arrays, and cells: arrays of records that cross a shuffle as one row each.
 
-A row per token would spend most of its time and bytes on being a row. A cell is compressed with the like bytes of all
-its records side by side, so small numbers take little room.
+A row per token would spend most of its time and bytes on being a row. In a cell, small numbers take little room and
+hashes, which do not compress, pass as they are.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 
 from seatwise.llm.batches import offsets_of, ranges, run_starts, scramble, slice_bounds
+from seatwise.llm.keys import KeyIndex, grouped
 
 # The token that ends a text. It also stands before the first word, as its only context.
 END = np.uint64(1)
@@ -20,19 +21,29 @@ END = np.uint64(1)
 CELLS = "shard int, cell binary"
 
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 22, 1 << 15
+# So much text, or so many records, fit the processor's cache while they are worked on.
+PIECE_BYTES, PIECE_RECORDS = 3 << 16, 1 << 14
+# An outbox is emptied before it holds more records than this.
+_OUTBOX_RECORDS = 1 << 19
 # Cells are merged whenever at least so many new records have come in.
 _MERGE_RECORDS = 1 << 19
 # Cells are unpacked until they have given at least so many records.
 _SLICE_RECORDS = 1 << 18
-# A cell starts with its number of records.
-_HEADER_BYTES = 4
-# 2**64 over the golden ratio: its multiples lie so far apart that no two pairs with small tokens share a key.
-_STATE_STEP = np.uint64(0x9E3779B97F4A7C15)
+# A cell is a series of frames. Each starts with its number of records and the sizes of its tails and compressed heads.
+_HEADER, _HEADER_BYTES = "<III", 12
+# Each value has a head of one byte, which below `_MEDIUM` is the value itself. A larger value has its lowest 16 bits in
+# a tail and the others in its head. If they do not fit, the head is `_WIDE` and they lie in tails too.
+_MEDIUM, _WIDE = 224, 255
+# The field whose neighbouring values lie close together, so that a cell holds the steps between them.
+_STEPPED = "row"
+# 2**64 over the golden ratio, and a prime that lifts small tokens above the bits that `grouped` borrows. Their
+# multiples lie so far apart that no two pairs with small tokens share a key.
+_STATE_STEP, _TOKEN_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64((1 << 23) + 9)
 # Words of up to so many bytes are hashed all at once, 8 bytes at a time. Longer ones are hashed one by one.
 _SHORT_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
-COUNT = np.dtype([("token", "<u8"), ("state", "<i4"), ("count", "<i8")])
+COUNT = np.dtype([("token", "<u8"), ("state", "<i8"), ("count", "<i8")])
 
 
 class Tokens(NamedTuple):
@@ -43,100 +54,190 @@ class Tokens(NamedTuple):
     lengths: np.ndarray
 
 
+class _Frame(NamedTuple):
+    length: int
+    tails: bytes
+    heads: memoryview
+
+
+class Records:
+    """Records of a layout whose fields take 8 bytes each. `fields` has the bits of each field as a row of its own."""
+
+    def __init__(self, layout: np.dtype, fields: np.ndarray):
+        self.layout, self.fields = layout, fields
+
+    @classmethod
+    def empty(cls, layout: np.dtype, length: int = 0) -> "Records":
+        """Records whose values are still to be set."""
+        return cls(layout, np.empty((len(layout), length), np.uint64))
+
+    def __len__(self) -> int:
+        return self.fields.shape[1]
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.fields[self.layout.names.index(name)].view(self.layout[name])
+
+    def __setitem__(self, name: str, values: np.ndarray | int) -> None:
+        self[name][:] = values
+
+    def part(self, start: int, stop: int) -> "Records":
+        """A view of consecutive records."""
+        return Records(self.layout, self.fields[:, start:stop])
+
+    def take(self, places: np.ndarray) -> "Records":
+        """A copy of the records at some places."""
+        taken = Records.empty(self.layout, len(places))
+        for field, target in zip(self.fields, taken.fields):
+            # In its default mode, NumPy would fill a buffer first.
+            field.take(places, out=target, mode="wrap")
+        return taken
+
+    def compress(self, is_chosen: np.ndarray) -> "Records":
+        """A copy of the chosen records."""
+        return self.take(np.flatnonzero(is_chosen))
+
+
+class Outbox:
+    """Gathers small pieces of records into large cells, in memory that it uses again and again."""
+
+    def __init__(self, layout: np.dtype):
+        self._records, self._shards, self._size = Records.empty(layout, _OUTBOX_RECORDS), [], 0
+
+    def add(self, packed: Records, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take in records for some shards, and give the cells that have to leave for them."""
+        if self._size + len(packed) > len(self._records):
+            yield from self.flush()
+        if len(packed) > len(self._records):
+            yield to_cells(packed, shards)
+            return
+        # Sorted while they are in the cache, so that a cell is later gathered from a few runs.
+        order = _shard_order(shards)
+        self._records.fields[:, self._size : self._size + len(packed)] = packed.take(order).fields
+        self._shards.append(shards.take(order))
+        self._size += len(packed)
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        """The cells of all records that are still here."""
+        if self._size:
+            yield to_cells(self._records.part(0, self._size), np.concatenate(self._shards))
+        self._shards, self._size = [], 0
+
+
 def token_blocks(
-    batches: Iterable[pa.RecordBatch], lexicon: Sequence[int] | np.ndarray = ()
+    batches: Iterable[pa.RecordBatch], lexicon: Sequence[int] | np.ndarray = (), block_bytes: int = _BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
     """Blocks of rows of bounded size, with the tokens of their column `text`.
 
     A word whose hash is in `lexicon` gets a small number instead, by its place there.
     """
-    index = pd.Index(lexicon, np.uint64)
+    index = KeyIndex(np.asarray(lexicon, np.uint64))
+
+    def tokens_of(texts: pa.Array) -> Tokens:
+        words, counts = _hashed_words(texts)
+        found = index.find(words)
+        unknown, numbers = np.flatnonzero(found < 0), (found + 1).view(np.uint64) + END
+        numbers[unknown] = words.take(unknown)
+        hashes = np.insert(numbers, offsets_of(counts)[1:], END)
+        return Tokens(hashes, ranges(np.zeros_like(counts), counts + 1), counts + 1)
+
     for batch in batches:
-        for start, stop in slice_bounds(batch["text"], _BLOCK_BYTES, _BLOCK_ROWS):
-            words, counts = _hashed_words(batch["text"][start:stop])
-            found = index.get_indexer(words)
-            words = np.where(found < 0, words, (found + 1).astype(np.uint64) + END)
-            hashes = np.insert(words, offsets_of(counts)[1:], END)
-            yield batch[start:stop], Tokens(hashes, ranges(np.zeros_like(counts), counts + 1), counts + 1)
+        for start, stop in slice_bounds(batch["text"], block_bytes, _BLOCK_ROWS):
+            texts = batch["text"][start:stop]
+            pieces = (tokens_of(texts[low:high]) for low, high in slice_bounds(texts, PIECE_BYTES, _BLOCK_ROWS))
+            yield batch[start:stop], Tokens(*map(np.concatenate, zip(*pieces)))
     # Arrow would keep the room that it no longer needs from the worker's next task.
     pa.default_memory_pool().release_unused()
 
 
 def pair_keys(tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
     """One hash for each token in a state."""
-    keys = states.astype(np.uint64)
-    keys *= _STATE_STEP
-    keys += tokens
+    keys = tokens * _TOKEN_STEP
+    keys += np.asarray(states, np.int64).view(np.uint64) * _STATE_STEP
     return keys
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Where each hash belongs."""
-    return (hashes % np.uint64(shards)).astype(np.int32)
+    # NumPy divides by a single number several times faster than it takes the remainder.
+    multiples = hashes // np.uint64(shards)
+    multiples *= np.uint64(shards)
+    return np.subtract(hashes, multiples, out=multiples).astype(np.min_scalar_type(shards))
 
 
-def records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
-    """Columns as an array of records. The first one gives the length."""
-    packed = np.empty(len(columns[0]), layout)
+def records(layout: np.dtype, *columns: np.ndarray | int) -> Records:
+    """Columns as records. The first one gives the length."""
+    packed = Records.empty(layout, len(columns[0]))
     for name, column in zip(layout.names, columns, strict=True):
         packed[name] = column
     return packed
 
 
-def to_cells(packed: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+def concatenated(pieces: Sequence[Records]) -> Records:
+    """The records of one or more pieces with the same layout."""
+    return Records(pieces[0].layout, np.concatenate([piece.fields for piece in pieces], axis=1))
+
+
+def to_cells(packed: Records, shards: np.ndarray) -> pa.RecordBatch:
     """One cell for each shard that has records. They keep their order."""
-    # NumPy sorts narrow integers in linear time.
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = run_starts(shards[order])
-    cells = [_compressed(packed.take(piece)) for piece in np.split(order, starts)[1:]]
+    order = _shard_order(shards)
+    starts = run_starts(shards.take(order))
+    cells = [
+        b"".join(_frame(packed.take(own[at : at + PIECE_RECORDS])) for at in range(0, len(own), PIECE_RECORDS))
+        for own in np.split(order, starts)[1:]
+    ]
     return pa.record_batch({"shard": pa.array(shards[order[starts]], pa.int32()), "cell": pa.array(cells, pa.binary())})
 
 
-def from_cells(cells: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+def from_cells(cells: pa.Array | pa.ChunkedArray, layout: np.dtype) -> Records:
     """The records of some cells."""
-    return _unpacked(cells.to_pylist(), layout)
+    return _unpacked([frame for cell in cells for frame in _frames_of(cell)], layout)
 
 
-def cell_slices(cells: pa.Array, layout: np.dtype) -> Iterator[np.ndarray]:
+def cell_slices(cells: pa.Array, layout: np.dtype, least_records: int = _SLICE_RECORDS) -> Iterator[Records]:
     """The records of a few whole cells at a time, so that memory does not depend on how well they were compressed."""
     waiting, size = [], 0
     for cell in cells:
-        waiting.append(cell.as_py())
-        size += _length(waiting[-1])
-        if size >= _SLICE_RECORDS:
+        for frame in _frames_of(cell):
+            waiting.append(frame)
+            size += frame.length
+        if size >= least_records:
             yield _unpacked(waiting, layout)
             waiting, size = [], 0
     if waiting:
         yield _unpacked(waiting, layout)
 
 
-def add_records(packed: np.ndarray, keys: np.ndarray, fields: Sequence[str]) -> np.ndarray:
+def add_records(packed: Records, keys: np.ndarray, fields: Sequence[str]) -> Records:
     """One record for each key, with the sums of some fields."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    summed = packed.take(order[starts])
+    order, starts = grouped(keys)
+    summed = packed.take(order.take(starts))
     for name in fields:
-        summed[name] = np.add.reduceat(packed[name][order], starts)
+        summed[name] = np.add.reduceat(packed[name].take(order), starts)
     return summed
 
 
-def add_counts(counts: np.ndarray) -> np.ndarray:
+def add_counts(counts: Records) -> Records:
     """One `COUNT` record for each token and state."""
     return add_records(counts, pair_keys(counts["token"], counts["state"]), ["count"])
 
 
-def merge_cells(
-    batches: Iterable[pa.RecordBatch], layout: np.dtype, add: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
+def count_pairs(tokens: np.ndarray, states: np.ndarray) -> Records:
+    """One `COUNT` record for each token and state, with how often they occur together."""
+    order, starts = grouped(pair_keys(tokens, states))
+    firsts = order.take(starts)
+    return records(COUNT, tokens.take(firsts), states.take(firsts), np.diff(starts, append=len(order)))
+
+
+def merge_cells(batches: Iterable[pa.RecordBatch], layout: np.dtype, add: Callable[[Records], Records]) -> Records:
     """Add up the records of cells as they arrive, so that memory follows their distinct keys and not the cells."""
-    pieces, waiting = [np.empty(0, layout)], 0
+    pieces, waiting = [Records.empty(layout)], 0
     for batch in batches:
         for piece in cell_slices(batch["cell"], layout):
             pieces.append(piece)
             waiting += len(piece)
             if waiting >= max(_MERGE_RECORDS, len(pieces[0])):
-                pieces, waiting = [add(np.concatenate(pieces))], 0
-    return add(np.concatenate(pieces))
+                pieces, waiting = [add(concatenated(pieces))], 0
+    return add(concatenated(pieces))
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +251,16 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_space = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
     edges = np.flatnonzero(is_space[1:] != is_space[:-1])
     starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
-    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    # As plain bytes, which NumPy gathers faster than numbers at odd addresses.
+    eight_from = np.ndarray(len(joined) - 7, "V8", joined, strides=(1,))
 
     def extended(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return scramble(hashes + (eight_from[places] & _LOW_BYTES.take(left, mode="clip")))
+        return scramble(hashes + (eight_from[places].view("<u8") & _LOW_BYTES.take(left, mode="clip")))
 
     hashes, at = extended(_STATE_STEP, starts, lengths), np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD_BYTES, 8):
+        if not len(at):
+            break
         hashes[at] = extended(hashes[at], starts[at] + done, lengths[at] - done)
         at = at[lengths[at] > done + 8]
     long_words = (joined[start : start + length] for start, length in zip(starts[at], lengths[at]))
@@ -166,19 +270,56 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes + lengths.view(np.uint64), np.diff(words_before)
 
 
-def _compressed(packed: np.ndarray) -> bytes:
-    planes = np.ascontiguousarray(packed.view(np.uint8).reshape(len(packed), -1).T)
-    return len(packed).to_bytes(_HEADER_BYTES, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
-
-
-def _length(cell: bytes) -> int:
-    return int.from_bytes(cell[:_HEADER_BYTES], "little")
-
-
-def _unpacked(cells: Sequence[bytes], layout: np.dtype) -> np.ndarray:
-    offsets = offsets_of([_length(cell) for cell in cells]).tolist()
-    rows = np.empty((offsets[-1], layout.itemsize), np.uint8)
-    for cell, start, stop in zip(cells, offsets, offsets[1:]):
-        planes = pa.decompress(cell[_HEADER_BYTES:], (stop - start) * layout.itemsize, "zstd", asbytes=True)
-        rows[start:stop] = np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T
-    return rows.ravel().view(layout)
+def _shard_order(shards: np.ndarray) -> np.ndarray:
+    # NumPy sorts narrow integers in linear time.
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
+def _frame(packed: Records) -> bytes:
+    """The bytes of some records, which are of no use afterwards."""
+    if _STEPPED in packed.layout.names:
+        packed[_STEPPED][1:] = np.diff(packed[_STEPPED])
+    values = packed.fields.ravel()
+    heads, at = values.astype(np.uint8), np.flatnonzero(values >= _MEDIUM)
+    upper = values.take(at)
+    lowest = upper.astype("<u2")
+    upper >>= 16
+    heads[at] = np.minimum(upper, _WIDE - _MEDIUM).astype(np.uint8) + _MEDIUM
+    upper = upper.compress(upper >= _WIDE - _MEDIUM)
+    heads = pa.compress(heads, "zstd", asbytes=True)
+    tails = b"".join([(upper >> 16).astype("<u4"), upper.astype("<u2"), lowest])
+    return b"".join([struct.pack(_HEADER, len(packed), len(tails), len(heads)), tails, heads])
+
+
+def _frames_of(cell: pa.BinaryScalar) -> Iterator[_Frame]:
+    content, stop = memoryview(cell.as_buffer()), 0
+    while stop < len(content):
+        length, tail_bytes, head_bytes = struct.unpack_from(_HEADER, content, stop)
+        start = stop + _HEADER_BYTES
+        stop = start + tail_bytes + head_bytes
+        yield _Frame(length, bytes(content[start : start + tail_bytes]), content[start + tail_bytes : stop])
+
+
+def _fields(frame: _Frame, n_fields: int) -> np.ndarray:
+    heads = np.frombuffer(pa.decompress(frame.heads, n_fields * frame.length, "zstd", asbytes=True), np.uint8)
+    at = np.flatnonzero(heads >= _MEDIUM)
+    larger = (heads.take(at) - _MEDIUM).astype(np.uint64)
+    wide = np.flatnonzero(larger == _WIDE - _MEDIUM)
+    highest = np.frombuffer(frame.tails, "<u4", len(wide)).astype(np.uint64)
+    larger[wide] = highest << 16 | np.frombuffer(frame.tails, "<u2", len(wide), 4 * len(wide))
+    larger <<= 16
+    larger |= np.frombuffer(frame.tails, "<u2", len(at), 6 * len(wide))
+    values = heads.astype(np.uint64)
+    values[at] = larger
+    return values.reshape(n_fields, frame.length)
+
+
+def _unpacked(frames: Sequence[_Frame], layout: np.dtype) -> Records:
+    offsets = offsets_of([frame.length for frame in frames]).tolist()
+    packed = Records.empty(layout, offsets[-1])
+    for frame, start, stop in zip(frames, offsets, offsets[1:]):
+        packed.fields[:, start:stop] = _fields(frame, len(layout))
+        if _STEPPED in layout.names:
+            steps = packed[_STEPPED][start:stop]
+            steps.cumsum(out=steps)
+    return packed

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seatwise.llm import suffix_tree
+from seatwise.llm import suffix_tree, token_cells
 from seatwise.llm.suffix_tree import fit_suffix_tree, score_texts
 from seatwise.llm.token_cells import token_blocks
 from tests.llm.corpus import ODD_ROWS, checked_rows, document, documents, lowered, with_clashing_columns, words
@@ -102,6 +102,21 @@ def test_several_passes_score_every_row_and_leave_the_settings_as_they_were(spar
         assert tuple(row[name] for name in FIGURES) == pytest.approx(plain.figures(row["text"]), rel=1e-9)
 
 
+def test_scores_do_not_depend_on_how_a_task_divides_its_work(spark, monkeypatch):
+    for module in ("suffix_tree", "token_cells", "branches"):
+        monkeypatch.setattr(f"seatwise.llm.{module}.PIECE_RECORDS", 7)
+    monkeypatch.setattr(suffix_tree, "PIECE_BYTES", 100)
+    monkeypatch.setattr(token_cells, "PIECE_BYTES", 100)
+    monkeypatch.setattr(token_cells, "_OUTBOX_RECORDS", 30)
+    texts = [phrases(seed) for seed in range(100)] + [" ".join(map(phrases, range(20)))]
+    plain, docs = PlainTree(texts), documents(spark, map(document, range(101), texts))
+    found = score_texts(docs, fit_suffix_tree(docs, broadcast_share=0.1), broadcast_pairs=10).collect()
+
+    assert len(found) == 101
+    for row in found:
+        assert tuple(row[name] for name in FIGURES) == pytest.approx(plain.figures(row["text"]), rel=1e-9)
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     tree = fit_suffix_tree(documents(spark, [document(n, ["", "a", "a a"][n % 3]) for n in range(3000)]))
     texts = [" ".join(["a", "unknown"][int(bit)] for bit in f"{number:b}"[1:]) for number in range(1, 1024)]
