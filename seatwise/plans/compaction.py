compact_admissions: stop rereading rows for each year

Symptom: Compaction counted the table's rows again at each planning step, and read all deliveries that were not split by year once for every large year.
Evidence: On 4.7 million facts the query read 30,403,067 rows in 24 scans and 30 stages. The rewrite alone read 9.7 million rows to write 4.7 million, and recounting read 5.3 million more.
Fix: Plan everything from one count per file and year. Where more than two large years share the mixed partition, move its rows to their years first, in one atomic change without a shuffle or sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1979 -> 1864 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 4.81 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8802 -> 8750 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 58.31 -> 29.11 GB, longest task 313 -> 51 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 1851 -> 1797 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 4.73 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,7 +3,7 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatwise.functions.numbers import is_year
@@ -17,6 +17,11 @@ ROWS_PER_FILE = 1_000_000
 # So many years get a scan of their own, if they fill this share of a file. All others share a scan and a shuffle.
 _MOST_SCANS, _LEAST_FILL = 32, 0.1
 
+# Each of those scans reads all mixed rows. Splitting them by year first adds a write and a read, which pays off once
+# more years than this have rows among them.
+_MOST_REREADS = 2
+_ROWS_PER_SPLIT_TASK = 100_000
+
 
 def compact(facts: FactTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Rewrite the admission years that need it, and name them. Reports that were current stay current.
@@ -27,51 +32,85 @@ def compact(facts: FactTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be positive")
     has_merges = facts.recover().superseded_bytes > 0
-    years = _untidy_years(facts, rows_per_file)
+    counts = materialize(_row_counts(facts))
+    untidy = _untidy_years(counts, rows_per_file)
+    years = sorted(each.plan_year for each in untidy)
     if years or has_merges:
-        rows = facts.read("source_file", "loaded_in", "plan_year").where(F.col("plan_year").isin(years))
-        facts.rewrite(years, _in_few_tasks(rows, rows_per_file), rows_per_file)
+        large = _large_years(untidy, rows_per_file)
+        n_mixed = {each.plan_year: each.n_mixed for each in untidy}
+        shared = [year for year in large if n_mixed[year]]
+        if len(shared) > _MOST_REREADS:
+            facts.split_mixed(shared, n_tasks=math.ceil(sum(n_mixed.values()) / _ROWS_PER_SPLIT_TASK))
+        is_untidy = F.col("plan_year").isin(years)
+        rows = facts.read("source_file", "loaded_in", "plan_year").where(is_untidy)
+        facts.rewrite(years, _in_few_tasks(rows, counts.where(is_untidy), large, rows_per_file), rows_per_file)
     return years
 
 
-def _untidy_years(facts: FactTable, rows_per_file: int) -> list[str]:
-    """Reads only the years and, after a merge, the ids. There are at most 10,001 answers."""
-    parts = materialize(
-        facts.read_stored().withColumn("file", F.input_file_name()).groupBy("plan_year", "year", "file").count()
+def _row_counts(facts: FactTable) -> DataFrame:
+    """(plan_year, year, file, count) of the stored rows. Negative counts without a file take off the superseded ones.
+
+    Reads only the years and, after a merge, the ids. The whole compaction is planned from these counts.
+    """
+    stored = facts.read_stored().withColumn("file", F.input_file_name()).groupBy("plan_year", "year", "file").count()
+    superseded = facts.read_superseded().groupBy("plan_year", "year").agg((-F.count("*")).alias("count"))
+    return stored.unionByName(superseded, allowMissingColumns=True)
+
+
+def _untidy_years(counts: DataFrame, rows_per_file: int) -> list[Row]:
+    """Each `plan_year` to rewrite, with the `n_rows` that it will hold, of which `n_mixed` are now among the mixed.
+
+    There are at most 10,002 answers.
+    """
+    n_rows, is_mixed = F.sum("count"), F.col("plan_year") == MIXED
+    files = counts.groupBy("plan_year", "file").agg(((n_rows > rows_per_file) | is_mixed).alias("untidy"))
+    too_many, has_superseded = F.count("file") > F.ceil(2 * n_rows / rows_per_file), F.min("count") < 0
+    texts = counts.groupBy("year").agg(
+        (too_many | has_superseded | F.bool_or(is_mixed)).alias("untidy"),
+        n_rows.alias("n_rows"),
+        F.sum(F.when(is_mixed, F.col("count"))).alias("n_mixed"),
+    )
+    return (
+        texts.withColumn("plan_year", year_partition())
+        .unionByName(files, allowMissingColumns=True)
+        .groupBy("plan_year")
+        .agg(F.bool_or("untidy").alias("untidy"), F.sum("n_rows").alias("n_rows"), F.sum("n_mixed").alias("n_mixed"))
+        .where("untidy")
+        .fillna(0)
+        .collect()
     )
-    n_rows = F.sum("count")
-    too_large = parts.groupBy("plan_year", "file").agg((n_rows > rows_per_file).alias("untidy"))
-    too_many = parts.groupBy("plan_year", "year").agg(F.count("*") > F.ceil(2 * n_rows / rows_per_file))
-    untidy = too_large.union(too_many).where("untidy").select("plan_year")
-    mixed = parts.where(F.col("plan_year") == MIXED)
-    untidy = untidy.union(mixed.select(F.explode(F.array("plan_year", year_partition()))))
-    return sorted(year for (year,) in untidy.union(facts.read_superseded().select("plan_year")).distinct().collect())
 
 
-def _in_few_tasks(rows: DataFrame, rows_per_file: int) -> DataFrame:
+def _large_years(untidy: list[Row], rows_per_file: int) -> dict[str, int]:
+    """The years that get a scan of their own, largest first, with their numbers of rows."""
+    large = [each for each in untidy if each.plan_year.isdigit() and each.n_rows >= _LEAST_FILL * rows_per_file]
+    large.sort(key=lambda each: (-each.n_rows, each.plan_year))
+    return {each.plan_year: each.n_rows for each in large[:_MOST_SCANS]}
+
+
+def _in_few_tasks(rows: DataFrame, counts: DataFrame, large: dict[str, int], rows_per_file: int) -> DataFrame:
     """The files of a large year are strung together without a shuffle, by as many tasks as it would fill files.
 
     Each task leaves at most one file that is not full, so the year ends up in less than twice that number.
     """
-    year, stored_under, n_rows = F.col("year"), F.col("plan_year"), F.col("count")
-    sizes = rows.groupBy("year").count().where(is_year(year) & (n_rows >= _LEAST_FILL * rows_per_file))
-    large = dict(sizes.orderBy(n_rows.desc(), year).take(_MOST_SCANS))
+    year, stored_under = F.col("year"), F.col("plan_year")
     parts = [
         rows.where(stored_under.isin(each, MIXED) & (year == each)).coalesce(math.ceil(size / rows_per_file))
         for each, size in large.items()
     ]
-    others = rows.where(~stored_under.isin(list(large)) & (year.isNull() | ~year.isin(list(large))))
-    return reduce(DataFrame.union, [*parts, _one_task_per_file(others, rows_per_file).select(*rows.columns)])
+    is_other = ~stored_under.isin(list(large)) & (year.isNull() | ~year.isin(list(large)))
+    others = _one_task_per_file(rows.where(is_other), counts.where(is_other), rows_per_file)
+    return reduce(DataFrame.union, [*parts, others.select(*rows.columns)])
 
 
-def _one_task_per_file(rows: DataFrame, rows_per_file: int) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, counts: DataFrame, rows_per_file: int) -> DataFrame:
     """A frequent year text is spread over tasks of its own, and rare ones share tasks without ever filling a file.
 
     Texts are laid end to end on a line that has a task for each half file, the frequent ones first and in whole steps.
     """
     half, n_rows = max(1, rows_per_file // 2), F.col("count")
     rows = rows.withColumn("year_text", F.struct("year"))
-    texts = rows.groupBy("year_text").count()
+    texts = counts.groupBy(F.struct("year").alias("year_text")).agg(F.sum(n_rows).alias("count")).where(n_rows > 0)
     texts = texts.withColumns({"is_rare": n_rows <= half, "tasks": F.ceil(n_rows / rows_per_file)})
     room = F.when(F.col("is_rare"), n_rows).otherwise(F.col("tasks") * half)
     texts, whole = running_totals(texts, ["is_rare", "year_text"], end=room)

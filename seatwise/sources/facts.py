@@ -49,7 +49,8 @@ _LEDGERS = {
 _BYTES_PER_ID = 32
 
 # A task keeps a file open for each of so many years. By default it would sort all its rows, spilling them to disk.
-_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+_MOST_OPEN_FILES = 16
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES))
 
 
 def delivery_name(name: str | None = None) -> str:
@@ -148,6 +149,21 @@ class FactTable:
         sieved = after.change_no if size > broadcast_limit(self.warehouse.spark) else 0
         self._commit(replace(after, superseded_bytes=size, sieved=sieved), delivery)
 
+    def split_mixed(self, years: Sequence[str], n_tasks: int) -> None:
+        """Move the mixed rows of `years` to those years' partitions, in one pass. What readers see does not change.
+
+        Of more years than a task can write without sorting, the last ones stay mixed, like the years not named.
+        Superseded rows among the mixed, which are all loaded ones, move to the `versions`.
+        """
+        after, year, is_mixed = self._begin(), F.col("year"), F.col("plan_year") == MIXED
+        rows = self.read("source_file", "loaded_in", "plan_year").where(is_mixed).coalesce(n_tasks)
+        ledgers = {"versions": self.read_superseded().where(is_mixed)} if after.superseded_bytes else {}
+        # One file is for the rows that stay mixed, and sorting starts as soon as the limit is reached.
+        moves = year.isin(*years[: _MOST_OPEN_FILES - 2])
+        self._store(after, rows, ledgers, plan_year=F.when(moves, year_partition()).otherwise(MIXED))
+        after = replace(after, rewritten=after.rewritten | {MIXED: after.change_no})
+        self._commit(after, version=self.warehouse.version_of(self.name))
+
     def rewrite(self, years: Collection[str], rows: DataFrame, rows_per_file: int) -> None:
         """Store some years anew, from `rows` that are exactly those that count, with the columns of the storage.
 
@@ -177,6 +193,7 @@ class FactTable:
         ledgers: Mapping[str, DataFrame] | None = None,
         rows_per_file: int = 0,
         by_year: bool = True,
+        plan_year: Column | None = None,
     ) -> None:
         def put(table: str) -> None:
             part, schema = parts[table]
@@ -184,7 +201,8 @@ class FactTable:
             part = part.withColumns(absent | {"change_no": F.lit(after.change_no)})
             self.warehouse.put_partitions(table, part, rows_per_file=rows_per_file)
 
-        plan_year = year_partition() if by_year else F.lit(MIXED)
+        if plan_year is None:
+            plan_year = year_partition() if by_year else F.lit(MIXED)
         parts = {self._declared_ledger(kind): (part, _LEDGERS[kind][1]) for kind, part in (ledgers or {}).items()}
         parts[self._rows] = rows.withColumn("plan_year", plan_year), _ROWS
         with default_setting(self.warehouse.spark, *_OPEN_FILES):

@@ -86,7 +86,7 @@ def largest_share(rows: DataFrame) -> float:
 
 @contextmanager
 def stage_totals(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards holds the enclosed jobs' rows `shuffled`, `shuffled_bytes`, and `memory` for sorting and hashing."""
+    """Afterwards holds the enclosed jobs' rows `read` and `shuffled`, `shuffled_bytes`, and execution `memory`."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     tracker = spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
@@ -97,7 +97,7 @@ def stage_totals(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}:
         figures = context.statusStore().lastStageAttempt(stage)
         totals.update(shuffled=figures.shuffleWriteRecords(), memory=figures.peakExecutionMemory())
-        totals.update(shuffled_bytes=figures.shuffleWriteBytes())
+        totals.update(shuffled_bytes=figures.shuffleWriteBytes(), read=figures.inputRecords())
 
 
 class Stop(Exception):

@@ -194,3 +194,61 @@ def test_years_that_share_a_file_can_be_replaced_alone_and_are_split_by_compacti
     assert compact(table) == ["2023", "2024", "2025", "mixed", "other"]
     assert sorted(year for year, _ in warehouse.partitions("admissions_rows")) == ["2023", "2024", "2025", "other"]
     assert by_name(table) == expected and compact(table) == []
+
+
+def test_compaction_reads_a_row_once_to_count_it_and_once_to_rewrite_it(spark, warehouse):
+    table = FactTable(warehouse)
+    table.append(facts(spark, COLUMNS, UNTOUCHED).repartition(12))
+    with stage_totals(spark) as totals:
+        assert compact(table, 2000) == ["2022"]
+    assert totals["read"] < 2.1 * len(UNTOUCHED)
+
+
+def test_compaction_does_not_read_the_mixed_rows_again_for_each_year(spark, warehouse):
+    years, table = ["0123", "2021", "2022", "2023", "2024", "2025"], FactTable(warehouse)
+    rows = [(str(number), year, "1") for number in range(500) for year in years]
+    rows += [(None, None, None), ("1", "", " "), ("1", " 2024", ""), (None, "2026", "1")] * 2
+    table.append(facts(spark, COLUMNS, rows).repartition(3), by_year=False)
+    with stage_totals(spark) as totals:
+        assert compact(table, 1000) == [*years, "2026", "mixed", "other"]
+    assert totals["read"] < 3.1 * len(rows)
+    assert totals["shuffled"] < len(rows) / 10
+    assert by_name(table) == Counter(rows)
+    assert len(set(tuples(table.read().select("year", F.input_file_name())))) == len({year for _, year, _ in rows})
+
+
+def test_superseded_rows_do_not_count_towards_the_files_that_a_year_gets(spark, warehouse):
+    years, table = ["2023", "2024", "2025", None, ""], FactTable(warehouse)
+    kept = [(each, year, "1") for each in ("1", "1", None) for year in years]
+    replaced = [("7", year, "1") for year in [*years, "2020", "x"]] * 20
+    table.append(facts(spark, COLUMNS, [*kept, *replaced]).repartition(3))
+    table.append(facts(spark, COLUMNS, [*kept, *replaced]).repartition(3), by_year=False)
+    merge_lines(table, delivered(spark, a=[("7", "2024", "2")]))
+    compact(table, 14)
+    assert by_name(table) == Counter([*kept, *kept, ("7", "2024", "2")])
+    assert len(set(tuples(table.read().select("year", F.input_file_name())))) == len(years)
+    assert compact(table, 14) == []
+    withdraw(table, "a")
+    assert by_name(table) == Counter([*kept, *replaced] * 2)
+
+
+def test_a_compaction_stopped_after_splitting_the_mixed_rows_changes_no_row(spark, warehouse):
+    rows, table = [("1", year, "1") for year in ("2023", "2024", "2025", None)] * 2, FactTable(warehouse)
+    table.append(facts(spark, COLUMNS, rows).repartition(3), by_year=False)
+    version = warehouse.version_of("admissions")
+    with stopping(FactTable, "rewrite"):
+        compact(table, 10)
+    assert by_name(table) == Counter(rows) and warehouse.version_of("admissions") == version
+    compact(table, 10)
+    assert by_name(table) == Counter(rows)
+    assert len(set(tuples(table.read().select(F.input_file_name())))) == 4
+
+
+def test_splitting_the_mixed_rows_of_many_years_sorts_nothing(spark, warehouse):
+    years, table = [str(year) for year in range(2000, 2020)], FactTable(warehouse)
+    rows = [("1", year, "1") for year in [*years, None]] * 2
+    table.append(facts(spark, COLUMNS, rows), by_year=False)
+    with stage_totals(spark) as totals:
+        table.split_mixed(years, n_tasks=1)
+    assert totals["memory"] == 0
+    assert by_name(table) == Counter(rows)
