@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seatwise.plans.compaction import compact
 from seatwise.plans.merges import merge_lines, merge_with_actions, withdraw_files
+from seatwise.scratch import materialize
 from seatwise.sources.facts import FactTable
 from seatwise.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, facts, frame, line, lines, plan_of, stage_totals, stopping, tuples
@@ -132,6 +133,42 @@ def test_a_withdrawal_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tabl
     assert by_name(table) == Counter([*STORED, *UNTOUCHED])
 
 
+def test_a_withdrawal_reads_the_loaded_rows_once(spark, table, as_if_large):
+    table.append(facts(spark, COLUMNS, UNTOUCHED))
+    merge_lines(table, delivered(spark, a=CHANGES))
+    with stage_totals(spark) as totals:
+        withdraw(table, "a")
+    assert len(UNTOUCHED) < totals["read"] < 1.1 * len(UNTOUCHED)
+    assert by_name(table) == Counter([*STORED, *UNTOUCHED])
+
+
+def test_a_withdrawal_does_not_look_for_loaded_rows_among_the_merged(spark, table):
+    merge_lines(table, delivered(spark, a=CHANGES, b=UNTOUCHED))
+    with stage_totals(spark) as totals:
+        withdraw(table, "a")
+    # The merged lines are read for the ids in the file, and for the other lines with those ids.
+    assert totals["read"] < 2.1 * len(UNTOUCHED)
+    assert by_name(table) == Counter([*STORED, *UNTOUCHED])
+
+
+def test_a_withdrawal_restores_repeated_and_odd_rows_and_leaves_null_ids_alone(spark, table, as_if_large):
+    odd, hot = [(None, None, None), ("", "", "")] * 2, [("1", None, " "), ("1", "", None)] * 200
+    table.append(facts(spark, COLUMNS, [*odd, *hot]))
+    merge_lines(table, delivered(spark, a=[("2", None, "")] * 2, b=[*CHANGES, *CHANGES, ("2", "2026", "1"), *odd]))
+    kept = [(*row, None, False) for row in [*STORED[2:4], *odd]]
+    restored = [(*row, None, True) for row in [*STORED[:2], *hot]]
+    assert_rows(withdraw(table, "b", None), [*kept, *restored, ("2", None, "", "a", True)])
+
+
+@pytest.mark.parametrize("ids, size", [(["1", "22", "22", None], 5 + 3 * 32), ([], 0)])
+def test_superseded_ids_are_measured_in_the_pass_that_writes_them(spark, table, ids, size):
+    stored = materialize(frame(spark, zip(ids), "id string"))
+    with stage_totals(spark) as totals:
+        table.supersede(stored, table.read("source_file").limit(0))
+    assert totals["read"] == len(ids)
+    assert table.snapshot().superseded_bytes == size
+
+
 def test_a_load_sorts_nothing_and_leaves_the_settings_as_they_were(spark, table):
     rows, settings = facts(spark, COLUMNS, STORED), spark.conf.getAll
     with stage_totals(spark) as totals:
