@@ -7,12 +7,12 @@ import pytest
 
 from seatwise.plans import build, cleaning, intake, merges, publish, sums, upkeep
 from seatwise.reports import standard
-from seatwise.reports.standard import ALL_REPORTS
+from seatwise.reports.standard import ALL_REPORTS, BOTTOM_MAJORS, NATIONAL_TOTAL, TOP_MAJORS
 from seatwise.sources.facts import FactTable
 from seatwise.sources.jdbc import Database
 from seatwise.sources.transfers import store_lists
 from seatwise.sources.warehouse import Warehouse
-from tests.support import assert_rows, day, facts, frame, line, lines, stopping, text_of
+from tests.support import assert_rows, day, facts, frame, line, lines, stage_totals, stopping, text_of
 
 COLUMNS = "city subject major_code profess uniname plan"
 RECORDS = [("甲", "文史", "01", "法学", "A", "10"), ("乙", "理工", "02", None, "B", "30")]
@@ -143,6 +143,63 @@ def test_cleaned_figures_stand_beside_the_raw_ones(spark, warehouse, lists):
     assert_rows(warehouse.table("admissions").select("city", "uniname", "plan"), rows)
 
 
+def test_a_comparison_does_not_scan_the_facts_just_to_count_them(spark, warehouse, lists):
+    rows = [(str(number), "甲", "1") for number in range(3000)]
+    FactTable(warehouse).append(facts(spark, "id city plan", rows))
+    store_lists(warehouse, lists)
+    with stage_totals(spark) as totals, mock.patch.object(cleaning, "clean", wraps=cleaning.clean) as clean:
+        cleaning.compare_cleaned_reports(warehouse)
+    # Three scans drop the repeats, and one sums each side.
+    assert totals["read"] < 5.2 * len(rows)
+    assert clean.call_args.args[1] == len(rows)
+
+
+@pytest.mark.parametrize("summed_before", [False, True])
+def test_null_and_repeated_rows_are_cleaned_alike_whoever_counts_them(spark, warehouse, lists, summed_before):
+    rows = [(None, None, None), ("", " ", "None"), ("1", "甲省", "2人"), ("1", "甲", "2"), ("1", None, "3")] * 2
+    FactTable(warehouse).append(facts(spark, "id city plan", rows))
+    store_lists(warehouse, lists)
+    if summed_before:
+        sums.recount(warehouse)
+    n_rows = sums.count_while_summing(warehouse)
+    assert n_rows == (None if summed_before else len(rows))
+    cleaned = cleaning.store_cleaned(warehouse, n_rows=n_rows).select("id", "city", "plan")
+    assert_rows(cleaned, [(None, None, None), ("1", "甲", "2"), ("1", None, "3")])
+
+
+def test_the_sums_of_an_empty_table_count_no_rows_and_can_be_extended(spark, warehouse):
+    assert sums.count_while_summing(warehouse) == 0
+    extended = sums.append_and_sum(FactTable(warehouse), facts(spark, "city plan", [(None, "2")] * 2), None)
+    assert_rows(sums.plans_for(NATIONAL_TOTAL, extended), [(None, None, 4.0)])
+
+
+def test_a_report_reads_only_the_sums_of_its_own_grain(spark, warehouse):
+    FactTable(warehouse).append(facts(spark, "city uniname plan", [("甲", str(number), "1") for number in range(300)]))
+    stored = sums.current_sums(warehouse)
+    with stage_totals(spark) as totals:
+        assert_rows(sums.plans_for(NATIONAL_TOTAL, stored), [("甲", None, 300.0)])
+    assert totals["read"] == 1
+
+
+@pytest.mark.parametrize("report", [TOP_MAJORS, BOTTOM_MAJORS])
+def test_a_ranking_of_majors_does_not_shuffle_the_sums_by_name_again(spark, warehouse, report):
+    rows = [("01", str(number), "1") for number in range(300)]
+    odd = [("01", None, "1"), ("", None, None), (None, "x", "1"), ("None", "x", "1")] * 2
+    FactTable(warehouse).append(facts(spark, "major_code profess plan", [*rows, *odd]))
+    sums.recount(warehouse)
+    with stage_totals(spark) as totals:
+        build.rebuild_reports(warehouse, [report])
+    assert_rows(warehouse.table(report.name), [("01", "0", 302.0), ("", None, None)])
+    assert 0 < totals["shuffled"] < len(rows) / 10
+
+
+def test_sums_that_were_stored_in_one_folder_can_be_extended(spark, warehouse):
+    table, rows = FactTable(warehouse), facts(spark, "city plan", [("甲", "2")])
+    table.append(rows)
+    warehouse.replace("admissions_sums", sums.sum_by_grain(rows), sources=warehouse.versions(["admissions"]))
+    assert_rows(sums.plans_for(NATIONAL_TOTAL, sums.append_and_sum(table, rows, None)), [("甲", None, 4.0)])
+
+
 def test_publishing_appends_unless_told_to_replace(spark, warehouse, database, lists):
     publish.publish_reports(warehouse, facts(spark, COLUMNS, RECORDS), lists, database)
     assert_rows(served(database), PUBLISHED)
